@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from punctual.functions.flights import LATE_MINUTES, filled
 from punctual.functions.numbers import finite
+from punctual.operators.joins import join_lookup
 from punctual.schemas import CAUSE_DELAYS, FLIGHT_KEY, NUMBER_COLUMNS
+from punctual.session import checkpointed
 
 # How far the five cause delays may be from the arrival delay that they explain, in minutes.
 CAUSE_TOLERANCE = 0.5
@@ -61,9 +63,15 @@ def key_coverage(flights: DataFrame) -> DataFrame:
 
 
 def repeated_reports(flights: DataFrame) -> DataFrame:
-    """The flights that have several rows. With more than one `versions`, the rows disagree."""
+    """The flights that have several rows. With more than one `versions`, the rows disagree.
+
+    Most flights have one row. A count of key hashes rules those out with a narrow shuffle, so that
+    the distinct counts only work on the rest.
+    """
+    reports = filled(flights, *FLIGHT_KEY).withColumn("key_hash", F.xxhash64(*FLIGHT_KEY))
+    repeated = checkpointed(reports.groupBy("key_hash").count().where("count > 1").drop("count"))
     return (
-        filled(flights, *FLIGHT_KEY)
+        join_lookup(reports, repeated, ["key_hash"], "left_semi")
         .groupBy(*FLIGHT_KEY)
         .agg(
             F.count("*").alias("copies"),

@@ -29,7 +29,8 @@ def is_decimal(text: Column) -> Column:
     Outer spaces are ignored. The answer for null is null.
     """
     any_decimal = _written_as(text, _DECIMAL) & is_finite(text.try_cast("double"))
-    return text.rlike(_SHORT_DECIMAL) | any_decimal
+    # The cheapest test comes first: about half of all values are flags and causes of zero.
+    return (text == "0.0") | text.rlike(_SHORT_DECIMAL) | any_decimal
 
 
 def is_number(text: Column) -> Column:

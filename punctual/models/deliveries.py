@@ -11,10 +11,10 @@ from punctual.schemas import CAUSE_DELAYS, FLIGHT_COLUMNS, NUMBER_COLUMNS
 # A file is unusual if a measure is this many standard deviations from the typical file's.
 SCORE_LIMIT = 4.0
 
-# Each measure is the mean of a value per row. Silver has no nulls in the cause delays, so these
-# are compared by their minutes.
+# Silver has no nulls in the cause delays, so these are compared by their minutes instead.
+_NULLABLE = [name for name in FLIGHT_COLUMNS if name not in CAUSE_DELAYS]
+# Measures that are the mean of a value per row.
 _ROW_VALUES = {
-    **{f"{name}_nulls": f"int({name} IS NULL)" for name in FLIGHT_COLUMNS if name not in CAUSE_DELAYS},
     "departure_delay": "dep_delay",
     "arrival_delay": "arr_delay",
     "cause_delays": " + ".join(f"coalesce({name}, 0)" for name in CAUSE_DELAYS),
@@ -30,14 +30,16 @@ _NORMAL_IQR = 1.349
 
 def _file_measures(flights: DataFrame) -> DataFrame:
     """One row per file and measure: its value, and the number and variance of its row values."""
+    figures = {_VOLUME: ("ln(count(*))", "count(*)", "0D")}
+    for name in _NULLABLE:
+        share = f"(1 - count({name}) / count(*))"
+        figures[f"{name}_nulls"] = (share, "count(*)", f"{share} * (1 - {share})")
+    for name, value in _ROW_VALUES.items():
+        figures[name] = (f"avg({value})", f"count({value})", f"var_pop({value})")
     measures = [
-        f"struct('{name}' AS measure, avg({sql}) AS value, count({sql}) AS n, "
-        f"var_pop({sql}) AS variance)"
-        for name, sql in _ROW_VALUES.items()
+        f"struct('{name}' AS measure, {value} AS value, {n} AS n, {variance} AS variance)"
+        for name, (value, n, variance) in figures.items()
     ]
-    measures.append(
-        f"struct('{_VOLUME}' AS measure, ln(count(*)) AS value, count(*) AS n, 0D AS variance)"
-    )
     return (
         flights.groupBy("_source_file")
         .agg(F.count("*").alias("row_count"), F.expr(f"array({', '.join(measures)}) AS measures"))

@@ -15,6 +15,8 @@ _FEATURES = ["_carrier", "_origin", "_month", "_weekday", "_hour"]
 _HASH_BUCKETS = 2**14
 # The ridge penalty, against the summed loss: an effect needs some dozens of flights to count.
 _PENALTY = 8.0
+# Further steps no longer change how well the scores rank flights.
+_SOLVER_STEPS = 25
 # Scores are cut to these decimals, which the order of Spark's floating-point sums doesn't reach.
 _DECIMALS = 6
 
@@ -70,7 +72,7 @@ class RiskModel:
             weightCol="weight",
             regParam=_PENALTY / total,
             standardization=False,
-            tol=1e-5,
+            maxIter=_SOLVER_STEPS,
         )
         return cls(base_rate, solver.fit(_hashed(cells)))
 

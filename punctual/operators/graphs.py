@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.operators.joins import join_lookup, union_all
+from punctual.operators.joins import fitted, join_lookup, union_all
 from punctual.session import checkpointed
 
 _RANK_STEPS = 12
@@ -39,7 +39,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     move_count = moves.count()
     scores = moves.where("share IS NULL").select("node", F.lit(1 / (1 - damping)).alias("score"))
     while move_count:
-        iterates = checkpointed(_iterate(scores, moves, move_count))
+        iterates = checkpointed(_iterate(fitted(scores, move_count), moves, move_count))
         change, weights = _extrapolation(iterates)
         mix = " + ".join(f"{weight!r}D * x[{step + 1}]" for step, weight in enumerate(weights))
         scores = iterates.selectExpr("node", f"greatest({mix}, 1D) AS score")

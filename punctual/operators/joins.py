@@ -10,12 +10,19 @@ from punctual.functions.text import quoted
 # Lookups have narrow rows, such as a file name or a gold key, so this is some tens of megabytes.
 BROADCAST_ROWS = 500_000
 SALTS = 32
+# About a megabyte of narrow rows, below which Spark gives a shuffle's output to one task anyway.
+SINGLE_TASK_ROWS = 20_000
 
 
 def fits_broadcast(row_count: int) -> bool:
     return row_count <= BROADCAST_ROWS
 
 
+def fitted(rows: DataFrame, row_count: int) -> DataFrame:
+    """Keep very few rows in one partition, which spares a long chain of steps all its shuffles."""
+    return rows.coalesce(1) if row_count <= SINGLE_TASK_ROWS else rows
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -36,8 +43,8 @@ def join_lookup(
         salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-    gained = [name for name in joined.columns if name not in rows.columns]
-    return joined.selectExpr(*map(quoted, [*rows.columns, *gained]))
+    columns = list(dict.fromkeys([*rows.columns, *joined.columns]))
+    return joined if columns == joined.columns else joined.selectExpr(*map(quoted, columns))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

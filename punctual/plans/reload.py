@@ -13,7 +13,6 @@ from punctual.operators.ranking import first_per_group
 from punctual.plans import bronze, gold
 from punctual.session import checkpointed, in_parallel
 from punctual.sources.landing import Landing
-from punctual.sources.layers import FileSet
 from punctual.sources.warehouse import FLIGHTS, REJECTS, Warehouse
 
 
@@ -35,11 +34,10 @@ def reload_changed(
     Gold keys that lose their last row are deleted. The silver log is updated last, so a run that
     stops finds the same files again. Returns the touched keys of each gold table, by its name.
     """
-    changed = changed_files(landing.files(), warehouse.silver.log())
+    changed = checkpointed(changed_files(landing.files(), warehouse.silver.log()))
     before = {model.name: warehouse.gold_table(model).read() for model in models}
     if bronze.load_files(warehouse, landing, changed, run_time, reload=True):
-        files = FileSet.of(warehouse.bronze.entries().join(changed, "file_name", "left_semi"))
-        touched = _replace_downstream(warehouse, files, run_time, models)
+        touched = _replace_downstream(warehouse, changed.select("file_name"), run_time, models)
     else:
         touched = [before[model.name].select(*model.keys).limit(0) for model in models]
     return {
@@ -49,14 +47,15 @@ def reload_changed(
 
 
 def _replace_downstream(
-    warehouse: Warehouse, files: FileSet, run_time: datetime, models: Sequence[GoldModel]
+    warehouse: Warehouse, names: DataFrame, run_time: datetime, models: Sequence[GoldModel]
 ) -> list[DataFrame]:
     """Swap the files' rows in silver and refresh gold. Returns each model's touched keys."""
     silver = warehouse.silver.read(FLIGHTS)
-    loaded = FileSet.of(warehouse.silver.entries().join(files.names, "file_name", "left_semi"))
-    removed = warehouse.silver.rows_of(FLIGHTS, loaded)
-    accepted, rejected = split_rows(warehouse.bronze.rows_of(FLIGHTS, files), run_time)
-    with warehouse.silver.load(files.names, run_time, reload=True) as store:
+    files = warehouse.silver.locate(names)
+    removed = warehouse.silver.rows_of(FLIGHTS, files)
+    raw = warehouse.bronze.rows_of(FLIGHTS, warehouse.bronze.locate(names))
+    accepted, rejected = split_rows(raw, run_time)
+    with warehouse.silver.load(names, run_time, reload=True) as store:
         added = store({FLIGHTS: accepted, REJECTS: rejected})[FLIGHTS]
         final = union_all([files.others(silver), added])
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from punctual.functions.dates import month_index, utc_date
 from punctual.functions.flights import dated, is_flagged, is_on_time
 from punctual.functions.numbers import finite, is_finite
+from punctual.operators.joins import fitted
 from punctual.operators.ranking import top_per_group
 from punctual.schemas import CARRIER_MONTH, CAUSE_DELAYS, MONTH, ROUTE, ROUTE_YEAR
+from punctual.session import checkpointed
 
 _CARRIER_YEAR = ("flight_year", "op_carrier")
 # From the coarsest grain of a rollup to its finest.
@@ -139,13 +141,14 @@ def route_adjusted_delay(flights: DataFrame, sweeps: int = 10) -> DataFrame:
     Route and carrier effects are fitted in turn, each to what the other leaves unexplained, on one
     row per year, carrier and route.
     """
-    cells = delay_totals(dated(flights, "op_carrier", *ROUTE), "arr_delay", "op_carrier", *ROUTE_YEAR)
+    keyed = dated(flights, "op_carrier", *ROUTE)
+    cells = checkpointed(delay_totals(keyed, "arr_delay", "op_carrier", *ROUTE_YEAR))
 
     def mean_without(effect: str, group: tuple[str, ...]) -> Column:
         window = f"OVER (PARTITION BY {', '.join(group)})"
         return F.expr(f"sum(minutes - n * {effect}) {window} / sum(n) {window}")
 
-    cells = cells.withColumn("carrier_effect", F.lit(0.0))
+    cells = fitted(cells, cells.count()).withColumn("carrier_effect", F.lit(0.0))
     for _ in range(sweeps):
         cells = cells.withColumn("route_effect", mean_without("carrier_effect", ROUTE_YEAR))
         cells = cells.withColumn("carrier_effect", mean_without("route_effect", _CARRIER_YEAR))

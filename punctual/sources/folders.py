@@ -58,6 +58,12 @@ class Folder:
         self.create()
         file_system.deleteOnExit(hadoop_path)
 
+    def mount_path(self) -> str | None:
+        """The path that plain file I/O can use, if the folder is on a mounted file system."""
+        file_system, hadoop_path = _resolve(self.spark, self.path)
+        uri = file_system.makeQualified(hadoop_path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def glob(self, *patterns: str) -> list[tuple[str, ...]]:
         """The entries that match one pattern per level, as sorted tuples of names."""
         pattern = "/".join([literal_path(self.path), *patterns])

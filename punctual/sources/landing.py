@@ -6,15 +6,16 @@ another header. Files are therefore grouped by their header, and each group gets
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from datetime import UTC, datetime
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.functions.text import csv_fields, is_blank
+from punctual.functions.text import csv_fields
 from punctual.operators.joins import union_all
 from punctual.schemas import (
     BIGINT,
@@ -25,7 +26,7 @@ from punctual.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from punctual.session import default_setting, empty_frame, local_frame, scratch_folder
+from punctual.session import default_setting, empty_frame, local_frame
 from punctual.sources.folders import Folder, is_file, literal_path, modified_at
 
 LISTING = schema_of(
@@ -41,9 +42,20 @@ LISTING = schema_of(
 _ESCAPE = "csv:"
 _OWN_COLUMNS = (JUNK_COLUMN, "bad_columns", "flight_year")
 
+# Spark would spread even a few small files over all cores, and each task writes a file of its own.
+_MIN_TASK_BYTES = 2**20
+
 type Header = tuple[str, ...]
 
 
+class CsvPath(NamedTuple):
+    """CSV text to scan, which starts with its header."""
+
+    path: str
+    size: int
+    header: Header
+
+
 def column_of_header(name: str) -> str:
     """The bronze column that holds the field with this header name."""
     name = name.lower()
@@ -85,11 +97,11 @@ class Landing(ABC):
         Empty and missing fields are null, surplus fields are dropped, and columns that nobody
         expected are kept. `files` is held in memory and broadcast, so callers bound its length.
         """
-        paths_by_header = defaultdict(list)
+        by_header = defaultdict(list)
         with self._few_listing_tasks():
-            for path, header in self._headers(files):
-                paths_by_header[header].append(literal_path(path))
-            scans = [self._scan(header, paths) for header, paths in sorted(paths_by_header.items())]
+            for csv in self._csv_paths(files):
+                by_header[csv.header].append(csv)
+            scans = [self._scan(header, by_header[header]) for header in sorted(by_header)]
         expected = schema_of(_file_id=BIGINT, **dict.fromkeys(FLIGHT_COLUMNS, STRING))
         names = local_frame(
             self.spark,
@@ -100,18 +112,20 @@ class Landing(ABC):
         return rows.join(F.broadcast(names), "_file_id").drop("_file_id")
 
     @abstractmethod
-    def _headers(self, files: Sequence[Row]) -> Iterable[tuple[str, Header]]:
-        """The paths to scan for these files, with their headers. Empty files have none."""
+    def _csv_paths(self, files: Sequence[Row]) -> list[CsvPath]:
+        """What to scan for these files. An empty file needs no scan."""
 
     @abstractmethod
     def _scanned_file_id(self) -> Column:
         """The file_id of a row in a scan of such paths."""
 
-    def _scan(self, header: Header, paths: list[str]) -> DataFrame:
+    def _scan(self, header: Header, csvs: list[CsvPath]) -> DataFrame:
+        paths = [literal_path(csv.path) for csv in csvs]
         schema = schema_of(**dict.fromkeys(_columns_of(header), STRING))
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
         rows = reader.csv(paths, schema, header=True, escape='"', mode="PERMISSIVE")
-        return rows.withColumn("_file_id", self._scanned_file_id())
+        max_tasks = 1 + sum(csv.size for csv in csvs) // _MIN_TASK_BYTES
+        return rows.withColumn("_file_id", self._scanned_file_id()).coalesce(max_tasks)
 
     def _few_listing_tasks(self) -> AbstractContextManager[None]:
         """Spark would start one task for every path, only to look up its size."""
@@ -164,7 +178,7 @@ class LandingFolder(Landing):
             "file_id", F.xxhash64("source_path")
         )
 
-    def _headers(self, files: Sequence[Row]) -> Iterable[tuple[str, Header]]:
+    def _csv_paths(self, files: Sequence[Row]) -> list[CsvPath]:
         paths = [literal_path(file.source_path) for file in files if file.file_size]
         if not paths:
             return []
@@ -173,12 +187,12 @@ class LandingFolder(Landing):
             F.expr("_metadata.file_block_start = 0") & F.col("value").rlike(r"[^\x00-\x20]")
         )
         headers = (
-            lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS at")
-            .groupBy("file_path")
-            .agg(F.min_by("value", "at").alias("line"))
-            .select("file_path", csv_fields(F.col("line")))
+            lines.select("_metadata.file_path", "_metadata.file_size", "value")
+            .withColumn("position", F.monotonically_increasing_id())
+            .groupBy("file_path", "file_size")
+            .agg(csv_fields(F.min_by("value", "position")))
         )
-        return [(_plain_path(uri), tuple(fields)) for uri, fields in headers.collect()]
+        return [CsvPath(_plain_path(uri), size, tuple(names)) for uri, size, names in headers.collect()]
 
     def _scanned_file_id(self) -> Column:
         return F.xxhash64("_metadata.file_path")
@@ -187,63 +201,3 @@ class LandingFolder(Landing):
 def _plain_path(uri: str) -> str:
     parts = urlsplit(uri)
     return unquote(parts.path if parts.scheme == "file" else uri)
-
-
-class LandingArchive(Landing):
-    """A landing area kept as two tables: its listing, and (file_id, line_no, line_text).
-
-    The files that a job asks for are unpacked to CSV in the shared folder and read like any other
-    delivery. A long file is unpacked in pieces that each start with its header, so that no task
-    has to write all of it.
-    """
-
-    def __init__(self, listing: DataFrame, lines: DataFrame, lines_per_piece: int = 250_000):
-        super().__init__(listing.sparkSession)
-        self.listing = listing
-        self.lines = lines
-        self.lines_per_piece = lines_per_piece
-
-    def files(self) -> DataFrame:
-        return self.listing
-
-    def _headers(self, files: Sequence[Row]) -> Iterable[tuple[str, Header]]:
-        lines = self._lines_in_pieces([file.file_id for file in files])
-        starts = (
-            lines.groupBy("file_id", "piece")
-            .agg(F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("text"))
-            .withColumn("fields", csv_fields(F.col("text")))
-            .collect()
-        )
-        if not starts:
-            return []
-        header_of: dict[int, Row] = {}
-        repeated_headers = []
-        for start in sorted(starts, key=lambda start: start.line_no):
-            header = header_of.setdefault(start.file_id, start)
-            if header is not start:
-                repeated_headers.append((start.piece, header.line_no, header.text))
-        content = lines.select("piece", "line_no", "line_text")
-        folder = self._unpack(content.union(local_frame(self.spark, repeated_headers, content.schema)))
-        return [
-            (f"{folder}/piece={start.piece}", tuple(header_of[start.file_id].fields))
-            for start in starts
-        ]
-
-    def _lines_in_pieces(self, file_ids: list[int]) -> DataFrame:
-        wanted = local_frame(self.spark, zip(file_ids), schema_of(file_id=BIGINT))
-        return (
-            self.lines.where(F.col("file_id").between(min(file_ids), max(file_ids)))
-            .where(~is_blank(F.col("line_text")))
-            .join(F.broadcast(wanted), "file_id", "left_semi")
-            .withColumn("piece", F.expr(f"concat(file_id, '_', line_no DIV {self.lines_per_piece})"))
-        )
-
-    def _unpack(self, content: DataFrame) -> str:
-        folder = f"{scratch_folder(self.spark, 'landing')}/csv"
-        ordered = content.repartition("piece").sortWithinPartitions("piece", "line_no")
-        ordered.drop("line_no").write.partitionBy("piece").text(folder)
-        return folder
-
-    def _scanned_file_id(self) -> Column:
-        piece = F.substring_index("_metadata.file_path", "/piece=", -1)
-        return F.substring_index(piece, "_", 1).cast("bigint")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -112,6 +112,11 @@ class Layer:
         waiting = self.entries().join(other.log(), "file_name", "left_anti")
         return waiting if max_files is None else waiting.orderBy("file_name").limit(max_files)
 
+    def locate(self, names: DataFrame) -> FileSet:
+        """Find the loads of some logged files, each named once."""
+        found = FileSet.of(self.entries().join(names, "file_name", "left_semi"))
+        return replace(found, names=names)
+
     def read(self, table: str, base_files: DataFrame | None = None) -> DataFrame:
         """The table's current rows. `base_files` names the only files that count in its base."""
         return self._read(table, None, base_files)

@@ -12,8 +12,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from punctual.session import in_parallel, scratch_folder
+from punctual.sources.archive import LandingArchive
 from punctual.sources.folders import literal_path
-from punctual.sources.landing import LandingArchive
 from punctual.sources.warehouse import Warehouse
 
 # When a replayed job runs, and when gold was last built before it.
