@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctual.functions.numbers import is_decimal
-from punctual.functions.text import quoted
+from punctual.functions.dates import has_iso_format
+from punctual.functions.numbers import all_numbers, is_decimal
+from punctual.functions.text import is_blank, quoted
+from punctual.operators.cleaning import bad_values, is_readable
 from punctual.schemas import FLIGHT_COLUMNS, JUNK_COLUMN, JUNK_HEADER
 from punctual.sources.landing import header_of_column
 
@@ -47,6 +49,28 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     )
 
 
+def fault_summary(bronze: DataFrame) -> DataFrame:
+    """The values that send rows to the quarantine, counted per file, column and kind of fault.
+
+    `example` is the first such value by code point. A row counts once for each of its bad columns.
+    """
+    value, is_date = F.col("value"), F.col("column_name") == "fl_date"
+    fault = (
+        F.when(is_blank(value), "blank")
+        .when(is_date & has_iso_format(value), "no_such_day")
+        .when(is_date, "date_format")
+        .when(all_numbers(["value"]), "not_finite")
+        .when(is_decimal(F.translate(value, ",", ".")), "decimal_comma")
+        .otherwise("not_a_number")
+    )
+    return (
+        bronze.where(~is_readable())
+        .select("_source_file", F.explode(bad_values()).alias("column_name", "value"))
+        .groupBy(*_CELL, fault.alias("fault"))
+        .agg(F.count("*").alias("bad_values"), F.min(value).alias("example"))
+    )
+
+
 def new_column_values(bronze: DataFrame, headers: DataFrame) -> DataFrame:
     """What bronze holds in the unexpected columns of some files.
 

@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.dates import month_index
-from punctual.operators.aggregates import CARRIERS, GOLD_MODELS
+from punctual.functions.flights import dated, filled
+from punctual.operators.aggregates import CARRIERS, GOLD_MODELS, GoldModel
+from punctual.operators.corrections import latest_reports
 from punctual.operators.joins import union_all
-from punctual.schemas import CARRIER_MONTH, ROUTE
+from punctual.schemas import CARRIER_MONTH, FLIGHT_KEY, ROUTE
 from punctual.session import checkpointed
-from punctual.sources.warehouse import Warehouse
+from punctual.sources.warehouse import FLIGHTS, Warehouse
 
 # The rows per month that the data product leads its consumers to expect in the carrier table.
 EXPECTED_CARRIER_ROWS = (60, 80)
 
+# Sums of doubles depend on their order, so figures this close count as equal.
+_TOLERANCE = 1e-9
+
 
 def monthly_volume(
     carriers: DataFrame, expected_rows: tuple[int, int] = EXPECTED_CARRIER_ROWS
@@ -59,7 +64,7 @@ def repeated_keys(per_file_carriers: DataFrame) -> DataFrame:
 
 
 def refresh_history(warehouse: Warehouse) -> DataFrame:
-    """How many rows of each stored gold table date from each refresh, and the flights behind them."""
+    """The rows of each stored gold table that date from each refresh, and their flights."""
     return union_all(
         warehouse.gold_table(model)
         .read()
@@ -69,6 +74,72 @@ def refresh_history(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def reconcile(warehouse: Warehouse) -> DataFrame:
+    """The keys for which a stored gold table differs from a rebuild from silver.
+
+    A key is 'missing' from gold, 'orphaned' if silver has no rows for it, or else 'stale'.
+    """
+    silver = warehouse.silver.read(FLIGHTS)
+    differences = union_all(
+        _differences(model, warehouse.gold_table(model).read(), model.aggregate(silver))
+        for model in GOLD_MODELS
+    )
+    return differences.select(
+        "table_name", *CARRIER_MONTH, *ROUTE, "status", "gold_flights", "silver_flights"
+    )
+
+
+def _differences(model: GoldModel, stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    count = model.count_column
+    same = [f"stored.{count} = rebuilt.{count}"] + [
+        f"(stored.{name} <=> rebuilt.{name} OR abs(stored.{name} - rebuilt.{name})"
+        f" / greatest(abs(rebuilt.{name}), 1) <= {_TOLERANCE})"
+        for name in rebuilt.columns
+        if name not in (*model.keys, count)
+    ]
+    return (
+        stored.alias("stored")
+        .join(rebuilt.alias("rebuilt"), model.keys, "full")
+        .where(f"({' AND '.join(same)}) IS NOT TRUE")
+        .selectExpr(
+            f"'{model.name}' AS table_name",
+            *model.keys,
+            f"CASE WHEN stored.{count} IS NULL THEN 'missing'"
+            f" WHEN rebuilt.{count} IS NULL THEN 'orphaned' ELSE 'stale' END AS status",
+            f"coalesce(stored.{count}, 0) AS gold_flights",
+            f"coalesce(rebuilt.{count}, 0) AS silver_flights",
+        )
+    )
+
+
+def distortion_by_repeats(flights: DataFrame) -> DataFrame:
+    """The carrier-months in which gold counts a flight more than once, and what that does.
+
+    The published figures stand beside those from each flight's current report alone. Rows that
+    lack a flight number or an airport can't be matched, and count in both.
+    """
+    reports = filled(flights, "fl_date", "op_carrier")
+    unmatched = reports.where(" OR ".join(f"{name} IS NULL" for name in FLIGHT_KEY))
+    current = latest_reports(filled(reports, *FLIGHT_KEY)).unionByName(unmatched)
+
+    def figures(rows: DataFrame, version: str) -> DataFrame:
+        return (
+            dated(rows)
+            .groupBy(*CARRIER_MONTH)
+            .agg(
+                F.count("*").alias(f"{version}_flights"),
+                F.sum("cancelled").alias(f"{version}_cancelled"),
+                F.avg("dep_delay").alias(f"{version}_departure_delay"),
+            )
+        )
+
+    return (
+        figures(reports, "published")
+        .join(figures(current, "current"), list(CARRIER_MONTH))
+        .where("published_flights > current_flights")
+    )
+
+
 def refresh_preview(flights: DataFrame, watermark: datetime) -> DataFrame:
     """The keys of both gold tables with rows after the watermark, and the rows to read for each."""
     is_new = F.col("_transformed_at") > watermark

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.text import csv_fields, is_blank
+from punctual.operators.files import header_lines
 from punctual.operators.joins import join_lookup
 from punctual.operators.ranking import number_rows
 from punctual.schemas import FLIGHT_COLUMNS, JUNK_HEADER
@@ -17,15 +18,6 @@ LINES_PER_SECTION = 250_000
 _DIGEST_WORDS = {f"digest_{word}": 1 + 15 * word for word in range(4)}
 
 
-def header_lines(lines: DataFrame) -> DataFrame:
-    """The first non-blank line of each file that has one: (file_id, header_no, header)."""
-    return (
-        lines.where(~is_blank(F.col("line_text")))
-        .groupBy("file_id")
-        .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"))
-    )
-
-
 def header_names(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each file with the lower-case `names` in its header, null if it has no header."""
     return files.join(header_lines(lines), "file_id", "left").select(
@@ -83,7 +75,7 @@ def repeated_contents(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.min_by("file_name", "file_id").alias("original_file_name"),
     )
     return (
-        join_lookup(named, originals, content, lookup_rows=digests.count())
+        join_lookup(named, originals, content)
         .where("file_id > original_file_id")
         .select("file_id", "file_name", "original_file_id", "original_file_name", "line_count")
     )
@@ -101,9 +93,8 @@ def _lines_of_lookalikes(files: DataFrame, lines: DataFrame) -> DataFrame:
         .join(files, "file_id", "left_semi")
     )
     checksums = checkpointed(checksums)
-    file_count = checksums.count()
     shared = checksums.groupBy("checksum").count().where("count > 1")
-    lookalikes = join_lookup(checksums, shared, ["checksum"], "left_semi", file_count)
+    lookalikes = join_lookup(checksums, shared, ["checksum"], "left_semi")
     return join_lookup(lines, lookalikes.select("file_id"), ["file_id"], "left_semi")
 
 

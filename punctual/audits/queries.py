@@ -1,4 +1,4 @@
-"""The audits, run on a snapshot. Each function takes a session and a snapshot folder."""
+"""The audits by name. Each takes a session and the folder of a warehouse or of a snapshot."""
 
 from datetime import datetime
 
@@ -7,65 +7,76 @@ from pyspark.sql import DataFrame, SparkSession
 from punctual.audits import bronze, gold, landing, loads, silver
 from punctual.operators import quality
 from punctual.operators.aggregates import CARRIERS, GOLD_MODELS
-from punctual.sources.snapshot import PREVIOUS_RUN_TIME, Snapshot, silver_flights
+from punctual.sources.live import read_tables, silver_flights
+from punctual.sources.snapshot import PREVIOUS_RUN_TIME
 
 _LANDING = ("landing_files", "landing_lines")
 _LOGS = ("bronze_files_log", "silver_files_log", "gold_files_log")
 
 
-def schema_drift_report(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, unexpected and reordered columns in the header of each landing file."""
-    return landing.schema_drift(*Snapshot(spark, snapshot_dir).tables(*_LANDING))
+    return landing.schema_drift(*read_tables(spark, folder, *_LANDING))
 
 
-def malformed_csv_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def malformed_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landing lines that would shift or corrupt data on load."""
-    return landing.malformed_lines(*Snapshot(spark, snapshot_dir).tables(*_LANDING))
+    return landing.malformed_lines(*read_tables(spark, folder, *_LANDING))
 
 
-def repeated_deliveries(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Landing files with equal content, which a log of names would let in twice."""
-    return landing.repeated_contents(*Snapshot(spark, snapshot_dir).tables(*_LANDING))
+    return landing.repeated_contents(*read_tables(spark, folder, *_LANDING))
 
 
-def bronze_column_profile(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A profile of every raw column of every bronze file."""
-    return bronze.column_profile(Snapshot(spark, snapshot_dir).table("bronze_flights"))
+    return bronze.column_profile(*read_tables(spark, folder, "bronze_flights"))
 
 
-def flight_rule_checks(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What the suppliers have to fix: bronze's unreadable values by file, column and fault."""
+    return bronze.fault_summary(*read_tables(spark, folder, "bronze_flights"))
+
+
+def flight_rule_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Logical gaps and contradictions in silver, per source file and rule."""
-    return silver.broken_rules(silver_flights(spark, snapshot_dir))
+    return silver.broken_rules(silver_flights(spark, folder))
 
 
-def repeated_flights(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def repeated_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Flights that silver holds more than once, as plain repeats or as conflicting reports."""
-    return silver.repeated_reports(silver_flights(spark, snapshot_dir))
+    return silver.repeated_reports(silver_flights(spark, folder))
+
+
+def repeat_distortion(spark: SparkSession, folder: str) -> DataFrame:
+    """Carrier-months whose figures count repeated or corrected flights, with and without them."""
+    return gold.distortion_by_repeats(silver_flights(spark, folder))
 
 
-def gold_coverage(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def gold_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The source files in silver, and the rows of each that gold loses to null keys."""
-    return silver.key_coverage(silver_flights(spark, snapshot_dir))
+    return silver.key_coverage(silver_flights(spark, folder))
 
 
-def pending_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def pending_files(spark: SparkSession, folder: str) -> DataFrame:
     """The queue of files that each layer still has to process."""
-    return loads.backlog(*Snapshot(spark, snapshot_dir).tables("landing_files", *_LOGS))
+    return loads.backlog(*read_tables(spark, folder, "landing_files", *_LOGS))
 
 
-def load_log_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def load_log_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Unlogged rows, double loads and logged files without rows, in bronze and in silver."""
-    raw, bronze_log, typed, silver_log = Snapshot(spark, snapshot_dir).tables(
-        "bronze_flights", "bronze_files_log", "silver_flights", "silver_files_log"
+    raw, bronze_log, typed, silver_log = read_tables(
+        spark, folder, "bronze_flights", "bronze_files_log", "silver_flights", "silver_files_log"
     )
     return loads.log_audit("bronze", raw, bronze_log, "_ingested_at").unionByName(
         loads.log_audit("silver", typed, silver_log, "_transformed_at")
     )
 
 
-def file_load_latency(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def file_load_latency(spark: SparkSession, folder: str) -> DataFrame:
     """The time that each file took from its first event through the three layers."""
-    return loads.load_latency(*Snapshot(spark, snapshot_dir).tables("ingest_requests", *_LOGS))
+    return loads.load_latency(*read_tables(spark, folder, "ingest_requests", *_LOGS))
 
 
 def _gold_tables(flights: DataFrame) -> list[quality.KeyedRows]:
@@ -80,36 +91,36 @@ def _gold_tables(flights: DataFrame) -> list[quality.KeyedRows]:
     ]
 
 
-def gold_not_null_tests(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def gold_not_null_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The not-null tests on the keys of the four gold tables; `quality.gate` enforces them."""
-    return quality.not_null_tests(_gold_tables(silver_flights(spark, snapshot_dir)))
+    return quality.not_null_tests(_gold_tables(silver_flights(spark, folder)))
 
 
-def gold_quality_metrics(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def gold_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Validity, uniqueness and completeness of the four gold tables."""
-    return quality.quality_metrics(_gold_tables(silver_flights(spark, snapshot_dir)))
+    return quality.quality_metrics(_gold_tables(silver_flights(spark, folder)))
 
 
-def gold_repeated_keys(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def gold_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The carrier-months that stop being unique when gold is appended file by file."""
-    return gold.repeated_keys(CARRIERS.aggregate_per_file(silver_flights(spark, snapshot_dir)))
+    return gold.repeated_keys(CARRIERS.aggregate_per_file(silver_flights(spark, folder)))
 
 
-def monthly_volume_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def monthly_volume_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's number of carrier rows against the expected volume, missing months included."""
-    return gold.monthly_volume(CARRIERS.aggregate(silver_flights(spark, snapshot_dir)))
+    return gold.monthly_volume(CARRIERS.aggregate(silver_flights(spark, folder)))
 
 
 def changed_gold_keys(
-    spark: SparkSession, snapshot_dir: str, watermark: datetime = PREVIOUS_RUN_TIME
+    spark: SparkSession, folder: str, watermark: datetime = PREVIOUS_RUN_TIME
 ) -> DataFrame:
     """The gold keys that the next refresh recomputes, and the rows that it reads for them."""
-    return gold.refresh_preview(silver_flights(spark, snapshot_dir), watermark)
+    return gold.refresh_preview(silver_flights(spark, folder), watermark)
 
 
 def watermark_missed_rows(
-    spark: SparkSession, snapshot_dir: str, gold_run: datetime = PREVIOUS_RUN_TIME
+    spark: SparkSession, folder: str, gold_run: datetime = PREVIOUS_RUN_TIME
 ) -> DataFrame:
     """Carrier-months that may stay stale because a silver load overlapped a gold run."""
-    flights, log = Snapshot(spark, snapshot_dir).tables("silver_flights", "silver_files_log")
+    flights, log = read_tables(spark, folder, "silver_flights", "silver_files_log")
     return gold.missed_by_watermark(flights, log, gold_run)

@@ -9,9 +9,14 @@ _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SECONDS_PER_DAY = 86_400
 
 
+def has_iso_format(text: Column) -> Column:
+    """Whether text is written exactly yyyy-MM-dd, with a year from 1 on."""
+    return text.rlike(_ISO_DAY)
+
+
 def is_iso_date(text: Column) -> Column:
     """Whether text is a real day written exactly yyyy-MM-dd."""
-    return text.rlike(_ISO_DAY) & text.try_cast("date").isNotNull()
+    return has_iso_format(text) & text.try_cast("date").isNotNull()
 
 
 def clock_hour(hhmm: Column) -> Column:

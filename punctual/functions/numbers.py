@@ -1,5 +1,7 @@
 """Numbers in text, read more strictly than by a cast, which also takes '1d', '0x1p3' or 'NaN'."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ _NON_FINITE = r"(?i:nan|[+-]?inf(?:inity)?)"
 _SHORT_DECIMAL = r"\A-?[0-9]{1,18}+(?:\.[0-9]*+)?\z"
 
 
-def _written_as(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A *+(?:{pattern}) *+\z")
+def _padded(pattern: str) -> str:
+    return rf"\A *+(?:{pattern}) *+\z"
 
 
 def is_finite(number: Column) -> Column:
@@ -28,14 +30,28 @@ def is_decimal(text: Column) -> Column:
 
     Outer spaces are ignored. The answer for null is null.
     """
-    any_decimal = _written_as(text, _DECIMAL) & is_finite(text.try_cast("double"))
-    # The cheapest test comes first: about half of all values are flags and causes of zero.
-    return (text == "0.0") | text.rlike(_SHORT_DECIMAL) | any_decimal
+    any_decimal = text.rlike(_padded(_DECIMAL)) & is_finite(text.try_cast("double"))
+    return text.rlike(_SHORT_DECIMAL) | any_decimal
+
 
+def all_decimal(columns: Sequence[str]) -> Column:
+    """Whether each of these columns is null or passes `is_decimal`; never null.
 
-def is_number(text: Column) -> Column:
-    """Like `is_decimal`, but NaN and the infinities are numbers too."""
-    return _written_as(text, f"{_DECIMAL}|{_NON_FINITE}")
+    Text of a decimal's characters that casts to a finite double is a decimal. So one pattern
+    serves all the columns, which keeps the generated code small enough for the JVM to compile.
+    """
+    characters = rf"concat_ws('', {', '.join(columns)}) RLIKE r'\A[-+.0-9eE ]*+\z'"
+    casts = [
+        f"({name} IS NULL OR (abs(try_cast({name} AS DOUBLE)) < double('inf')) IS TRUE)"
+        for name in columns
+    ]
+    return F.expr(" AND ".join([characters, *casts]))
+
+
+def all_numbers(columns: Sequence[str]) -> Column:
+    """Like `all_decimal`, but NaN and the infinities are numbers too."""
+    number = _padded(f"{_DECIMAL}|{_NON_FINITE}")
+    return F.expr(" AND ".join(f"({name} IS NULL OR {name} RLIKE r'{number}')" for name in columns))
 
 
 def decimal_value(text: Column) -> Column:

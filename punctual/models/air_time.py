@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.numbers import decimal_value
-from punctual.operators.joins import join_lookup
+from punctual.operators.joins import join_lookup, total_bytes
 from punctual.schemas import ROUTE
 from punctual.session import checkpointed
 
@@ -40,7 +40,7 @@ class AirTimeModel:
     minutes_per_mile: float
     typical_miles: float
     routes: DataFrame
-    route_count: int
+    routes_size: int
 
     @classmethod
     def fit(cls, flights: DataFrame) -> "AirTimeModel":
@@ -49,20 +49,24 @@ class AirTimeModel:
             flights.select(*ROUTE, reported_minutes().alias("minutes"), _miles().alias("miles"))
             .where(F.col("minutes") <= _MAX_MINUTES)
             .groupBy(*ROUTE)
-            .agg(F.count("*").alias("_n"), F.avg("minutes").alias("_minutes"), F.avg("miles").alias("_miles"))
+            .agg(
+                F.count("*").alias("_n"),
+                F.avg("minutes").alias("_minutes"),
+                F.avg("miles").alias("_miles"),
+            )
         )
         terms = ["_miles", "_minutes", "_miles * _miles", "_miles * _minutes"]
         measured = "FILTER (WHERE _miles IS NOT NULL)"
         means = [f"sum(_n * {term}) {measured} / sum(_n) {measured}" for term in terms]
-        count, overall, x, y, xx, xy = routes.selectExpr(
-            "count(*)", "sum(_n * _minutes) / sum(_n)", *means
+        size, overall, x, y, xx, xy = routes.agg(
+            total_bytes(routes), F.expr("sum(_n * _minutes) / sum(_n)"), *map(F.expr, means)
         ).first()
         if x is None:
             line = _DEFAULT_LINE if overall is None else (overall, 0.0)
-            return cls(*line, _DEFAULT_MILES, routes, count)
+            return cls(*line, _DEFAULT_MILES, routes, size)
         spread = xx - x * x
         slope = (xy - x * y) / spread if spread > 1 else _DEFAULT_LINE[1]
-        return cls(y - slope * x, slope, x, routes, count)
+        return cls(y - slope * x, slope, x, routes, size)
 
     def fill(self, flights: DataFrame) -> DataFrame:
         """The flights with reported_minutes, expected_minutes (always positive) and filled_minutes.
@@ -78,7 +82,7 @@ class AirTimeModel:
         correction = F.zeroifnull(trust * (F.col("_minutes") - on_line(route_miles)))
         expected = on_line(F.coalesce(_miles(), route_miles)) + correction
         return (
-            join_lookup(flights, self.routes, ROUTE, "left", self.route_count)
+            join_lookup(flights, self.routes, ROUTE, "left", self.routes_size)
             .withColumn("reported_minutes", reported_minutes())
             .withColumn("expected_minutes", F.round(F.greatest(expected, F.lit(1.0)), _DECIMALS))
             .withColumn("filled_minutes", F.coalesce("reported_minutes", "expected_minutes"))

@@ -1,4 +1,4 @@
-"""The models, learned and applied on a snapshot. Each takes a session and a snapshot folder.
+"""The models by name. Each takes a session and the folder of a warehouse or of a snapshot.
 
 Models learn from the flights before `year` and are applied to those from `year` on.
 """
@@ -16,7 +16,7 @@ from punctual.models.deliveries import unusual_deliveries
 from punctual.models.forecast import carrier_forecast
 from punctual.models.risk import RiskModel
 from punctual.schemas import FLIGHT_KEY
-from punctual.sources.snapshot import Snapshot, silver_flights
+from punctual.sources.live import read_tables, silver_flights
 
 HELD_OUT_YEAR = 2018
 
@@ -31,40 +31,40 @@ def _risks(flights: DataFrame, year: int, outcome: Column, name: str, score: str
     return RiskModel.fit(history, name).score(later, score)
 
 
-def late_arrival_model(spark: SparkSession, snapshot_dir: str, year: int = HELD_OUT_YEAR) -> DataFrame:
+def late_arrival_model(spark: SparkSession, folder: str, year: int = HELD_OUT_YEAR) -> DataFrame:
     """For each later flight that arrived: whether it was late, and how likely that was."""
-    arrived = silver_flights(spark, snapshot_dir).where(is_finite(F.col("arr_delay")))
+    arrived = silver_flights(spark, folder).where(is_finite(F.col("arr_delay")))
     return _risks(arrived, year, is_late("arr_delay"), "is_late", "late_probability")
 
 
 def cancellation_risk_model(
-    spark: SparkSession, snapshot_dir: str, year: int = HELD_OUT_YEAR
+    spark: SparkSession, folder: str, year: int = HELD_OUT_YEAR
 ) -> DataFrame:
     """For each later flight: whether it was cancelled, and how likely that was."""
-    decided = silver_flights(spark, snapshot_dir).where("cancelled IN (0, 1)")
+    decided = silver_flights(spark, folder).where("cancelled IN (0, 1)")
     return _risks(decided, year, is_flagged("cancelled"), "is_cancelled", "cancel_probability")
 
 
-def air_time_model(spark: SparkSession, snapshot_dir: str, year: int = HELD_OUT_YEAR) -> DataFrame:
+def air_time_model(spark: SparkSession, folder: str, year: int = HELD_OUT_YEAR) -> DataFrame:
     """For each later flight that went as planned: its reported, expected and filled air time."""
-    flown = silver_flights(spark, snapshot_dir).where("cancelled = 0 AND diverted = 0")
+    flown = silver_flights(spark, folder).where("cancelled = 0 AND diverted = 0")
     history, later = _split(flown, year)
     filled = AirTimeModel.fit(history).fill(later)
     return filled.select(*FLIGHT_KEY, "reported_minutes", "expected_minutes", "filled_minutes")
 
 
-def route_reliability_clusters(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def route_reliability_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Routes in four reliability profiles."""
-    return route_clusters(silver_flights(spark, snapshot_dir))
+    return route_clusters(silver_flights(spark, folder))
 
 
 def carrier_month_forecast(
-    spark: SparkSession, snapshot_dir: str, year: int = HELD_OUT_YEAR
+    spark: SparkSession, folder: str, year: int = HELD_OUT_YEAR
 ) -> DataFrame:
     """Each carrier's forecast and actual departure delay in the twelve months of a year."""
-    return carrier_forecast(silver_flights(spark, snapshot_dir), year)
+    return carrier_forecast(silver_flights(spark, folder), year)
 
 
-def unusual_delivery_detection(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def unusual_delivery_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Each bronze file, flagged if its volume, null rates or delays are unlike silver's files."""
-    return unusual_deliveries(*Snapshot(spark, snapshot_dir).tables("bronze_flights", "silver_flights"))
+    return unusual_deliveries(*read_tables(spark, folder, "bronze_flights", "silver_flights"))

@@ -1,28 +1,30 @@
 """Typing of bronze rows. Every row is either accepted or rejected; none is repaired or lost."""
 
-import operator
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.dates import is_iso_date
-from punctual.functions.numbers import is_decimal, is_number
+from punctual.functions.numbers import all_decimal, all_numbers, is_decimal
 from punctual.schemas import CAUSE_DELAYS, JUNK_COLUMN, NUMBER_COLUMNS
 
 
-def _faults(allow_non_finite: bool) -> dict[str, Column]:
-    """For each typed column, whether it holds a value that can't be read. Null is no fault."""
-    checks = {"fl_date": is_iso_date}
-    checks |= dict.fromkeys(NUMBER_COLUMNS, is_number if allow_non_finite else is_decimal)
-    values = {name: F.col(name) for name in checks}
-    return {name: value.isNotNull() & ~checks[name](value) for name, value in values.items()}
+def is_readable(allow_non_finite: bool = False) -> Column:
+    """Whether the date and the numbers of a bronze row are each null or readable; never null."""
+    numbers = all_numbers if allow_non_finite else all_decimal
+    return (F.isnull("fl_date") | is_iso_date(F.col("fl_date"))) & numbers(NUMBER_COLUMNS)
 
 
-def is_unreadable(allow_non_finite: bool = False) -> Column:
-    """Whether a bronze row has a date or a number that can't be read; never null."""
-    return reduce(operator.or_, _faults(allow_non_finite).values())
+def bad_values() -> Column:
+    """A map from the unreadable columns of a bronze row, in their order, to their text."""
+    pairs = ", ".join(f"'{name}', {name}" for name in ("fl_date", *NUMBER_COLUMNS))
+
+    def is_bad(name: Column, text: Column) -> Column:
+        readable = F.when(name == "fl_date", is_iso_date(text)).otherwise(is_decimal(text))
+        return text.isNotNull() & ~readable
+
+    return F.map_filter(F.expr(f"map({pairs})"), is_bad)
 
 
 def typed_rows(readable: DataFrame, run_time: datetime | None) -> DataFrame:
@@ -39,13 +41,12 @@ def typed_rows(readable: DataFrame, run_time: datetime | None) -> DataFrame:
     return readable.drop(JUNK_COLUMN).withColumns(columns)
 
 
-def split_rows(bronze: DataFrame, run_time: datetime | None) -> tuple[DataFrame, DataFrame]:
-    """The accepted rows, typed for silver, and the rejected ones for the quarantine.
+def accepted_rows(bronze: DataFrame, run_time: datetime | None) -> DataFrame:
+    """The readable rows, typed for silver."""
+    return typed_rows(bronze.where(is_readable()), run_time)
 
-    Rejected rows keep their text, and `bad_columns` names the columns at fault.
-    """
-    faults = _faults(allow_non_finite=False)
-    unreadable = reduce(operator.or_, faults.values())
-    bad_columns = F.concat_ws(",", *[F.when(fault, name) for name, fault in faults.items()])
-    rejected = bronze.where(unreadable).drop(JUNK_COLUMN).withColumn("bad_columns", bad_columns)
-    return typed_rows(bronze.where(~unreadable), run_time), rejected
+
+def rejected_rows(bronze: DataFrame) -> DataFrame:
+    """All other rows, for the quarantine: they keep their text, and `bad_columns` is added."""
+    bad_columns = F.array_join(F.map_keys(bad_values()), ",")
+    return bronze.where(~is_readable()).drop(JUNK_COLUMN).withColumn("bad_columns", bad_columns)

@@ -1,14 +1,33 @@
-"""Figures per source file, keyed by file_name as the logs are."""
+"""Figures per file."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from punctual.functions.text import is_blank
+
 
 def per_file(rows: DataFrame, **measures: Column) -> DataFrame:
-    """One row per source file that has rows: file_name and the named measures."""
+    """One row per source file that has rows: file_name, as in the logs, and the measures."""
     named = [measure.alias(name) for name, measure in measures.items()]
     return rows.groupBy(F.col("_source_file").alias("file_name")).agg(*named)
 
 
 def rows_per_file(rows: DataFrame, name: str) -> DataFrame:
     return per_file(rows, **{name: F.count("*")})
+
+
+def header_lines(lines: DataFrame) -> DataFrame:
+    """The first non-blank line of each file that has one: (file_id, header_no, header).
+
+    `size` is the number of bytes in the non-blank lines after it.
+    """
+    return (
+        lines.where(~is_blank(F.col("line_text")))
+        .groupBy("file_id")
+        .agg(
+            F.expr("min(line_no) AS header_no"),
+            F.expr("min_by(line_text, line_no) AS header"),
+            F.expr("sum(octet_length(line_text)) AS size"),
+        )
+        .withColumn("size", F.expr("size - octet_length(header)"))
+    )

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.operators.joins import fitted, join_lookup, union_all
+from punctual.operators.joins import fitted, join_lookup, size_of, union_all
 from punctual.session import checkpointed
 
 _RANK_STEPS = 12
@@ -36,10 +36,10 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     # A link without a share from each node to itself carries the node's earlier iterates along.
     stays = _nodes(links).withColumn("target", F.col("node"))
     moves = checkpointed(union_all([flows, stays]))
-    move_count = moves.count()
+    moves_size = size_of(moves)
     scores = moves.where("share IS NULL").select("node", F.lit(1 / (1 - damping)).alias("score"))
-    while move_count:
-        iterates = checkpointed(_iterate(fitted(scores, move_count), moves, move_count))
+    while moves_size:
+        iterates = checkpointed(_iterate(fitted(scores, moves_size), moves, moves_size))
         change, weights = _extrapolation(iterates)
         mix = " + ".join(f"{weight!r}D * x[{step + 1}]" for step, weight in enumerate(weights))
         scores = iterates.selectExpr("node", f"greatest({mix}, 1D) AS score")
@@ -49,7 +49,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     return scores.select("node", (F.col("score") / F.lit(total)).alias("rank"))
 
 
-def _iterate(scores: DataFrame, moves: DataFrame, move_count: int) -> DataFrame:
+def _iterate(scores: DataFrame, moves: DataFrame, moves_size: int) -> DataFrame:
     """For each node, the array `x` of its score and of the scores after each further step."""
     iterates = scores.selectExpr("node", "array(score) AS x")
     appended = F.expr(
@@ -58,7 +58,7 @@ def _iterate(scores: DataFrame, moves: DataFrame, move_count: int) -> DataFrame:
     )
     node = F.col("target").alias("node")
     for _ in range(_RANK_STEPS):
-        moved = join_lookup(iterates, moves, ["node"], lookup_rows=move_count)
+        moved = join_lookup(iterates, moves, ["node"], lookup_size=moves_size)
         iterates = moved.groupBy(node).agg(appended)
     return iterates
 
@@ -148,7 +148,7 @@ def best_paths(links: DataFrame) -> DataFrame:
         "node", "explode(array(true, false)) AS improved", "node AS target", "0 AS step", "1D AS chance"
     )
     moves = checkpointed(extensions.union(stays))
-    move_count = moves.count()
+    moves_size = size_of(moves)
     best = [
         F.expr("min(fewest_links + step) AS fewest_links"),
         F.expr("max(best_chance * chance) AS best_chance"),
@@ -160,7 +160,7 @@ def best_paths(links: DataFrame) -> DataFrame:
     while not pairs.where("improved").isEmpty():
         for _ in range(_PATH_STEPS):
             pairs = (
-                join_lookup(pairs, moves, ["node", "improved"], lookup_rows=move_count)
+                join_lookup(pairs, moves, ["node", "improved"], lookup_size=moves_size)
                 .where("source != target")
                 .groupBy("source", F.col("target").alias("node"))
                 .agg(*best)

@@ -2,25 +2,40 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.text import quoted
 
-# Lookups have narrow rows, such as a file name or a gold key, so this is some tens of megabytes.
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 * 2**20
 SALTS = 32
-# About a megabyte of narrow rows, below which Spark gives a shuffle's output to one task anyway.
-SINGLE_TASK_ROWS = 20_000
+# Spark gives a shuffle's output of this size to one or two tasks anyway.
+SINGLE_TASK_BYTES = 2 * 2**20
 
+# What a value takes in one of Spark's rows at most, apart from its text.
+_FIELD_BYTES = 16
 
-def fits_broadcast(row_count: int) -> bool:
-    return row_count <= BROADCAST_ROWS
 
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate: the size in memory of these rows of plain columns, with all their text."""
+    texts = [quoted(name) for name, data_type in rows.dtypes if data_type == "string"]
+    sizes = [f"coalesce(octet_length({text}), 0)" for text in texts]
+    fixed = f"{_FIELD_BYTES * len(rows.columns)}L"
+    return F.expr(f"coalesce(sum({' + '.join([fixed, *sizes])}), 0) AS bytes")
 
-def fitted(rows: DataFrame, row_count: int) -> DataFrame:
-    """Keep very few rows in one partition, which spares a long chain of steps all its shuffles."""
-    return rows.coalesce(1) if row_count <= SINGLE_TASK_ROWS else rows
+
+def size_of(rows: DataFrame) -> int:
+    """Measure `total_bytes`."""
+    return rows.agg(total_bytes(rows)).first().bytes
+
+
+def fits_broadcast(size: int) -> bool:
+    return size <= BROADCAST_BYTES
+
+
+def fitted(rows: DataFrame, size: int) -> DataFrame:
+    """Keep a tiny table in one partition, which spares a long chain of steps all its shuffles."""
+    return rows.coalesce(1) if size <= SINGLE_TASK_BYTES else rows
 
 
 def join_lookup(
@@ -28,16 +43,16 @@ def join_lookup(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    lookup_rows: int | None = None,
+    lookup_size: int | None = None,
 ) -> DataFrame:
     """Join a large table to a lookup: inner, left, left_semi or left_anti.
 
-    A lookup of few rows is broadcast, so that the large side doesn't move. A larger one is copied
-    once per salt and the large side is salted by its input partition, which spreads a hot key, and
-    even a mass of equal rows, over many tasks. Pass `lookup_rows` if it is known, to save a count.
-    The columns of `rows` come first, in their order.
+    The lookup is measured, unless `lookup_size` gives a bound in bytes. A small one is broadcast,
+    so that the large side doesn't move. A larger one is copied once per salt and the large side is
+    salted by its input partition, which spreads a hot key, and even a mass of equal rows, over
+    many tasks. The columns of `rows` come first, in their order.
     """
-    if fits_broadcast(lookup.count() if lookup_rows is None else lookup_rows):
+    if fits_broadcast(size_of(lookup) if lookup_size is None else lookup_size):
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
         salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)

@@ -1,11 +1,10 @@
 """One current report per flight, kept up to date as later loads and corrections come in."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from punctual.functions.flights import filled
-from punctual.operators.ranking import first_per_group
+from punctual.operators.corrections import latest_reports
 from punctual.schemas import FLIGHT_KEY, INT, SILVER, require_silver_columns
 from punctual.sources.tables import KeyedTable
 from punctual.sources.warehouse import Warehouse
@@ -20,10 +19,6 @@ REPORT_COLUMNS = (
     "_transformed_at",
 )
 
-# The report that is greatest in these columns, in turn, is the current one. As they cover all of
-# a report, the winner doesn't depend on the order or the grouping in which reports are merged.
-_PRECEDENCE = ("_transformed_at", "_source_file", "arr_delay", "dep_delay", "cancelled", "diverted")
-
 
 def _table(warehouse: Warehouse) -> KeyedTable:
     schema = StructType([SILVER[name] for name in REPORT_COLUMNS]).add("year_month", INT)
@@ -43,5 +38,4 @@ def merge_reports(warehouse: Warehouse, flights: DataFrame) -> None:
     reports = filled(flights, *FLIGHT_KEY).selectExpr(
         *REPORT_COLUMNS, "year(fl_date) * 100 + month(fl_date) AS year_month"
     )
-    latest_first = [F.desc_nulls_last(name) for name in _PRECEDENCE]
-    _table(warehouse).merge(reports, lambda rows: first_per_group(rows, FLIGHT_KEY, latest_first))
+    _table(warehouse).merge(reports, latest_reports)

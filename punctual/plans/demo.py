@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from punctual.operators.cleaning import split_rows
+from punctual.operators.cleaning import accepted_rows
 from punctual.plans.per_file import per_file_figures
 from punctual.session import in_parallel
 from punctual.sources.layers import FileSet
@@ -25,7 +25,7 @@ def run_demo(warehouse: Warehouse, run_time: datetime, sample_rows: int = DEMO_R
     Nothing is logged, so the file still waits. Each trial replaces the one before.
     """
     first_file = FileSet.of(warehouse.bronze.missing_from(warehouse.silver, max_files=1))
-    accepted, _ = split_rows(warehouse.bronze.rows_of(FLIGHTS, first_file), run_time)
+    accepted = accepted_rows(warehouse.bronze.rows_of(FLIGHTS, first_file), run_time)
     sample = demo_table(warehouse, FLIGHTS).replace(accepted.limit(sample_rows))
     figures = per_file_figures(sample, run_time)
     in_parallel(

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from punctual.functions.flights import with_periods
 from punctual.operators.aggregates import GOLD_MODELS, GoldModel, stamped
-from punctual.operators.joins import fits_broadcast
+from punctual.operators.joins import fits_broadcast, total_bytes
 from punctual.operators.quality import KeyedRows, gate, not_null_tests
 from punctual.schemas import require_silver_columns
-from punctual.session import in_parallel
+from punctual.session import checkpointed, in_parallel
 from punctual.sources.layers import FileSet
 from punctual.sources.warehouse import FLIGHTS, Warehouse
 
@@ -33,6 +33,19 @@ def build(warehouse: Warehouse, model: GoldModel, silver: DataFrame, run_time: d
     logger.info("gold: built %s", model.name)
 
 
+def rebuild(
+    warehouse: Warehouse,
+    run_time: datetime,
+    models: Sequence[GoldModel] = GOLD_MODELS,
+    as_of: datetime | None = None,
+) -> None:
+    """Build the tables anew from silver, or from the rows that it had by the time `as_of`."""
+    silver = warehouse.silver.read(FLIGHTS)
+    if as_of is not None:
+        silver = silver.where(F.col("_transformed_at") <= as_of)
+    in_parallel(warehouse.spark, lambda model: build(warehouse, model, silver, run_time), models)
+
+
 def watermark(warehouse: Warehouse, model: GoldModel) -> datetime:
     """The time of the last refresh that changed the table."""
     stored = warehouse.gold_table(model).read()
@@ -67,13 +80,15 @@ def recompute(
     warehouse: Warehouse, model: GoldModel, silver: DataFrame, keys: DataFrame, run_time: datetime
 ) -> None:
     """Replace these keys with their figures from `silver`. A key without rows is deleted."""
-    periods = keys.groupBy(*model.period).agg(F.count("*").alias("keys")).collect()
+    keys = checkpointed(keys)
+    measures = F.count("*").alias("keys"), total_bytes(keys)
+    periods = keys.groupBy(*model.period).agg(*measures).collect()
     key_count = sum(period["keys"] for period in periods)
     logger.info("gold: recomputing %d keys of %s", key_count, model.name)
     if not key_count:
         return
-    flights = with_periods(silver).where(_within([period[:-1] for period in periods]))
-    if fits_broadcast(key_count):
+    flights = with_periods(silver).where(_within(row[: len(model.period)] for row in periods))
+    if fits_broadcast(sum(period.bytes for period in periods)):
         keys = F.broadcast(keys)
         figures = model.aggregate(flights.join(keys, model.keys, "left_semi"))
     else:

@@ -57,8 +57,9 @@ def check_product(product: DataFrame) -> None:
         )
 
 
-def publish_product(warehouse: Warehouse, carriers: DataFrame) -> DataFrame:
-    """Check a gold carrier table and publish it. If a check fails, the last product stays."""
+def publish_product(warehouse: Warehouse) -> DataFrame:
+    """Check the gold carrier table and publish it. If a check fails, the last product stays."""
+    carriers = warehouse.gold_table(CARRIERS).read()
     product = carriers.withColumn("cancelled_flights", whole_number(F.col("cancelled_flights")))
     check_product(product)
     return product_table(warehouse).replace(product)

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.audits.bronze import new_column_values
+from punctual.audits.gold import reconcile
 from punctual.audits.landing import header_names
 from punctual.audits.loads import file_accounts, load_outcome
 from punctual.operators.aggregates import CARRIERS, GOLD_MODELS, ROUTES, GoldModel
-from punctual.operators.cleaning import split_rows
+from punctual.operators.cleaning import rejected_rows
 from punctual.plans import bronze, corrections, demo, gold, per_file, publish, runs, silver
 from punctual.plans.logs import repair_logs
 from punctual.plans.reload import reload_changed
@@ -75,7 +76,7 @@ def bronze_new_columns(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     warehouse, landing = snapshot.warehouse(*_BRONZE_STATE), snapshot.landing()
     files = bronze.unlogged_files(warehouse, bronze.csv_files(landing))
     bronze.load_files(warehouse, landing, files, RUN_TIME)
-    return new_column_values(warehouse.bronze.read(FLIGHTS), header_names(files, landing.lines))
+    return new_column_values(warehouse.bronze.read(FLIGHTS), header_names(files, landing.lines()))
 
 
 def silver_clean(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def silver_restart(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def silver_rejects(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Store and return the quarantine of all of bronze, whatever the logs say."""
     warehouse = Snapshot(spark, snapshot_dir).warehouse("bronze_flights")
-    _, rejected = split_rows(warehouse.bronze.read(FLIGHTS), RUN_TIME)
+    rejected = rejected_rows(warehouse.bronze.read(FLIGHTS))
     stored = ReplacedTable(warehouse.folder / REJECTS).replace(rejected)
     return stored.selectExpr(*QUARANTINE.names)
 
@@ -124,23 +125,17 @@ def demo_profile_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def _with_gold(spark: SparkSession, snapshot_dir: str, models: Sequence[GoldModel]) -> Warehouse:
     """A warehouse whose gold tables have just been built from all of silver."""
     warehouse = Snapshot(spark, snapshot_dir).warehouse("silver_flights")
-    gold.refresh_by_watermark(warehouse, RUN_TIME, models)
+    gold.rebuild(warehouse, RUN_TIME, models)
     return warehouse
 
 
-def replay_previous_gold_run(warehouse: Warehouse, models: Sequence[GoldModel]) -> None:
-    """Build gold as the previous run did, from the silver rows that were there by then."""
-    earlier = warehouse.silver.read(FLIGHTS).where(F.col("_transformed_at") <= PREVIOUS_RUN_TIME)
-    in_parallel(
-        warehouse.spark,
-        lambda model: gold.build(warehouse, model, earlier, PREVIOUS_RUN_TIME),
-        models,
-    )
+def _replay_previous_gold_run(warehouse: Warehouse, models: Sequence[GoldModel]) -> None:
+    gold.rebuild(warehouse, PREVIOUS_RUN_TIME, models, as_of=PREVIOUS_RUN_TIME)
 
 
 def _refreshed_table(spark: SparkSession, snapshot_dir: str, model: GoldModel) -> DataFrame:
     warehouse = Snapshot(spark, snapshot_dir).warehouse("silver_flights")
-    replay_previous_gold_run(warehouse, [model])
+    _replay_previous_gold_run(warehouse, [model])
     gold.refresh_by_watermark(warehouse, RUN_TIME, [model])
     return warehouse.gold_table(model).read()
 
@@ -175,6 +170,13 @@ def gold_refresh_by_file_log(spark: SparkSession, snapshot_dir: str) -> DataFram
     return table.withColumn("refreshed", F.col("_aggregated_at") == RUN_TIME).drop("_aggregated_at")
 
 
+def gold_reconciliation(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Compare the previous run's stored gold tables with silver; return the keys that differ."""
+    warehouse = Snapshot(spark, snapshot_dir).warehouse("silver_flights")
+    _replay_previous_gold_run(warehouse, GOLD_MODELS)
+    return reconcile(warehouse)
+
+
 def _appended_per_file(spark: SparkSession, snapshot_dir: str, model: GoldModel) -> DataFrame:
     warehouse = Snapshot(spark, snapshot_dir).warehouse(*_SILVER_STATE, "gold_files_log")
     per_file.append_per_file(warehouse, RUN_TIME)
@@ -203,7 +205,7 @@ def warehouse_incremental_run(spark: SparkSession, snapshot_dir: str) -> DataFra
     """Run the filled warehouse once more, and return the tested route table."""
     snapshot = Snapshot(spark, snapshot_dir)
     warehouse = snapshot.warehouse(*_BRONZE_STATE, *_SILVER_STATE)
-    replay_previous_gold_run(warehouse, GOLD_MODELS)
+    _replay_previous_gold_run(warehouse, GOLD_MODELS)
     runs.run(warehouse, snapshot.landing(), RUN_TIME)
     return warehouse.gold_table(ROUTES).read()
 
@@ -242,14 +244,13 @@ def flight_corrections_upsert(spark: SparkSession, snapshot_dir: str) -> DataFra
 
 def data_product_publish(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Build the carrier table, check it against the product's promise, and publish it."""
-    warehouse = _with_gold(spark, snapshot_dir, [CARRIERS])
-    return publish.publish_product(warehouse, warehouse.gold_table(CARRIERS).read())
+    return publish.publish_product(_with_gold(spark, snapshot_dir, [CARRIERS]))
 
 
 def gold_database_export(
     spark: SparkSession, snapshot_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Export both gold tables to a database, and return the route table as read back from it."""
-    database = database or Database.of_session(spark)
+    database = database or Database.of_session(spark, allow_embedded=True)
     publish.export_gold(_with_gold(spark, snapshot_dir, GOLD_MODELS), database)
     return publish.read_exported(database, ROUTES).drop("_aggregated_at")

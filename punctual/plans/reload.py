@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.operators.aggregates import GOLD_MODELS, GoldModel
-from punctual.operators.cleaning import split_rows
 from punctual.operators.joins import union_all
 from punctual.operators.ranking import first_per_group
-from punctual.plans import bronze, gold
+from punctual.plans import bronze, gold, per_file
+from punctual.plans.silver import silver_tables
 from punctual.session import checkpointed, in_parallel
 from punctual.sources.landing import Landing
-from punctual.sources.warehouse import FLIGHTS, REJECTS, Warehouse
+from punctual.sources.warehouse import FLIGHTS, Warehouse
 
 
 def changed_files(listing: DataFrame, silver_log: DataFrame) -> DataFrame:
@@ -54,9 +54,9 @@ def _replace_downstream(
     files = warehouse.silver.locate(names)
     removed = warehouse.silver.rows_of(FLIGHTS, files)
     raw = warehouse.bronze.rows_of(FLIGHTS, warehouse.bronze.locate(names))
-    accepted, rejected = split_rows(raw, run_time)
     with warehouse.silver.load(names, run_time, reload=True) as store:
-        added = store({FLIGHTS: accepted, REJECTS: rejected})[FLIGHTS]
+        added = store(silver_tables(raw, run_time))[FLIGHTS]
+        per_file.restate_files(warehouse, names, added, run_time)
         final = union_all([files.others(silver), added])
 
         def refresh_table(model: GoldModel) -> DataFrame:

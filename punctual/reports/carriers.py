@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctual.functions.dates import month_index, utc_date
-from punctual.functions.flights import dated, is_flagged, is_on_time
+from punctual.functions.flights import LATE_MINUTES, dated, is_flagged, is_late, is_on_time
 from punctual.functions.numbers import finite, is_finite
-from punctual.operators.joins import fitted
+from punctual.operators.joins import fitted, size_of
 from punctual.operators.ranking import top_per_group
 from punctual.schemas import CARRIER_MONTH, CAUSE_DELAYS, MONTH, ROUTE, ROUTE_YEAR
 from punctual.session import checkpointed
@@ -19,6 +19,11 @@ _CARRIER_YEAR = ("flight_year", "op_carrier")
 # From the coarsest grain of a rollup to its finest.
 ROLLUP_KEYS = ("op_carrier", *MONTH)
 
+# The codes under which US carriers report why a flight was cancelled.
+CANCELLATION_REASONS = {"A": "carrier", "B": "weather", "C": "nas", "D": "security"}
+# The minutes at which the bands of late departures start.
+DELAY_BANDS = (LATE_MINUTES, 30, 60, 120)
+
 
 def rollup_grain() -> Column:
     """The name of a row's grain in a rollup over ROLLUP_KEYS, none of which was null before."""
@@ -148,7 +153,7 @@ def route_adjusted_delay(flights: DataFrame, sweeps: int = 10) -> DataFrame:
         window = f"OVER (PARTITION BY {', '.join(group)})"
         return F.expr(f"sum(minutes - n * {effect}) {window} / sum(n) {window}")
 
-    cells = fitted(cells, cells.count()).withColumn("carrier_effect", F.lit(0.0))
+    cells = fitted(cells, size_of(cells)).withColumn("carrier_effect", F.lit(0.0))
     for _ in range(sweeps):
         cells = cells.withColumn("route_effect", mean_without("carrier_effect", ROUTE_YEAR))
         cells = cells.withColumn("carrier_effect", mean_without("route_effect", _CARRIER_YEAR))
@@ -191,8 +196,51 @@ def cause_breakdown(flights: DataFrame) -> DataFrame:
     )
 
 
+def cancellations_by_reason(flights: DataFrame) -> DataFrame:
+    """Each carrier's monthly cancellations per reason, as shares of them all and of its flights.
+
+    A missing code, or any text other than a known code, is the reason 'unknown'.
+    """
+    names = " ".join(f"WHEN '{code}' THEN '{name}'" for code, name in CANCELLATION_REASONS.items())
+    given = F.expr(f"CASE cancellation_code {names} ELSE 'unknown' END")
+    month = Window.partitionBy(*CARRIER_MONTH)
+    cancellations = F.sum(F.when(F.isnotnull("reason"), F.col("count"))).over(month)
+    return (
+        dated(flights, "op_carrier")
+        .groupBy(*CARRIER_MONTH, F.when(is_flagged("cancelled"), given).alias("reason"))
+        .count()
+        .select(
+            *CARRIER_MONTH,
+            "reason",
+            F.col("count").alias("cancelled_flights"),
+            F.try_divide("count", cancellations).alias("cancellation_share"),
+            (F.col("count") / F.sum("count").over(month)).alias("flight_share"),
+        )
+        .where("reason IS NOT NULL")
+    )
+
+
+def delay_recovery(flights: DataFrame) -> DataFrame:
+    """Per year, carrier and band of departure delay: the minutes regained, and who got in on time.
+
+    Only flights that left late and arrived count. A band is named by the minute it starts at.
+    """
+    bands = [F.when(F.col("dep_delay") >= start, start) for start in DELAY_BANDS]
+    return (
+        dated(flights, "op_carrier")
+        .where(is_late("dep_delay") & is_finite(F.col("arr_delay")))
+        .groupBy(*_CARRIER_YEAR, F.greatest(*bands).alias("delay_band"))
+        .agg(
+            F.count("*").alias("flights"),
+            F.avg("dep_delay").alias("avg_departure_delay"),
+            F.expr("avg(dep_delay - arr_delay) AS avg_minutes_regained"),
+            (F.count_if(is_on_time("arr_delay")) / F.count("*")).alias("on_time_share"),
+        )
+    )
+
+
 def restatement_history(flights: DataFrame) -> DataFrame:
-    """Every version of each carrier-month, had the table been refreshed at the end of each UTC day."""
+    """Every version of each carrier-month, had gold been refreshed at the end of each UTC day."""
     daily = (
         dated(flights, "op_carrier")
         .groupBy(*CARRIER_MONTH, utc_date(F.col("_transformed_at")).alias("valid_from"))

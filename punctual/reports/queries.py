@@ -1,4 +1,4 @@
-"""The reports, run on a snapshot's silver table. Each takes a session and a snapshot folder."""
+"""The reports by name. Each takes a session and the folder of a warehouse or of a snapshot."""
 
 from datetime import date
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from punctual.operators.aggregates import CARRIERS
 from punctual.reports import airports, carriers, estimates, network, routes
 from punctual.reports.sampling import stratified_sample
-from punctual.sources.snapshot import silver_flights
+from punctual.sources.live import silver_flights
 
 _SAMPLE_COLUMNS = (
     "op_carrier",
@@ -24,113 +24,123 @@ _SAMPLE_COLUMNS = (
 
 
 def worst_carriers_of_month(
-    spark: SparkSession, snapshot_dir: str, year: int = 2018, month: int = 6
+    spark: SparkSession, folder: str, year: int = 2018, month: int = 6
 ) -> DataFrame:
     """The ten carriers with the highest average departure delay in one month."""
     first_day = F.lit(date(year, month, 1))
     in_month = F.col("fl_date").between(first_day, F.last_day(first_day))
-    flights = silver_flights(spark, snapshot_dir).where(in_month)
+    flights = silver_flights(spark, folder).where(in_month)
     return carriers.worst_carriers(CARRIERS.aggregate(flights), year, month)
 
 
-def carrier_punctuality_rollup(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def carrier_punctuality_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The carriers' scorecard by month, with yearly, all-time and overall totals."""
-    return carriers.punctuality_rollup(silver_flights(spark, snapshot_dir))
+    return carriers.punctuality_rollup(silver_flights(spark, folder))
 
 
-def carrier_delay_trend(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def carrier_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly departure delays against the month before, the year before and the trailing year."""
-    return carriers.delay_trend(silver_flights(spark, snapshot_dir))
+    return carriers.delay_trend(silver_flights(spark, folder))
 
 
-def carrier_route_benchmark(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def carrier_route_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Carriers against their rivals on the same routes in the same months."""
-    return carriers.route_benchmark(silver_flights(spark, snapshot_dir))
+    return carriers.route_benchmark(silver_flights(spark, folder))
 
 
-def adjusted_carrier_delay(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def adjusted_carrier_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Carriers' yearly arrival delays, with the effect of the routes that they fly taken out."""
-    return carriers.route_adjusted_delay(silver_flights(spark, snapshot_dir))
+    return carriers.route_adjusted_delay(silver_flights(spark, folder))
 
 
-def delay_cause_breakdown(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def delay_cause_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each carrier's monthly delay minutes by cause."""
-    return carriers.cause_breakdown(silver_flights(spark, snapshot_dir))
+    return carriers.cause_breakdown(silver_flights(spark, folder))
 
 
-def gold_carrier_history(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def cancellation_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Each carrier's monthly cancellations by the reason that it gave."""
+    return carriers.cancellations_by_reason(silver_flights(spark, folder))
+
+
+def carrier_delay_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of a late start each carrier makes up on the way, by the size of the delay."""
+    return carriers.delay_recovery(silver_flights(spark, folder))
+
+
+def gold_carrier_history(spark: SparkSession, folder: str) -> DataFrame:
     """How each carrier-month's figures were restated as later files arrived."""
-    return carriers.restatement_history(silver_flights(spark, snapshot_dir))
+    return carriers.restatement_history(silver_flights(spark, folder))
 
 
-def least_reliable_routes(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def least_reliable_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's ten routes with the highest share of cancelled, diverted or late flights."""
-    return routes.least_reliable(silver_flights(spark, snapshot_dir))
+    return routes.least_reliable(silver_flights(spark, folder))
 
 
-def route_year_changes(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def route_year_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Routes opened, closed and continued from one year to the next."""
-    return routes.network_changes(silver_flights(spark, snapshot_dir))
+    return routes.network_changes(silver_flights(spark, folder))
 
 
-def route_delay_percentiles(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def route_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The exact median and tail arrival delays per route and year."""
-    return routes.delay_percentiles(silver_flights(spark, snapshot_dir))
+    return routes.delay_percentiles(silver_flights(spark, folder))
 
 
-def route_schedule_slack(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def route_schedule_slack(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled against actual gate-to-gate time per year, carrier and route."""
-    return routes.schedule_slack(silver_flights(spark, snapshot_dir))
+    return routes.schedule_slack(silver_flights(spark, folder))
 
 
-def late_flight_streaks(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def late_flight_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Numbered services that arrived late on three or more operating days in a row."""
-    return routes.late_streaks(silver_flights(spark, snapshot_dir))
+    return routes.late_streaks(silver_flights(spark, folder))
 
 
-def airport_weather_spells(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def airport_weather_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of days on which weather disrupted an airport, and what they cost."""
-    return airports.weather_spells(silver_flights(spark, snapshot_dir))
+    return airports.weather_spells(silver_flights(spark, folder))
 
 
-def departure_slot_punctuality(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def departure_slot_punctuality(spark: SparkSession, folder: str) -> DataFrame:
     """The punctuality of each airport's departures by weekday and scheduled hour."""
-    return airports.slot_punctuality(silver_flights(spark, snapshot_dir))
+    return airports.slot_punctuality(silver_flights(spark, folder))
 
 
-def approx_carrier_delay_percentiles(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def approx_carrier_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The approximate median and tail departure delays per carrier and month."""
-    return estimates.departure_delay_quantiles(silver_flights(spark, snapshot_dir))
+    return estimates.departure_delay_quantiles(silver_flights(spark, folder))
 
 
-def approx_distinct_services(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def approx_distinct_services(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of the routes and numbered services that each carrier runs."""
-    return estimates.distinct_services(silver_flights(spark, snapshot_dir))
+    return estimates.distinct_services(silver_flights(spark, folder))
 
 
-def approx_frequent_late_routes(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def approx_frequent_late_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The carrier routes with at least 0.2% of all late arrivals."""
-    return estimates.frequent_late_routes(silver_flights(spark, snapshot_dir))
+    return estimates.frequent_late_routes(silver_flights(spark, folder))
 
 
 def carrier_stratified_sample(
-    spark: SparkSession, snapshot_dir: str, rows_per_carrier: int = 500, seed: int = 1
+    spark: SparkSession, folder: str, rows_per_carrier: int = 500, seed: int = 1
 ) -> DataFrame:
     """A repeatable, weighted sample of flights that covers every carrier."""
-    flights = silver_flights(spark, snapshot_dir).select(*_SAMPLE_COLUMNS)
+    flights = silver_flights(spark, folder).select(*_SAMPLE_COLUMNS)
     return stratified_sample(flights, "op_carrier", rows_per_carrier, seed)
 
 
-def airport_importance(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def airport_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Airports by their weight in the flown network."""
-    return network.airport_ranks(silver_flights(spark, snapshot_dir))
+    return network.airport_ranks(silver_flights(spark, folder))
 
 
-def route_network_components(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def route_network_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's connected networks of airports, which show those that were cut off."""
-    return network.monthly_components(silver_flights(spark, snapshot_dir))
+    return network.monthly_components(silver_flights(spark, folder))
 
 
-def most_reliable_itineraries(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def most_reliable_itineraries(spark: SparkSession, folder: str) -> DataFrame:
     """The fewest legs and the best chance of an undisrupted trip between any two airports."""
-    return network.itineraries(silver_flights(spark, snapshot_dir))
+    return network.itineraries(silver_flights(spark, folder))

@@ -16,37 +16,37 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> Da
     values = rows.columns
     # A hash skips nulls, so their positions are hashed as well.
     row_hash = F.xxhash64(F.lit(seed), *values, *map(F.isnull, values))
-    draws = (
+    distinct = (
         rows.groupBy(*values)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_hash", row_hash)
-        .withColumn("_time", F.explode(_earliest_times(size)))
+        .withColumn("_first_time", _wait(F.lit(0)))
     )
+    # A row whose first copy doesn't come up in time has no other copy that does.
+    candidates = top_per_group(distinct, [stratum], ["_first_time"], size)
+    draws = candidates.select(*values, F.explode(_earliest_times(size)).alias("_time"))
     totals = rows.groupBy(F.col(stratum).alias("_stratum")).agg(F.count("*").alias("_total"))
     weight = F.col("_total") / F.least("_total", F.lit(size))
     return (
-        top_per_group(draws.select(*values, "_time"), [stratum], ["_time"], size)
+        top_per_group(draws, [stratum], ["_time"], size)
         .join(totals, F.col(stratum).eqNullSafe(F.col("_stratum")))
         .select(*values, weight.alias("sample_weight"))
     )
 
 
-def _earliest_times(size: int) -> Column:
-    """The `size` smallest of `_copies` independent exponential times, without drawing the rest.
-
-    While k copies are left, the next one comes up after an exponential time of rate k. So a row
-    that is repeated a billion times costs no more than `size` draws.
-    """
+def _wait(drawn: Column) -> Column:
+    """While k copies of a row are left, the next comes up after an exponential time of rate k."""
+    bits = F.shiftrightunsigned(F.xxhash64("_hash", drawn.cast("bigint")), 11)
+    return -F.log((bits + 1) / 2.0**53) / (F.col("_copies") - drawn)
 
-    def wait(drawn: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("_hash", drawn.cast("bigint")), 11)
-        return -F.log((bits + 1) / 2.0**53) / (F.col("_copies") - drawn)
 
-    first = F.array(wait(F.lit(0)))
+def _earliest_times(size: int) -> Column:
+    """The times of a row's first `size` copies, so that a billion copies cost `size` draws."""
+    first = F.array("_first_time")
     needed = F.least("_copies", F.lit(size))
     several = F.aggregate(
         F.sequence(F.lit(1), needed - 1),
         first,
-        lambda times, drawn: F.array_append(times, F.element_at(times, -1) + wait(drawn)),
+        lambda times, drawn: F.array_append(times, F.element_at(times, -1) + _wait(drawn)),
     )
     return F.when(needed > 1, several).otherwise(first)

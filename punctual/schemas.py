@@ -88,6 +88,18 @@ SILVER = schema_of(**_AS_TYPED, **_LINEAGE, _transformed_at=TIMESTAMP)
 QUARANTINE = schema_of(**_AS_TEXT, **_LINEAGE, bad_columns=STRING)
 FILE_LOG = schema_of(file_name=STRING, processed_at=TIMESTAMP)
 
+# The files of a landing area, their content, and the topic that announces them.
+LISTING = schema_of(
+    file_id=BIGINT,
+    source_path=STRING,
+    file_name=STRING,
+    file_size=BIGINT,
+    modified_at=TIMESTAMP,
+    listed_at=TIMESTAMP,
+)
+LINES = schema_of(file_id=BIGINT, line_no=BIGINT, line_text=STRING)
+MESSAGES = schema_of(msg_offset=BIGINT, msg_time=TIMESTAMP, payload=STRING)
+
 
 class SchemaError(ValueError):
     """A table lacks the columns or types that a job relies on."""

@@ -3,14 +3,16 @@
 import os
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from itertools import groupby, pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from punctual.functions.text import csv_fields, is_blank
+from punctual.operators.files import header_lines
 from punctual.schemas import BIGINT, schema_of
 from punctual.session import local_frame, scratch_folder
 from punctual.sources.folders import Folder
@@ -20,77 +22,87 @@ from punctual.sources.landing import CsvPath, Landing
 class LandingArchive(Landing):
     """The listing of a landing area, and its files' lines as (file_id, line_no, line_text).
 
-    The files that a job asks for are unpacked to CSV in the shared folder and read like any other
-    delivery. A long file is unpacked in pieces that each start with its header, so that no task
-    has to write all of it.
+    The files that a job asks for are unpacked to CSV in the shared folder and then read like any
+    other delivery. A long file is unpacked in parts, so that no task has to write all of it; its
+    header is set aside, as it names the columns of all the parts.
     """
 
-    def __init__(self, listing: DataFrame, lines: DataFrame, lines_per_piece: int = 100_000):
+    _paths_hold_header = False
+
+    def __init__(self, listing: DataFrame, lines: DataFrame, lines_per_part: int = 50_000):
         super().__init__(listing.sparkSession)
-        self.listing = listing
-        self.lines = lines
-        self.lines_per_piece = lines_per_piece
+        self._listing = listing
+        self._lines = lines
+        self._lines_per_part = lines_per_part
 
     def files(self) -> DataFrame:
-        return self.listing
+        return self._listing
+
+    def lines(self) -> DataFrame:
+        return self._lines
 
     def _csv_paths(self, files: Sequence[Row]) -> list[CsvPath]:
-        lines = self._lines_in_pieces([file.file_id for file in files])
-        pieces = lines.groupBy("file_id", "piece").agg(
-            F.min("line_no").alias("first_no"),
-            F.min_by("line_text", "line_no").alias("first_line"),
-            F.sum(F.octet_length("line_text")).alias("size"),
+        file_ids = [file.file_id for file in files]
+        wanted = local_frame(self.spark, zip(file_ids), schema_of(file_id=BIGINT))
+        in_range = F.col("file_id").between(min(file_ids), max(file_ids))
+        lines = self._lines.where(in_range & ~is_blank(F.col("line_text")))
+        headers = (
+            header_lines(lines.join(F.broadcast(wanted), "file_id", "left_semi"))
+            .select("file_id", "header_no", "size", csv_fields(F.col("header")).alias("names"))
+            .collect()
         )
-        pieces = pieces.withColumn("fields", csv_fields(F.col("first_line"))).collect()
-        first_piece: dict[int, Row] = {}
-        repeated_headers = []
-        for piece in sorted(pieces, key=itemgetter("first_no")):
-            first = first_piece.setdefault(piece.file_id, piece)
-            if first is not piece:
-                repeated_headers.append((piece.piece, first.first_no, first.first_line))
-        content = lines.select("piece", "line_no", "line_text")
-        folder = Folder(self.spark, scratch_folder(self.spark, "landing"))
-        _unpack(content.union(local_frame(self.spark, repeated_headers, content.schema)), folder)
+        folder = self._unpack(lines, headers)
         return [
-            CsvPath(f"{folder.path}/piece={p.piece}", p.size, tuple(first_piece[p.file_id].fields))
-            for p in pieces
+            CsvPath(f"{folder}/file_id={header.file_id}", header.size, tuple(header.names))
+            for header in headers
+            if header.size
         ]
 
-    def _lines_in_pieces(self, file_ids: list[int]) -> DataFrame:
-        wanted = local_frame(self.spark, zip(file_ids), schema_of(file_id=BIGINT))
-        piece = F.expr(f"concat(file_id, '_', line_no DIV {self.lines_per_piece:d})")
-        return (
-            self.lines.where(F.col("file_id").between(min(file_ids), max(file_ids)))
-            .where(~is_blank(F.col("line_text")))
-            .join(F.broadcast(wanted), "file_id", "left_semi")
-            .withColumn("piece", piece)
+    def _unpack(self, lines: DataFrame, headers: Sequence[Row]) -> str:
+        """Write the lines after each header to `file_id=<file_id>` in a new folder."""
+        starts = local_frame(
+            self.spark,
+            [(header.file_id, header.header_no) for header in headers],
+            schema_of(file_id=BIGINT, header_no=BIGINT),
+        )
+        parts = (
+            lines.join(F.broadcast(starts), "file_id")
+            .where("line_no > header_no")
+            .selectExpr("file_id", f"line_no DIV {self._lines_per_part:d} AS part", "line_text")
+            .hint("rebalance", "file_id", "part")
+            .drop("part")
         )
+        folder = Folder(self.spark, scratch_folder(self.spark, "landing"))
+        if mount_path := folder.mount_path():
+            _write_to_mount(parts, mount_path)
+        else:
+            parts.write.partitionBy("file_id").mode("append").text(folder.path)
+        return folder.path
 
     def _scanned_file_id(self) -> Column:
-        piece = "substring_index(_metadata.file_path, '/piece=', -1)"
-        return F.expr(f"bigint(substring_index({piece}, '_', 1))")
-
-
-def _unpack(content: DataFrame, folder: Folder) -> None:
-    """Write the lines of each piece, in order, to `piece=<piece>` in a new folder."""
-    ordered = content.repartition("piece").sortWithinPartitions("piece", "line_no").drop("line_no")
-    if mount_path := folder.mount_path():
-        _write_directly(ordered, mount_path)
-    else:
-        ordered.write.partitionBy("piece").mode("append").text(folder.path)
-
-
-def _write_directly(ordered: DataFrame, mount_path: str) -> None:
-    """On a mounted folder Hadoop may start three processes per file, which dwarfs the writing."""
-
-    def write_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for piece, lines in groupby(rows, key=itemgetter(0)):
-            # A piece only gets its name when it is whole, so a task can be lost or run twice.
-            draft = f"{mount_path}/.{uuid.uuid4().hex}"
-            with open(draft, "w", encoding="utf-8", newline="") as file:
-                file.writelines(f"{line}\n" for _, line in lines)
-            os.rename(draft, f"{mount_path}/piece={piece}")
+        inside_folder = "substring_index(_metadata.file_path, '/file_id=', -1)"
+        return F.expr(f"bigint(substring_index({inside_folder}, '/', 1))")
+
+
+def _write_to_mount(parts: DataFrame, mount_path: str) -> None:
+    """The partitioned text write, without the three processes that Hadoop may start per file."""
+
+    def runs_of_one_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["file_id"]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file_id, runs in groupby(runs_of_one_file(batches), lambda run: run["file_id"][0]):
+            folder = f"{mount_path}/file_id={file_id}"
+            os.makedirs(folder, exist_ok=True)
+            # A part only gets its name when it is whole, so a task can be lost or run twice.
+            draft = f"{folder}/.{uuid.uuid4().hex}"
+            with open(draft, "wb") as file:
+                for run in runs:
+                    file.write(b"\n".join(run["line"].to_numpy(zero_copy_only=False)) + b"\n")
+            os.rename(draft, f"{folder}/part-{TaskContext.get().partitionId()}.csv")
         yield from ()
 
-    ordered.mapInArrow(write_pieces, ordered.schema).collect()
+    lines = parts.selectExpr("file_id", "binary(line_text) AS line").sortWithinPartitions("file_id")
+    lines.mapInArrow(write, lines.schema).write.format("noop").mode("append").save()

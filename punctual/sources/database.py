@@ -13,11 +13,11 @@ URL_SETTING = "spark.punctual.jdbc.url"
 
 
 class Ranges(NamedTuple):
-    """Splits a read into `count` ranges of a numeric column. Rows outside the bounds are kept."""
+    """Splits a read into ranges of a number, date or time. Rows outside the bounds are kept."""
 
     column: str
-    lower: int
-    upper: int
+    lower: int | str
+    upper: int | str
     count: int
 
 
@@ -33,14 +33,17 @@ class Database:
     batch_size: int = 20_000
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
-        """The database named by the setting URL_SETTING, or else a new embedded one."""
-        url = spark.conf.get(URL_SETTING, None)
-        return cls(spark, url) if url else cls.embedded(spark)
+    def of_session(cls, spark: SparkSession, allow_embedded: bool = False) -> "Database":
+        """The database named by the setting URL_SETTING. A trial may fall back on `embedded`."""
+        if url := spark.conf.get(URL_SETTING, None):
+            return cls(spark, url)
+        if allow_embedded:
+            return cls.embedded(spark)
+        raise RuntimeError(f"set {URL_SETTING} to the database's JDBC address")
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
-        """An empty in-memory Derby database. Only this process sees it, so it's for local trials."""
+        """An empty in-memory Derby database for local trials. Only this process sees it."""
         if not is_single_process(spark):
             raise RuntimeError(f"executors can't see an embedded database; set {URL_SETTING}")
         # Derby would otherwise leave a log file in the working directory.
@@ -70,7 +73,7 @@ class Database:
         self._save(rows, table, "append")
 
     def replace(self, rows: DataFrame, table: str) -> None:
-        """Empty and refill a table, so that it keeps its grants, indexes and views; or create it."""
+        """Create a table, or empty and refill it, so that it keeps its grants and indexes."""
         self._save(rows, table, "overwrite")
 
     def _load(self, options: Mapping[str, object]) -> DataFrame:

@@ -44,6 +44,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def exists(self) -> bool:
+        file_system, hadoop_path = _resolve(self.spark, self.path)
+        return file_system.exists(hadoop_path)
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         file_system, hadoop_path = _resolve(self.spark, self.path)

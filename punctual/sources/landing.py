@@ -17,27 +17,20 @@ from pyspark.sql import functions as F
 
 from punctual.functions.text import csv_fields
 from punctual.operators.joins import union_all
+from punctual.operators.ranking import number_rows
 from punctual.schemas import (
     BIGINT,
     FLIGHT_COLUMNS,
     JUNK_COLUMN,
     JUNK_HEADER,
+    LINES,
+    LISTING,
     STRING,
-    TIMESTAMP,
     schema_of,
 )
-from punctual.session import default_setting, empty_frame, local_frame
+from punctual.session import default_settings, empty_frame, local_frame
 from punctual.sources.folders import Folder, is_file, literal_path, modified_at
 
-LISTING = schema_of(
-    file_id=BIGINT,
-    source_path=STRING,
-    file_name=STRING,
-    file_size=BIGINT,
-    modified_at=TIMESTAMP,
-    listed_at=TIMESTAMP,
-)
-
 # Header names that could clash with the warehouse's own columns are stored behind this prefix.
 _ESCAPE = "csv:"
 _OWN_COLUMNS = (JUNK_COLUMN, "bad_columns", "flight_year")
@@ -49,7 +42,7 @@ type Header = tuple[str, ...]
 
 
 class CsvPath(NamedTuple):
-    """CSV text to scan, which starts with its header."""
+    """The CSV text of one delivery, as a file or as a folder of parts."""
 
     path: str
     size: int
@@ -80,6 +73,8 @@ def _columns_of(header: Header) -> list[str]:
 class Landing(ABC):
     """A list of deliveries and a way to read them."""
 
+    _paths_hold_header = True
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
@@ -87,6 +82,10 @@ class Landing(ABC):
     def files(self) -> DataFrame:
         """One row per file, with the columns of LISTING."""
 
+    @abstractmethod
+    def lines(self) -> DataFrame:
+        """The content of all files, with the columns of LINES, for checks before a load."""
+
     def find(self, target: str) -> DataFrame:
         """The files with exactly this full path or name."""
         return self.files().where(F.lit(target).isin(F.col("source_path"), F.col("file_name")))
@@ -123,14 +122,14 @@ class Landing(ABC):
         paths = [literal_path(csv.path) for csv in csvs]
         schema = schema_of(**dict.fromkeys(_columns_of(header), STRING))
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        rows = reader.csv(paths, schema, header=True, escape='"', mode="PERMISSIVE")
+        rows = reader.csv(paths, schema, header=self._paths_hold_header, escape='"')
         max_tasks = 1 + sum(csv.size for csv in csvs) // _MIN_TASK_BYTES
         return rows.withColumn("_file_id", self._scanned_file_id()).coalesce(max_tasks)
 
     def _few_listing_tasks(self) -> AbstractContextManager[None]:
         """Spark would start one task for every path, only to look up its size."""
         setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-        return default_setting(self.spark, setting, self.spark.sparkContext.defaultParallelism)
+        return default_settings(self.spark, {setting: self.spark.sparkContext.defaultParallelism})
 
 
 class LandingFolder(Landing):
@@ -143,6 +142,15 @@ class LandingFolder(Landing):
     def files(self) -> DataFrame:
         return self._list(self.folder.path)
 
+    def lines(self) -> DataFrame:
+        splits = self.spark.read.text(literal_path(self.folder.path)).select(
+            self._scanned_file_id().alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+        )
+        return number_rows(splits, ["file_id"], "split", ["position"], "line_no").select(LINES.names)
+
     def find(self, target: str) -> DataFrame:
         """The file at a full path, wherever that is, or at a path relative to the folder."""
         is_full_path = target.startswith("/") or ":/" in target

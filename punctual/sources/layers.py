@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from punctual.operators.joins import join_lookup
+from punctual.operators.joins import join_lookup, total_bytes
 from punctual.schemas import FILE_LOG, STRING
-from punctual.session import empty_frame, in_parallel
+from punctual.session import default_settings, empty_frame, in_parallel
 from punctual.sources.folders import Folder
 from punctual.sources.tables import (
     BATCH_COLUMN,
@@ -25,12 +25,19 @@ from punctual.sources.tables import (
 LOG = "files_log"
 _RELOAD = "_reload"
 
+_WRITE_SETTINGS = {
+    # Spark's default timestamps have no statistics, so a watermark would have to read all history.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Deliveries differ widely in size. If each counted 4 MB, the large ones would share a task.
+    "spark.sql.files.openCostInBytes": 32 * 2**10,
+}
+
 type StoreTables = Callable[[Mapping[str, DataFrame]], dict[str, DataFrame]]
 
 
-def _join_names(rows: DataFrame, names: DataFrame, how: str, count: int | None = None) -> DataFrame:
+def _join_names(rows: DataFrame, names: DataFrame, how: str, size: int | None = None) -> DataFrame:
     lookup = names.selectExpr("file_name AS _source_file")
-    return join_lookup(rows, lookup, ["_source_file"], how, count)
+    return join_lookup(rows, lookup, ["_source_file"], how, size)
 
 
 @dataclass(frozen=True)
@@ -46,26 +53,29 @@ class TableLayout:
 
 @dataclass(frozen=True)
 class FileSet:
-    """Some of a layer's logged files: their names, their number and the loads that hold them."""
+    """Some of a layer's logged files: their names, measured, and the loads that hold them."""
 
     names: DataFrame
     count: int
+    names_size: int
     batches: frozenset[str]
 
     @classmethod
     def of(cls, entries: DataFrame) -> "FileSet":
         """Measure a selection of the rows of `Layer.entries`."""
-        count, batches = entries.agg(F.count("*"), F.collect_set(BATCH_COLUMN)).first()
+        names = entries.select("file_name")
+        measures = F.count("*"), total_bytes(names), F.collect_set(BATCH_COLUMN)
+        count, size, batches = entries.agg(*measures).first()
         folders = frozenset(f"{BATCH_COLUMN}={batch}" for batch in batches)
-        return cls(entries.select("file_name"), count, folders)
+        return cls(names, count, size, folders)
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows that came from these files."""
-        return _join_names(rows, self.names, "left_semi", self.count)
+        return _join_names(rows, self.names, "left_semi", self.names_size)
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows that came from any other file."""
-        return _join_names(rows, self.names, "left_anti", self.count)
+        return _join_names(rows, self.names, "left_anti", self.names_size)
 
 
 class Layer:
@@ -89,12 +99,19 @@ class Layer:
         self.folder = folder
         self.tables = tables
         self._base = dict(base or {})
-        self._schemas: dict[tuple[str, str], StructType] = {}
+        self._schemas: dict[str, StructType] = {}
+
+    def exists(self) -> bool:
+        return (self.folder / LOG).exists()
 
     def create(self) -> None:
         """Make the layer and its log if they are absent."""
         (self.folder / LOG).create()
 
+    def is_in_use(self) -> bool:
+        """Whether the layer has a log with entries, or one to start from."""
+        return LOG in self._base or bool(committed_batches(self.folder / LOG))
+
     def log(self) -> DataFrame:
         """One row per finished file. A missing log is empty; an unreadable one fails the job."""
         return self.entries().select(*FILE_LOG.names)
@@ -133,12 +150,15 @@ class Layer:
 
         The block gets a function that takes the files' rows by table, stores them and returns
         them as stored. Names that are logged already need `reload`, which replaces their rows and
-        their log entries.
+        their log entries. Entries get `run_time`, unless `names` brings a `processed_at`.
         """
         batch = next_batch(self.folder / LOG) + (_RELOAD if reload else "")
 
         def store(rows: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-            stored = in_parallel(self.spark, lambda name: self._write(name, batch, rows[name]), rows)
+            with default_settings(self.spark, _WRITE_SETTINGS):
+                stored = in_parallel(
+                    self.spark, lambda name: self._write(name, batch, rows[name]), rows
+                )
             return dict(zip(rows, stored, strict=True))
 
         yield store
@@ -171,7 +191,8 @@ class Layer:
         return read_batch(folder, widened.schema)
 
     def _write_log(self, names: DataFrame, run_time: datetime, batch: str) -> None:
-        entries = names.select("file_name", F.lit(run_time).alias("processed_at"))
+        time = F.col("processed_at") if "processed_at" in names.columns else F.lit(run_time)
+        entries = names.select("file_name", time.cast("timestamp").alias("processed_at"))
         write_batch(entries, self.folder / LOG / batch)
 
     def _base_rows(self, table: str, schema: StructType) -> DataFrame:

@@ -1,9 +1,8 @@
 """A snapshot: a warehouse, its landing area and its topic, exported as Parquet tables.
 
-The folder holds `<name>.parquet`, as a file or a folder, for landing_files, landing_lines,
-bronze_flights, silver_flights, bronze_files_log, silver_files_log, gold_files_log and
-ingest_requests. It is only ever read. Jobs that are replayed on it write to a scratch folder and
-use fixed times, so that a replay can be repeated and compared.
+The folder holds `<name>.parquet`, as a file or a folder, for each name in TABLES. It is only ever
+read. Jobs that are replayed on it write to a scratch folder and use fixed times, so that a replay
+can be repeated and compared.
 """
 
 from dataclasses import dataclass
@@ -11,7 +10,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punctual.session import in_parallel, scratch_folder
+from punctual.schemas import BRONZE, FILE_LOG, LINES, LISTING, MESSAGES, SILVER
+from punctual.session import scratch_folder
 from punctual.sources.archive import LandingArchive
 from punctual.sources.folders import literal_path
 from punctual.sources.warehouse import Warehouse
@@ -20,6 +20,17 @@ from punctual.sources.warehouse import Warehouse
 RUN_TIME = datetime(2024, 3, 1, tzinfo=UTC)
 PREVIOUS_RUN_TIME = datetime(2024, 1, 15, tzinfo=UTC)
 
+TABLES = {
+    "landing_files": LISTING,
+    "landing_lines": LINES,
+    "bronze_flights": BRONZE,
+    "silver_flights": SILVER,
+    "bronze_files_log": FILE_LOG,
+    "silver_files_log": FILE_LOG,
+    "gold_files_log": FILE_LOG,
+    "ingest_requests": MESSAGES,
+}
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -27,24 +38,30 @@ class Snapshot:
     path: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{literal_path(self.path)}/{name}.parquet")
+        """The table's declared columns. Opening it takes no Spark job."""
+        return self.spark.read.schema(TABLES[name]).parquet(self._path_of(name))
 
     def tables(self, *names: str) -> list[DataFrame]:
-        return in_parallel(self.spark, self.table, names)
+        return [self.table(name) for name in names]
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream. The file source takes a single file only as a pattern's match."""
-        pattern = f"{literal_path(self.path)}/{{{name}}}.parquet"
-        return self.spark.readStream.schema(self.table(name).schema).parquet(pattern)
+        reader = self.spark.readStream.schema(self._as_stored(name).schema)
+        return reader.parquet(self._path_of(f"{{{name}}}"))
 
     def landing(self) -> LandingArchive:
         return LandingArchive(*self.tables("landing_files", "landing_lines"))
 
     def warehouse(self, *names: str) -> Warehouse:
         """A warehouse in a scratch folder that starts from the named tables and from no others."""
-        base = dict(zip(names, self.tables(*names), strict=True))
+        base = {name: self._as_stored(name) for name in names}
         return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), base)
 
+    def _as_stored(self, name: str) -> DataFrame:
+        """Deliveries may have added columns to the flight tables, and loads pass those on."""
+        if name.endswith("_flights"):
+            return self.spark.read.parquet(self._path_of(name))
+        return self.table(name)
 
-def silver_flights(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    return Snapshot(spark, snapshot_dir).table("silver_flights")
+    def _path_of(self, name: str) -> str:
+        return f"{literal_path(self.path)}/{name}.parquet"

@@ -4,11 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from punctual.schemas import STRING, schema_of
+from punctual.schemas import MESSAGES, STRING, schema_of
+from punctual.session import empty_frame
 from punctual.sources.folders import Folder, literal_path
-from punctual.sources.tables import BATCH_COLUMN, AppendTable
+from punctual.sources.tables import BATCH_COLUMN, AppendTable, committed_batches
 
 DEFAULT_TOPIC = "flights.ingest.request"
 
@@ -17,6 +19,9 @@ class Topic(Protocol):
     def messages(self) -> DataFrame:
         """The stream of (msg_offset, msg_time, payload), from the earliest message on."""
 
+    def history(self) -> DataFrame:
+        """The same messages as a table, up to now."""
+
     def publish(self, events: DataFrame, batch_id: int) -> None:
         """Send the `payload` of each row of a micro-batch, at least once."""
 
@@ -40,13 +45,19 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def messages(self) -> DataFrame:
-        reader = self.spark.readStream.options(subscribe=self.name, startingOffsets="earliest")
-        return kafka_messages(reader.options(**self._connection()).load(format="kafka"))
+        return self._read(self.spark.readStream)
+
+    def history(self) -> DataFrame:
+        return self._read(self.spark.read)
 
     def publish(self, events: DataFrame, batch_id: int) -> None:
         writer = events.selectExpr("payload AS value").write.options(topic=self.name)
         writer.options(**self._connection()).save(format="kafka")
 
+    def _read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        reader.options(subscribe=self.name, startingOffsets="earliest", **self._connection())
+        return kafka_messages(reader.load(format="kafka"))
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
@@ -59,17 +70,21 @@ class FolderTopic:
         self._lines = AppendTable(folder, schema_of(payload=STRING), "text")
 
     def messages(self) -> DataFrame:
+        return self._read(self.folder.spark.readStream)
+
+    def history(self) -> DataFrame:
+        if not committed_batches(self.folder):
+            return empty_frame(self.folder.spark, MESSAGES)
+        return self._read(self.folder.spark.read)
+
+    def publish(self, events: DataFrame, batch_id: int) -> None:
+        self._lines.append(events, batch_id)
+
+    def _read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         pattern = f"{literal_path(self.folder.path)}/{BATCH_COLUMN}=*"
         batch = f"substring_index(_metadata.file_path, '/{BATCH_COLUMN}=', -1)"
-        return self.folder.spark.readStream.text(pattern).selectExpr(
+        return reader.text(pattern).selectExpr(
             f"bigint(substring_index({batch}, '_', 1)) AS msg_offset",
             "_metadata.file_modification_time AS msg_time",
             "value AS payload",
         )
-
-    def publish(self, events: DataFrame, batch_id: int) -> None:
-        self._lines.append(events, batch_id)
-
-    def published(self) -> DataFrame:
-        """The `payload` of every event sent so far."""
-        return self._lines.read()

@@ -30,6 +30,7 @@ class Warehouse:
                 if name.startswith(f"{layer}_")
             }
 
+        bronze_tables = {FLIGHTS: TableLayout(BRONZE)}
         silver_tables = {
             FLIGHTS: TableLayout(SILVER, {"flight_year": "year(fl_date)"}),
             REJECTS: TableLayout(QUARANTINE),
@@ -39,16 +40,23 @@ class Warehouse:
         }
         self.spark = spark
         self.folder = Folder(spark, root)
-        self.bronze = Layer(self.folder / "bronze", {FLIGHTS: TableLayout(BRONZE)}, base_of("bronze"))
+        self.bronze = Layer(self.folder / "bronze", bronze_tables, base_of("bronze"))
         self.silver = Layer(self.folder / "silver", silver_tables, base_of("silver"))
         # Each way of filling gold keeps its own log, so that one doesn't take the other's files.
         self.gold = Layer(self.folder / "gold", {}, base_of("gold"))
         self.per_file_gold = Layer(self.folder / "gold_per_file", per_file_tables, base_of("gold"))
 
+    def exists(self) -> bool:
+        return self.silver.exists()
+
     def create(self) -> None:
         """Make the layers and their logs where they are absent."""
         for layer in (self.bronze, self.silver, self.gold, self.per_file_gold):
             layer.create()
 
+    def gold_log(self) -> DataFrame:
+        """The log of per-file gold where that is in use, and else that of the keyed tables."""
+        return (self.per_file_gold if self.per_file_gold.is_in_use() else self.gold).log()
+
     def gold_table(self, model: GoldModel) -> KeyedTable:
         return KeyedTable(self.gold.folder / model.name, model.schema, model.keys, "flight_year")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from punctual.operators.aggregates import GOLD_MODELS, GoldModel, stamped
-from punctual.operators.cleaning import split_rows
+from punctual.plans.silver import silver_tables
 from punctual.session import cached
 from punctual.sources.folders import Folder
-from punctual.sources.warehouse import FLIGHTS, REJECTS, Warehouse
+from punctual.sources.warehouse import Warehouse
 from punctual.streaming.runner import for_each_batch, start
 
 
@@ -27,7 +27,7 @@ def start_silver(
             folder / "progress" / table,
             every,
         )
-        for table, rows in zip((FLIGHTS, REJECTS), split_rows(bronze, run_time), strict=True)
+        for table, rows in silver_tables(bronze, run_time).items()
     ]
 
 

@@ -35,17 +35,18 @@ def stream_landing_watch(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     topic = FolderTopic(folder / "topic")
     listings = Snapshot(spark, snapshot_dir).stream("landing_files")
     LandingWatcher(folder, topic).start(listings).awaitTermination()
-    events = topic.published().withColumn("event", F.from_json("payload", EVENT))
+    events = topic.history().withColumn("event", F.from_json("payload", EVENT))
     return events.select("event.*", "payload")
 
 
 def stream_landing_watch_bootstrap(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Watch a landing area that is filled already; return each name and whether it was announced."""
+    """Watch a filled landing area, and return each name and whether it was announced."""
     folder = _scratch(spark)
     watcher = LandingWatcher(folder, FolderTopic(folder / "topic"), skip_existing=True)
     watcher.start(Snapshot(spark, snapshot_dir).stream("landing_files")).awaitTermination()
     sent_event = F.when(F.col("announced"), event_id()).alias("event_id")
-    return watcher.sent.read().select("file_name", "source_path", "listed_at", "announced", sent_event)
+    sent = watcher.sent.read()
+    return sent.select("file_name", "source_path", "listed_at", "announced", sent_event)
 
 
 def _consumed(spark: SparkSession, snapshot_dir: str) -> RequestConsumer:
