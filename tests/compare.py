@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -59,3 +61,14 @@ def assert_matches_sql(result: DataFrame, sql: str, snapshot_dir: str | Path) ->
     expected = pa.table(duckdb_over(snapshot_dir).sql(sql))
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(_rows(actual), _rows(expected))
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain(mode=mode)
+    return printed.getvalue()
+
+
+def values(frame: DataFrame, column: str) -> list:
+    """One column without nulls, sorted."""
+    return sorted(value for (value,) in frame.select(column).collect())
