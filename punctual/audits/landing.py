@@ -55,13 +55,12 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         .when(fields > F.col("header_fields"), "too_many_fields")
     )
     counted = lines.where(~is_blank(text)).withColumn("field_count", F.array_size(csv_fields(text)))
+    place = ["file_id", "line_no", "file_name"]
     return (
         join_lookup(counted, headers, ["file_id"])
         .withColumn("problem", problem)
         .where("line_no > header_no AND problem IS NOT NULL")
-        .select(
-            "file_id", "line_no", "file_name", "problem", "field_count", "header_fields", "line_text"
-        )
+        .select(*place, "problem", "field_count", "header_fields", "line_text")
     )
 
 

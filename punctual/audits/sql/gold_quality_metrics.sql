@@ -9,4 +9,5 @@ metrics AS (
     FROM key_columns LEFT JOIN gold_keys USING (table_name)
     GROUP BY table_name
 )
-SELECT *, least(validity_pct, uniqueness_pct, completeness_pct) = 100 AS meets_threshold FROM metrics
+SELECT *, least(validity_pct, uniqueness_pct, completeness_pct) = 100 AS meets_threshold
+FROM metrics

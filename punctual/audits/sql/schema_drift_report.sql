@@ -14,7 +14,8 @@ findings AS (
 )
 SELECT file_id, file_name, coalesce(len(names), 0)::INT AS column_count,
     list_contains(names, 'unnamed: 27') AS has_junk,
-    CASE WHEN names IS NOT NULL THEN coalesce(array_to_string(missing, ','), '') END AS missing_columns,
+    CASE WHEN names IS NOT NULL THEN coalesce(array_to_string(missing, ','), '') END
+        AS missing_columns,
     CASE WHEN names IS NOT NULL THEN coalesce(array_to_string(extra, ','), '') END AS extra_columns,
     CASE WHEN names IS NOT NULL THEN places <> list_sort(places) END AS reordered
 FROM findings

@@ -22,7 +22,7 @@ def is_iso_date(text: Column) -> Column:
 def clock_hour(hhmm: Column) -> Column:
     """The hour, 0 to 23, of a time written like '545' or '2400.0'; null if it is no such time."""
     time = decimal_value(hhmm)
-    return F.when(time.between(0, 2400), (F.floor(time / 100) % 24).cast("int"))
+    return F.when((time >= 0) & (time <= 2400), (F.floor(time / 100) % 24).cast("int"))
 
 
 def month_index(year: Column, month: Column) -> Column:

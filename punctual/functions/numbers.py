@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _NON_FINITE = r"(?i:nan|[+-]?inf(?:inity)?)"
 # Nearly every value has this form, which is too short to overflow and so needs no trial cast.
-_SHORT_DECIMAL = r"\A-?[0-9]{1,18}+(?:\.[0-9]*+)?\z"
+_SHORT_DECIMAL = r"\A-?\d{1,18}+(?:\.\d*)?\z"
 
 
 def _padded(pattern: str) -> str:
@@ -40,9 +40,11 @@ def all_decimal(columns: Sequence[str]) -> Column:
     Text of a decimal's characters that casts to a finite double is a decimal. So one pattern
     serves all the columns, which keeps the generated code small enough for the JVM to compile.
     """
-    characters = rf"concat_ws('', {', '.join(columns)}) RLIKE r'\A[-+.0-9eE ]*+\z'"
+    characters = rf"concat_ws('', {', '.join(columns)}) RLIKE r'\A[-+.0-9eE ]*\z'"
+    # Half of all values are zero and need no cast. Blanks are kept from it, as it fails slowly.
     casts = [
-        f"({name} IS NULL OR (abs(try_cast({name} AS DOUBLE)) < double('inf')) IS TRUE)"
+        f"({name} IS NULL OR {name} = '0.0'"
+        f" OR (trim({name}) != '' AND abs(try_cast({name} AS DOUBLE)) < double('inf')) IS TRUE)"
         for name in columns
     ]
     return F.expr(" AND ".join([characters, *casts]))

@@ -4,10 +4,8 @@ The k-means is written as aggregations, and not left to MLlib, whose starting po
 the rows happen to be partitioned and whose clusters can end up empty.
 """
 
-from collections import defaultdict
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.flights import filled, is_late
@@ -18,19 +16,14 @@ from punctual.session import checkpointed
 FEATURES = ("avg_departure_delay", "avg_arrival_delay", "late_share")
 
 _AXES = [f"z{axis}" for axis in range(len(FEATURES))]
-_STARTS = 8
-# The search ends when a pass improves the best cost by less than this share of it.
+# Cells per standard deviation near the mean. They widen further out, so their number stays small.
+_GRID_STEPS = 4
+_STARTS = 20
+_STEPS_PER_START = 15
+# The search ends when a pass improves the cost by less than this share of it.
 _MIN_GAIN = 0.002
 
-type Centres = list[tuple[float, ...]]
-
-
-class _Clustering(NamedTuple):
-    """The clusters around some centres: their cost, and their own means in the same order."""
-
-    cost: float
-    centres: Centres
-    means: Centres
+type Centres = list[list[float]]
 
 
 def route_clusters(flights: DataFrame, clusters: int = 4, min_flights: int = 10) -> DataFrame:
@@ -48,15 +41,17 @@ def route_clusters(flights: DataFrame, clusters: int = 4, min_flights: int = 10)
         .where(F.col("flights") >= min_flights)
     )
     points = _standardised(routes)
-    centres = _k_means(points, clusters)
-    cluster_no = _nearest(F.expr(_as_sql(centres)), len(centres)) if centres else F.lit(1)
+    centres = _k_means(points, _grid_start(points, clusters))
+    # Points as centres never leave a cluster empty, however close together they lie.
+    centres = centres or _k_means(points, _distinct_points(points, clusters))
+    cluster_no = _nearest(centres) if centres else F.lit(1)
     return points.select(*routes.columns, cluster_no.alias("cluster_no"))
 
 
 def _standardised(routes: DataFrame) -> DataFrame:
     """Add the features with mean 0 and variance 1. A constant one becomes 0."""
     moments = routes.selectExpr(
-        *[f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))" for name in FEATURES]
+        *[f"array(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0))" for x in FEATURES]
     ).first()
     return routes.withColumns(
         {
@@ -66,57 +61,68 @@ def _standardised(routes: DataFrame) -> DataFrame:
     )
 
 
-def _k_means(points: DataFrame, k: int) -> Centres:
-    """The best centres found that leave no cluster empty, ordered by the clusters' late share.
+def _k_means(points: DataFrame, centres: Centres) -> Centres:
+    """Improve the centres, in one pass over the points per step, until that stops paying.
 
-    Several starts are improved side by side, in one pass over the points per step.
+    They are returned in the order of their clusters' late share. A start that leaves a cluster
+    empty gives none.
     """
-    distinct = points.select(*FEATURES, *_AXES).distinct()
-    drawn = distinct.orderBy(F.xxhash64(*FEATURES)).limit(k * _STARTS).select(*_AXES).collect()
-    seeds = [tuple(point) for point in drawn]
-    if len(seeds) <= k:
-        return sorted(seeds, key=lambda point: point[::-1])
-    starts = [seeds[first : first + k] for first in range(0, len(seeds) - k + 1, k)]
-    best = _Clustering(float("inf"), starts[0], starts[0])
-    while results := _assign(points, starts, k):
-        previous, best = best, min(best, *results)
-        if best.cost >= previous.cost * (1 - _MIN_GAIN):
-            break
-        starts = [result.means for result in results]
-    order = sorted(range(k), key=lambda cluster: best.means[cluster][::-1])
-    return [best.centres[cluster] for cluster in order]
-
-
-def _assign(points: DataFrame, starts: list[Centres], k: int) -> list[_Clustering]:
-    """Cluster the points around each start. Starts that leave a cluster empty are given up."""
-    all_starts = f"posexplode(array({', '.join(map(_as_sql, starts))})) AS (start, centres)"
     scatter = " + ".join(f"var_pop({axis})" for axis in _AXES)
-    summaries = (
-        points.selectExpr(*_AXES, all_starts)
-        .groupBy("start", _nearest(F.col("centres"), k).alias("cluster"))
-        .agg(F.expr(f"count(*) * ({scatter}) AS cost"), F.array(*map(F.avg, _AXES)).alias("mean"))
-    )
-    by_start: dict[int, list[Row]] = defaultdict(list)
-    for summary in sorted(summaries.collect()):
-        by_start[summary.start].append(summary)
-    return [
-        _Clustering(sum(c.cost for c in found), starts[start], [tuple(c.mean) for c in found])
-        for start, found in by_start.items()
-        if len(found) == k
-    ]
+    summary = F.expr(f"count(*) * ({scatter}) AS cost"), F.array(*map(F.avg, _AXES)).alias("mean")
+    best, best_cost = [], float("inf")
+    while centres:
+        clusters = points.groupBy(_nearest(centres).alias("number")).agg(*summary).collect()
+        if len(clusters) < len(centres):
+            break
+        clusters.sort(key=lambda cluster: cluster.mean[::-1])
+        best = [centres[cluster.number - 1] for cluster in clusters]
+        cost = sum(cluster.cost for cluster in clusters)
+        if not cost < best_cost * (1 - _MIN_GAIN):
+            break
+        centres, best_cost = [cluster.mean for cluster in clusters], cost
+    return best
 
 
-def _nearest(centres: Column, k: int) -> Column:
+def _nearest(centres: Centres) -> Column:
     """The position, from 1, of the centre that is closest to a point."""
-    distances = F.array(
-        *[
-            sum((F.col(axis) - centres[cluster][i]) ** 2 for i, axis in enumerate(_AXES))
-            for cluster in range(k)
-        ]
-    )
-    return F.array_position(distances, F.array_min(distances)).cast("int")
-
-
-def _as_sql(centres: Centres) -> str:
-    points = [f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres]
-    return f"array({', '.join(points)})"
+    squares = [
+        " + ".join(f"pow({axis} - double('{at!r}'), 2)" for axis, at in zip(_AXES, centre))
+        for centre in centres
+    ]
+    distances = f"array({', '.join(squares)})"
+    return F.expr(f"int(array_position({distances}, array_min({distances})))")
+
+
+def _distinct_points(points: DataFrame, k: int) -> Centres:
+    return [list(point) for point in points.select(_AXES).distinct().orderBy(_AXES).take(k)]
+
+
+def _grid_start(points: DataFrame, k: int) -> Centres:
+    """The best of several starts, tried out on the weighted cells of a coarse grid."""
+    grid = [F.floor(F.asinh(axis) * _GRID_STEPS) for axis in _AXES]
+    cells = sorted(points.groupBy(*grid).agg(F.count("*"), F.array(*map(F.avg, _AXES))).collect())
+    if len(cells) < k:
+        return []
+    weights, means = (np.array([cell[field] for cell in cells]) for field in (-2, -1))
+    random = np.random.default_rng(0)
+    return min(_trial(means, weights, k, random) for _ in range(_STARTS))[1]
+
+
+def _trial(
+    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, Centres]:
+    """The cost and the centres of one k-means++ run on the cells."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return np.square(cells[:, None] - centres).sum(axis=2)
+
+    chosen, odds = [], weights
+    for _ in range(k):
+        chosen.append(random.choice(len(cells), p=odds / odds.sum()))
+        odds = weights * distances(cells[chosen]).min(axis=1)
+    centres = cells[chosen]
+    for _ in range(_STEPS_PER_START):
+        nearest = distances(centres).argmin(axis=1)
+        for cluster in np.unique(nearest):
+            centres[cluster] = np.average(cells, axis=0, weights=weights * (nearest == cluster))
+    return float(weights @ distances(centres).min(axis=1)), centres.tolist()

@@ -80,6 +80,7 @@ def measure_scores(bronze: DataFrame, ranges: DataFrame) -> DataFrame:
     readable["fl_date"] = F.when(is_iso_date(F.col("fl_date")), F.col("fl_date"))
     slack = f"if(measure = '{_VOLUME}', {_VOLUME_SLACK}D, 1 / n)"
     deviation = f"sqrt(pow(spread, 2) + row_variance / n + pow({slack}, 2))"
+    # The ranges have one row for each of the fixed measures.
     return (
         _file_measures(bronze.withColumns(readable))
         .join(F.broadcast(ranges), "measure", "left")
@@ -94,7 +95,9 @@ def measure_scores(bronze: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def unusual_deliveries(bronze: DataFrame, silver: DataFrame, limit: float = SCORE_LIMIT) -> DataFrame:
+def unusual_deliveries(
+    bronze: DataFrame, silver: DataFrame, limit: float = SCORE_LIMIT
+) -> DataFrame:
     """One row per bronze file: whether it is unusual, in which measures, and its oddest measure."""
     distance = F.abs("score")
     beyond = F.collect_list(F.when(distance >= limit, F.col("measure")))

@@ -22,14 +22,15 @@ def carrier_forecast(flights: DataFrame, year: int) -> DataFrame:
 
     Effects are shrunk toward zero, so a short or broken history falls back on the overall pattern.
     """
-    until_year_end = flights.where(F.col("fl_date") <= date(year, 12, 31))
-    months = checkpointed(delay_totals(dated(until_year_end, "op_carrier"), "dep_delay", *CARRIER_MONTH))
+    known = dated(flights.where(F.col("fl_date") <= date(year, 12, 31)), "op_carrier")
+    months = checkpointed(delay_totals(known, "dep_delay", *CARRIER_MONTH))
     history = months.where(F.col("flight_year") < year)
     seasonal = F.element_at(F.lit(_seasonal_means(history)), F.col("flight_month"))
-    excess = F.sum(F.col("minutes") - F.col("n") * seasonal)
-    levels = history.groupBy("op_carrier").agg((excess / (F.sum("n") + _CARRIER_PRIOR)).alias("level"))
+    level = F.sum(F.col("minutes") - F.col("n") * seasonal) / (F.sum("n") + _CARRIER_PRIOR)
     return (
-        levels.selectExpr("*", f"{year:d} AS flight_year", "explode(sequence(1, 12)) AS flight_month")
+        history.groupBy("op_carrier")
+        .agg(level.alias("level"))
+        .selectExpr("*", f"{year:d} AS flight_year", "explode(sequence(1, 12)) AS flight_month")
         .join(months, list(CARRIER_MONTH), "left")
         .select(
             *CARRIER_MONTH,

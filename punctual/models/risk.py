@@ -1,85 +1,99 @@
-"""The chance of an outcome, such as a late arrival, from what is known when a flight is booked."""
+"""The chance of an outcome, such as a late arrival, from what is known when a flight is booked.
+
+The model is naive Bayes with empirical-Bayes smoothing: the carrier, the origin, the month, the
+weekday and the scheduled hour each shift the log-odds by how their own rate differs from the
+overall one. It ranks flights about as well as a logistic regression, but is learned from counts in
+one pass and applied with joins, so it gives the same scores however the rows are partitioned.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from punctual.functions.dates import clock_hour
+from punctual.operators.joins import join_lookup, total_bytes
 from punctual.session import checkpointed
 
-_FEATURES = ["_carrier", "_origin", "_month", "_weekday", "_hour"]
-_HASH_BUCKETS = 2**14
-# The ridge penalty, against the summed loss: an effect needs some dozens of flights to count.
-_PENALTY = 8.0
-# Further steps no longer change how well the scores rank flights.
-_SOLVER_STEPS = 25
-# Scores are cut to these decimals, which the order of Spark's floating-point sums doesn't reach.
-_DECIMALS = 6
+
+def _features() -> dict[str, Column]:
+    return {
+        "_carrier": F.col("op_carrier"),
+        "_origin": F.col("origin"),
+        "_month": F.month("fl_date"),
+        "_weekday": F.weekday("fl_date"),
+        "_hour": clock_hour(F.col("crs_dep_time")),
+    }
 
 
-def _with_features(flights: DataFrame) -> DataFrame:
-    values = [
-        F.col("op_carrier"),
-        F.col("origin"),
-        F.month("fl_date"),
-        F.weekday("fl_date"),
-        clock_hour(F.col("crs_dep_time")),
-    ]
-    return flights.withColumns(dict(zip(_FEATURES, values, strict=True)))
+def _log_odds(chance: Column) -> Column:
+    return F.log(chance / (1 - chance))
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    """Hashing needs no vocabulary, so a null or an unseen value is simply without effect."""
-    hasher = FeatureHasher(
-        inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="_vector", numFeatures=_HASH_BUCKETS
-    )
-    return hasher.transform(rows)
+def _prior_flights(feature: Row, rate: float) -> int:
+    """The number of flights at which a value's own rate counts half.
+
+    It follows from how much more the feature's rates scatter than chance alone would make them.
+    """
+    scatter = feature.squares - 2 * rate * feature.hits + rate**2 * feature.flights
+    excess = scatter / (rate * (1 - rate)) - (feature.distinct_values - 1)
+    return max(1, int(feature.flights / max(1, excess)))
 
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A logistic regression on carrier, origin, month, weekday and scheduled hour.
-
-    A history with only one outcome, or with none, gives every flight the smoothed `base_rate`.
-    """
+    """`effects` holds a table of values and their `_effect` for each feature."""
 
     base_rate: float
-    regression: LogisticRegressionModel | None
+    effects: dict[str, DataFrame]
+    effects_size: int
 
     @classmethod
     def fit(cls, flights: DataFrame, outcome: str) -> "RiskModel":
-        """Learn the boolean column `outcome`.
-
-        Equal flights are merged into one weighted row first. The solver's passes then cost as much
-        as there are distinct features, however many flights there are.
-        """
-        cells = checkpointed(
-            _with_features(flights)
-            .groupBy(*_FEATURES, F.col(outcome).cast("double").alias("label"))
-            .agg(F.count("*").alias("weight"))
-            .sortWithinPartitions(*_FEATURES, "label")
+        """Learn the boolean column `outcome`."""
+        features = _features()
+        feature = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in features])
+        # Grouping sets copy each input row once per feature, so equal flights are merged first.
+        counts = checkpointed(
+            flights.withColumns(features)
+            .groupBy(*features)
+            .agg(F.count("*").alias("n"), F.count_if(outcome).alias("k"))
+            .groupingSets([[name] for name in features], *features)
+            .agg(feature.alias("feature"), F.sum("n").alias("n"), F.sum("k").alias("k"))
         )
-        total, positive = cells.agg(F.sum("weight"), F.expr("sum(weight * label)")).fillna(0).first()
-        base_rate = (positive + 1) / (total + 2)
-        if positive in (0, total):
-            return cls(base_rate, None)
-        solver = LogisticRegression(
-            featuresCol="_vector",
-            weightCol="weight",
-            regParam=_PENALTY / total,
-            standardization=False,
-            maxIter=_SOLVER_STEPS,
+        summaries = (
+            counts.groupBy("feature")
+            .agg(
+                F.expr("count(*) AS distinct_values"),
+                F.expr("sum(n) AS flights"),
+                F.expr("sum(k) AS hits"),
+                F.expr("sum(k / n * k) AS squares"),
+                total_bytes(counts),
+            )
+            .collect()
         )
-        return cls(base_rate, solver.fit(_hashed(cells)))
+        if not summaries:
+            return cls(0.5, {}, 0)
+        rate = (summaries[0].hits + 1) / (summaries[0].flights + 2)
+        effects = {}
+        for summary in sorted(summaries):
+            prior = _prior_flights(summary, rate)
+            smoothed = (F.col("k") + prior * rate) / (F.col("n") + prior)
+            effects[summary.feature] = counts.where(F.col("feature") == summary.feature).select(
+                summary.feature, (_log_odds(smoothed) - _log_odds(F.lit(rate))).alias("_effect")
+            )
+        return cls(rate, effects, max(summary.bytes for summary in summaries))
 
     def score(self, flights: DataFrame, name: str) -> DataFrame:
-        """The flights with the probability of the outcome in the column `name`; never null."""
-        if self.regression is None:
-            return flights.withColumn(name, F.lit(self.base_rate))
-        scored = self.regression.transform(_hashed(_with_features(flights)))
-        probability = F.round(vector_to_array(F.col("probability"))[1], _DECIMALS)
-        return scored.select(*[flights[column] for column in flights.columns], probability.alias(name))
+        """The flights with the chance of the outcome as `name`.
+
+        A null or an unseen value has no effect, so every flight gets a score.
+        """
+        scored = flights.withColumns(_features() | {name: _log_odds(F.lit(self.base_rate))})
+        for feature, effects in self.effects.items():
+            scored = (
+                join_lookup(scored, effects, [feature], "left", self.effects_size)
+                .withColumn(name, F.col(name) + F.zeroifnull("_effect"))
+                .drop("_effect")
+            )
+        return scored.withColumn(name, 1 / (1 + F.exp(-F.col(name)))).drop(*_features())

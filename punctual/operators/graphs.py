@@ -142,11 +142,11 @@ def best_paths(links: DataFrame) -> DataFrame:
     `fewest_links` is the length of the shortest path, and `best_chance` the greatest product of
     chances along any path. Each step extends only the pairs that the step before has improved.
     """
-    extensions = links.selectExpr("source AS node", "true AS improved", "target", "1 AS step", "chance")
-    # A link of length 0 from each node to itself keeps a pair's figures in the comparison.
-    stays = _nodes(links).selectExpr(
-        "node", "explode(array(true, false)) AS improved", "node AS target", "0 AS step", "1D AS chance"
+    extensions = links.selectExpr(
+        "source AS node", "true AS improved", "target", "1 AS step", "chance"
     )
+    # A link of length 0 from each node to itself keeps a pair's figures in the comparison.
+    stays = _nodes(links).selectExpr("node", "explode(array(true, false))", "node", "0", "1D")
     moves = checkpointed(extensions.union(stays))
     moves_size = size_of(moves)
     best = [

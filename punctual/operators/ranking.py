@@ -48,5 +48,5 @@ def number_rows(
         .count()
         .select(*piece, (F.sum("count").over(so_far) - F.col("count")).alias("_offset"))
     )
-    within_piece = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
-    return rows.join(offsets, piece).withColumn(name, F.col("_offset") + within_piece).drop("_offset")
+    number = F.col("_offset") + F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
+    return rows.join(offsets, piece).withColumn(name, number).drop("_offset")

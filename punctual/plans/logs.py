@@ -19,8 +19,8 @@ def repair_logs(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     layers = {"bronze": warehouse.bronze, "silver": warehouse.silver, "gold": warehouse.gold}
     before = {name: layer.log() for name, layer in layers.items()}
     in_gold = before["gold"].union(warehouse.per_file_gold.log())
-    proven = {"bronze": before["silver"].union(in_gold), "silver": in_gold}
-    in_parallel(warehouse.spark, lambda name: layers[name].add_to_log(proven[name], run_time), proven)
+    proven = {warehouse.bronze: before["silver"].union(in_gold), warehouse.silver: in_gold}
+    in_parallel(warehouse.spark, lambda layer: layer.add_to_log(proven[layer], run_time), proven)
     return union_all(_marked(name, layer.log(), before[name]) for name, layer in layers.items())
 
 

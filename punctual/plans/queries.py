@@ -21,7 +21,6 @@ from punctual.plans import bronze, corrections, demo, gold, per_file, publish, r
 from punctual.plans.logs import repair_logs
 from punctual.plans.reload import reload_changed
 from punctual.schemas import FLIGHT_COLUMNS, QUARANTINE, SILVER
-from punctual.session import in_parallel
 from punctual.sources.database import Database
 from punctual.sources.snapshot import PREVIOUS_RUN_TIME, RUN_TIME, Snapshot
 from punctual.sources.tables import ReplacedTable

@@ -11,7 +11,8 @@ from punctual.operators.joins import union_all
 from punctual.operators.ranking import first_per_group
 from punctual.plans import bronze, gold, per_file
 from punctual.plans.silver import silver_tables
-from punctual.session import checkpointed, in_parallel
+from punctual.schemas import SILVER
+from punctual.session import checkpointed, empty_frame, in_parallel
 from punctual.sources.landing import Landing
 from punctual.sources.warehouse import FLIGHTS, Warehouse
 
@@ -35,14 +36,14 @@ def reload_changed(
     stops finds the same files again. Returns the touched keys of each gold table, by its name.
     """
     changed = checkpointed(changed_files(landing.files(), warehouse.silver.log()))
-    before = {model.name: warehouse.gold_table(model).read() for model in models}
+    before = [warehouse.gold_table(model).read() for model in models]
     if bronze.load_files(warehouse, landing, changed, run_time, reload=True):
         touched = _replace_downstream(warehouse, changed.select("file_name"), run_time, models)
     else:
-        touched = [before[model.name].select(*model.keys).limit(0) for model in models]
+        touched = [model.keys_of(empty_frame(warehouse.spark, SILVER)) for model in models]
     return {
-        model.name: _key_changes(model, keys, before[model.name], warehouse.gold_table(model).read())
-        for model, keys in zip(models, touched, strict=True)
+        model.name: _key_changes(model, keys, earlier, warehouse.gold_table(model).read())
+        for model, keys, earlier in zip(models, touched, before, strict=True)
     }
 
 

@@ -1,4 +1,4 @@
--- Silver only gains rows, so a key differs exactly if it has rows that the stored tables don't count.
+-- Silver only gains rows, so a key differs exactly if it has rows that gold doesn't count.
 WITH flights AS (
     SELECT *, _transformed_at <= {{ previous_run_time }} AS is_counted FROM silver_flights
 ),

@@ -3,7 +3,8 @@ WITH {{ waiting_rows }},
 final_rows AS (
     SELECT _source_file, _transformed_at FROM accepted
     UNION ALL
-    SELECT _source_file, _transformed_at FROM silver_flights ANTI JOIN waiting ON _source_file = file_name
+    SELECT _source_file, _transformed_at
+    FROM silver_flights ANTI JOIN waiting ON _source_file = file_name
 ),
 names AS (
     SELECT file_name FROM waiting

@@ -38,7 +38,7 @@ def weather_spells(flights: DataFrame, bad_day_minutes: float = 5) -> DataFrame:
 
 
 def slot_punctuality(flights: DataFrame) -> DataFrame:
-    """Departure delays per airport, weekday (1 is Monday) and scheduled hour, null if unreadable."""
+    """Departure delays per airport, weekday (1 is Monday) and hour (null if unreadable)."""
     delay = finite(F.col("dep_delay"))
     return (
         filled(flights, "fl_date", "origin")

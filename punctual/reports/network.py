@@ -24,8 +24,9 @@ def airport_ranks(flights: DataFrame, damping: float = 0.85) -> DataFrame:
     routes = checkpointed(
         _flown(flights).groupBy("source", "target").agg(F.count("*").alias("weight"))
     )
+    both_ends = "stack(2, source, weight, 0L, target, 0L, weight) AS (node, leaving, coming)"
     traffic = (
-        routes.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, leaving, coming)")
+        routes.selectExpr(both_ends)
         .groupBy("node")
         .agg(F.sum("leaving").alias("departures"), F.sum("coming").alias("arrivals"))
     )
@@ -37,9 +38,9 @@ def airport_ranks(flights: DataFrame, damping: float = 0.85) -> DataFrame:
 def monthly_components(flights: DataFrame) -> DataFrame:
     """For each month, the connected network that each airport belongs to, and its size."""
     routes = dated(_flown(flights)).select(*MONTH, "source", "target").distinct()
-    size = F.count("*").over(Window.partitionBy(*MONTH, "component"))
+    size = F.count("*").over(Window.partitionBy(*MONTH, "component")).cast("int")
     return connected_components(routes, MONTH).select(
-        *MONTH, F.col("node").alias("airport"), "component", size.cast("int").alias("component_size")
+        *MONTH, F.col("node").alias("airport"), "component", size.alias("component_size")
     )
 
 

@@ -12,7 +12,8 @@ starts AS (
     FROM bad_days
 ),
 spells AS (
-    SELECT *, max(fl_date) FILTER (is_first) OVER (PARTITION BY origin ORDER BY fl_date) AS first_day
+    SELECT *,
+        max(fl_date) FILTER (is_first) OVER (PARTITION BY origin ORDER BY fl_date) AS first_day
     FROM starts
 )
 SELECT origin, first_day, max(fl_date) AS last_day, count(*)::INT AS spell_days,

@@ -1,4 +1,5 @@
-SELECT op_carrier, origin, dest, count(*) AS late_flights, (sum(count(*)) OVER ())::BIGINT AS all_late
+SELECT op_carrier, origin, dest, count(*) AS late_flights,
+       (sum(count(*)) OVER ())::BIGINT AS all_late
 FROM silver_flights
 WHERE op_carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
   AND isfinite(arr_delay) AND arr_delay >= 15

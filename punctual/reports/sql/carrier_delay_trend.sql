@@ -13,5 +13,6 @@ SELECT flight_year, flight_month, op_carrier, n AS departures, mean AS avg_depar
     (SELECT sum(total) / sum(n) FROM months
      WHERE op_carrier = this.op_carrier AND serial BETWEEN this.serial - 11 AND this.serial)
         AS trailing_year_delay,
-    (SELECT 1 + count(*) FROM months WHERE serial = this.serial AND mean > this.mean)::INT AS delay_rank
+    (SELECT 1 + count(*) FROM months WHERE serial = this.serial AND mean > this.mean)::INT
+        AS delay_rank
 FROM months AS this

@@ -1,7 +1,8 @@
 WITH causes AS (
     SELECT {{ carrier_key }},
            unnest(['carrier', 'weather', 'nas', 'security', 'late_aircraft']) AS cause,
-           unnest([carrier_delay, weather_delay, nas_delay, security_delay, late_aircraft_delay]) AS delay
+           unnest([carrier_delay, weather_delay, nas_delay, security_delay, late_aircraft_delay])
+               AS delay
     FROM silver_flights
     WHERE {{ has_carrier_key }}
 ),

@@ -1,6 +1,7 @@
 WITH departures AS (
     SELECT *, if(isfinite(dep_delay), dep_delay, NULL) AS delay,
-           if(regexp_full_match(crs_dep_time, {{ decimal_pattern }}), try_cast(crs_dep_time AS DOUBLE), NULL)
+           if(regexp_full_match(crs_dep_time, {{ decimal_pattern }}),
+              try_cast(crs_dep_time AS DOUBLE), NULL)
                AS hhmm
     FROM silver_flights
     WHERE fl_date IS NOT NULL AND origin IS NOT NULL

@@ -10,7 +10,8 @@ versions AS (
     FROM (SELECT DISTINCT flight_year, flight_month, op_carrier, load_day FROM loaded)
     WINDOW history AS (PARTITION BY flight_year, flight_month, op_carrier ORDER BY load_day)
 )
-SELECT flight_year, flight_month, op_carrier, valid_from, valid_to, version_no, {{ carrier_measures }}
+SELECT flight_year, flight_month, op_carrier, valid_from, valid_to, version_no,
+       {{ carrier_measures }}
 FROM versions JOIN loaded USING (flight_year, flight_month, op_carrier)
 WHERE load_day <= valid_from
 GROUP BY ALL

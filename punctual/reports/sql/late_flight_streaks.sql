@@ -6,7 +6,9 @@ WITH operating_days AS (
 ),
 runs AS (
     SELECT *,
-        row_number() OVER (PARTITION BY op_carrier, op_carrier_fl_num, origin, dest ORDER BY fl_date)
+        row_number() OVER (
+            PARTITION BY op_carrier, op_carrier_fl_num, origin, dest ORDER BY fl_date
+        )
         - row_number() OVER (
             PARTITION BY op_carrier, op_carrier_fl_num, origin, dest, delay >= 15 ORDER BY fl_date
         ) AS run

@@ -1,6 +1,7 @@
 WITH routes AS (
     SELECT {{ route_key }}, count(*) AS total_flights,
-           count(*) FILTER (cancelled = 1 OR diverted = 1 OR (isfinite(arr_delay) AND arr_delay >= 15))
+           count(*) FILTER (cancelled = 1 OR diverted = 1
+                            OR (isfinite(arr_delay) AND arr_delay >= 15))
                AS disrupted_flights
     FROM silver_flights
     WHERE {{ has_route_key }}

@@ -149,7 +149,8 @@ class LandingFolder(Landing):
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
         )
-        return number_rows(splits, ["file_id"], "split", ["position"], "line_no").select(LINES.names)
+        numbered = number_rows(splits, ["file_id"], "split", ["position"], "line_no")
+        return numbered.select(LINES.names)
 
     def find(self, target: str) -> DataFrame:
         """The file at a full path, wherever that is, or at a path relative to the folder."""
@@ -199,8 +200,9 @@ class LandingFolder(Landing):
             .withColumn("position", F.monotonically_increasing_id())
             .groupBy("file_path", "file_size")
             .agg(csv_fields(F.min_by("value", "position")))
+            .collect()
         )
-        return [CsvPath(_plain_path(uri), size, tuple(names)) for uri, size, names in headers.collect()]
+        return [CsvPath(_plain_path(uri), size, tuple(names)) for uri, size, names in headers]
 
     def _scanned_file_id(self) -> Column:
         return F.xxhash64("_metadata.file_path")

@@ -135,7 +135,7 @@ class KeyedTable:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
         current = dict(self._versions())
-        wanted = [path for part, path in current.items() if partitions is None or part in partitions]
+        wanted = [current[part] for part in current if partitions is None or part in partitions]
         if not wanted:
             return empty_frame(self.folder.spark, self.schema)
         return read_batches(self.folder, wanted, self.schema).selectExpr(*self.schema.names)

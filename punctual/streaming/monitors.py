@@ -125,7 +125,7 @@ class ResendBursts(Monitor):
         return self._table.read().where("messages >= 2").drop("bucket")
 
     def _summarise(self, batch: DataFrame) -> DataFrame:
-        """Messages in one slot of the gap's length always share a burst, so a storm shrinks here."""
+        """Messages in one slot of the gap's length share a burst, so a storm shrinks here."""
         singles = valid_events(batch).selectExpr(
             "file_name", "msg_time AS first_at", "msg_time AS last_at", "1 AS messages"
         )

@@ -6,5 +6,6 @@ WITH first_listings AS (
 )
 SELECT file_name, source_path, listed_at, announced,
        CASE WHEN announced
-            THEN concat_ws(':', file_name, floor(epoch(modified_at))::BIGINT, file_size) END AS event_id
+            THEN concat_ws(':', file_name, floor(epoch(modified_at))::BIGINT, file_size)
+       END AS event_id
 FROM first_listings

@@ -3,16 +3,26 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from punctual.session import build_session
 from punctual.sources.folders import Folder
 from punctual.sources.warehouse import Warehouse
+from tests.odd_snapshot import odd_tables, write_snapshot
 from tests.samples import Deliveries
 
 
+class History(NamedTuple):
+    """A snapshot's folder, and its silver rows for a test to work out the answer from."""
+
+    folder: str
+    rows: list[dict]
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
@@ -33,6 +43,21 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def snapshots(data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, Path]:
+    return {
+        "ordinary": data_dir / "sf0.001",
+        "odd": write_snapshot(tmp_path_factory.mktemp("odd"), odd_tables()),
+        "empty": write_snapshot(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
+@pytest.fixture(params=["ordinary", "odd"])
+def history(request: pytest.FixtureRequest, snapshots: dict[str, Path]) -> History:
+    snapshot = snapshots[request.param]
+    return History(str(snapshot), pq.read_table(snapshot / "silver_flights.parquet").to_pylist())
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path / "folder"))

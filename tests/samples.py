@@ -1,8 +1,10 @@
 """Builders of small inputs. All flights, files and events here are made up for the tests."""
 
 import json
+import math
 import os
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -69,6 +71,23 @@ def write_table(path: Path, schema: StructType, rows: Iterable[Mapping]) -> None
     pq.write_table(_table(schema, rows), path)
 
 
+def usable(rows: Iterable[dict], *columns: str) -> list[dict]:
+    """The rows in which these columns are neither null nor NaN nor infinite."""
+
+    def counts(value: object) -> bool:
+        return math.isfinite(value) if isinstance(value, float) else value is not None
+
+    return [row for row in rows if all(counts(row[column]) for column in columns)]
+
+
+def grouped(rows: Iterable[dict], key: Sequence[str] | Callable) -> dict[object, list[dict]]:
+    """Rows by the values of some columns, or by a function of the row."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row) if callable(key) else tuple(row[column] for column in key)].append(row)
+    return groups
+
+
 def files_under(path: str | Path) -> set[Path]:
     return {file for file in Path(path).rglob("*") if file.is_file()}
 

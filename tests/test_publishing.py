@@ -66,7 +66,7 @@ def test_exporting_twice_doubles_nothing_and_keeps_codes_apart(built, database):
 
 def test_an_export_that_keeps_losing_rows_fails(built, database, monkeypatch):
     replace = Database.replace
-    monkeypatch.setattr(Database, "replace", lambda to, rows, name: replace(to, rows.limit(1), name))
+    monkeypatch.setattr(Database, "replace", lambda db, rows, to: replace(db, rows.limit(1), to))
     with pytest.raises(QualityError, match="holds 1 rows in the database, not 2"):
         publish.export_gold(built, database)
 

@@ -7,7 +7,6 @@ import pytest
 from punctual.catalog import QUERIES
 from punctual.expected import expected_sql
 from tests.compare import assert_matches_sql
-from tests.odd_snapshot import odd_tables, write_snapshot
 
 
 def _check(spark, query, snapshot_dir):
@@ -20,13 +19,8 @@ def _check(spark, query, snapshot_dir):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, data_dir, tmp_path_factory):
+def checks(request, spark, snapshots):
     """The selected cases, started side by side, as one alone leaves most cores idle."""
-    snapshots = {
-        "ordinary": data_dir / "sf0.001",
-        "odd": write_snapshot(tmp_path_factory.mktemp("odd"), odd_tables()),
-        "empty": write_snapshot(tmp_path_factory.mktemp("empty"), {}),
-    }
     items = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["snapshot"]) for item in items]
     pool = ThreadPoolExecutor(4)

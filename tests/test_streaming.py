@@ -139,7 +139,8 @@ def test_an_overdue_load_is_settled_when_its_log_entry_arrives(feed, folder):
     times = {"a": at(1, 40), "b": at(1, 40.01), "c": None}
     log.add(*[{"file_name": name, "processed_at": time} for name, time in times.items()])
     monitor.start(both).awaitTermination()
-    assert_rows(monitor.report().select("file_name", "status"), [("b", "late"), ("d", "not_loaded")])
+    overdue = monitor.report().select("file_name", "status")
+    assert_rows(overdue, [("b", "late"), ("d", "not_loaded")])
 
 
 def test_kafka_records_that_are_no_text_do_not_stop_the_consumer(spark):
