@@ -6,9 +6,9 @@ They take a listing, with file_id and file_name, and the lines (file_id, line_no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctual.functions.text import csv_fields, is_blank
+from punctual.functions.text import csv_field_count, csv_fields, is_blank
 from punctual.operators.files import header_lines
-from punctual.operators.joins import join_lookup
+from punctual.operators.joins import join_lookup, size_of
 from punctual.operators.ranking import number_rows
 from punctual.schemas import FLIGHT_COLUMNS, JUNK_HEADER
 from punctual.session import checkpointed
@@ -46,7 +46,7 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     headers = checkpointed(
         files.select("file_id", "file_name")
         .join(header_lines(lines), "file_id")
-        .withColumn("header_fields", F.array_size(csv_fields(F.col("header"))))
+        .withColumn("header_fields", csv_field_count(F.col("header")))
     )
     text, fields = F.col("line_text"), F.col("field_count")
     problem = (
@@ -54,7 +54,7 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         .when(fields < F.col("header_fields"), "too_few_fields")
         .when(fields > F.col("header_fields"), "too_many_fields")
     )
-    counted = lines.where(~is_blank(text)).withColumn("field_count", F.array_size(csv_fields(text)))
+    counted = lines.where(~is_blank(text)).withColumn("field_count", csv_field_count(text))
     place = ["file_id", "line_no", "file_name"]
     return (
         join_lookup(counted, headers, ["file_id"])
@@ -65,36 +65,35 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def repeated_contents(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The files of two or more lines whose content equals that of a file with a lower file_id."""
-    digests = checkpointed(_ordered_digests(_lines_of_lookalikes(files, lines)))
+    """The files of two or more lines whose content equals that of a file with a lower file_id.
+
+    A checksum that ignores the order takes no shuffle of lines and rules most files out. Only the
+    files that share theirs are numbered line by line and hashed with SHA-256.
+    """
+    names = files.select("file_id", "file_name")
+    checksums = checkpointed(_checksums(lines).join(names, "file_id"))
+    # No lookup below has more rows than this table, or more than twice its columns.
+    size = 2 * size_of(checksums)
+    shared = checksums.groupBy("checksum").count().where("count > 1")
+    lookalikes = join_lookup(checksums, shared, ["checksum"], "left_semi", size)
+    digests = _ordered_digests(join_lookup(lines, lookalikes, ["file_id"], "left_semi", size))
+    named = checkpointed(join_lookup(digests, checksums, ["file_id"], lookup_size=size))
     content = ["line_count", *_DIGEST_WORDS]
-    named = digests.join(files.select("file_id", "file_name"), "file_id")
     originals = named.groupBy(*content).agg(
         F.min("file_id").alias("original_file_id"),
         F.min_by("file_name", "file_id").alias("original_file_name"),
     )
     return (
-        join_lookup(named, originals, content)
+        join_lookup(named, originals, content, lookup_size=size)
         .where("file_id > original_file_id")
         .select("file_id", "file_name", "original_file_id", "original_file_name", "line_count")
     )
 
 
-def _lines_of_lookalikes(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of the files that share an order-free checksum, which takes no shuffle of lines."""
-    checksums = (
-        lines.groupBy("file_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum(F.xxhash64("line_text").cast("decimal(38, 0)")).alias("checksum"),
-        )
-        .where("line_count >= 2")
-        .join(files, "file_id", "left_semi")
-    )
-    checksums = checkpointed(checksums)
-    shared = checksums.groupBy("checksum").count().where("count > 1")
-    lookalikes = join_lookup(checksums, shared, ["checksum"], "left_semi")
-    return join_lookup(lines, lookalikes.select("file_id"), ["file_id"], "left_semi")
+def _checksums(lines: DataFrame) -> DataFrame:
+    checksum = F.sum(F.xxhash64("line_text").cast("decimal(38, 0)")).alias("checksum")
+    totals = lines.groupBy("file_id").agg(F.count("*").alias("line_count"), checksum)
+    return totals.where("line_count >= 2")
 
 
 def _ordered_digests(lines: DataFrame) -> DataFrame:
@@ -113,5 +112,5 @@ def _ordered_digests(lines: DataFrame) -> DataFrame:
     return (
         numbered.selectExpr("file_id", "sha2(concat(line_digest, position), 256) AS digest")
         .groupBy("file_id")
-        .agg(F.count("*").alias("line_count"), *words)
+        .agg(*words)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from punctual.audits import bronze, gold, landing, loads, silver
 from punctual.operators import quality
 from punctual.operators.aggregates import CARRIERS, GOLD_MODELS
-from punctual.sources.live import read_tables, silver_flights
+from punctual.sources.live import gold_rows, per_file_rows, read_tables, silver_flights
 from punctual.sources.snapshot import PREVIOUS_RUN_TIME
 
 _LANDING = ("landing_files", "landing_lines")
@@ -79,36 +79,33 @@ def file_load_latency(spark: SparkSession, folder: str) -> DataFrame:
     return loads.load_latency(*read_tables(spark, folder, "ingest_requests", *_LOGS))
 
 
-def _gold_tables(flights: DataFrame) -> list[quality.KeyedRows]:
-    """The keyed and the per-file table of each gold model, built from these flights."""
+def _gold_tables(spark: SparkSession, folder: str) -> list[quality.KeyedRows]:
+    """The keyed and the per-file table of each gold model."""
     return [
-        quality.KeyedRows(name, rows, model.keys)
+        quality.KeyedRows(name, read(spark, folder, model), model.keys)
         for model in GOLD_MODELS
-        for name, rows in [
-            (model.name, model.aggregate(flights)),
-            (model.per_file_name, model.aggregate_per_file(flights)),
-        ]
+        for name, read in [(model.name, gold_rows), (model.per_file_name, per_file_rows)]
     ]
 
 
 def gold_not_null_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The not-null tests on the keys of the four gold tables; `quality.gate` enforces them."""
-    return quality.not_null_tests(_gold_tables(silver_flights(spark, folder)))
+    return quality.not_null_tests(_gold_tables(spark, folder))
 
 
 def gold_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Validity, uniqueness and completeness of the four gold tables."""
-    return quality.quality_metrics(_gold_tables(silver_flights(spark, folder)))
+    return quality.quality_metrics(_gold_tables(spark, folder))
 
 
 def gold_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The carrier-months that stop being unique when gold is appended file by file."""
-    return gold.repeated_keys(CARRIERS.aggregate_per_file(silver_flights(spark, folder)))
+    return gold.repeated_keys(per_file_rows(spark, folder, CARRIERS))
 
 
 def monthly_volume_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's number of carrier rows against the expected volume, missing months included."""
-    return gold.monthly_volume(CARRIERS.aggregate(silver_flights(spark, folder)))
+    return gold.monthly_volume(gold_rows(spark, folder, CARRIERS))
 
 
 def changed_gold_keys(

@@ -25,6 +25,14 @@ def csv_fields(line: Column) -> Column:
     )
 
 
+def csv_field_count(line: Column) -> Column:
+    """The number of `csv_fields`, without making them."""
+    separators = F.when(
+        line.contains('"'), F.regexp_count(F.concat(F.lit(","), line), F.lit(_FIELD)) - 1
+    ).otherwise(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))))
+    return separators + 1
+
+
 def _unquote(field: Column) -> Column:
     enclosed = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -140,7 +140,8 @@ def refresh_by_file_log(
             recompute(warehouse, model, silver, model.keys_of(new_rows), run_time)
 
     in_parallel(warehouse.spark, refresh_table, models)
-    warehouse.gold.add_to_log(new_files.names, run_time)
+    if new_files.count:
+        warehouse.gold.add_to_log(new_files.names, run_time)
 
 
 def check_keys(warehouse: Warehouse) -> None:

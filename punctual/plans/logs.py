@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from punctual.operators.joins import union_all
 from punctual.session import in_parallel
+from punctual.sources.layers import Layer
 from punctual.sources.warehouse import Warehouse
 
 
@@ -20,10 +21,16 @@ def repair_logs(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     before = {name: layer.log() for name, layer in layers.items()}
     in_gold = before["gold"].union(warehouse.per_file_gold.log())
     proven = {warehouse.bronze: before["silver"].union(in_gold), warehouse.silver: in_gold}
-    in_parallel(warehouse.spark, lambda layer: layer.add_to_log(proven[layer], run_time), proven)
+    in_parallel(warehouse.spark, lambda layer: _restore(layer, proven[layer], run_time), proven)
     return union_all(_marked(name, layer.log(), before[name]) for name, layer in layers.items())
 
 
+def _restore(layer: Layer, proven: DataFrame, run_time: datetime) -> None:
+    lost = proven.select("file_name").join(layer.log(), "file_name", "left_anti")
+    if not lost.isEmpty():
+        layer.add_to_log(lost.distinct(), run_time)
+
+
 def _marked(layer_name: str, log: DataFrame, before: DataFrame) -> DataFrame:
     known = before.selectExpr("file_name", "true AS known")
     return log.join(known, "file_name", "left").select(

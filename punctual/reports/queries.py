@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from punctual.operators.aggregates import CARRIERS
 from punctual.reports import airports, carriers, estimates, network, routes
 from punctual.reports.sampling import stratified_sample
-from punctual.sources.live import silver_flights
+from punctual.sources.live import gold_rows, silver_flights
 
 _SAMPLE_COLUMNS = (
     "op_carrier",
@@ -29,8 +29,7 @@ def worst_carriers_of_month(
     """The ten carriers with the highest average departure delay in one month."""
     first_day = F.lit(date(year, month, 1))
     in_month = F.col("fl_date").between(first_day, F.last_day(first_day))
-    flights = silver_flights(spark, folder).where(in_month)
-    return carriers.worst_carriers(CARRIERS.aggregate(flights), year, month)
+    return carriers.worst_carriers(gold_rows(spark, folder, CARRIERS, in_month), year, month)
 
 
 def carrier_punctuality_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -164,12 +164,9 @@ class Layer:
         yield store
         self._write_log(names, run_time, batch)
 
-    def add_to_log(self, names: DataFrame, run_time: datetime) -> DataFrame:
-        """Log the names that the log lacks, each once and without rows. Returns those names."""
-        new = names.select("file_name").distinct().join(self.log(), "file_name", "left_anti")
-        if not new.isEmpty():
-            self._write_log(new, run_time, next_batch(self.folder / LOG))
-        return new
+    def add_to_log(self, names: DataFrame, run_time: datetime) -> None:
+        """Log files without storing rows. The names must be distinct and new to the log."""
+        self._write_log(names, run_time, next_batch(self.folder / LOG))
 
     def schema(self, table: str) -> StructType:
         """The columns of the newest load with rows, which include those of all loads before it."""

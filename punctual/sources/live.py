@@ -2,8 +2,9 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from punctual.operators.aggregates import GoldModel
 from punctual.sources.landing import LandingFolder
 from punctual.sources.snapshot import Snapshot
 from punctual.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
@@ -50,3 +51,21 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def silver_flights(spark: SparkSession, folder: str) -> DataFrame:
     return read_tables(spark, folder, "silver_flights")[0]
+
+
+def gold_rows(
+    spark: SparkSession, folder: str, model: GoldModel, needed: Column | str = "true"
+) -> DataFrame:
+    """The stored gold table. Where there is none, it is built from the `needed` silver rows."""
+    table = Warehouse(spark, folder).gold_table(model)
+    if table.exists():
+        return table.read()
+    return model.aggregate(silver_flights(spark, folder).where(needed))
+
+
+def per_file_rows(spark: SparkSession, folder: str, model: GoldModel) -> DataFrame:
+    """The stored per-file table. Where there is none, it is built from silver."""
+    layer = Warehouse(spark, folder).per_file_gold
+    if layer.is_in_use():
+        return layer.read(model.per_file_name)
+    return model.aggregate_per_file(silver_flights(spark, folder))

@@ -151,6 +151,9 @@ class KeyedTable:
 
         Pass the `partitions` of the keys if they are known, to save a query.
         """
+        if not self.exists():
+            self._write(rows)
+            return
         if partitions is None:
             partitions = self._partitions_of(keys)
         if partitions:
@@ -169,9 +172,10 @@ class KeyedTable:
         """
         if batch_id is not None and batch_id < next_number(self.folder):
             return
-        partitions = self._partitions_of(rows)
-        if partitions:
-            self._write(combine(self.read(partitions).unionByName(rows)), partitions, batch_id)
+        if not self.exists():
+            self._write(combine(rows), number=batch_id)
+        elif partitions := self._partitions_of(rows):
+            self._write(combine(self.read(partitions).unionByName(rows)), number=batch_id)
 
     def superseded_paths(self) -> list[str]:
         """Old versions that no new reader opens, for a retention policy to expire."""
@@ -190,10 +194,12 @@ class KeyedTable:
             if batch in committed
         ]
 
-    def _write(self, rows: DataFrame, partitions: Iterable[int], number: int | None = None) -> None:
+    def _write(
+        self, rows: DataFrame, replaced: Iterable[int] = (), number: int | None = None
+    ) -> None:
         target = self.folder / new_batch(next_number(self.folder) if number is None else number)
         # A partition that loses all its rows needs a new version too, and Spark would write none.
-        for part in partitions:
+        for part in replaced:
             (target / f"{self.partition}={part}").create()
         # Rebalancing merges small partitions into one file each and splits the large ones.
         balanced = rows.selectExpr(*self.schema.names).hint("rebalance", self.partition)
