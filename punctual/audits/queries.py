@@ -44,6 +44,16 @@ def flight_rule_checks(spark: SparkSession, folder: str) -> DataFrame:
     return silver.broken_rules(silver_flights(spark, folder))
 
 
+def flight_time_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clock times, durations and delays that don't add up, per source file and balance."""
+    return silver.inconsistent_times(silver_flights(spark, folder))
+
+
+def overlapping_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver files that report flights of an earlier file again: copies and corrections."""
+    return silver.overlapping_files(silver_flights(spark, folder))
+
+
 def repeated_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Flights that silver holds more than once, as plain repeats or as conflicting reports."""
     return silver.repeated_reports(silver_flights(spark, folder))
@@ -79,6 +89,12 @@ def file_load_latency(spark: SparkSession, folder: str) -> DataFrame:
     return loads.load_latency(*read_tables(spark, folder, "ingest_requests", *_LOGS))
 
 
+def file_event_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Unloaded files that no event announces, and announced files that aren't there."""
+    tables = read_tables(spark, folder, "landing_files", "ingest_requests", "bronze_files_log")
+    return loads.event_gaps(*tables)
+
+
 def _gold_tables(spark: SparkSession, folder: str) -> list[quality.KeyedRows]:
     """The keyed and the per-file table of each gold model."""
     return [

@@ -1,16 +1,20 @@
 """Checks of silver rows for what would skew the gold figures."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctual.functions.flights import LATE_MINUTES, filled
-from punctual.functions.numbers import finite
+from punctual.functions.dates import clock_minutes
+from punctual.functions.flights import LATE_MINUTES, filled, with_finite_numbers
+from punctual.functions.numbers import decimal_value
+from punctual.operators.files import rows_per_file
 from punctual.operators.joins import join_lookup
-from punctual.schemas import CAUSE_DELAYS, FLIGHT_KEY, NUMBER_COLUMNS
+from punctual.schemas import CAUSE_DELAYS, FLIGHT_KEY
 from punctual.session import checkpointed
 
-# How far the five cause delays may be from the arrival delay that they explain, in minutes.
-CAUSE_TOLERANCE = 0.5
+# How many minutes figures may be apart that should be equal.
+TOLERANCE = 0.5
 
 # The condition under which a row breaks each rule. Non-finite numbers count as null here.
 RULES = {
@@ -22,11 +26,23 @@ RULES = {
     "negative_cause": f"least({', '.join(CAUSE_DELAYS)}) < 0",
     "causes_differ": (
         f"arr_delay >= {LATE_MINUTES} "
-        f"AND abs(arr_delay - ({' + '.join(CAUSE_DELAYS)})) > {CAUSE_TOLERANCE}"
+        f"AND abs(arr_delay - ({' + '.join(CAUSE_DELAYS)})) > {TOLERANCE}"
     ),
     "same_airport": "origin = dest",
 }
 
+_CLOCK_TIMES = ("crs_dep_time", "dep_time", "wheels_off", "wheels_on", "crs_arr_time", "arr_time")
+_DURATIONS = ("taxi_out", "air_time", "taxi_in", "crs_elapsed_time", "actual_elapsed_time")
+# Minutes that should come to zero. Clocks at one airport are compared apart from whole days.
+TIME_BALANCES = {
+    "departure_delay": "pmod(dep_time - crs_dep_time - dep_delay + 720, 1440) - 720",
+    "taxi_out": "pmod(wheels_off - dep_time - taxi_out + 720, 1440) - 720",
+    "taxi_in": "pmod(arr_time - wheels_on - taxi_in + 720, 1440) - 720",
+    "arrival_delay": "pmod(arr_time - crs_arr_time - arr_delay + 720, 1440) - 720",
+    "elapsed_parts": "taxi_out + air_time + taxi_in - actual_elapsed_time",
+    "elapsed_delays": "actual_elapsed_time - crs_elapsed_time - (arr_delay - dep_delay)",
+}
+
 _REPORTED = ("dep_delay", "arr_delay", "cancelled", "diverted")
 
 
@@ -36,13 +52,26 @@ def _count(condition: str, name: str) -> Column:
 
 def broken_rules(flights: DataFrame) -> DataFrame:
     """Per source file, the rules that its rows break and how many rows break each."""
-    counts = (
-        flights.withColumns({name: finite(F.col(name)) for name in NUMBER_COLUMNS})
-        .groupBy("_source_file")
-        .agg(F.count("*").alias("file_rows"), *[_count(sql, rule) for rule, sql in RULES.items()])
+    return _failures(with_finite_numbers(flights), RULES)
+
+
+def inconsistent_times(flights: DataFrame) -> DataFrame:
+    """Per source file, how many rows have clock times, durations and delays that don't add up.
+
+    A row that lacks one of a balance's values doesn't break it.
+    """
+    numbers = {name: decimal_value(F.col(name)) for name in (*_CLOCK_TIMES, *_DURATIONS)}
+    minutes = {name: clock_minutes(F.col(name)) for name in _CLOCK_TIMES}
+    rules = {name: f"abs({balance}) > {TOLERANCE}" for name, balance in TIME_BALANCES.items()}
+    return _failures(with_finite_numbers(flights).withColumns(numbers).withColumns(minutes), rules)
+
+
+def _failures(flights: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    counts = flights.groupBy("_source_file").agg(
+        F.count("*").alias("file_rows"), *[_count(sql, rule) for rule, sql in rules.items()]
     )
     return (
-        counts.unpivot(["_source_file", "file_rows"], list(RULES), "rule_name", "failing_rows")
+        counts.unpivot(["_source_file", "file_rows"], list(rules), "rule_name", "failing_rows")
         .where("failing_rows > 0")
         .select("_source_file", "rule_name", "failing_rows", "file_rows")
     )
@@ -62,16 +91,17 @@ def key_coverage(flights: DataFrame) -> DataFrame:
     )
 
 
-def repeated_reports(flights: DataFrame) -> DataFrame:
-    """The flights that have several rows. With more than one `versions`, the rows disagree.
-
-    Most flights have one row. A count of key hashes rules those out with a narrow shuffle, so that
-    the distinct counts only work on the rest.
-    """
+def _possibly_repeated(flights: DataFrame) -> DataFrame:
+    """Most flights have one row. A count of key hashes rules those out with a narrow shuffle."""
     reports = filled(flights, *FLIGHT_KEY).withColumn("key_hash", F.xxhash64(*FLIGHT_KEY))
     repeated = checkpointed(reports.groupBy("key_hash").count().where("count > 1").drop("count"))
+    return join_lookup(reports, repeated, ["key_hash"], "left_semi")
+
+
+def repeated_reports(flights: DataFrame) -> DataFrame:
+    """The flights that have several rows. With more than one `versions`, the rows disagree."""
     return (
-        join_lookup(reports, repeated, ["key_hash"], "left_semi")
+        _possibly_repeated(flights)
         .groupBy(*FLIGHT_KEY)
         .agg(
             F.count("*").alias("copies"),
@@ -82,3 +112,26 @@ def repeated_reports(flights: DataFrame) -> DataFrame:
         )
         .where("copies > 1")
     )
+
+
+def overlapping_files(flights: DataFrame) -> DataFrame:
+    """The files that report flights again, by the file that had each of those flights first.
+
+    A `shared_share` near 1 marks a copy under another name, or a file of corrections. Files that
+    were loaded together count in the order of their names. As each flight has one first file, no
+    pairs are formed among the others.
+    """
+    reports = checkpointed(
+        _possibly_repeated(flights)
+        .groupBy(*FLIGHT_KEY, F.col("_source_file").alias("file_name"))
+        .agg(F.count("*").alias("copies"), F.min("_transformed_at").alias("loaded_at"))
+    )
+    first_file = F.min(F.struct("loaded_at", "file_name"))["file_name"].alias("first_file")
+    return (
+        join_lookup(reports, reports.groupBy(*FLIGHT_KEY).agg(first_file), FLIGHT_KEY)
+        .where("file_name != first_file")
+        .groupBy("file_name", "first_file")
+        .agg(F.count("*").alias("shared_flights"), F.sum("copies").alias("shared_rows"))
+        .join(rows_per_file(flights, "file_rows"), "file_name")
+        .withColumn("shared_share", F.col("shared_rows") / F.col("file_rows"))
+    )

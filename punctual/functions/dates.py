@@ -25,6 +25,11 @@ def clock_hour(hhmm: Column) -> Column:
     return F.when((time >= 0) & (time <= 2400), (F.floor(time / 100) % 24).cast("int"))
 
 
+def clock_minutes(hhmm: Column) -> Column:
+    """The minutes since midnight of a time that was read as a number, such as 545.0."""
+    return hhmm - 40 * F.floor(F.when((hhmm >= 0) & (hhmm <= 2400), hhmm) / 100)
+
+
 def month_index(year: Column, month: Column) -> Column:
     """Months counted on one axis, so that successive months differ by one."""
     return year * 12 + month - 1

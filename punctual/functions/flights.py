@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctual.functions.numbers import is_finite
+from punctual.functions.numbers import finite, is_finite
+from punctual.schemas import NUMBER_COLUMNS
 
 # A departure or an arrival counts as late from this many minutes of delay on.
 LATE_MINUTES = 15
@@ -31,6 +32,11 @@ def filled(rows: DataFrame, *names: str) -> DataFrame:
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
+def with_finite_numbers(flights: DataFrame) -> DataFrame:
+    """The flights with null in place of NaN and the infinities."""
+    return flights.withColumns({name: finite(F.col(name)) for name in NUMBER_COLUMNS})
+
+
 def with_periods(flights: DataFrame) -> DataFrame:
     """Add flight_year and flight_month. A stored flight_year is kept, as it prunes partitions."""
     periods = {"flight_year": "year(fl_date)", "flight_month": "month(fl_date)"}

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.dates import is_iso_date
-from punctual.functions.flights import LATE_MINUTES
-from punctual.functions.numbers import decimal_value, finite
+from punctual.functions.flights import LATE_MINUTES, with_finite_numbers
+from punctual.functions.numbers import decimal_value
 from punctual.schemas import CAUSE_DELAYS, FLIGHT_COLUMNS, NUMBER_COLUMNS
 
 # A file is unusual if a measure is this many standard deviations from the typical file's.
@@ -53,9 +53,8 @@ def normal_ranges(silver: DataFrame) -> DataFrame:
 
     Quartiles are used, so that odd files in the history don't widen what counts as normal.
     """
-    history = silver.withColumns({name: finite(F.col(name)) for name in NUMBER_COLUMNS})
     return (
-        _file_measures(history)
+        _file_measures(with_finite_numbers(silver))
         .groupBy("measure")
         .agg(
             F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("quartiles"),

@@ -17,6 +17,7 @@ from punctual.audits.landing import header_names
 from punctual.audits.loads import file_accounts, load_outcome
 from punctual.operators.aggregates import CARRIERS, GOLD_MODELS, ROUTES, GoldModel
 from punctual.operators.cleaning import rejected_rows
+from punctual.operators.repairs import recovered_rows
 from punctual.plans import bronze, corrections, demo, gold, per_file, publish, runs, silver
 from punctual.plans.logs import repair_logs
 from punctual.plans.reload import reload_changed
@@ -115,6 +116,12 @@ def silver_rejects(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return stored.selectExpr(*QUARANTINE.names)
 
 
+def quarantine_recovery(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The quarantined rows that safe repairs make readable, typed as for silver."""
+    rejected = rejected_rows(Snapshot(spark, snapshot_dir).table("bronze_flights"))
+    return recovered_rows(rejected, RUN_TIME).selectExpr(*SILVER.names, "repaired_columns")
+
+
 def demo_profile_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Run the demo profile, and return its sample of cleaned rows."""
     warehouse = Snapshot(spark, snapshot_dir).warehouse(*_BRONZE_STATE, "silver_files_log")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from punctual.functions.dates import clock_hour
 from punctual.functions.flights import filled, is_flagged, is_late
-from punctual.functions.numbers import finite
+from punctual.functions.numbers import decimal_value, finite
 
 
 def weather_spells(flights: DataFrame, bad_day_minutes: float = 5) -> DataFrame:
@@ -54,3 +54,34 @@ def slot_punctuality(flights: DataFrame) -> DataFrame:
             F.try_divide(F.count_if(is_late("dep_delay")), F.count(delay)).alias("late_share"),
         )
     )
+
+
+def congestion(flights: DataFrame) -> DataFrame:
+    """Each airport's taxi times and departure delays, by how many flights it had in the same hour.
+
+    Hours are those of the schedule. `traffic_level` is their departures lowered to a power of two.
+    """
+    taxi, delay = decimal_value(F.col("taxi_out")), finite(F.col("dep_delay"))
+    hours = (
+        filled(flights, "fl_date", "origin")
+        .where(~is_flagged("cancelled"))
+        .groupBy("origin", "fl_date", clock_hour(F.col("crs_dep_time")).alias("hour"))
+        .agg(
+            F.count("*").alias("departures"),
+            F.count(taxi).alias("taxis"),
+            F.sum(taxi).alias("taxi_minutes"),
+            F.count(delay).alias("delays"),
+            F.sum(delay).alias("delay_minutes"),
+        )
+    )
+    level = F.expr("shiftleft(1L, length(bin(departures)) - 1) AS traffic_level")
+    return (
+        hours.where("hour IS NOT NULL")
+        .groupBy("origin", level)
+        .agg(
+            F.expr("count(*) AS hours"),
+            F.expr("sum(departures) AS departures"),
+            F.expr("try_divide(sum(taxi_minutes), sum(taxis)) AS avg_taxi_out"),
+            F.expr("try_divide(sum(delay_minutes), sum(delays)) AS avg_departure_delay"),
+        )
+    )

@@ -102,6 +102,11 @@ def airport_weather_spells(spark: SparkSession, folder: str) -> DataFrame:
     return airports.weather_spells(silver_flights(spark, folder))
 
 
+def airport_congestion(spark: SparkSession, folder: str) -> DataFrame:
+    """How taxi times and departure delays at each airport grow with its hourly traffic."""
+    return airports.congestion(silver_flights(spark, folder))
+
+
 def departure_slot_punctuality(spark: SparkSession, folder: str) -> DataFrame:
     """The punctuality of each airport's departures by weekday and scheduled hour."""
     return airports.slot_punctuality(silver_flights(spark, folder))

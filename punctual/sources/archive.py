@@ -65,10 +65,12 @@ class LandingArchive(Landing):
             [(header.file_id, header.header_no) for header in headers],
             schema_of(file_id=BIGINT, header_no=BIGINT),
         )
+        # The CSV reader skips a line of only tabs or the like. An empty field at its end keeps it.
+        line = "if(ascii(line_text) <= 32, concat(line_text, ','), line_text) AS line_text"
         parts = (
             lines.join(F.broadcast(starts), "file_id")
             .where("line_no > header_no")
-            .selectExpr("file_id", f"line_no DIV {self._lines_per_part:d} AS part", "line_text")
+            .selectExpr("file_id", f"line_no DIV {self._lines_per_part:d} AS part", line)
             .hint("rebalance", "file_id", "part")
             .drop("part")
         )

@@ -28,7 +28,7 @@ from punctual.schemas import (
     STRING,
     schema_of,
 )
-from punctual.session import default_settings, empty_frame, local_frame
+from punctual.session import checkpointed, default_settings, empty_frame, local_frame
 from punctual.sources.folders import Folder, is_file, literal_path, modified_at
 
 # Header names that could clash with the warehouse's own columns are stored behind this prefix.
@@ -120,11 +120,16 @@ class Landing(ABC):
 
     def _scan(self, header: Header, csvs: list[CsvPath]) -> DataFrame:
         paths = [literal_path(csv.path) for csv in csvs]
-        schema = schema_of(**dict.fromkeys(_columns_of(header), STRING))
+        # Under another name than in the header, the junk column would earn each file a warning.
+        columns = [JUNK_HEADER if name == JUNK_COLUMN else name for name in _columns_of(header)]
+        schema = schema_of(**dict.fromkeys(columns, STRING))
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
         rows = reader.csv(paths, schema, header=self._paths_hold_header, escape='"')
-        max_tasks = 1 + sum(csv.size for csv in csvs) // _MIN_TASK_BYTES
-        return rows.withColumn("_file_id", self._scanned_file_id()).coalesce(max_tasks)
+        return (
+            rows.withColumn("_file_id", self._scanned_file_id())
+            .withColumnRenamed(JUNK_HEADER, JUNK_COLUMN)
+            .coalesce(1 + sum(csv.size for csv in csvs) // _MIN_TASK_BYTES)
+        )
 
     def _few_listing_tasks(self) -> AbstractContextManager[None]:
         """Spark would start one task for every path, only to look up its size."""
@@ -161,14 +166,15 @@ class LandingFolder(Landing):
     def _list(self, path: str) -> DataFrame:
         scan = self.spark.read.load(literal_path(path), format="binaryFile")
         now = datetime.now(UTC)
-        listed = scan.select(
+        fields = scan.select(
             self._scanned_file_id(),
             F.regexp_replace("path", "^file:", ""),
             F.substring_index("path", "/", -1),
             "length",
             "modificationTime",
             F.lit(now),
-        ).toDF(*LISTING.names)
+        )
+        listed = checkpointed(fields.toDF(*LISTING.names))
         return listed.unionByName(self._empty_files(scan, listed, now))
 
     def _empty_files(self, scan: DataFrame, listed: DataFrame, now: datetime) -> DataFrame:

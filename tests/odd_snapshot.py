@@ -35,8 +35,10 @@ DAYS = [
 DELAYS = [-7.0, 0.0, 0.0, 14.0, 14.9, 15.0, 15.0, 31.5, 31.5, 60.0, 60.0, 400.0, None]
 GOOD_NUMBERS = ["0.0", "1.0", "12", " 12.0 ", "+7.0", "003", "1.2e1", "-.5", "5.", "1E-3", None]
 BAD_NUMBERS = [" ", "abc", "12,5", "NaN", "-inf", "1d", "0x1p3", "1e999", "1e", ".", "1 2", "１２"]
+BAD_NUMBERS += ["−5.0", "12 min", "NULL", "1,250"]
 GOOD_DATES = ["2018-06-01", "2018-07-31", "2019-01-01", "2020-02-29", None]
 BAD_DATES = ["2018/07/02", "2019-02-30", "2018-7-2", " 2018-07-02", "2018-07-02T10", "0000-01-01"]
+BAD_DATES += ["20180702", "07/02/2018", "2018-07-02 00:00:00", " "]
 CLOCK_TIMES = ["545", "545.0", "0", "2400", "2401", "-5", "n/a", None]
 STAMPS = [at(2), at(2, 1), PREVIOUS_RUN_TIME, at(15, 1 / 60e6), at(20), at(20, 1439.99)]
 
@@ -106,7 +108,7 @@ def _csv_line(fields: list, quote_all: bool) -> str:
 def _content(random: Random, number: int) -> list[str]:
     names, quote_all = HEADERS[number % len(HEADERS)], number % 3 == 0
     header = _csv_line(names, quote_all)
-    lines = [header, "", "   ", "# a stray note", ",,,"]
+    lines = [header, "", "   ", "\t", "# a stray note", ",,,"]
     for _ in range(20):
         row = _text_row(random) | {"never filled": None}
         fields = [row.get(name.lower(), random.choice(["x", " y", None])) for name in names]
