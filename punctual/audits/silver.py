@@ -10,7 +10,7 @@ from punctual.functions.flights import LATE_MINUTES, filled, with_finite_numbers
 from punctual.functions.numbers import decimal_value
 from punctual.operators.files import rows_per_file
 from punctual.operators.joins import join_lookup
-from punctual.schemas import CAUSE_DELAYS, FLIGHT_KEY
+from punctual.schemas import CAUSE_DELAYS, FLIGHT_KEY, REPORTED_COLUMNS
 from punctual.session import checkpointed
 
 # How many minutes figures may be apart that should be equal.
@@ -43,8 +43,6 @@ TIME_BALANCES = {
     "elapsed_delays": "actual_elapsed_time - crs_elapsed_time - (arr_delay - dep_delay)",
 }
 
-_REPORTED = ("dep_delay", "arr_delay", "cancelled", "diverted")
-
 
 def _count(condition: str, name: str) -> Column:
     return F.expr(f"count_if({condition}) AS {name}")
@@ -106,7 +104,7 @@ def repeated_reports(flights: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("_source_file").alias("files"),
-            F.count_distinct(F.struct(*_REPORTED)).alias("versions"),
+            F.count_distinct(F.struct(*REPORTED_COLUMNS)).alias("versions"),
             F.min("_transformed_at").alias("first_loaded_at"),
             F.max("_transformed_at").alias("last_loaded_at"),
         )

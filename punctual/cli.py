@@ -13,21 +13,32 @@ from pyspark.sql import DataFrame
 from punctual.audits.gold import reconcile
 from punctual.catalog import QUERIES, Query
 from punctual.operators.quality import QualityError
-from punctual.plans import bronze, demo, gold, publish, runs, silver
+from punctual.plans import bronze, corrections, demo, gold, publish, runs, silver
 from punctual.plans.logs import repair_logs
 from punctual.plans.migration import import_warehouse
 from punctual.plans.reload import reload_changed
 from punctual.schemas import SchemaError
 from punctual.session import build_session
 from punctual.sources.database import Database
-from punctual.sources.live import LANDING_SETTING, landing_of, topic_of
+from punctual.sources.live import LANDING_SETTING, landing_of, run_sql, topic_of
 from punctual.sources.warehouse import Warehouse
+from punctual.streaming import monitors
 from punctual.streaming.consumer import warehouse_consumer
 from punctual.streaming.watcher import POLL_INTERVAL, LandingWatcher
 
 # Faults of the data, which deserve a message and not a stack trace.
 _FAILURES = (QualityError, SchemaError, bronze.MissingTarget, silver.FilesRefused)
 
+_MONITORS = {
+    "traffic": monitors.HourlyTraffic,
+    "bursts": monitors.ResendBursts,
+    "overdue": monitors.OverdueLoads,
+}
+
+
+class _UsageError(Exception):
+    """An argument turned out to be wrong after parsing."""
+
 
 def _now() -> datetime:
     return datetime.now(UTC)
@@ -82,6 +93,11 @@ def _reload(warehouse: Warehouse, _args: Namespace) -> None:
     reload_changed(warehouse, landing_of(warehouse), _now())
 
 
+def _corrections(warehouse: Warehouse, _args: Namespace) -> None:
+    """Merge new silver rows into the table with one current report per flight."""
+    corrections.merge_new_reports(warehouse)
+
+
 def _repair_logs(warehouse: Warehouse, _args: Namespace) -> None:
     """Restore log entries that a later layer proves."""
     repair_logs(warehouse, _now()).where("added").show(truncate=False)
@@ -116,6 +132,28 @@ def _consume(warehouse: Warehouse, args: Namespace) -> None:
     consumer.start(messages, None if args.once else args.every).awaitTermination()
 
 
+def _monitor(warehouse: Warehouse, args: Namespace) -> None:
+    """Catch up with the topic, and report hourly traffic, resend bursts or overdue loads."""
+    monitor = _MONITORS[args.finding](warehouse.folder / "monitors" / args.finding)
+    stream = topic_of(warehouse).messages()
+    if isinstance(monitor, monitors.OverdueLoads):
+        stream = monitors.requests_and_loads(stream, warehouse.bronze.log_stream())
+    monitor.start(stream).awaitTermination()
+    _deliver(monitor.report(), args)
+
+
+def _sql(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a Spark SQL statement on the warehouse's tables."""
+    _deliver(run_sql(warehouse, args.statement), args)
+
+
+def _query(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a report, an audit or a model. ROOT may be a snapshot, and must be one for a replay."""
+    query = QUERIES[args.name]
+    parameters = _parameters(query, args.parameters)
+    _deliver(query(warehouse.spark, args.root, **parameters), args)
+
+
 _OPTIONS = {
     "--landing": {"help": "folder of the CSV deliveries (default: ROOT/landing)"},
     "--target": {"help": "load only this file, given by name or by full path"},
@@ -125,9 +163,15 @@ _OPTIONS = {
     "--skip-existing": {"action": "store_true", "help": "don't announce the first listing"},
     "--every": {"default": POLL_INTERVAL, "help": "time between micro-batches"},
     "--once": {"action": "store_true", "help": "work through what is there and end"},
+    "--output": {"help": "write all rows to this new Parquet folder"},
+    "--rows": {"type": int, "default": 20, "help": "rows to print without --output"},
+    "finding": {"choices": list(_MONITORS)},
+    "statement": {"metavar": "SQL"},
+    "name": {"metavar": "NAME", "choices": list(QUERIES), "help": "see the command 'list'"},
+    "parameters": {"metavar": "KEY=VALUE", "nargs": "*", "help": "such as year=2018"},
 }
 
-_JOBS = {
+_COMMANDS = {
     "run": (_run, "--landing", "--target", "--strict", "--max-files", "--gold-mode"),
     "bronze": (_bronze, "--landing", "--target"),
     "silver": (_silver, "--strict", "--max-files"),
@@ -136,49 +180,50 @@ _JOBS = {
     "verify": (_verify,),
     "demo": (_demo,),
     "reload": (_reload, "--landing"),
+    "corrections": (_corrections,),
     "repair-logs": (_repair_logs,),
     "publish": (_publish,),
     "export": (_export,),
     "import": (_import,),
     "watch": (_watch, "--landing", "--skip-existing", "--every", "--once"),
     "consume": (_consume, "--landing", "--every", "--once"),
+    "monitor": (_monitor, "finding", "--output", "--rows"),
+    "sql": (_sql, "statement", "--landing", "--output", "--rows"),
+    "query": (_query, "name", "parameters", "--landing", "--output", "--rows"),
 }
+# The others need a warehouse, so that a mistyped ROOT isn't taken for one with nothing to do.
+_ON_ANY_FOLDER = (_run, _bronze, _import, _watch, _consume, _query)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("punctual", description="Run the flight warehouse.")
-    parser.set_defaults(landing=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (job, *options) in _JOBS.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job, **vars(runs.RunOptions()))
+    for name, (action, *options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action, landing=None, **vars(runs.RunOptions()))
         command.add_argument("root", metavar="ROOT", help="the warehouse's folder")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-    query = commands.add_parser("query", help="Run a report, an audit, a model or a replay.")
-    query.add_argument("name", metavar="NAME", choices=QUERIES, help="see the command 'list'")
-    query.add_argument("root", metavar="ROOT", help="a warehouse's folder, or a snapshot")
-    query.add_argument("parameters", metavar="KEY=VALUE", nargs="*", help="such as year=2018")
-    query.add_argument("--landing", **_OPTIONS["--landing"])
-    query.add_argument("--output", help="write all rows to this new Parquet folder")
-    query.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     commands.add_parser("list", help="Name the queries and what they are for.")
     return parser
 
 
+def _instant(text: str) -> datetime:
+    """An ISO 8601 time, in UTC if it names no zone."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _parameters(query: Query, pairs: Sequence[str]) -> dict[str, object]:
-    """Read each value as its parameter is declared. Times are ISO 8601, in UTC without a zone."""
-    declared = list(inspect.signature(query).parameters.values())[2:]
-    types = {parameter.name: parameter.annotation for parameter in declared}
+    """Read each value as its parameter is declared."""
+    declared, readers = inspect.get_annotations(query), {int: int, datetime: _instant}
     values = {}
-    for key, _, text in (pair.partition("=") for pair in pairs):
-        if types.get(key) is int:
-            values[key] = int(text)
-        elif types.get(key) is datetime:
-            time = datetime.fromisoformat(text)
-            values[key] = time if time.tzinfo else time.replace(tzinfo=UTC)
-        else:
-            raise ValueError(f"{query.__name__} has no parameter {key!r}")
+    for pair in pairs:
+        key, _, text = pair.partition("=")
+        try:
+            values[key] = readers[declared[key]](text)
+        except (KeyError, ValueError):
+            raise _UsageError(f"{query.__name__} doesn't take {pair}") from None
     return values
 
 
@@ -197,19 +242,16 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
         return 0
-    if args.command == "query":
-        try:
-            args.parameters = _parameters(QUERIES[args.name], args.parameters)
-        except ValueError as error:
-            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("punctual").setLevel(logging.INFO)
     spark = build_session(settings={LANDING_SETTING: args.landing} if args.landing else None)
+    warehouse = Warehouse(spark, args.root)
+    if args.action not in _ON_ANY_FOLDER and not warehouse.exists():
+        parser.error(f"there is no warehouse at {args.root}")
     try:
-        if args.command == "query":
-            _deliver(QUERIES[args.name](spark, args.root, **args.parameters), args)
-        else:
-            args.job(Warehouse(spark, args.root), args)
+        args.action(warehouse, args)
+    except _UsageError as error:
+        parser.error(str(error))
     except _FAILURES as failure:
         print(f"punctual {args.command} failed: {failure}", file=sys.stderr)
         return 1

@@ -1,41 +1,31 @@
 """One current report per flight, kept up to date as later loads and corrections come in."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from punctual.functions.flights import filled
 from punctual.operators.corrections import latest_reports
-from punctual.schemas import FLIGHT_KEY, INT, SILVER, require_silver_columns
-from punctual.sources.tables import KeyedTable
-from punctual.sources.warehouse import Warehouse
-
-REPORT_COLUMNS = (
-    *FLIGHT_KEY,
-    "dep_delay",
-    "arr_delay",
-    "cancelled",
-    "diverted",
-    "_source_file",
-    "_transformed_at",
-)
-
-
-def _table(warehouse: Warehouse) -> KeyedTable:
-    schema = StructType([SILVER[name] for name in REPORT_COLUMNS]).add("year_month", INT)
-    return KeyedTable(warehouse.silver.folder / "current_flights", schema, FLIGHT_KEY, "year_month")
-
-
-def current_flights(warehouse: Warehouse) -> DataFrame:
-    return _table(warehouse).read().select(*REPORT_COLUMNS)
+from punctual.schemas import FLIGHT_KEY, REPORT, require_silver_columns
+from punctual.sources.warehouse import FLIGHTS, Warehouse
 
 
 def merge_reports(warehouse: Warehouse, flights: DataFrame) -> None:
     """Update known flights and insert new ones. Only the months that are reported on are rewritten.
 
-    Rows with a null in the flight's key name no flight and are left out.
+    Rows with a null in the flight's key name no flight and are left out. No flight is ever deleted.
     """
-    require_silver_columns(flights, REPORT_COLUMNS)
+    require_silver_columns(flights, REPORT.names)
     reports = filled(flights, *FLIGHT_KEY).selectExpr(
-        *REPORT_COLUMNS, "year(fl_date) * 100 + month(fl_date) AS year_month"
+        *REPORT.names, "year(fl_date) * 100 + month(fl_date) AS year_month"
     )
-    _table(warehouse).merge(reports, latest_reports)
+    warehouse.current_flights().merge(reports, latest_reports)
+
+
+def merge_new_reports(warehouse: Warehouse) -> None:
+    """Merge the silver rows that are newer than every stored report."""
+    stamp = F.col("_transformed_at")
+    (newest,) = warehouse.current_flights().read().agg(F.unix_micros(F.max(stamp))).first()
+    flights = warehouse.silver.read(FLIGHTS)
+    if newest is not None:
+        flights = flights.where(stamp > F.timestamp_micros(F.lit(newest)))
+    merge_reports(warehouse, flights)

@@ -21,7 +21,7 @@ from punctual.operators.repairs import recovered_rows
 from punctual.plans import bronze, corrections, demo, gold, per_file, publish, runs, silver
 from punctual.plans.logs import repair_logs
 from punctual.plans.reload import reload_changed
-from punctual.schemas import FLIGHT_COLUMNS, QUARANTINE, SILVER
+from punctual.schemas import FLIGHT_COLUMNS, QUARANTINE, REPORT, SILVER
 from punctual.sources.database import Database
 from punctual.sources.snapshot import PREVIOUS_RUN_TIME, RUN_TIME, Snapshot
 from punctual.sources.tables import ReplacedTable
@@ -245,7 +245,7 @@ def flight_corrections_upsert(spark: SparkSession, snapshot_dir: str) -> DataFra
     is_later = F.col("_transformed_at") > PREVIOUS_RUN_TIME
     corrections.merge_reports(warehouse, flights.where(~is_later))
     corrections.merge_reports(warehouse, flights.where(is_later))
-    return corrections.current_flights(warehouse)
+    return warehouse.current_flights().read().selectExpr(*REPORT.names)
 
 
 def data_product_publish(spark: SparkSession, snapshot_dir: str) -> DataFrame:

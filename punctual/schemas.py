@@ -86,6 +86,13 @@ _LINEAGE = {"_source_file": STRING, "_ingested_at": TIMESTAMP}
 BRONZE = schema_of(**_AS_TEXT, **{JUNK_COLUMN: STRING}, **_LINEAGE)
 SILVER = schema_of(**_AS_TYPED, **_LINEAGE, _transformed_at=TIMESTAMP)
 QUARANTINE = schema_of(**_AS_TEXT, **_LINEAGE, bad_columns=STRING)
+
+# What a row says of a flight, and where and when it said so.
+REPORTED_COLUMNS = ("dep_delay", "arr_delay", "cancelled", "diverted")
+REPORT = StructType(
+    [SILVER[name] for name in (*FLIGHT_KEY, *REPORTED_COLUMNS, "_source_file", "_transformed_at")]
+)
+
 FILE_LOG = schema_of(file_name=STRING, processed_at=TIMESTAMP)
 
 # The files of a landing area, their content, and the topic that announces them.

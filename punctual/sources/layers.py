@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from punctual.operators.joins import join_lookup, total_bytes
 from punctual.schemas import FILE_LOG, STRING
 from punctual.session import default_settings, empty_frame, in_parallel
-from punctual.sources.folders import Folder
+from punctual.sources.folders import Folder, literal_path
 from punctual.sources.tables import (
     BATCH_COLUMN,
     committed_batches,
@@ -116,6 +116,11 @@ class Layer:
         """One row per finished file. A missing log is empty; an unreadable one fails the job."""
         return self.entries().select(*FILE_LOG.names)
 
+    def log_stream(self) -> DataFrame:
+        """The log's entries as they are written. A reloaded file comes again."""
+        pattern = f"{literal_path((self.folder / LOG).path)}/{BATCH_COLUMN}=*"
+        return self.spark.readStream.schema(FILE_LOG).parquet(pattern)
+
     def entries(self) -> DataFrame:
         """The log, together with the load that wrote each entry."""
         batches = committed_batches(self.folder / LOG)

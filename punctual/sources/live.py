@@ -4,11 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from punctual.operators.aggregates import GoldModel
+from punctual.operators.aggregates import CARRIERS, ROUTES, GoldModel
 from punctual.sources.landing import LandingFolder
 from punctual.sources.snapshot import Snapshot
 from punctual.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
-from punctual.sources.warehouse import FLIGHTS, Warehouse
+from punctual.sources.warehouse import FLIGHTS, REJECTS, Warehouse
 
 LANDING_SETTING = "spark.punctual.landing.dir"
 KAFKA_SERVERS_SETTING = "spark.punctual.kafka.servers"
@@ -38,9 +38,23 @@ _READERS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "silver_files_log": lambda warehouse: warehouse.silver.log(),
     "gold_files_log": lambda warehouse: warehouse.gold_log(),
     "ingest_requests": lambda warehouse: topic_of(warehouse).history(),
+    "quarantine": lambda warehouse: warehouse.silver.read(REJECTS),
+    "current_flights": lambda warehouse: warehouse.current_flights().read(),
+    CARRIERS.name: lambda warehouse: warehouse.gold_table(CARRIERS).read(),
+    ROUTES.name: lambda warehouse: warehouse.gold_table(ROUTES).read(),
+    CARRIERS.per_file_name: lambda warehouse: warehouse.per_file_gold.read(CARRIERS.per_file_name),
+    ROUTES.per_file_name: lambda warehouse: warehouse.per_file_gold.read(ROUTES.per_file_name),
 }
 
 
+def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Spark SQL with the tables as views. Only those whose name occurs in it are opened."""
+    for name, read in _READERS.items():
+        if name in statement.lower():
+            read(warehouse).createOrReplaceTempView(name)
+    return warehouse.spark.sql(statement)
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """The named tables of the warehouse whose root is `folder`, or of the snapshot in it."""
     warehouse = Warehouse(spark, folder)

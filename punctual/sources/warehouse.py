@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from punctual.operators.aggregates import GOLD_MODELS, GoldModel
-from punctual.schemas import BRONZE, QUARANTINE, SILVER
+from punctual.schemas import BRONZE, FLIGHT_KEY, INT, QUARANTINE, REPORT, SILVER
 from punctual.sources.folders import Folder
 from punctual.sources.layers import Layer, TableLayout
 from punctual.sources.tables import KeyedTable
@@ -60,3 +61,8 @@ class Warehouse:
 
     def gold_table(self, model: GoldModel) -> KeyedTable:
         return KeyedTable(self.gold.folder / model.name, model.schema, model.keys, "flight_year")
+
+    def current_flights(self) -> KeyedTable:
+        """One report per flight, partitioned by months written like 201806."""
+        schema = StructType(list(REPORT)).add("year_month", INT)
+        return KeyedTable(self.silver.folder / "current_flights", schema, FLIGHT_KEY, "year_month")

@@ -7,6 +7,7 @@ from punctual.cli import main
 from punctual.operators.aggregates import CARRIERS
 from punctual.plans.publish import product_table
 from tests.compare import assert_rows, values
+from tests.samples import HEADER
 
 
 @pytest.fixture
@@ -26,7 +27,7 @@ def test_the_stages_one_by_one(warehouse, landing, root, capsys):
 
 def test_a_watched_file_reaches_gold_and_the_queries(spark, warehouse, landing, root, tmp_path):
     def query(name, *parameters):
-        assert main(["query", name, root, *parameters, "--output", str(tmp_path / name)]) == 0
+        assert main(["query", root, name, *parameters, "--output", str(tmp_path / name)]) == 0
         return spark.read.parquet(str(tmp_path / name))
 
     landing.deliver("old.csv", "2017-03-01,AA,Q,R,10")
@@ -43,6 +44,33 @@ def test_a_watched_file_reaches_gold_and_the_queries(spark, warehouse, landing,
     assert values(traced, "file_name") == ["new +1.csv"]
 
 
+def test_an_announced_file_is_overdue_until_it_is_loaded(landing, root, capsys):
+    landing.deliver("a.csv")
+    landing.deliver("b.csv")
+    assert main(["watch", root, "--once"]) == 0
+    assert main(["bronze", root, "--target", "a.csv"]) == 0
+    assert main(["monitor", root, "overdue"]) == 0
+    report = capsys.readouterr().out
+    assert "b.csv" in report and "a.csv" not in report
+
+
+def test_corrections_replace_earlier_reports_for_sql_to_read(spark, landing, root, tmp_path):
+    header = f"{HEADER},OP_CARRIER_FL_NUM"
+    deliveries = {"first.csv": {1: 10, 2: 20}, "fix.csv": {1: 11}}
+    for name, delays in deliveries.items():
+        lines = [f"2018-06-01,AA,Q,R,{delay},{number}" for number, delay in delays.items()]
+        landing.deliver(name, *lines, header=header)
+        assert [main([command, root]) for command in ("bronze", "silver", "corrections")] == [0] * 3
+    output = str(tmp_path / "delays")
+    assert main(["sql", root, "SELECT dep_delay FROM Current_Flights", "--output", output]) == 0
+    assert values(spark.read.parquet(output), "dep_delay") == [11, 20]
+
+
+def test_a_mistyped_root_is_a_usage_error(root):
+    with pytest.raises(SystemExit, match="2"):
+        main(["gold", root])
+
+
 def test_faults_of_the_data_give_a_message_and_status_one(landing, root, capsys):
     landing.deliver("a.csv", "2018-06-01,AA,Q,R,abc")
     assert main(["run", root, "--target", "absent.csv"]) == 1
@@ -54,7 +82,7 @@ def test_faults_of_the_data_give_a_message_and_status_one(landing, root, capsys)
 @pytest.mark.parametrize("parameter", ["day=1", "year=last", "folder=elsewhere"])
 def test_a_wrong_parameter_is_a_usage_error(root, parameter):
     with pytest.raises(SystemExit, match="2"):
-        main(["query", "worst_carriers_of_month", root, parameter])
+        main(["query", root, "worst_carriers_of_month", parameter])
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

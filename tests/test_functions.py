@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from punctual.functions.dates import clock_hour, is_iso_date, utc_date
 from punctual.functions.events import decode_messages, file_events
 from punctual.functions.numbers import all_decimal, all_numbers, decimal_value, whole_number
-from punctual.functions.text import base_name, csv_fields
+from punctual.functions.text import base_name, csv_field_count, csv_fields
 from punctual.schemas import DOUBLE, LISTING, STRING, TIMESTAMP, schema_of
 from tests.samples import INF, NAN, at, frame
 
@@ -71,6 +71,7 @@ def test_the_utc_date_ignores_the_session_time_zone(spark):
 def test_csv_fields_equal_those_of_pythons_reader(spark):
     lines = ["a", "a,,", ',"",', '"a,b",c', 'a," b ","say ""hi"", twice"', " a , b "]
     assert_gives(spark, csv_fields, dict(zip(lines, csv.reader(lines), strict=True)))
+    assert_gives(spark, csv_field_count, {line: len(*csv.reader([line])) for line in lines})
 
 
 def test_a_very_long_quoted_field_is_kept_whole(spark):
