@@ -10,7 +10,7 @@ from punctual.functions.flights import dated, filled
 from punctual.operators.aggregates import CARRIERS, GOLD_MODELS, GoldModel
 from punctual.operators.corrections import latest_reports
 from punctual.operators.joins import union_all
-from punctual.schemas import CARRIER_MONTH, FLIGHT_KEY, ROUTE
+from punctual.schemas import CARRIER_MONTH, FLIGHT_KEY, REPORT, ROUTE
 from punctual.session import checkpointed
 from punctual.sources.warehouse import FLIGHTS, Warehouse
 
@@ -118,7 +118,7 @@ def distortion_by_repeats(flights: DataFrame) -> DataFrame:
     The published figures stand beside those from each flight's current report alone. Rows that
     lack a flight number or an airport can't be matched, and count in both.
     """
-    reports = filled(flights, "fl_date", "op_carrier")
+    reports = filled(flights, "fl_date", "op_carrier").select(*REPORT.names)
     unmatched = reports.where(" OR ".join(f"{name} IS NULL" for name in FLIGHT_KEY))
     current = latest_reports(filled(reports, *FLIGHT_KEY)).unionByName(unmatched)
 

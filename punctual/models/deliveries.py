@@ -30,7 +30,11 @@ _NORMAL_IQR = 1.349
 
 def _file_measures(flights: DataFrame) -> DataFrame:
     """One row per file and measure: its value, and the number and variance of its row values."""
-    figures = {_VOLUME: ("ln(count(*))", "count(*)", "0D")}
+    figures = {
+        _VOLUME: ("ln(count(*))", "count(*)", "0D"),
+        # File sizes vary too much for a doubled volume to stand out on its own.
+        "loaded_again": ("double(min(_ingested_at) < max(_ingested_at))", "count(*)", "0D"),
+    }
     for name in _NULLABLE:
         share = f"(1 - count({name}) / count(*))"
         figures[f"{name}_nulls"] = (share, "count(*)", f"{share} * (1 - {share})")

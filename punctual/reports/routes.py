@@ -94,12 +94,13 @@ def schedule_slack(flights: DataFrame) -> DataFrame:
         decimal_value(F.col("crs_elapsed_time")).alias("scheduled"),
         decimal_value(F.col("actual_elapsed_time")).alias("actual"),
     )
+    keys = ["flight_year", "op_carrier", *ROUTE]
     return (
         dated(flights, "op_carrier", *ROUTE)
         # Behind a generator the text is parsed once, and not again for the filter.
-        .select("*", F.inline(F.array(times)))
+        .select(*keys, F.inline(F.array(times)))
         .where("scheduled > 0 AND actual > 0")
-        .groupBy("flight_year", "op_carrier", *ROUTE)
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("flights"),
             F.avg("scheduled").alias("avg_scheduled_minutes"),

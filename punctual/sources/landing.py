@@ -25,6 +25,7 @@ from punctual.schemas import (
     JUNK_HEADER,
     LINES,
     LISTING,
+    MONTH,
     STRING,
     schema_of,
 )
@@ -33,7 +34,7 @@ from punctual.sources.folders import Folder, is_file, literal_path, modified_at
 
 # Header names that could clash with the warehouse's own columns are stored behind this prefix.
 _ESCAPE = "csv:"
-_OWN_COLUMNS = (JUNK_COLUMN, "bad_columns", "flight_year")
+_OWN_COLUMNS = (JUNK_COLUMN, "bad_columns", *MONTH)
 
 # Spark would spread even a few small files over all cores, and each task writes a file of its own.
 _MIN_TASK_BYTES = 2**20

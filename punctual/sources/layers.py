@@ -42,10 +42,14 @@ def _join_names(rows: DataFrame, names: DataFrame, how: str, size: int | None =
 
 @dataclass(frozen=True)
 class TableLayout:
-    """The columns that a table has at least, and its partition columns with their SQL."""
+    """The columns that a table has at least, and its partition columns with their SQL.
+
+    A `sparse` table gets few rows from each task, which are gathered so as not to make tiny files.
+    """
 
     schema: StructType
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    sparse: bool = False
 
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(sql) for name, sql in self.partition_by.items()})
@@ -188,7 +192,8 @@ class Layer:
         layout, folder = self.tables[table], self.folder / table / batch
         known = empty_frame(self.spark, self.schema(table))
         widened = known.unionByName(layout.with_partition_columns(rows), allowMissingColumns=True)
-        write_batch(widened, folder, list(layout.partition_by))
+        gathered = widened.hint("rebalance") if layout.sparse else widened
+        write_batch(gathered, folder, list(layout.partition_by))
         self._schemas[folder.path] = widened.schema
         return read_batch(folder, widened.schema)
 

@@ -34,7 +34,7 @@ class Warehouse:
         bronze_tables = {FLIGHTS: TableLayout(BRONZE)}
         silver_tables = {
             FLIGHTS: TableLayout(SILVER, {"flight_year": "year(fl_date)"}),
-            REJECTS: TableLayout(QUARANTINE),
+            REJECTS: TableLayout(QUARANTINE, sparse=True),
         }
         per_file_tables = {
             model.per_file_name: TableLayout(model.per_file_schema) for model in GOLD_MODELS

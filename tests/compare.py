@@ -1,14 +1,16 @@
 """Comparison of a query's rows with those that DuckDB gives for its SQL."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from punctual.expected import expected_sql
 
 
 def duckdb_over(snapshot_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -63,6 +65,17 @@ def assert_matches_sql(result: DataFrame, sql: str, snapshot_dir: str | Path) ->
     assert_rows(_rows(actual), _rows(expected))
 
 
+def check_query(
+    query: Callable, spark: SparkSession, folder: str | Path, snapshot_dir: Path | None = None
+) -> None:
+    """Compare a query with its SQL. One without SQL must run; its own module tests its values."""
+    result = query(spark, str(folder))
+    if sql := expected_sql(query):
+        assert_matches_sql(result, sql, snapshot_dir or folder)
+    else:
+        result.collect()
+
+
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain(mode=mode)

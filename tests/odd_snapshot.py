@@ -46,7 +46,7 @@ HEADERS = [
     [*map(str.upper, FLIGHT_COLUMNS), "Unnamed: 27"],
     sorted(FLIGHT_COLUMNS),
     ["FL_DATE", "Tail.Num", "op_carrier", "ORIGIN", "DEST", "DEP_DELAY", "", "a,b", "_source_file"],
-    ["OP_CARRIER", "FL_DATE", "flight_year", "Never Filled", " ORIGIN"],
+    ["OP_CARRIER", "FL_DATE", "flight_year", "FLIGHT_MONTH", "Never Filled", " ORIGIN"],
 ]
 BAD_PAYLOADS = [
     None,

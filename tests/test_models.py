@@ -16,7 +16,7 @@ from punctual.models.deliveries import unusual_deliveries
 from punctual.schemas import BRONZE, FLIGHT_COLUMNS, ROUTE
 from tests.compare import assert_rows, values
 from tests.odd_snapshot import odd_tables, write_snapshot
-from tests.samples import flight, grouped, silver, usable
+from tests.samples import at, flight, grouped, silver, usable
 
 HELD_OUT = date(queries.HELD_OUT_YEAR, 1, 1)
 PREDICTIONS = {
@@ -144,6 +144,8 @@ def test_deliveries_with_a_planted_fault_are_flagged_and_others_are_not(spark):
     new = [
         *delivery("normal.csv"),
         *delivery("cut short.csv", size=8),
+        *delivery("twice.csv"),
+        *delivery("twice.csv", _ingested_at=at(2)),
         *delivery("no carrier.csv", op_carrier=None),
         *delivery("in seconds.csv", dep_delay=420.0),
     ]
@@ -154,6 +156,7 @@ def test_deliveries_with_a_planted_fault_are_flagged_and_others_are_not(spark):
         [
             ("normal.csv", False, ""),
             ("cut short.csv", True, "log_rows"),
+            ("twice.csv", True, "loaded_again"),
             ("no carrier.csv", True, "op_carrier_nulls"),
             ("in seconds.csv", True, "departure_delay"),
         ],

@@ -5,17 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from punctual.catalog import QUERIES
-from punctual.expected import expected_sql
-from tests.compare import assert_matches_sql
-
-
-def _check(spark, query, snapshot_dir):
-    """A query without SQL must still run here. Its values are tested with its own module."""
-    result = query(spark, str(snapshot_dir))
-    if sql := expected_sql(query):
-        assert_matches_sql(result, sql, snapshot_dir)
-    else:
-        result.collect()
+from tests.compare import check_query
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +15,7 @@ def checks(request, spark, snapshots):
     cases = [(item.callspec.params["name"], item.callspec.params["snapshot"]) for item in items]
     pool = ThreadPoolExecutor(4)
     yield {
-        (name, snapshot): pool.submit(_check, spark, QUERIES[name], snapshots[snapshot])
+        (name, snapshot): pool.submit(check_query, QUERIES[name], spark, snapshots[snapshot])
         for name, snapshot in cases
     }
     pool.shutdown(cancel_futures=True)
