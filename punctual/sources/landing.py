@@ -7,7 +7,6 @@ another header. Files are therefore grouped by their header, and each group gets
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
@@ -29,7 +28,7 @@ from punctual.schemas import (
     STRING,
     schema_of,
 )
-from punctual.session import checkpointed, default_settings, empty_frame, local_frame
+from punctual.session import checkpointed, empty_frame, few_listing_tasks, local_frame
 from punctual.sources.folders import Folder, is_file, literal_path, modified_at
 
 # Header names that could clash with the warehouse's own columns are stored behind this prefix.
@@ -98,7 +97,7 @@ class Landing(ABC):
         expected are kept. `files` is held in memory and broadcast, so callers bound its length.
         """
         by_header = defaultdict(list)
-        with self._few_listing_tasks():
+        with few_listing_tasks(self.spark):
             for csv in self._csv_paths(files):
                 by_header[csv.header].append(csv)
             scans = [self._scan(header, by_header[header]) for header in sorted(by_header)]
@@ -132,11 +131,6 @@ class Landing(ABC):
             .coalesce(1 + sum(csv.size for csv in csvs) // _MIN_TASK_BYTES)
         )
 
-    def _few_listing_tasks(self) -> AbstractContextManager[None]:
-        """Spark would start one task for every path, only to look up its size."""
-        setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-        return default_settings(self.spark, {setting: self.spark.sparkContext.defaultParallelism})
-
 
 class LandingFolder(Landing):
     """The files directly in a folder. Spark takes names that start with '_' or '.' as hidden."""

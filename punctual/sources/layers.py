@@ -15,6 +15,7 @@ from punctual.session import default_settings, empty_frame, in_parallel
 from punctual.sources.folders import Folder, literal_path
 from punctual.sources.tables import (
     BATCH_COLUMN,
+    batch_number,
     committed_batches,
     next_batch,
     read_batch,
@@ -24,6 +25,11 @@ from punctual.sources.tables import (
 
 LOG = "files_log"
 _RELOAD = "_reload"
+# As stored, a log entry also names the load that wrote it.
+_ENTRY = StructType(list(FILE_LOG)).add("load", STRING)
+# One write in this many repeats the whole log, so that readers never open more subfolders. Stored
+# logs are read by this number, so it can't be changed for an existing warehouse.
+LOG_ROLL_UP = 16
 
 _WRITE_SETTINGS = {
     # Spark's default timestamps have no statistics, so a watermark would have to read all history.
@@ -35,6 +41,11 @@ _WRITE_SETTINGS = {
 type StoreTables = Callable[[Mapping[str, DataFrame]], dict[str, DataFrame]]
 
 
+def _load_of(batch: str) -> str:
+    """What BATCH_COLUMN holds for the rows in a subfolder."""
+    return batch.removeprefix(f"{BATCH_COLUMN}=")
+
+
 def _join_names(rows: DataFrame, names: DataFrame, how: str, size: int | None = None) -> DataFrame:
     lookup = names.selectExpr("file_name AS _source_file")
     return join_lookup(rows, lookup, ["_source_file"], how, size)
@@ -62,16 +73,15 @@ class FileSet:
     names: DataFrame
     count: int
     names_size: int
-    batches: frozenset[str]
+    loads: frozenset[str]
 
     @classmethod
     def of(cls, entries: DataFrame) -> "FileSet":
         """Measure a selection of the rows of `Layer.entries`."""
         names = entries.select("file_name")
         measures = F.count("*"), total_bytes(names), F.collect_set(BATCH_COLUMN)
-        count, size, batches = entries.agg(*measures).first()
-        folders = frozenset(f"{BATCH_COLUMN}={batch}" for batch in batches)
-        return cls(names, count, size, folders)
+        count, size, loads = entries.agg(*measures).first()
+        return cls(names, count, size, frozenset(loads))
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows that came from these files."""
@@ -121,7 +131,7 @@ class Layer:
         return self.entries().select(*FILE_LOG.names)
 
     def log_stream(self) -> DataFrame:
-        """The log's entries as they are written. A reloaded file comes again."""
+        """The log's entries as they are written. Each may come more than once."""
         pattern = f"{literal_path((self.folder / LOG).path)}/{BATCH_COLUMN}=*"
         return self.spark.readStream.schema(FILE_LOG).parquet(pattern)
 
@@ -130,7 +140,7 @@ class Layer:
         batches = committed_batches(self.folder / LOG)
         entries = self._base_rows(LOG, FILE_LOG).withColumn(BATCH_COLUMN, F.lit(""))
         if batches:
-            entries = entries.unionByName(self._scan(LOG, batches, FILE_LOG))
+            entries = entries.unionByName(self._own_entries())
         return self._without_reloaded(entries, "file_name", batches)
 
     def missing_from(self, other: "Layer", max_files: int | None = None) -> DataFrame:
@@ -149,7 +159,7 @@ class Layer:
 
     def rows_of(self, table: str, files: FileSet) -> DataFrame:
         """The rows of some files, opening only the loads that hold them."""
-        return files.only(self._read(table, files.batches, None))
+        return files.only(self._read(table, files.loads, None))
 
     @contextmanager
     def load(
@@ -199,16 +209,22 @@ class Layer:
 
     def _write_log(self, names: DataFrame, run_time: datetime, batch: str) -> None:
         time = F.col("processed_at") if "processed_at" in names.columns else F.lit(run_time)
-        entries = names.select("file_name", time.cast("timestamp").alias("processed_at"))
+        load = F.lit(_load_of(batch))
+        entries = names.select("file_name", time.cast("timestamp"), load).toDF(*_ENTRY.names)
+        if batch_number(batch) and batch_number(batch) % LOG_ROLL_UP == 0:
+            entries = entries.union(self._own_entries()).hint("rebalance")
         write_batch(entries, self.folder / LOG / batch)
 
+    def _own_entries(self) -> DataFrame:
+        """Every entry that was ever written here, of which there must be some."""
+        batches = committed_batches(self.folder / LOG)
+        since_roll_up = batches[-1 - batch_number(batches[-1]) % LOG_ROLL_UP :]
+        stored = read_batches(self.folder / LOG, since_roll_up, _ENTRY)
+        return stored.selectExpr(*FILE_LOG.names, f"load AS {BATCH_COLUMN}")
+
     def _base_rows(self, table: str, schema: StructType) -> DataFrame:
         return self._base[table] if table in self._base else empty_frame(self.spark, schema)
 
-    def _scan(self, table: str, batches: Collection[str], schema: StructType) -> DataFrame:
-        with_batch = StructType(list(schema)).add(BATCH_COLUMN, STRING)
-        return read_batches(self.folder / table, batches, with_batch)
-
     def _loads_of(self, table: str) -> list[str]:
         written = {batch for (batch,) in (self.folder / table).glob(f"{BATCH_COLUMN}=*")}
         return [batch for batch in committed_batches(self.folder / LOG) if batch in written]
@@ -221,20 +237,23 @@ class Layer:
         if table in self._base and base_files is not None:
             rows = _join_names(rows, base_files, "left_semi")
         if table in self._base and loads:
-            rows = _join_names(rows, self._scan(LOG, loads, FILE_LOG), "left_anti")
-        opened = [batch for batch in loads if only is None or batch in only]
+            loaded_here = self._own_entries().where(F.col(BATCH_COLUMN).isin(*map(_load_of, loads)))
+            rows = _join_names(rows, loaded_here, "left_anti")
+        opened = [batch for batch in loads if only is None or _load_of(batch) in only]
         if not opened:
             return rows
-        own = self._scan(table, opened, self.schema(table))
+        with_batch = StructType(list(self.schema(table))).add(BATCH_COLUMN, STRING)
+        own = read_batches(self.folder / table, opened, with_batch)
         own = self._without_reloaded(own, "_source_file", loads).drop(BATCH_COLUMN)
         return rows.unionByName(own, allowMissingColumns=True)
 
     def _without_reloaded(self, rows: DataFrame, name_column: str, batches: list[str]) -> DataFrame:
-        reloads = [batch for batch in batches if batch.endswith(_RELOAD)]
-        if not reloads:
+        if not any(batch.endswith(_RELOAD) for batch in batches):
             return rows
-        reloaded = self._scan(LOG, reloads, FILE_LOG).selectExpr(
-            "file_name AS _reloaded_file", f"{BATCH_COLUMN} AS _reloaded_in"
+        reloaded = (
+            self._own_entries()
+            .where(F.col(BATCH_COLUMN).endswith(_RELOAD))
+            .selectExpr("file_name AS _reloaded_file", f"{BATCH_COLUMN} AS _reloaded_in")
         )
         replaced = F.expr(f"{name_column} = _reloaded_file AND {BATCH_COLUMN} < _reloaded_in")
         return rows.join(reloaded, replaced, "left_anti")

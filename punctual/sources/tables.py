@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from punctual.session import empty_frame
+from punctual.session import empty_frame, few_listing_tasks
 from punctual.sources.folders import Folder, literal_path
 
 BATCH_COLUMN = "_batch"
@@ -57,7 +57,8 @@ def read_batches(
         basePath=folder.path, ignoreCorruptFiles=False, ignoreMissingFiles=False
     )
     paths = [literal_path((folder / name).path) for name in names]
-    return reader.load(paths, format=file_format, schema=schema)
+    with few_listing_tasks(folder.spark):
+        return reader.load(paths, format=file_format, schema=schema)
 
 
 def read_batch(target: Folder, schema: StructType | None = None) -> DataFrame:

@@ -3,14 +3,16 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from punctual.audits.landing import malformed_lines
 from punctual.plans import bronze
 from punctual.schemas import LINES, LISTING
 from punctual.session import default_settings
+from punctual.sources import layers
 from punctual.sources.archive import LandingArchive
 from punctual.sources.folders import Folder
-from punctual.sources.layers import LOG, Layer
+from punctual.sources.layers import LOG, FileSet, Layer
 from punctual.sources.warehouse import FLIGHTS, Warehouse
 from tests.compare import assert_rows, values
 from tests.samples import HEADER, Stop, at, files_under, frame, stopping_at
@@ -104,13 +106,26 @@ def test_an_unreadable_log_fails_the_load_instead_of_loading_all_again(warehouse
         bronze.ingest(warehouse, landing, at(2))
 
 
-def test_a_long_list_of_files_is_loaded_whole_in_pages(warehouse, landing, monkeypatch):
-    monkeypatch.setattr(bronze, "FILES_PER_LOAD", 2)
+@pytest.mark.parametrize("limit", [("FILES_PER_LOAD", 2), ("BYTES_PER_LOAD", 100)])
+def test_many_files_are_all_loaded_in_several_steps(warehouse, landing, monkeypatch, limit):
+    monkeypatch.setattr(bronze, *limit)
     names = [landing.deliver(f"{number}.csv", LINE).name for number in range(4)]
     assert bronze.ingest(warehouse, landing, at()) == 4
+    assert len(FileSet.of(warehouse.bronze.entries()).loads) == 2
     assert values(warehouse.bronze.read(FLIGHTS), "_source_file") == names
 
 
+def test_a_rolled_up_log_still_knows_every_load_and_reload(warehouse, landing, monkeypatch):
+    monkeypatch.setattr(layers, "LOG_ROLL_UP", 2)
+    for day, name in enumerate(["a.csv", "b.csv", "a.csv", "b.csv", "c.csv"], start=1):
+        landing.deliver(name, f"2018-06-0{day}")
+        bronze.load_files(warehouse, landing, landing.find(name), at(day), reload=day in (3, 4))
+    log, expected = warehouse.bronze.log(), [("a.csv", 3), ("b.csv", 4), ("c.csv", 5)]
+    assert len({Path(file).parent for file in log.inputFiles()}) == 1
+    assert_rows(log.select("file_name", F.day("processed_at")), expected)
+    assert_rows(stored(warehouse, "_source_file", F.day("fl_date")), expected)
+
+
 def test_a_file_that_is_read_in_splits_keeps_its_header_and_line_numbers(warehouse, landing):
     landing.deliver("long.csv", *[LINE] * 700, "", "cut,line", *[LINE] * 100)
     with default_settings(warehouse.spark, {"spark.sql.files.maxPartitionBytes": 4096}):
