@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from punctual.operators.joins import fitted, join_lookup, size_of, union_all
 from punctual.session import checkpointed
 
-_RANK_STEPS = 12
+_RANK_STEPS = 8
 _STAR_STEPS = 2
-_PATH_STEPS = 3
+_PATH_STEPS = 4
 
 
 def _nodes(links: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     scores = moves.where("share IS NULL").select("node", F.lit(1 / (1 - damping)).alias("score"))
     while moves_size:
         iterates = checkpointed(_iterate(fitted(scores, moves_size), moves, moves_size))
-        change, weights = _extrapolation(iterates)
+        change, weights = _extrapolation(fitted(iterates, moves_size))
         mix = " + ".join(f"{weight!r}D * x[{step + 1}]" for step, weight in enumerate(weights))
         scores = iterates.selectExpr("node", f"greatest({mix}, 1D) AS score")
         if change <= tolerance:
@@ -158,6 +158,8 @@ def best_paths(links: DataFrame) -> DataFrame:
         "source", "target AS node", "1 AS fewest_links", "chance AS best_chance", "true AS improved"
     )
     while not pairs.where("improved").isEmpty():
+        # Sources don't depend on each other, so with broadcast moves the steps need no shuffle.
+        pairs = pairs.repartition(links.sparkSession.sparkContext.defaultParallelism, "source")
         for _ in range(_PATH_STEPS):
             pairs = (
                 join_lookup(pairs, moves, ["node", "improved"], lookup_size=moves_size)
