@@ -5,17 +5,16 @@ changes. None has a limit on the number of steps or on the length of a path.
 """
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, cycle
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.operators.joins import fitted, join_lookup, size_of, union_all
+from punctual.operators.joins import fitted, join_lookup, per_key, size_of, union_all
 from punctual.session import checkpointed
 
 _RANK_STEPS = 8
-_STAR_STEPS = 2
 _PATH_STEPS = 4
 
 
@@ -94,15 +93,13 @@ def connected_components(links: DataFrame, graph: Sequence[str] = ()) -> DataFra
     graphs apart. Large-star and small-star steps (Kiveris et al., 2014) take turns in pulling the
     links toward least nodes until every component is one star, which is quick even for a chain.
     """
-    stars = links.selectExpr(*graph, "source AS node", "target AS other")
-    while True:
-        for _ in range(_STAR_STEPS):
-            stars = _small_star(_large_star(stars, graph), graph)
-        stars = checkpointed(stars.distinct())
-        if _are_stars(stars, graph):
-            return stars.selectExpr(
-                *graph, "explode(array(node, other)) AS node", "other AS component"
-            ).distinct()
+    downward = ["greatest(source, target) AS node", "least(source, target) AS other"]
+    stars = checkpointed(links.selectExpr(*graph, *downward).distinct())
+    steps = cycle([_small_star, _large_star])
+    while not _are_stars(stars, graph):
+        stars = checkpointed(next(steps)(stars, graph).distinct())
+    centres = stars.selectExpr(*graph, "other AS node", "other").distinct()
+    return stars.union(centres).withColumnRenamed("other", "component")
 
 
 def _both_ways(links: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -111,20 +108,21 @@ def _both_ways(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_least_neighbour(links: DataFrame, graph: Sequence[str]) -> DataFrame:
-    least = F.least("node", F.min("other").over(Window.partitionBy(*graph, "node")))
-    return links.repartition(*graph, "node").distinct().withColumn("least", least)
+def _least_neighbours(links: DataFrame, graph: Sequence[str]) -> DataFrame:
+    return per_key(links, [*graph, "node"], F.min("other").alias("least"))
 
 
 def _large_star(links: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Link every node's greater neighbours to its least one. Links then point downward."""
-    around = _with_least_neighbour(_both_ways(links, graph), graph)
-    return around.where("other > node").selectExpr(*graph, "other AS node", "least AS other")
+    """Link every node's greater neighbours to its least one."""
+    least = _least_neighbours(links, graph).withColumnRenamed("node", "other")
+    return links.join(least, [*graph, "other"], "left").selectExpr(
+        *graph, "node", "coalesce(least, other) AS other"
+    )
 
 
 def _small_star(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
-    return _with_least_neighbour(links, graph).selectExpr(
+    return links.join(_least_neighbours(links, graph), [*graph, "node"]).selectExpr(
         *graph, "if(other = least, node, other) AS node", "least AS other"
     )
 

@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.text import quoted
+from punctual.session import local_frame
 
 BROADCAST_BYTES = 64 * 2**20
 SALTS = 32
 # Spark gives a shuffle's output of this size to one or two tasks anyway.
 SINGLE_TASK_BYTES = 2 * 2**20
 
+# No key outside the hottest this many can hold more than that fraction of a table's rows.
+_HOT_KEYS = 20_000
+_MOST_SALTS = 4096
+
 # What a value takes in one of Spark's rows at most, apart from its text.
 _FIELD_BYTES = 16
 
@@ -48,20 +53,49 @@ def join_lookup(
     """Join a large table to a lookup: inner, left, left_semi or left_anti.
 
     The lookup is measured, unless `lookup_size` gives a bound in bytes. A small one is broadcast,
-    so that the large side doesn't move. A larger one is copied once per salt and the large side is
-    salted by its input partition, which spreads a hot key, and even a mass of equal rows, over
-    many tasks. The columns of `rows` come first, in their order.
+    so that the large side doesn't move. With a larger one both sides are shuffled, and Spark splits
+    the partition of a hot key. The columns of `rows` come first, in their order.
     """
     if fits_broadcast(size_of(lookup) if lookup_size is None else lookup_size):
-        joined = rows.join(F.broadcast(lookup), list(keys), how)
-    else:
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        lookup = F.broadcast(lookup)
+    joined = rows.join(lookup, list(keys), how)
     columns = list(dict.fromkeys([*rows.columns, *joined.columns]))
     return joined if columns == joined.columns else joined.selectExpr(*map(quoted, columns))
 
 
+def hot_keys(rows: DataFrame, key: str, rows_per_salt: int = 500) -> DataFrame:
+    """A bounded table of the keys with the most rows, and the number of `_salts` each needs."""
+    salts = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(_MOST_SALTS)).alias("_salts")
+    hot = rows.groupBy(key).agg(salts).where("_salts > 1")
+    return local_frame(rows.sparkSession, hot.orderBy(F.desc("_salts")).take(_HOT_KEYS), hot.schema)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, spread: Column
+) -> DataFrame:
+    """Join rows to a lookup of wide values, dividing the rows of `hot_keys` by the number `spread`.
+
+    Spark splits a partition by the bytes that enter a join, and so misses a key whose many narrow
+    rows each leave it with a large value. Only the hot keys' lookup rows are copied.
+    """
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", F.pmod(spread, salts))
+    copies = lookup.join(F.broadcast(hot), key, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return salted.join(copies, [key, "_salt"]).drop("_salt", "_salts")
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregates to join back to their rows, in place of a window that a hot key would fill.
+
+    They are grouped by a struct of the keys, so the join shuffles them anew. Spark splits a hot
+    partition only in a join whose sides both come straight from a shuffle.
+    """
+    grouped = rows.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
+    return grouped.select("_keys.*", *grouped.columns[1:])
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack at least one frame by column name. A column that a frame lacks is null in its rows."""
     frames = list(frames)

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from punctual.functions.text import quoted
-from punctual.sources.folders import Folder
+from punctual.sources.folders import Folder, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,6 +30,8 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A join's hot partition is split even where the next step then needs a shuffle of its own.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # A load spans few partitions. A file open for each spares sorting all of its rows first.
         "spark.sql.maxConcurrentOutputFileWriters": "8",
         # One run of the warehouse generates more classes than Spark would keep for the next one.
@@ -72,6 +74,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: compact, of known size, and readable by column."""
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(literal_path(path))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors during the block. What is lost there is computed again."""

@@ -26,7 +26,7 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("size", [None, joins.BROADCAST_BYTES + 1], ids=["broadcast", "salted"])
+@pytest.mark.parametrize("size", [None, joins.BROADCAST_BYTES + 1], ids=["broadcast", "shuffled"])
 def test_a_lookup_join_equals_a_plain_join(spark, skewed, how, size):
     lookup = spark.range(0, 60, 2).selectExpr("id AS key", "id * 10 AS value")
     joined = joins.join_lookup(skewed, lookup, ["key"], how, size)
@@ -37,8 +37,24 @@ def test_a_lookup_join_equals_a_plain_join(spark, skewed, how, size):
 def test_a_lookup_of_few_but_long_rows_is_not_broadcast(spark, skewed):
     short = spark.range(100).selectExpr("id AS key", "string(id) AS text")
     long = short.withColumn("text", F.repeat("text", 2**20))
-    assert "_salt" not in plan_of(joins.join_lookup(skewed, short, ["key"]))
-    assert "_salt" in plan_of(joins.join_lookup(skewed, long, ["key"]))
+    assert "strategy=broadcast" in plan_of(joins.join_lookup(skewed, short, ["key"]), "extended")
+    shuffled = plan_of(joins.join_lookup(skewed, long, ["key"]), "extended")
+    assert "strategy=broadcast" not in shuffled and "Generate" not in shuffled
+
+
+def test_only_hot_keys_are_salted(spark, skewed):
+    lookup = spark.range(60).selectExpr("id AS key", "id * 10 AS value")
+    hot = joins.hot_keys(skewed, "key", rows_per_salt=100)
+    assert_rows(hot, [(0, 11)])
+    joined = joins.join_salted(skewed, lookup, "key", hot, F.xxhash64("id"))
+    assert_rows(joined, skewed.join(lookup, "key"))
+
+
+def test_aggregates_per_key_are_shuffled_anew_for_their_join(skewed):
+    counts = joins.per_key(skewed, ["key"], F.count("*").alias("count"))
+    assert_rows(counts, skewed.groupBy("key").count())
+    plan = plan_of(skewed.join(counts.hint("merge"), "key"))
+    assert plan.count("Exchange hashpartitioning(key") == 2
 
 
 @pytest.mark.parametrize("limit", [3, 1100])
