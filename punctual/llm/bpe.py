@@ -141,7 +141,8 @@ class Tokenizer:
     def encode(self, text: str | Column = "text") -> Column:
         """The ids of a whole text, row by row. A null or empty text has none.
 
-        There are no special tokens: their spellings are text like any other.
+        There are no special tokens: their spellings are text like any other. Letters and numbers
+        are those of the Unicode version that the `regex` package knows.
         """
         return piecewise(
             lambda texts: self.vocabulary.value.encode(texts),

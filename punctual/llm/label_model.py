@@ -20,16 +20,21 @@ _MOST_ITERATIONS = 200
 
 
 def _dependency_tree(joint: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the spanning tree with the most mutual information. 0 is the root."""
+    """Each voter's parent in the spanning tree with the most mutual information.
+
+    A dependency too weak to pay for its two parameters is left out. A root is its own parent.
+    """
     sizes = joint.sum(axis=(3, 4), keepdims=True)
     independent = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True) / sizes
     information = (joint * np.log(joint / independent)).sum(axis=(0, 3, 4))
-    parents = np.zeros(len(information), np.int64)
+    parents, price = np.arange(len(information)), np.log1p(joint[:, 0, 0].sum())
     joined = np.arange(len(information)) == 0
     while not joined.all():
         crossing = np.where(~joined[:, None] & joined, information, -np.inf)
         voter, parent = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[voter], joined[voter] = parent, True
+        joined[voter] = True
+        if information[voter, parent] > price:
+            parents[voter] = parent
     return parents
 
 
@@ -68,7 +73,7 @@ class LabelModel:
         parents = _dependency_tree(joint + _TOLERANCE)
         # Where a parent's vote is rare, a voter keeps to its overall chances.
         given_parent = joint[:, parents, voters] + overall[:, :, None]
-        given_parent[:, 0] = overall[:, 0, None]
+        given_parent[:, parents == voters] = overall[:, parents == voters, None]
         sizes = masses.sum(axis=1) + 1
         chances = given_parent / given_parent.sum(axis=3, keepdims=True)
         return cls(sizes / sizes.sum(), parents, chances, alone[1, :, 1] / alone[:, :, 1].sum(0))

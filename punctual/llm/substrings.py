@@ -50,7 +50,7 @@ _REPEATS = "doc_order long, text_hash long, start long, end long"
 
 
 @dataclass(frozen=True)
-class _Passages:
+class Passages:
     """Strings of words, each with its document's key and the number of its first word there."""
 
     words: Words
@@ -121,7 +121,7 @@ class _Router:
             for rows in pieces(lengths_of(batch["text"]), _ROUTED_BYTES):
                 docs = batch[rows]
                 keys = [docs[name].to_numpy() for name in DOCUMENT_KEY]
-                passages = _Passages(Words.of(docs["text"]), *keys, np.zeros(len(docs), np.int64))
+                passages = Passages(Words.of(docs["text"]), *keys, np.zeros(len(docs), np.int64))
                 firsts, owners = passages.words.windows(self.window)
                 repeats = passages.are_repeats(firsts, self.window)
                 settled = passages.spans(firsts[repeats], self.window)
@@ -147,7 +147,7 @@ class _Router:
         least[all_common] = words.hash_runs(firsts[all_common], self.window)
         return least
 
-    def _parcels(self, passages: _Passages, firsts: np.ndarray, owners: np.ndarray) -> pa.Table:
+    def _parcels(self, passages: Passages, firsts: np.ndarray, owners: np.ndarray) -> pa.Table:
         """One row for each bucket, with the super-k-mers that it gets packed together."""
         minimisers = self._minimisers(passages.words, firsts)
         runs = np.flatnonzero(opens_run(minimisers, firsts - np.arange(len(firsts)), owners))
@@ -177,7 +177,7 @@ class _Router:
         data = np.frombuffer(b"".join(map(unpack, parcels["texts"].to_pylist())), np.uint8)
         labels = map(unpack, parcels["origins"].to_pylist())
         *origins, sizes = np.hstack([np.frombuffer(own, np.int64).reshape(4, -1) for own in labels])
-        passages = _Passages(Words.of(binaries(data, bounds_of(sizes))), *origins)
+        passages = Passages(Words.of(binaries(data, bounds_of(sizes))), *origins)
         firsts, _ = passages.words.windows(self.window)
         found = passages.spans(firsts[passages.are_repeats(firsts, self.window)], self.window)
         return pa.concat_tables([settled, pa.table(found)])

@@ -176,7 +176,7 @@ def _regression(
     """The weights and the intercept. A document counts as toxic and as clean by its `belief`."""
 
     def places(own: pa.ListArray) -> pa.ListArray:
-        rows, found = _holdings(terms, own)
+        rows, found = np.unique(_holdings(terms, own), axis=1)
         return lists(found, np.searchsorted(rows, np.arange(len(own) + 1)))
 
     held = examples.withColumn("places", piecewise(places, "array<long>", F.col("terms")))

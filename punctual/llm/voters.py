@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from punctual.llm.arrays import binaries, bounds_of, bytes_of, lists, owners_of, structs
-from punctual.llm.words import Words, hash_spans, tally
+from punctual.llm.words import Words, hash_spans
 
 # Common abuse in English, German, French and Spanish.
 LEXICONS = {
@@ -57,14 +57,18 @@ def built_in_voters() -> dict[str, np.ndarray]:
 
 
 def occurrences(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The texts' words without case and punctuation, and every term with the row that holds it."""
+    """The texts' words without case and punctuation, and every term with the row that holds it.
+
+    A row holds a word once, and a stem once for each different word that has it.
+    """
     lowered = pc.utf8_lower(texts)
     data, bounds = bytes_of(pc.replace_substring_regex(lowered, _WIDE_PUNCTUATION, " "))
     words = Words.of(binaries(_PUNCTUATION_AS_SPACE.take(data), bounds))
     owners = owners_of(words.counts)
-    terms, rows = [words.hashes.view(np.int64)], [owners]
+    _, distinct = np.unique(words.hashes + owners.astype(np.uint64), return_index=True)
+    terms, rows = [words.hashes[distinct].view(np.int64)], [owners[distinct]]
     for size in _STEM_BYTES:
-        longer = np.flatnonzero(words.ends - words.starts > size)
+        longer = distinct[words.ends[distinct] - words.starts[distinct] > size]
         stems = hash_spans(words.data, words.starts[longer], words.starts[longer] + size)
         # The complement keeps a stem apart from the whole word with the same letters.
         terms.append(~stems.view(np.int64))
@@ -76,11 +80,11 @@ def occurrences(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def described(texts: pa.Array) -> pa.StructArray:
-    """Each text's distinct `terms`, and a `family` hash that its near copies mostly share."""
+    """Each text's `terms`, and a `family` hash that its near copies mostly share."""
     words, terms, rows = occurrences(texts)
     by_row = terms[np.argsort(rows, kind="stable")]
-    distinct, _, bounds = tally(by_row, bounds_of(np.bincount(rows, minlength=len(texts))))
+    bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
     shingles, shingle_bounds = words.shingles(_FAMILY_WORDS)
     families = np.zeros(len(texts), np.uint64)
     np.maximum.at(families, owners_of(np.diff(shingle_bounds)), shingles)
-    return structs(terms=lists(distinct, bounds), family=families.view(np.int64))
+    return structs(terms=lists(by_row, bounds), family=families.view(np.int64))
