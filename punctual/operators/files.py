@@ -19,7 +19,7 @@ def rows_per_file(rows: DataFrame, name: str) -> DataFrame:
 def header_lines(lines: DataFrame) -> DataFrame:
     """The first non-blank line of each file that has one: (file_id, header_no, header).
 
-    `size` is the number of bytes in the non-blank lines after it.
+    `size` is the number of bytes in the non-blank lines after it. `longest_line` is in bytes too.
     """
     return (
         lines.where(~is_blank(F.col("line_text")))
@@ -28,6 +28,7 @@ def header_lines(lines: DataFrame) -> DataFrame:
             F.expr("min(line_no) AS header_no"),
             F.expr("min_by(line_text, line_no) AS header"),
             F.expr("sum(octet_length(line_text)) AS size"),
+            F.expr("max(octet_length(line_text)) AS longest_line"),
         )
         .withColumn("size", F.expr("size - octet_length(header)"))
     )

@@ -1,7 +1,9 @@
 """The Spark session and what jobs need from it: scratch space, checkpoints and parallel actions."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -10,12 +12,17 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from punctual.functions.text import quoted
 from punctual.sources.folders import Folder, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BATCH_BYTES_SETTING = "spark.punctual.stream.maxBytesPerBatch"
+
+_settings_lock = threading.Lock()
+_settings_holders: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(
@@ -48,6 +55,12 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The settings whose names start with `prefix`, by the rest of their names."""
+    settings = spark.conf.getAll.items()
+    return {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor reaches. Only a local session may do without the setting."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -93,15 +106,25 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply settings for the duration of the block, except those that the user has chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, str(settings[key]))
+    """Apply settings for the duration of the block, except those that the user has chosen.
+
+    Blocks in parallel threads share a setting. The first sets it, and the last takes it back.
+    """
+    with _settings_lock:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        held = [key for key in settings if key in unset or (spark, key) in _settings_holders]
+        _settings_holders.update((spark, key) for key in held)
+        for key in unset:
+            spark.conf.set(key, str(settings[key]))
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _settings_lock:
+            for key in held:
+                _settings_holders[spark, key] -= 1
+                if not _settings_holders[spark, key]:
+                    del _settings_holders[spark, key]
+                    spark.conf.unset(key)
 
 
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
@@ -110,6 +133,12 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {setting: spark.sparkContext.defaultParallelism})
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader whose micro-batches take BATCH_BYTES_SETTING at most. Further files wait."""
+    most_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(64 * 2**30))
+    return spark.readStream.options(maxBytesPerTrigger=most_bytes)
+
+
 def in_parallel[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

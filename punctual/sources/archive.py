@@ -1,13 +1,7 @@
 """A landing area that was archived as tables."""
 
-import os
-import uuid
-from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -15,7 +9,6 @@ from punctual.functions.text import csv_fields, is_blank
 from punctual.operators.files import header_lines
 from punctual.schemas import BIGINT, schema_of
 from punctual.session import local_frame, scratch_folder
-from punctual.sources.folders import Folder
 from punctual.sources.landing import CsvPath, Landing
 
 
@@ -23,17 +16,16 @@ class LandingArchive(Landing):
     """The listing of a landing area, and its files' lines as (file_id, line_no, line_text).
 
     The files that a job asks for are unpacked to CSV in the shared folder and then read like any
-    other delivery. A long file is unpacked in parts, so that no task has to write all of it; its
-    header is set aside, as it names the columns of all the parts.
+    other delivery. A file's header is set aside, as it names the columns of all its parts. So the
+    lines need no order, and each task writes those that it reads without a shuffle.
     """
 
     _paths_hold_header = False
 
-    def __init__(self, listing: DataFrame, lines: DataFrame, lines_per_part: int = 50_000):
+    def __init__(self, listing: DataFrame, lines: DataFrame):
         super().__init__(listing.sparkSession)
         self._listing = listing
         self._lines = lines
-        self._lines_per_part = lines_per_part
 
     def files(self) -> DataFrame:
         return self._listing
@@ -48,63 +40,35 @@ class LandingArchive(Landing):
         lines = self._lines.where(in_range & ~is_blank(F.col("line_text")))
         headers = (
             header_lines(lines.join(F.broadcast(wanted), "file_id", "left_semi"))
-            .select("file_id", "header_no", "size", csv_fields(F.col("header")).alias("names"))
+            .where("size > 0")
+            .select("file_id", "header_no", "size", csv_fields(F.col("header")), "longest_line")
             .collect()
         )
-        folder = self._unpack(lines, headers)
-        return [
-            CsvPath(f"{folder}/file_id={header.file_id}", header.size, tuple(header.names))
-            for header in headers
-            if header.size
-        ]
-
-    def _unpack(self, lines: DataFrame, headers: Sequence[Row]) -> str:
-        """Write the lines after each header to `file_id=<file_id>` in a new folder."""
         starts = local_frame(
-            self.spark,
-            [(header.file_id, header.header_no) for header in headers],
-            schema_of(file_id=BIGINT, header_no=BIGINT),
+            self.spark, [row[:2] for row in headers], schema_of(file_id=BIGINT, header_no=BIGINT)
         )
-        # The CSV reader skips a line of only tabs or the like. An empty field at its end keeps it.
-        line = "if(ascii(line_text) <= 32, concat(line_text, ','), line_text) AS line_text"
-        parts = (
-            lines.join(F.broadcast(starts), "file_id")
-            .where("line_no > header_no")
-            .selectExpr("file_id", f"line_no DIV {self._lines_per_part:d} AS part", line)
-            .hint("rebalance", "file_id", "part")
-            .drop("part")
-        )
-        folder = Folder(self.spark, scratch_folder(self.spark, "landing"))
-        if mount_path := folder.mount_path():
-            _write_to_mount(parts, mount_path)
-        else:
-            parts.write.partitionBy("file_id").mode("append").text(folder.path)
-        return folder.path
-
-    def _scanned_file_id(self) -> Column:
-        inside_folder = "substring_index(_metadata.file_path, '/file_id=', -1)"
-        return F.expr(f"bigint(substring_index({inside_folder}, '/', 1))")
-
-
-def _write_to_mount(parts: DataFrame, mount_path: str) -> None:
-    """The partitioned text write, without the three processes that Hadoop may start per file."""
-
-    def runs_of_one_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = pc.run_end_encode(batch["file_id"]).run_ends.to_pylist()
-            yield from (batch[start:end] for start, end in pairwise([0, *ends]))
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file_id, runs in groupby(runs_of_one_file(batches), lambda run: run["file_id"][0]):
-            folder = f"{mount_path}/file_id={file_id}"
-            os.makedirs(folder, exist_ok=True)
-            # A part only gets its name when it is whole, so a task can be lost or run twice.
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            with open(draft, "wb") as file:
-                for run in runs:
-                    file.write(b"\n".join(run["line"].to_numpy(zero_copy_only=False)) + b"\n")
-            os.rename(draft, f"{folder}/part-{TaskContext.get().partitionId()}.csv")
-        yield from ()
+        folder = scratch_folder(self.spark, "landing")
+        data_lines(lines, starts).write.partitionBy("file_id").mode("append").text(folder)
+        return [
+            CsvPath(number, f"{folder}/file_id={number}", str(number), size, tuple(names), longest)
+            for number, _, size, names, longest in headers
+        ]
 
-    lines = parts.selectExpr("file_id", "binary(line_text) AS line").sortWithinPartitions("file_id")
-    lines.mapInArrow(write, lines.schema).write.format("noop").mode("append").save()
+    def _scanned_label(self) -> Column:
+        return F.substring_index(F.substring_index("_metadata.file_path", "/file_id=", -1), "/", 1)
+
+
+def data_lines(lines: DataFrame, starts: DataFrame) -> DataFrame:
+    """The lines after each `header_no` of a page of files, in a form that CSV reading keeps."""
+    line = F.col("line_text")
+    first = F.substring_index(line, ",", 1)
+    rest = F.substr(line, F.length(first) + 1)
+    first_quoted = F.concat(F.lit('"'), F.replace(first, F.lit('"'), F.lit('""')), F.lit('"'), rest)
+    # The reader skips a line of only tabs or the like, and a byte order mark that opens a part.
+    guarded = (
+        F.when(F.ascii(line) <= 32, F.concat(line, F.lit(",")))
+        .when(line.startswith("\ufeff"), first_quoted)
+        .otherwise(line)
+    )
+    after_header = lines.join(F.broadcast(starts), "file_id").where("line_no > header_no")
+    return after_header.select("file_id", guarded.alias("line_text"))

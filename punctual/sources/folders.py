@@ -1,12 +1,30 @@
 """Folders on any file system that the Spark session can reach."""
 
 import re
+from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import chain
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+LISTING_PAGE = 10_000
+
+# How Hadoop prints an entry of a listing. A folder has no length.
+_FILE_STATUS = re.compile(
+    r".*?\{path=(?:file:)?(.*); isDirectory=\w+(?:; length=(\d+))?.*?; modification_time=(-?\d+)",
+    re.DOTALL,
+)
+
+
+class ListedFile(NamedTuple):
+    path: str
+    size: int
+    modified_at: datetime
+
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
@@ -23,15 +41,52 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _without_checksums(file_system: JavaObject) -> JavaObject:
+    """The local file system can't even name the checksum of a file with a colon in its name."""
+    is_wrapper = "getRawFileSystem" in dir(file_system)
+    return file_system.getRawFileSystem() if is_wrapper else file_system
+
+
+def _text_pages(spark: SparkSession, array: JavaObject) -> Iterator[list[str]]:
+    """The elements as text. A page is joined in the JVM, which takes one call and not one each."""
+    pages = _java_class(spark, "scala.Predef").genericWrapArray(array).grouped(LISTING_PAGE)
+    while pages.hasNext():
+        yield pages.next().mkString("\0").split("\0")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.isFile(hadoop_path)
 
 
-def modified_at(spark: SparkSession, path: str) -> datetime:
+def list_files(spark: SparkSession, path: str) -> Iterator[list[ListedFile]]:
+    """The files directly in a folder, or the one file at `path`, a page at a time."""
+    file_system, hadoop_path = _resolve(spark, path)
+    for page in _text_pages(spark, file_system.listStatus(hadoop_path)):
+        fields = (_FILE_STATUS.match(entry).groups() for entry in page)
+        yield [
+            ListedFile(name, int(size), datetime.fromtimestamp(int(milliseconds) / 1000, UTC))
+            for name, size, milliseconds in fields
+            if size is not None
+        ]
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file to a path that doesn't exist yet."""
     file_system, hadoop_path = _resolve(spark, path)
-    milliseconds = file_system.getFileStatus(hadoop_path).getModificationTime()
-    return datetime.fromtimestamp(milliseconds / 1000, UTC)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file of any name to a path that doesn't exist yet."""
+    source_system, source_path = _resolve(spark, source)
+    target_system, target_path = _resolve(spark, target)
+    _java_class(spark, "org.apache.hadoop.io.IOUtils").copyBytes(
+        _without_checksums(source_system).open(source_path),
+        _without_checksums(target_system).create(target_path, False),
+        spark._jsc.hadoopConfiguration(),
+    )
 
 
 @dataclass(frozen=True)
@@ -62,12 +117,6 @@ class Folder:
         self.create()
         file_system.deleteOnExit(hadoop_path)
 
-    def mount_path(self) -> str | None:
-        """The path that plain file I/O can use, if the folder is on a mounted file system."""
-        file_system, hadoop_path = _resolve(self.spark, self.path)
-        uri = file_system.makeQualified(hadoop_path).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
-
     def glob(self, *patterns: str) -> list[tuple[str, ...]]:
         """The entries that match one pattern per level, as sorted tuples of names."""
         pattern = "/".join([literal_path(self.path), *patterns])
@@ -75,7 +124,6 @@ class Folder:
         matches = file_system.globStatus(hadoop_path)
         if not matches:
             return []
-        # Joined on the JVM side, so that a long listing takes one call and not one per entry.
         paths = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        joined = _java_class(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        return sorted(tuple(path.split("/")[-len(patterns) :]) for path in joined.split("\0"))
+        names = chain.from_iterable(_text_pages(self.spark, paths))
+        return sorted(tuple(path.split("/")[-len(patterns) :]) for path in names)

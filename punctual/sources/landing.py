@@ -4,17 +4,20 @@ One CSV scan assigns fields by position, which would silently swap the columns o
 another header. Files are therefore grouped by their header, and each group gets its own scan.
 """
 
+import re
+import uuid
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import batched
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.functions.text import csv_fields
+from punctual.functions.text import csv_fields, is_blank
 from punctual.operators.joins import union_all
 from punctual.operators.ranking import number_rows
 from punctual.schemas import (
@@ -26,10 +29,18 @@ from punctual.schemas import (
     LISTING,
     MONTH,
     STRING,
+    TIMESTAMP,
     schema_of,
 )
-from punctual.session import checkpointed, empty_frame, few_listing_tasks, local_frame
-from punctual.sources.folders import Folder, is_file, literal_path, modified_at
+from punctual.session import empty_frame, few_listing_tasks, local_frame, scratch_folder
+from punctual.sources.folders import (
+    LISTING_PAGE,
+    Folder,
+    copy_file,
+    is_file,
+    list_files,
+    literal_path,
+)
 
 # Header names that could clash with the warehouse's own columns are stored behind this prefix.
 _ESCAPE = "csv:"
@@ -38,15 +49,31 @@ _OWN_COLUMNS = (JUNK_COLUMN, "bad_columns", *MONTH)
 # Spark would spread even a few small files over all cores, and each task writes a file of its own.
 _MIN_TASK_BYTES = 2**20
 
+# Spark's readers pass over such a file as hidden or unfinished, or fail on its colon.
+_UNREADABLE_NAME = re.compile(r"^[_.]|:|\._COPYING_$")
+_VISIBLE = r"[^\x00-\x20]"
+
 type Header = tuple[str, ...]
 
 
 class CsvPath(NamedTuple):
-    """The CSV text of one delivery, as a file or as a folder of parts."""
+    """The CSV text of one delivery, as a file or as a folder of parts.
+
+    `label` tells its rows from those of the other paths in a scan.
+    """
 
+    file_id: int
     path: str
+    label: str
     size: int
     header: Header
+    longest_line: int
+    has_control_lines: bool = False
+
+
+def _is_control_line(line: Column) -> Column:
+    """Whether a line isn't blank, but has only tabs or the like. The CSV reader skips it."""
+    return (F.ascii(line) <= 32) & ~is_blank(line) & ~line.rlike(_VISIBLE)
 
 
 def column_of_header(name: str) -> str:
@@ -96,27 +123,28 @@ class Landing(ABC):
         Empty and missing fields are null, surplus fields are dropped, and columns that nobody
         expected are kept. `files` is held in memory and broadcast, so callers bound its length.
         """
-        by_header = defaultdict(list)
+        by_header, csvs = defaultdict(list), self._csv_paths(files)
+        for csv in csvs:
+            by_header[csv.header].append(csv)
         with few_listing_tasks(self.spark):
-            for csv in self._csv_paths(files):
-                by_header[csv.header].append(csv)
             scans = [self._scan(header, by_header[header]) for header in sorted(by_header)]
-        expected = schema_of(_file_id=BIGINT, **dict.fromkeys(FLIGHT_COLUMNS, STRING))
+        expected = schema_of(_label=STRING, **dict.fromkeys(FLIGHT_COLUMNS, STRING))
+        file_names = {file.file_id: file.file_name for file in files}
         names = local_frame(
             self.spark,
-            [(file.file_id, file.file_name) for file in files],
-            schema_of(_file_id=BIGINT, _source_file=STRING),
+            [(csv.label, file_names[csv.file_id]) for csv in csvs],
+            schema_of(_label=STRING, _source_file=STRING),
         )
         rows = union_all([empty_frame(self.spark, expected), *scans])
-        return rows.join(F.broadcast(names), "_file_id").drop("_file_id")
+        return rows.join(F.broadcast(names), "_label").drop("_label")
 
     @abstractmethod
     def _csv_paths(self, files: Sequence[Row]) -> list[CsvPath]:
         """What to scan for these files. An empty file needs no scan."""
 
     @abstractmethod
-    def _scanned_file_id(self) -> Column:
-        """The file_id of a row in a scan of such paths."""
+    def _scanned_label(self) -> Column:
+        """The label of the path that a scanned row comes from."""
 
     def _scan(self, header: Header, csvs: list[CsvPath]) -> DataFrame:
         paths = [literal_path(csv.path) for csv in csvs]
@@ -124,16 +152,23 @@ class Landing(ABC):
         columns = [JUNK_HEADER if name == JUNK_COLUMN else name for name in _columns_of(header)]
         schema = schema_of(**dict.fromkeys(columns, STRING))
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        rows = reader.csv(paths, schema, header=self._paths_hold_header, escape='"')
+        # The parser needs room for a line's surplus fields too, of which there is one per comma.
+        reader.options(maxColumns=max(csv.longest_line for csv in csvs) + 2, escape='"')
+        rows = reader.csv(paths, schema, header=self._paths_hold_header)
+        scans = [rows.withColumn("_label", self._scanned_label())]
+        if skipping := [literal_path(csv.path) for csv in csvs if csv.has_control_lines]:
+            text = reader.schema("value string").text(skipping)
+            skipped = text.where(_is_control_line(text.value))
+            scans.append(skipped.select("value", self._scanned_label()).toDF(columns[0], "_label"))
         return (
-            rows.withColumn("_file_id", self._scanned_file_id())
+            union_all(scans)
             .withColumnRenamed(JUNK_HEADER, JUNK_COLUMN)
             .coalesce(1 + sum(csv.size for csv in csvs) // _MIN_TASK_BYTES)
         )
 
 
 class LandingFolder(Landing):
-    """The files directly in a folder. Spark takes names that start with '_' or '.' as hidden."""
+    """The files directly in a folder, whatever their names. Subfolders never count."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark)
@@ -143,13 +178,11 @@ class LandingFolder(Landing):
         return self._list(self.folder.path)
 
     def lines(self) -> DataFrame:
-        splits = self.spark.read.text(literal_path(self.folder.path)).select(
-            self._scanned_file_id().alias("file_id"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
-        numbered = number_rows(splits, ["file_id"], "split", ["position"], "line_no")
+        filled = self.files().where("file_size > 0").toLocalIterator()
+        scans = [self._lines_of(page) for page in batched(filled, LISTING_PAGE)]
+        if not scans:
+            return empty_frame(self.spark, LINES)
+        numbered = number_rows(union_all(scans), ["file_id"], "split", ["position"], "line_no")
         return numbered.select(LINES.names)
 
     def find(self, target: str) -> DataFrame:
@@ -159,56 +192,61 @@ class LandingFolder(Landing):
         return self._list(path) if is_file(self.spark, path) else empty_frame(self.spark, LISTING)
 
     def _list(self, path: str) -> DataFrame:
-        scan = self.spark.read.load(literal_path(path), format="binaryFile")
-        now = datetime.now(UTC)
-        fields = scan.select(
-            self._scanned_file_id(),
-            F.regexp_replace("path", "^file:", ""),
-            F.substring_index("path", "/", -1),
-            "length",
-            "modificationTime",
-            F.lit(now),
-        )
-        listed = checkpointed(fields.toDF(*LISTING.names))
-        return listed.unionByName(self._empty_files(scan, listed, now))
-
-    def _empty_files(self, scan: DataFrame, listed: DataFrame, now: datetime) -> DataFrame:
-        """A scan gives no row for a file of zero bytes, although it knows the file."""
-        known = local_frame(
-            self.spark,
-            [(_plain_path(uri),) for uri in scan.inputFiles()],
-            schema_of(source_path=STRING),
-        )
-        paths = known.join(listed, "source_path", "left_anti").toLocalIterator()
-        rows = [
-            (None, path, path.rpartition("/")[2], 0, modified_at(self.spark, path), now)
-            for (path,) in paths
-        ]
-        return local_frame(self.spark, rows, LISTING).withColumn(
-            "file_id", F.xxhash64("source_path")
-        )
+        listed = schema_of(source_path=STRING, file_size=BIGINT, modified_at=TIMESTAMP)
+        pages = (local_frame(self.spark, page, listed) for page in list_files(self.spark, path))
+        described = {
+            "file_id": F.xxhash64("source_path"),
+            "file_name": F.substring_index("source_path", "/", -1),
+            "listed_at": F.lit(datetime.now(UTC)),
+        }
+        files = union_all([empty_frame(self.spark, listed), *pages])
+        return files.withColumns(described).select(LISTING.names)
+
+    def _readable_path(self, file: Row) -> str:
+        """The file's path, or that of a copy in the shared folder if Spark can't take its name."""
+        if not _UNREADABLE_NAME.search(file.file_name):
+            return file.source_path
+        copy = f"{scratch_folder(self.spark, 'landing')}/{uuid.uuid4().hex}.csv"
+        copy_file(self.spark, file.source_path, copy)
+        return copy
+
+    def _text_of(self, files: Sequence[Row]) -> tuple[DataFrame, dict[str, int]]:
+        """The lines of files with distinct names, and each file_id by the name that is scanned."""
+        paths = {self._readable_path(file): file.file_id for file in files}
+        reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        with few_listing_tasks(self.spark):
+            text = reader.text(list(map(literal_path, paths))).select(
+                "_metadata.file_path",
+                "_metadata.file_name",
+                "_metadata.file_size",
+                F.col("_metadata.file_block_start").alias("split"),
+                F.monotonically_increasing_id().alias("position"),
+                F.col("value").alias("line_text"),
+            )
+        return text, {path.rpartition("/")[2]: file_id for path, file_id in paths.items()}
+
+    def _lines_of(self, files: Sequence[Row]) -> DataFrame:
+        text, file_ids = self._text_of(files)
+        ids = local_frame(self.spark, file_ids.items(), schema_of(name=STRING, file_id=BIGINT))
+        name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+        return text.withColumn("name", name).join(F.broadcast(ids), "name")
 
     def _csv_paths(self, files: Sequence[Row]) -> list[CsvPath]:
-        paths = [literal_path(file.source_path) for file in files if file.file_size]
-        if not paths:
+        filled = [file for file in files if file.file_size]
+        if not filled:
             return []
+        text, file_ids = self._text_of(filled)
         # Like the CSV reader, look for the header in a file's first split and skip white space.
-        lines = self.spark.read.text(paths).where(
-            F.expr("_metadata.file_block_start = 0") & F.col("value").rlike(r"[^\x00-\x20]")
+        may_be_header = (F.col("split") == 0) & F.col("line_text").rlike(_VISIBLE)
+        header = csv_fields(F.min_by("line_text", F.when(may_be_header, F.col("position"))))
+        described = text.groupBy("file_path", "file_name", "file_size").agg(
+            header, F.max(F.octet_length("line_text")), F.bool_or(_is_control_line(text.line_text))
         )
-        headers = (
-            lines.select("_metadata.file_path", "_metadata.file_size", "value")
-            .withColumn("position", F.monotonically_increasing_id())
-            .groupBy("file_path", "file_size")
-            .agg(csv_fields(F.min_by("value", "position")))
-            .collect()
-        )
-        return [CsvPath(_plain_path(uri), size, tuple(names)) for uri, size, names in headers]
-
-    def _scanned_file_id(self) -> Column:
-        return F.xxhash64("_metadata.file_path")
-
+        return [
+            CsvPath(file_ids[unquote(name)], unquote(uri), name, size, tuple(fields), *lines)
+            for uri, name, size, fields, *lines in described.collect()
+            if fields
+        ]
 
-def _plain_path(uri: str) -> str:
-    parts = urlsplit(uri)
-    return unquote(parts.path if parts.scheme == "file" else uri)
+    def _scanned_label(self) -> Column:
+        return F.col("_metadata.file_name")

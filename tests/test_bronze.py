@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from punctual.audits.landing import malformed_lines
 from punctual.plans import bronze
 from punctual.schemas import LINES, LISTING
-from punctual.session import default_settings
-from punctual.sources import layers
+from punctual.session import checkpointed, default_settings
+from punctual.sources import folders, layers
 from punctual.sources.archive import LandingArchive
-from punctual.sources.folders import Folder
 from punctual.sources.layers import LOG, FileSet, Layer
 from punctual.sources.warehouse import FLIGHTS, Warehouse
 from tests.compare import assert_rows, values
@@ -136,15 +135,36 @@ def test_a_file_that_is_read_in_splits_keeps_its_header_and_line_numbers(warehou
     assert_rows(carriers, [("AA", 800), ("line", 1)])
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_an_archive_is_unpacked_in_parts_on_any_file_system(spark, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(Folder, "mount_path", lambda _: None)
-    content = [" ", "DEST,ORIGIN", *[f"é{number},QAA" for number in range(20)]]
+def test_only_the_files_directly_in_the_folder_count(warehouse, landing, monkeypatch):
+    monkeypatch.setattr(folders, "LISTING_PAGE", 2)
+    names = ["_b.csv", "a.csv", "c; isDirectory=true; modification_time=0.csv", "f_10:00.csv"]
+    for folder in ("year=2017", "folder.csv"):
+        (landing.path / folder).mkdir()
+        landing.deliver(f"{folder}/old.csv", LINE)
+    for name in names:
+        landing.deliver(name, LINE)
+    landing.deliver("_empty:.csv", header=None)
+    content = landing.lines().join(landing.files(), "file_id").where("line_no = 2")
+    assert_rows(content.select("file_name", "line_text"), [(name, LINE) for name in names])
+    assert bronze.ingest_target(warehouse, landing, "f_10:00.csv", at()) == 1
+    assert bronze.ingest(warehouse, landing, at()) == 4
+    assert values(warehouse.bronze.read(FLIGHTS), "_source_file") == names
+    assert values(warehouse.bronze.log(), "file_name") == sorted([*names, "_empty:.csv"])
+
+
+def test_any_number_of_surplus_fields_is_dropped(warehouse, landing):
+    landing.deliver("a.csv", LINE, LINE + "," * 21_000)
+    bronze.ingest(warehouse, landing, at())
+    assert_rows(stored(warehouse, "dep_delay"), [("5",), ("5",)])
+
+
+def test_an_archive_is_unpacked_in_parts_and_no_line_changes(spark):
+    firsts = ["é", "\t", "\ufeff", "\ufeffQBB", '\ufeffsay "hi"']
+    content = [" ", "DEST,ORIGIN", *firsts, *[f"{first},QAA" for first in firsts], "x," * 21_000]
     lines = [{"file_id": 7, "line_no": n, "line_text": text} for n, text in enumerate(content, 1)]
     listing = frame(spark, LISTING, [{"file_id": 7, "file_name": "a.csv"}])
-    archive = LandingArchive(listing, frame(spark, LINES, lines[::-1]), lines_per_part=3)
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        rows = archive.read(listing.collect())
-    assert len(rows.inputFiles()) > 1
-    assert values(rows, "dest") == sorted(f"é{number}" for number in range(20))
+    one_per_part = frame(spark, LINES, lines).repartitionByRange(len(lines), "line_no")
+    rows = LandingArchive(listing, checkpointed(one_per_part)).read(listing.collect())
+    assert len(rows.inputFiles()) == len(content) - 2
+    expected = [(first, origin) for first in firsts for origin in (None, "QAA")]
+    assert_rows(rows.select("dest", "origin"), [*expected, ("x", "x")])
