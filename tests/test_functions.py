@@ -11,7 +11,8 @@ from punctual.functions.dates import clock_hour, is_iso_date, utc_date
 from punctual.functions.events import decode_messages, file_events
 from punctual.functions.numbers import all_decimal, all_numbers, decimal_value, whole_number
 from punctual.functions.text import base_name, csv_field_count, csv_fields
-from punctual.schemas import DOUBLE, LISTING, STRING, TIMESTAMP, schema_of
+from punctual.schemas import DOUBLE, LISTING, MESSAGES, STRING, TIMESTAMP, schema_of
+from tests.compare import assert_rows
 from tests.samples import INF, NAN, at, frame
 
 VALUE = "value"
@@ -89,3 +90,15 @@ def test_a_published_event_decodes_to_its_file(spark):
     events = file_events(frame(spark, LISTING, [listed | {"modified_at": at(1, 0.01)}]))
     decoded = decode_messages(events.select("payload")).drop("payload").first()
     assert tuple(decoded) == (f"{name}:1704067200:9", name, "/in", 1704067260, None)
+
+
+def test_the_size_of_an_unknown_field_never_rejects_an_event(spark):
+    deep = '[{"a":' * 3000 + '"]}"' + "}]" * 3000
+    extras = [f'"n":{"9" * 1001}', f'"deep":{deep}', f'"{"k" * 50_001}":1']
+    faults = [f'"deep":{deep[:-1]}', f'"deep":{deep.replace("}]", "]}")}', f'{extras[0]},"x":NaN']
+    event = '{"event_id":"e","file_name":"é.csv","created_at":7,"source_path":[],%s}'
+    payloads = [*(event % extra for extra in extras + faults), event % extras[0] + "{}"]
+    messages = [{"msg_offset": n, "payload": payload} for n, payload in enumerate(payloads)]
+    decoded = decode_messages(frame(spark, MESSAGES, messages)).drop("msg_time", "payload")
+    valid, malformed = ("e", "é.csv", None, 7, None), (None, None, None, None, "malformed")
+    assert_rows(decoded, [(n, *(valid if n < 3 else malformed)) for n in range(7)])
