@@ -1,24 +1,23 @@
 """The air time to expect of a flight: a line in its distance, corrected for its route."""
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.numbers import decimal_value
-from punctual.operators.joins import join_lookup, total_bytes
+from punctual.operators.joins import join_lookup, size_of
 from punctual.schemas import ROUTE
 from punctual.session import checkpointed
 
-# No flight lasts over a day or goes further than half the globe; such values would bend the line.
-_MAX_MINUTES = 1440
-_MAX_MILES = 12_500
 # The line to go by when there is nothing to learn from, and a distance for flights without one.
 _DEFAULT_LINE = (20.0, 0.125)
 _DEFAULT_MILES = 800.0
 # A route's correction counts half when the route has this many flights.
 _PRIOR_FLIGHTS = 1
 _DECIMALS = 4
+_STEPS = 10_000
 
 
 def reported_minutes() -> Column:
@@ -29,12 +28,18 @@ def reported_minutes() -> Column:
 
 def _miles() -> Column:
     miles = decimal_value(F.col("distance"))
-    return F.when((miles > 0) & (miles <= _MAX_MILES), miles)
+    return F.when(miles > 0, miles)
+
+
+def _quartiles(column: str) -> Column:
+    """The three quartiles to a part in 10,000. Rounding keeps the histogram behind them small."""
+    logarithms = F.percentile(F.rint(F.log(column) * _STEPS) / _STEPS, [0.25, 0.5, 0.75])
+    return F.transform(logarithms, F.exp)
 
 
 @dataclass(frozen=True)
 class AirTimeModel:
-    """`routes` has the flights, mean minutes and mean miles of each route that was learned from."""
+    """`routes` has the flights, median minutes and median miles of each known route."""
 
     intercept: float
     minutes_per_mile: float
@@ -44,29 +49,28 @@ class AirTimeModel:
 
     @classmethod
     def fit(cls, flights: DataFrame) -> "AirTimeModel":
-        """Learn from the flights that report an air time, in one pass over them."""
+        """Learn from all flights that report an air time.
+
+        The line joins the lower quartiles of distance and time to their upper ones, and routes are
+        described by medians. So wild values bend nothing, and none has to be cut off.
+        """
+        known = flights.select(
+            *ROUTE, reported_minutes().alias("minutes"), _miles().alias("miles")
+        ).where("minutes IS NOT NULL")
         routes = checkpointed(
-            flights.select(*ROUTE, reported_minutes().alias("minutes"), _miles().alias("miles"))
-            .where(F.col("minutes") <= _MAX_MINUTES)
-            .groupBy(*ROUTE)
-            .agg(
+            known.groupBy(*ROUTE).agg(
                 F.count("*").alias("_n"),
-                F.avg("minutes").alias("_minutes"),
-                F.avg("miles").alias("_miles"),
+                _quartiles("minutes")[1].alias("_minutes"),
+                _quartiles("miles")[1].alias("_miles"),
             )
         )
-        terms = ["_miles", "_minutes", "_miles * _miles", "_miles * _minutes"]
-        measured = "FILTER (WHERE _miles IS NOT NULL)"
-        means = [f"sum(_n * {term}) {measured} / sum(_n) {measured}" for term in terms]
-        size, overall, x, y, xx, xy = routes.agg(
-            total_bytes(routes), F.expr("sum(_n * _minutes) / sum(_n)"), *map(F.expr, means)
-        ).first()
-        if x is None:
-            line = _DEFAULT_LINE if overall is None else (overall, 0.0)
-            return cls(*line, _DEFAULT_MILES, routes, size)
-        spread = xx - x * x
-        slope = (xy - x * y) / spread if spread > 1 else _DEFAULT_LINE[1]
-        return cls(y - slope * x, slope, x, routes, size)
+        minutes, miles = known.agg(_quartiles("minutes"), _quartiles("miles")).first()
+        if miles is None:
+            line = _DEFAULT_LINE if minutes is None else (minutes[1], 0.0)
+            return cls(*line, _DEFAULT_MILES, routes, size_of(routes))
+        spread = miles[2] - miles[0]
+        slope = (minutes[2] - minutes[0]) / spread if spread > 1 else _DEFAULT_LINE[1]
+        return cls(minutes[1] - slope * miles[1], slope, miles[1], routes, size_of(routes))
 
     def fill(self, flights: DataFrame) -> DataFrame:
         """The flights with reported_minutes, expected_minutes (always positive) and filled_minutes.
@@ -80,7 +84,8 @@ class AirTimeModel:
         route_miles = F.coalesce("_miles", _miles(), F.lit(self.typical_miles))
         trust = F.col("_n") / (F.col("_n") + _PRIOR_FLIGHTS)
         correction = F.zeroifnull(trust * (F.col("_minutes") - on_line(route_miles)))
-        expected = on_line(F.coalesce(_miles(), route_miles)) + correction
+        estimate = on_line(F.coalesce(_miles(), route_miles)) + correction
+        expected = F.least(estimate, F.lit(sys.float_info.max))
         return (
             join_lookup(flights, self.routes, ROUTE, "left", self.routes_size)
             .withColumn("reported_minutes", reported_minutes())

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from punctual.models import queries
+from punctual.models.air_time import AirTimeModel
 from punctual.models.clusters import FEATURES, route_clusters
 from punctual.models.deliveries import unusual_deliveries
 from punctual.schemas import BRONZE, FLIGHT_COLUMNS, ROUTE
@@ -65,6 +66,14 @@ def test_air_times_are_five_times_closer_than_the_mean(spark, large, training):
     assert result.filled_minutes.equals(reported.fillna(result.expected_minutes))
 
 
+def test_air_times_of_any_length_are_learnt_and_wild_ones_bend_nothing(spark):
+    slow = [flight(distance=f"{miles}", air_time=f"{miles / 8}") for miles in range(13_000, 14_100)]
+    wild = [flight(distance="1e300", air_time="2"), flight(distance="9", air_time="1e300")] * 9
+    model = AirTimeModel.fit(silver(spark, slow + wild))
+    filled = model.fill(silver(spark, [*slow, flight(origin="QZZ", distance="800", air_time="100")]))
+    assert all(abs(row.expected_minutes - row.reported_minutes) < 9 for row in filled.collect())
+
+
 def test_the_forecast_beats_the_overall_mean(spark, large, training):
     result = queries.carrier_month_forecast(spark, large).toArrow().to_pandas()
     assert len(result) == 12 * training.dropna(subset="dep_delay").op_carrier.nunique()
