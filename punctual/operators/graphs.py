@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement, cycle
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctual.operators.joins import fitted, join_lookup, per_key, size_of, union_all
+from punctual.operators.joins import join_lookup, per_key, size_of, union_all
 from punctual.session import checkpointed
 
 _RANK_STEPS = 8
@@ -30,16 +30,17 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     iteration is slow on a network with cut-off parts, so the iterates of each query are
     extrapolated to the next starting point, which takes about a third of the steps.
     """
-    share = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
-    flows = links.select(F.col("source").alias("node"), "target", share.alias("share"))
+    totals = per_key(links, ["source"], F.sum("weight").alias("total"))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    flows = links.join(totals, "source").select(F.col("source").alias("node"), "target", share)
     # A link without a share from each node to itself carries the node's earlier iterates along.
     stays = _nodes(links).withColumn("target", F.col("node"))
     moves = checkpointed(union_all([flows, stays]))
     moves_size = size_of(moves)
     scores = moves.where("share IS NULL").select("node", F.lit(1 / (1 - damping)).alias("score"))
     while moves_size:
-        iterates = checkpointed(_iterate(fitted(scores, moves_size), moves, moves_size))
-        change, weights = _extrapolation(fitted(iterates, moves_size))
+        iterates = checkpointed(_iterate(scores, moves, moves_size))
+        change, weights = _extrapolation(iterates)
         mix = " + ".join(f"{weight!r}D * x[{step + 1}]" for step, weight in enumerate(weights))
         scores = iterates.selectExpr("node", f"greatest({mix}, 1D) AS score")
         if change <= tolerance:

@@ -9,9 +9,6 @@ from punctual.functions.text import quoted
 from punctual.session import local_frame
 
 BROADCAST_BYTES = 64 * 2**20
-SALTS = 32
-# Spark gives a shuffle's output of this size to one or two tasks anyway.
-SINGLE_TASK_BYTES = 2 * 2**20
 
 # No key outside the hottest this many can hold more than that fraction of a table's rows.
 _HOT_KEYS = 20_000
@@ -38,11 +35,6 @@ def fits_broadcast(size: int) -> bool:
     return size <= BROADCAST_BYTES
 
 
-def fitted(rows: DataFrame, size: int) -> DataFrame:
-    """Keep a tiny table in one partition, which spares a long chain of steps all its shuffles."""
-    return rows.coalesce(1) if size <= SINGLE_TASK_BYTES else rows
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

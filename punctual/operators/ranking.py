@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.operators.joins import SALTS
-
 type Order = Sequence[Column | str]
 
 _RANK_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_SALTS = 1024
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:
@@ -24,7 +23,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: in
         return candidates.withColumn("place", place).where(f"place <= {limit:d}")
 
     if limit > int(rows.sparkSession.conf.get(_RANK_LIMIT_SETTING)):
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS**2)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
         rows = first(salted, [*group, "_salt"]).drop("_salt", "place")
     return first(rows, group)
 
@@ -34,19 +33,26 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> Data
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], section: str, order: Order, name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    section: str,
+    order: Order,
+    name: str,
+    weight: str | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1, without bringing a whole group together.
 
     `section` is a column that cuts a group into pieces of bounded size and never decreases along
-    `order`. Pieces are numbered on their own and then shifted by the sizes of the earlier ones.
+    `order`. Pieces are numbered on their own and then shifted by the sizes of the earlier ones. A
+    row with a `weight` stands for that many rows, and gets the number of the last of them.
     """
-    piece = [*group, section]
-    so_far = Window.partitionBy(*group).orderBy(section)
+    piece, size = [*group, section], F.sum(weight) if weight else F.count("*")
+    so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy(section))
     offsets = (
         rows.groupBy(*piece)
-        .count()
-        .select(*piece, (F.sum("count").over(so_far) - F.col("count")).alias("_offset"))
+        .agg(size.alias("_size"))
+        .select(*piece, (so_far - F.col("_size")).alias("_offset"))
     )
-    number = F.col("_offset") + F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
+    within = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    number = F.col("_offset") + size.over(within)
     return rows.join(offsets, piece).withColumn(name, number).drop("_offset")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from punctual.functions.dates import month_index, utc_date
 from punctual.functions.flights import LATE_MINUTES, dated, is_flagged, is_late, is_on_time
 from punctual.functions.numbers import finite, is_finite
-from punctual.operators.joins import fitted, size_of
+from punctual.operators.joins import join_lookup, per_key, size_of
 from punctual.operators.ranking import top_per_group
 from punctual.schemas import CARRIER_MONTH, CAUSE_DELAYS, MONTH, ROUTE, ROUTE_YEAR
 from punctual.session import checkpointed
@@ -148,25 +148,30 @@ def route_adjusted_delay(flights: DataFrame, sweeps: int = 10) -> DataFrame:
     """
     keyed = dated(flights, "op_carrier", *ROUTE)
     cells = checkpointed(delay_totals(keyed, "arr_delay", "op_carrier", *ROUTE_YEAR))
+    sizes = {key: size_of(cells.select(*key).distinct()) for key in (ROUTE_YEAR, _CARRIER_YEAR)}
 
-    def mean_without(effect: str, group: tuple[str, ...]) -> Column:
-        window = f"OVER (PARTITION BY {', '.join(group)})"
-        return F.expr(f"sum(minutes - n * {effect}) {window} / sum(n) {window}")
+    def effects(key: tuple[str, ...], other_key: tuple[str, ...], others: DataFrame) -> DataFrame:
+        # With its effect, a row is less than twice as large as its key.
+        known = join_lookup(cells, others, other_key, lookup_size=2 * sizes[other_key])
+        return per_key(known, key, F.expr("sum(minutes - n * effect) / sum(n) AS effect"))
 
-    cells = fitted(cells, size_of(cells)).withColumn("carrier_effect", F.lit(0.0))
-    for _ in range(sweeps):
-        cells = cells.withColumn("route_effect", mean_without("carrier_effect", ROUTE_YEAR))
-        cells = cells.withColumn("carrier_effect", mean_without("route_effect", _CARRIER_YEAR))
     carriers = cells.groupBy(*_CARRIER_YEAR).agg(
-        F.sum("n").alias("n"),
-        F.sum("minutes").alias("minutes"),
-        F.max("carrier_effect").alias("effect"),
+        F.sum("n").alias("n"), F.sum("minutes").alias("minutes")
     )
-    return carriers.select(
-        *_CARRIER_YEAR,
-        F.col("n").alias("arrivals"),
-        F.expr("minutes / n AS raw_delay"),
-        (mean_without("0", ("flight_year",)) + F.col("effect")).alias("adjusted_delay"),
+    carrier_effects = carriers.select(*_CARRIER_YEAR, F.lit(0.0).alias("effect"))
+    for _ in range(sweeps):
+        route_effects = effects(ROUTE_YEAR, _CARRIER_YEAR, carrier_effects)
+        carrier_effects = checkpointed(effects(_CARRIER_YEAR, ROUTE_YEAR, route_effects))
+    years = carriers.groupBy("flight_year").agg(F.expr("sum(minutes) / sum(n) AS overall"))
+    return (
+        carriers.join(carrier_effects, list(_CARRIER_YEAR))
+        .join(years, "flight_year")
+        .selectExpr(
+            *_CARRIER_YEAR,
+            "n AS arrivals",
+            "minutes / n AS raw_delay",
+            "overall + effect AS adjusted_delay",
+        )
     )
 
 

@@ -1,10 +1,11 @@
 """Reports on the route network. Flights are reduced to routes once; only routes are iterated on."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.flights import dated, is_flagged, is_on_time
 from punctual.operators.graphs import best_paths, connected_components, page_rank
+from punctual.operators.joins import per_key
 from punctual.schemas import MONTH
 from punctual.session import checkpointed
 
@@ -38,9 +39,10 @@ def airport_ranks(flights: DataFrame, damping: float = 0.85) -> DataFrame:
 def monthly_components(flights: DataFrame) -> DataFrame:
     """For each month, the connected network that each airport belongs to, and its size."""
     routes = dated(_flown(flights)).select(*MONTH, "source", "target").distinct()
-    size = F.count("*").over(Window.partitionBy(*MONTH, "component")).cast("int")
-    return connected_components(routes, MONTH).select(
-        *MONTH, F.col("node").alias("airport"), "component", size.alias("component_size")
+    airports, network = connected_components(routes, MONTH), [*MONTH, "component"]
+    sizes = per_key(airports, network, F.count("*").cast("int").alias("component_size"))
+    return airports.join(sizes, network).select(
+        *MONTH, F.col("node").alias("airport"), "component", "component_size"
     )
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from punctual.functions.flights import LATE_MINUTES, dated, filled, is_flagged, is_late
 from punctual.functions.numbers import decimal_value, finite, is_finite
-from punctual.operators.ranking import top_per_group
+from punctual.operators.joins import per_key
+from punctual.operators.ranking import number_rows, top_per_group
 from punctual.schemas import FLIGHT_KEY, ROUTE, ROUTE_YEAR, SERVICE
 from punctual.session import checkpointed
 
@@ -68,7 +69,7 @@ def delay_percentiles(flights: DataFrame) -> DataFrame:
     """The exact median and tail arrival delays per route and year, each a delay that occurred.
 
     They are read off a histogram, so a route's rows never meet in one task: only its distinct
-    delays do.
+    delays around one minute do.
     """
     histogram = (
         dated(flights, *ROUTE)
@@ -76,11 +77,10 @@ def delay_percentiles(flights: DataFrame) -> DataFrame:
         .groupBy(*ROUTE_YEAR, "arr_delay")
         .count()
     )
-    ascending = Window.partitionBy(*ROUTE_YEAR).orderBy("arr_delay")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cumulative = histogram.withColumns(
-        {"reached": F.sum("count").over(ascending), "arrivals": F.sum("count").over(whole)}
-    )
+    by_minute = checkpointed(histogram.withColumn("minute", F.rint("arr_delay")))
+    arrivals = per_key(by_minute, ROUTE_YEAR, F.sum("count").alias("arrivals"))
+    numbered = number_rows(by_minute, ROUTE_YEAR, "minute", ["arr_delay"], "reached", "count")
+    cumulative = numbered.join(arrivals, list(ROUTE_YEAR))
     percentiles = [
         F.expr(f"min(arr_delay) FILTER (WHERE reached * 100 >= arrivals * {p}) AS p{p}_delay")
         for p in PERCENTILES

@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from punctual.operators.joins import join_lookup
 from punctual.operators.ranking import top_per_group
+from punctual.session import checkpointed
+
+_CERTAINTY = 40
 
 
 def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
@@ -16,28 +20,51 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> Da
     values = rows.columns
     # A hash skips nulls, so their positions are hashed as well.
     row_hash = F.xxhash64(F.lit(seed), *values, *map(F.isnull, values))
+    hashed = rows.withColumns({"_hash": row_hash, "_stratum": F.to_json(F.struct(stratum))})
+    totals = checkpointed(
+        rows.groupBy(stratum)
+        .agg(F.count("*").alias("_total"))
+        .select(F.to_json(F.struct(stratum)).alias("_stratum"), "_total")
+    )
     distinct = (
-        rows.groupBy(*values)
+        join_lookup(hashed, _contenders(hashed, totals, size, seed), ["_hash"], "left_semi")
+        .groupBy(*values, "_hash", "_stratum")
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_hash", row_hash)
         .withColumn("_first_time", _wait(F.lit(0)))
     )
     # A row whose first copy doesn't come up in time has no other copy that does.
     candidates = top_per_group(distinct, [stratum], ["_first_time"], size)
-    draws = candidates.select(*values, F.explode(_earliest_times(size)).alias("_time"))
-    totals = rows.groupBy(F.col(stratum).alias("_stratum")).agg(F.count("*").alias("_total"))
+    draws = candidates.withColumn("_time", F.explode(_earliest_times(size)))
     weight = F.col("_total") / F.least("_total", F.lit(size))
     return (
         top_per_group(draws, [stratum], ["_time"], size)
-        .join(totals, F.col(stratum).eqNullSafe(F.col("_stratum")))
+        .join(totals, "_stratum")
         .select(*values, weight.alias("sample_weight"))
     )
 
 
+def _contenders(hashed: DataFrame, totals: DataFrame, size: int, seed: int) -> DataFrame:
+    """The hashes of the rows that may be drawn. Their number hardly grows with a stratum.
+
+    By a deadline, over twice as many rows as needed are expected to have come up. A row meets it
+    if it has enough copies for its first wait. Each copy names it with a chance so high that, with
+    that many, all stay silent with a chance below exp(-_CERTAINTY).
+    """
+    expected_share = F.least(2 * (size + 2 * _CERTAINTY) / F.col("_total"), F.lit(1.0))
+    deadline = F.coalesce(-F.log1p(-expected_share), F.lit(float("inf")))
+    speaks = F.rand(seed) * _exponential(F.lit(0)) <= _CERTAINTY * deadline
+    counted = join_lookup(hashed.select("_hash", "_stratum"), totals, ["_stratum"])
+    return checkpointed(counted.where(speaks).select("_hash").distinct())
+
+
+def _exponential(drawn: Column) -> Column:
+    bits = F.shiftrightunsigned(F.xxhash64("_hash", drawn.cast("bigint")), 11)
+    return -F.log((bits + 1) / 2.0**53)
+
+
 def _wait(drawn: Column) -> Column:
     """While k copies of a row are left, the next comes up after an exponential time of rate k."""
-    bits = F.shiftrightunsigned(F.xxhash64("_hash", drawn.cast("bigint")), 11)
-    return -F.log((bits + 1) / 2.0**53) / (F.col("_copies") - drawn)
+    return _exponential(drawn) / (F.col("_copies") - drawn)
 
 
 def _earliest_times(size: int) -> Column:
