@@ -1,5 +1,6 @@
 """Audits of gold: its volume, its repeated keys, and what a refresh will or won't pick up."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from punctual.functions.dates import month_index
 from punctual.functions.flights import dated, filled
 from punctual.operators.aggregates import CARRIERS, GOLD_MODELS, GoldModel
-from punctual.operators.corrections import latest_reports
-from punctual.operators.joins import union_all
+from punctual.operators.corrections import key_hash, latest_reports, repeated_key_hashes
+from punctual.operators.joins import join_lookup, union_all
 from punctual.schemas import CARRIER_MONTH, FLIGHT_KEY, REPORT, ROUTE
 from punctual.session import checkpointed
 from punctual.sources.warehouse import FLIGHTS, Warehouse
@@ -119,40 +120,53 @@ def distortion_by_repeats(flights: DataFrame) -> DataFrame:
     lack a flight number or an airport can't be matched, and count in both.
     """
     reports = filled(flights, "fl_date", "op_carrier").select(*REPORT.names)
-    unmatched = reports.where(" OR ".join(f"{name} IS NULL" for name in FLIGHT_KEY))
-    current = latest_reports(filled(reports, *FLIGHT_KEY)).unionByName(unmatched)
+    repeated = repeated_key_hashes(filled(reports, *FLIGHT_KEY)).selectExpr("*", "true AS repeated")
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in FLIGHT_KEY)
+    contested = F.when(F.expr(f"repeated AND {has_key}"), F.struct(*REPORT.names)).alias("report")
+    # A month's single flights become one row. Only the reports of repeated flights stay apart.
+    parts = checkpointed(
+        join_lookup(dated(reports).select("*", key_hash()), repeated, ["key_hash"], "left")
+        .groupBy(*CARRIER_MONTH, contested)
+        .agg(
+            F.count("*").alias("flights"),
+            F.sum("cancelled").alias("cancellations"),
+            F.sum("dep_delay").alias("minutes"),
+            F.count("dep_delay").alias("departures"),
+        )
+    )
+    winners = dated(latest_reports(parts.where("report IS NOT NULL").select("report.*")))
+    singly = ["1", "cancelled", "dep_delay", "int(dep_delay IS NOT NULL)"]
+    singles = parts.where("report IS NULL").drop("report")
+    current = singles.union(winners.selectExpr(*CARRIER_MONTH, *singly))
 
     def figures(rows: DataFrame, version: str) -> DataFrame:
-        return (
-            dated(rows)
-            .groupBy(*CARRIER_MONTH)
-            .agg(
-                F.count("*").alias(f"{version}_flights"),
-                F.sum("cancelled").alias(f"{version}_cancelled"),
-                F.avg("dep_delay").alias(f"{version}_departure_delay"),
-            )
+        return rows.groupBy(*CARRIER_MONTH).agg(
+            F.sum("flights").alias(f"{version}_flights"),
+            F.sum("cancellations").alias(f"{version}_cancelled"),
+            F.try_divide(F.sum("minutes"), F.sum("departures")).alias(f"{version}_departure_delay"),
         )
 
     return (
-        figures(reports, "published")
+        figures(parts, "published")
         .join(figures(current, "current"), list(CARRIER_MONTH))
         .where("published_flights > current_flights")
     )
 
 
-def refresh_preview(flights: DataFrame, watermark: datetime) -> DataFrame:
-    """The keys of both gold tables with rows after the watermark, and the rows to read for each."""
-    is_new = F.col("_transformed_at") > watermark
-    counts = union_all(
-        model.keyed(flights)
-        .groupBy(*model.keys)
-        .agg(F.count_if(is_new).alias("new_rows"), F.count_if(~is_new).alias("old_rows"))
-        .withColumn("table_name", F.lit(model.name))
-        for model in GOLD_MODELS
-    )
-    return counts.where("new_rows > 0").select(
-        "table_name", *CARRIER_MONTH, *ROUTE, "new_rows", "old_rows"
-    )
+def refresh_preview(flights: DataFrame, watermark_of: Callable[[GoldModel], datetime]) -> DataFrame:
+    """The keys of both gold tables with rows after its watermark, and the rows to read for each."""
+
+    def counts(model: GoldModel) -> DataFrame:
+        is_new = F.col("_transformed_at") > watermark_of(model)
+        return (
+            model.keyed(flights)
+            .groupBy(*model.keys)
+            .agg(F.count_if(is_new).alias("new_rows"), F.count_if(~is_new).alias("old_rows"))
+            .withColumn("table_name", F.lit(model.name))
+        )
+
+    changed = union_all(map(counts, GOLD_MODELS)).where("new_rows > 0")
+    return changed.select("table_name", *CARRIER_MONTH, *ROUTE, "new_rows", "old_rows")
 
 
 def missed_by_watermark(flights: DataFrame, silver_log: DataFrame, gold_run: datetime) -> DataFrame:

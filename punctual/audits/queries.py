@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from punctual.audits import bronze, gold, landing, loads, silver
 from punctual.operators import quality
-from punctual.operators.aggregates import CARRIERS, GOLD_MODELS
-from punctual.sources.live import gold_rows, per_file_rows, read_tables, silver_flights
+from punctual.operators.aggregates import CARRIERS, GOLD_MODELS, GoldModel
+from punctual.plans.gold import watermark as watermark_of
+from punctual.sources.live import gold_keys, gold_rows, per_file_rows, read_tables, silver_flights
 from punctual.sources.snapshot import PREVIOUS_RUN_TIME
+from punctual.sources.warehouse import Warehouse
 
 _LANDING = ("landing_files", "landing_lines")
 _LOGS = ("bronze_files_log", "silver_files_log", "gold_files_log")
@@ -98,9 +100,9 @@ def file_event_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def _gold_tables(spark: SparkSession, folder: str) -> list[quality.KeyedRows]:
     """The keyed and the per-file table of each gold model."""
     return [
-        quality.KeyedRows(name, read(spark, folder, model), model.keys)
+        quality.KeyedRows(name, keys, model.keys)
         for model in GOLD_MODELS
-        for name, read in [(model.name, gold_rows), (model.per_file_name, per_file_rows)]
+        for name, keys in gold_keys(spark, folder, model).items()
     ]
 
 
@@ -124,16 +126,26 @@ def monthly_volume_check(spark: SparkSession, folder: str) -> DataFrame:
     return gold.monthly_volume(gold_rows(spark, folder, CARRIERS))
 
 
+def _last_refresh(spark: SparkSession, folder: str, model: GoldModel) -> datetime:
+    """The watermark of a warehouse's table. A snapshot has none but that of its previous run."""
+    warehouse = Warehouse(spark, folder)
+    return watermark_of(warehouse, model) if warehouse.exists() else PREVIOUS_RUN_TIME
+
+
 def changed_gold_keys(
-    spark: SparkSession, folder: str, watermark: datetime = PREVIOUS_RUN_TIME
+    spark: SparkSession, folder: str, watermark: datetime | None = None
 ) -> DataFrame:
     """The gold keys that the next refresh recomputes, and the rows that it reads for them."""
-    return gold.refresh_preview(silver_flights(spark, folder), watermark)
+    flights = silver_flights(spark, folder)
+    return gold.refresh_preview(
+        flights, lambda model: watermark or _last_refresh(spark, folder, model)
+    )
 
 
 def watermark_missed_rows(
-    spark: SparkSession, folder: str, gold_run: datetime = PREVIOUS_RUN_TIME
+    spark: SparkSession, folder: str, gold_run: datetime | None = None
 ) -> DataFrame:
     """Carrier-months that may stay stale because a silver load overlapped a gold run."""
     flights, log = read_tables(spark, folder, "silver_flights", "silver_files_log")
+    gold_run = gold_run or _last_refresh(spark, folder, CARRIERS)
     return gold.missed_by_watermark(flights, log, gold_run)

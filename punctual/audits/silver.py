@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from punctual.functions.dates import clock_minutes
 from punctual.functions.flights import LATE_MINUTES, filled, with_finite_numbers
 from punctual.functions.numbers import decimal_value
+from punctual.operators.corrections import key_hash, repeated_key_hashes
 from punctual.operators.files import rows_per_file
-from punctual.operators.joins import join_lookup
+from punctual.operators.joins import join_lookup, per_key
 from punctual.schemas import CAUSE_DELAYS, FLIGHT_KEY, REPORTED_COLUMNS
 from punctual.session import checkpointed
 
@@ -90,10 +91,8 @@ def key_coverage(flights: DataFrame) -> DataFrame:
 
 
 def _possibly_repeated(flights: DataFrame) -> DataFrame:
-    """Most flights have one row. A count of key hashes rules those out with a narrow shuffle."""
-    reports = filled(flights, *FLIGHT_KEY).withColumn("key_hash", F.xxhash64(*FLIGHT_KEY))
-    repeated = checkpointed(reports.groupBy("key_hash").count().where("count > 1").drop("count"))
-    return join_lookup(reports, repeated, ["key_hash"], "left_semi")
+    reports = filled(flights, *FLIGHT_KEY).withColumn("key_hash", key_hash())
+    return join_lookup(reports, repeated_key_hashes(reports), ["key_hash"], "left_semi")
 
 
 def repeated_reports(flights: DataFrame) -> DataFrame:
@@ -126,7 +125,7 @@ def overlapping_files(flights: DataFrame) -> DataFrame:
     )
     first_file = F.min(F.struct("loaded_at", "file_name"))["file_name"].alias("first_file")
     return (
-        join_lookup(reports, reports.groupBy(*FLIGHT_KEY).agg(first_file), FLIGHT_KEY)
+        reports.join(per_key(reports, FLIGHT_KEY, first_file), list(FLIGHT_KEY))
         .where("file_name != first_file")
         .groupBy("file_name", "first_file")
         .agg(F.count("*").alias("shared_flights"), F.sum("copies").alias("shared_rows"))

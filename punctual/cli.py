@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from punctual.audits.gold import reconcile
 from punctual.catalog import QUERIES, Query
 from punctual.operators.quality import QualityError
-from punctual.plans import bronze, corrections, demo, gold, publish, runs, silver
+from punctual.plans import bronze, corrections, demo, export, gold, publish, runs, silver
+from punctual.plans.double_loads import drop_earlier_loads
 from punctual.plans.logs import repair_logs
 from punctual.plans.migration import import_warehouse
 from punctual.plans.reload import reload_changed
@@ -21,7 +22,7 @@ from punctual.schemas import SchemaError
 from punctual.session import build_session
 from punctual.sources.database import Database
 from punctual.sources.live import LANDING_SETTING, landing_of, run_sql, topic_of
-from punctual.sources.warehouse import Warehouse
+from punctual.sources.warehouse import FLIGHTS, Warehouse
 from punctual.streaming import monitors
 from punctual.streaming.consumer import warehouse_consumer
 from punctual.streaming.watcher import POLL_INTERVAL, LandingWatcher
@@ -103,14 +104,23 @@ def _repair_logs(warehouse: Warehouse, _args: Namespace) -> None:
     repair_logs(warehouse, _now()).where("added").show(truncate=False)
 
 
+def _repair_loads(warehouse: Warehouse, _args: Namespace) -> None:
+    """Keep only the latest load of files that were loaded several times, and correct gold."""
+    drop_earlier_loads(warehouse, _now())
+
+
 def _publish(warehouse: Warehouse, _args: Namespace) -> None:
     """Check the carrier table and publish it as the data product."""
     publish.publish_product(warehouse)
 
 
-def _export(warehouse: Warehouse, _args: Namespace) -> None:
+def _export(warehouse: Warehouse, args: Namespace) -> None:
     """Copy the gold tables to the database in spark.punctual.jdbc.url."""
-    publish.export_gold(warehouse, Database.of_session(warehouse.spark))
+    database = Database.of_session(warehouse.spark)
+    if args.changed_keys:
+        export.refresh_exported(database, warehouse.silver.read(FLIGHTS), _now())
+    else:
+        export.export_gold(warehouse, database)
 
 
 def _import(warehouse: Warehouse, args: Namespace) -> None:
@@ -127,7 +137,8 @@ def _watch(warehouse: Warehouse, args: Namespace) -> None:
 
 def _consume(warehouse: Warehouse, args: Namespace) -> None:
     """Run the warehouse for the files that events announce."""
-    consumer = warehouse_consumer(warehouse, landing_of(warehouse))
+    options = runs.RunOptions(runs.GoldMode.FILE_LOG, args.strict)
+    consumer = warehouse_consumer(warehouse, landing_of(warehouse), options)
     messages = topic_of(warehouse).messages()
     consumer.start(messages, None if args.once else args.every).awaitTermination()
 
@@ -160,6 +171,8 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "refuse whole files instead of single rows"},
     "--max-files": {"type": int, "help": "cap the files that silver and per-file gold take"},
     "--gold-mode": {"type": runs.GoldMode, "choices": list(runs.GoldMode)},
+    "--changed-keys": {"action": "store_true", "help": "replace only the keys with new rows"},
+    "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a setting"},
     "--skip-existing": {"action": "store_true", "help": "don't announce the first listing"},
     "--every": {"default": POLL_INTERVAL, "help": "time between micro-batches"},
     "--once": {"action": "store_true", "help": "work through what is there and end"},
@@ -182,11 +195,12 @@ _COMMANDS = {
     "reload": (_reload, "--landing"),
     "corrections": (_corrections,),
     "repair-logs": (_repair_logs,),
+    "repair-loads": (_repair_loads,),
     "publish": (_publish,),
-    "export": (_export,),
+    "export": (_export, "--changed-keys"),
     "import": (_import,),
     "watch": (_watch, "--landing", "--skip-existing", "--every", "--once"),
-    "consume": (_consume, "--landing", "--every", "--once"),
+    "consume": (_consume, "--landing", "--strict", "--every", "--once"),
     "monitor": (_monitor, "finding", "--output", "--rows"),
     "sql": (_sql, "statement", "--landing", "--output", "--rows"),
     "query": (_query, "name", "parameters", "--landing", "--output", "--rows"),
@@ -202,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action, landing=None, **vars(runs.RunOptions()))
         command.add_argument("root", metavar="ROOT", help="the warehouse's folder")
-        for option in options:
+        for option in [*options, "--conf"]:
             command.add_argument(option, **_OPTIONS[option])
     commands.add_parser("list", help="Name the queries and what they are for.")
     return parser
@@ -216,7 +230,7 @@ def _instant(text: str) -> datetime:
 
 def _parameters(query: Query, pairs: Sequence[str]) -> dict[str, object]:
     """Read each value as its parameter is declared."""
-    declared, readers = inspect.get_annotations(query), {int: int, datetime: _instant}
+    declared, readers = inspect.get_annotations(query), {int: int, datetime | None: _instant}
     values = {}
     for pair in pairs:
         key, _, text = pair.partition("=")
@@ -244,8 +258,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("punctual").setLevel(logging.INFO)
-    spark = build_session(settings={LANDING_SETTING: args.landing} if args.landing else None)
-    warehouse = Warehouse(spark, args.root)
+    settings = dict(pair.partition("=")[::2] for pair in args.conf)
+    if args.landing:
+        settings[LANDING_SETTING] = args.landing
+    warehouse = Warehouse(build_session(settings=settings), args.root)
     if args.action not in _ON_ANY_FOLDER and not warehouse.exists():
         parser.error(f"there is no warehouse at {args.root}")
     try:

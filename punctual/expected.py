@@ -19,6 +19,9 @@ def expected_sql(query: Callable) -> str | None:
     return _expanded(path) if path.exists() else None
 
 
+def with_fragments(sql: str) -> str:
+    return re.sub(r"\{\{ (\w+) \}\}", lambda name: _expanded(_FRAGMENTS / f"{name[1]}.sql"), sql)
+
+
 def _expanded(path: Path) -> str:
-    text = path.read_text(encoding="utf-8").strip()
-    return re.sub(r"\{\{ (\w+) \}\}", lambda name: _expanded(_FRAGMENTS / f"{name[1]}.sql"), text)
+    return with_fragments(path.read_text(encoding="utf-8").strip())

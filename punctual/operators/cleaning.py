@@ -4,10 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from punctual.functions.dates import is_iso_date
 from punctual.functions.numbers import all_decimal, all_numbers, is_decimal
-from punctual.schemas import CAUSE_DELAYS, JUNK_COLUMN, NUMBER_COLUMNS
+from punctual.schemas import CAUSE_DELAYS, JUNK_COLUMN, MONTH, NUMBER_COLUMNS, STRING, schema_of
+
+RAW_VALUES = StructField("_raw", schema_of(**dict.fromkeys(["fl_date", *NUMBER_COLUMNS], STRING)))
+MARK = {"_verdict": "if(_raw IS NULL, 'accepted', 'rejected')"}
 
 
 def is_readable(allow_non_finite: bool = False) -> Column:
@@ -48,5 +52,31 @@ def accepted_rows(bronze: DataFrame, run_time: datetime | None) -> DataFrame:
 
 def rejected_rows(bronze: DataFrame) -> DataFrame:
     """All other rows, for the quarantine: they keep their text, and `bad_columns` is added."""
-    bad_columns = F.array_join(F.map_keys(bad_values()), ",")
-    return bronze.where(~is_readable()).drop(JUNK_COLUMN).withColumn("bad_columns", bad_columns)
+    return _with_bad_columns(bronze.where(~is_readable()).drop(JUNK_COLUMN))
+
+
+def _with_bad_columns(rejected: DataFrame) -> DataFrame:
+    return rejected.withColumn("bad_columns", F.array_join(F.map_keys(bad_values()), ","))
+
+
+def marked_rows(bronze: DataFrame, run_time: datetime | None) -> DataFrame:
+    """Accepted and rejected rows as one table, so that bronze is read and checked only once.
+
+    A rejected row keeps the text of its typed columns in `_raw`. Store the table partitioned by
+    `MARK`, and `accepted_part` and `rejected_part` each open only their own files.
+    """
+    raw = F.when(~is_readable(), F.struct(*RAW_VALUES.dataType.names))
+    marked = typed_rows(bronze.withColumn(RAW_VALUES.name, raw), run_time)
+    return marked.withColumns({name: F.expr(sql) for name, sql in MARK.items()})
+
+
+def accepted_part(marked: DataFrame) -> DataFrame:
+    """The `accepted_rows` among marked ones."""
+    return marked.where("_verdict = 'accepted'").drop(*MARK, RAW_VALUES.name)
+
+
+def rejected_part(marked: DataFrame) -> DataFrame:
+    """The `rejected_rows` among marked ones."""
+    texts = {name: F.col(RAW_VALUES.name)[name] for name in RAW_VALUES.dataType.names}
+    rejected = marked.where("_verdict = 'rejected'").withColumns(texts)
+    return _with_bad_columns(rejected.drop(*MARK, *MONTH, RAW_VALUES.name, "_transformed_at"))

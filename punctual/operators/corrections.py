@@ -1,16 +1,26 @@
 """Which of several reports of one flight is the current one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.operators.ranking import first_per_group
 from punctual.schemas import FLIGHT_KEY
+from punctual.session import checkpointed
 
 # The report that is greatest in these columns, in turn, is the current one. As they cover all of
 # a report, the winner doesn't depend on the order or the grouping in which reports are merged.
 _PRECEDENCE = ("_transformed_at", "_source_file", "arr_delay", "dep_delay", "cancelled", "diverted")
 
 
+def key_hash() -> Column:
+    return F.xxhash64(*FLIGHT_KEY).alias("key_hash")
+
+
+def repeated_key_hashes(reports: DataFrame) -> DataFrame:
+    """Most flights have one report. A count of key hashes rules those out with a narrow shuffle."""
+    return checkpointed(reports.groupBy(key_hash()).count().where("count > 1").drop("count"))
+
+
 def latest_reports(reports: DataFrame) -> DataFrame:
     """One row per flight, from rows that have the whole flight key."""
     return first_per_group(reports, FLIGHT_KEY, [F.desc_nulls_last(name) for name in _PRECEDENCE])

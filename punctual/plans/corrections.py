@@ -18,7 +18,7 @@ def merge_reports(warehouse: Warehouse, flights: DataFrame) -> None:
     reports = filled(flights, *FLIGHT_KEY).selectExpr(
         *REPORT.names, "year(fl_date) * 100 + month(fl_date) AS year_month"
     )
-    warehouse.current_flights().merge(reports, latest_reports)
+    warehouse.current_flights().upsert(reports, latest_reports)
 
 
 def merge_new_reports(warehouse: Warehouse) -> None:

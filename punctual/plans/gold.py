@@ -8,6 +8,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from itertools import groupby
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +49,11 @@ def rebuild(
 
 def watermark(warehouse: Warehouse, model: GoldModel) -> datetime:
     """The time of the last refresh that changed the table."""
-    stored = warehouse.gold_table(model).read()
-    (micros,) = stored.agg(F.unix_micros(F.max("_aggregated_at"))).first()
+    return latest_stamp(warehouse.gold_table(model).read())
+
+
+def latest_stamp(rows: DataFrame) -> datetime:
+    (micros,) = rows.agg(F.unix_micros(F.max("_aggregated_at"))).first()
     if micros is None:
         return NO_WATERMARK
     return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
@@ -76,26 +80,40 @@ def refresh(
     recompute(warehouse, model, silver, keys, run_time)
 
 
+class Recomputation(NamedTuple):
+    """Some keys of a gold table, their years, and the figures of those that have rows."""
+
+    keys: DataFrame
+    years: set[int]
+    figures: DataFrame
+
+    @classmethod
+    def of(cls, model: GoldModel, silver: DataFrame, keys: DataFrame) -> Self | None:
+        """Reads only the periods of the keys. None if there are no keys."""
+        keys = checkpointed(keys)
+        measures = F.count("*").alias("keys"), total_bytes(keys)
+        periods = keys.groupBy(*model.period).agg(*measures).collect()
+        key_count = sum(period["keys"] for period in periods)
+        logger.info("gold: recomputing %d keys of %s", key_count, model.name)
+        if not key_count:
+            return None
+        flights = with_periods(silver).where(_within(row[: len(model.period)] for row in periods))
+        if fits_broadcast(sum(period.bytes for period in periods)):
+            keys = F.broadcast(keys)
+            figures = model.aggregate(flights.join(keys, model.keys, "left_semi"))
+        else:
+            # Aggregating first leaves one row per key to shuffle, however hot a key is.
+            figures = model.aggregate(flights).join(keys, model.keys, "left_semi")
+        return cls(keys, {period.flight_year for period in periods}, figures)
+
+
 def recompute(
     warehouse: Warehouse, model: GoldModel, silver: DataFrame, keys: DataFrame, run_time: datetime
 ) -> None:
     """Replace these keys with their figures from `silver`. A key without rows is deleted."""
-    keys = checkpointed(keys)
-    measures = F.count("*").alias("keys"), total_bytes(keys)
-    periods = keys.groupBy(*model.period).agg(*measures).collect()
-    key_count = sum(period["keys"] for period in periods)
-    logger.info("gold: recomputing %d keys of %s", key_count, model.name)
-    if not key_count:
-        return
-    flights = with_periods(silver).where(_within(row[: len(model.period)] for row in periods))
-    if fits_broadcast(sum(period.bytes for period in periods)):
-        keys = F.broadcast(keys)
-        figures = model.aggregate(flights.join(keys, model.keys, "left_semi"))
-    else:
-        # Aggregating first leaves one row per key to shuffle, however hot a key is.
-        figures = model.aggregate(flights).join(keys, model.keys, "left_semi")
-    years = {period.flight_year for period in periods}
-    warehouse.gold_table(model).replace_keys(keys, stamped(figures, run_time), years)
+    if change := Recomputation.of(model, silver, keys):
+        rows = stamped(change.figures, run_time)
+        warehouse.gold_table(model).replace_keys(change.keys, rows, change.years)
 
 
 def _within(periods: Iterable[tuple[int, ...]]) -> str:

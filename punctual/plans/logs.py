@@ -5,30 +5,73 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from punctual.operators.aggregates import GOLD_MODELS
 from punctual.operators.joins import union_all
-from punctual.session import in_parallel
+from punctual.plans import gold
+from punctual.plans.silver import store_cleaned, store_marked
+from punctual.session import checkpointed
 from punctual.sources.layers import Layer
-from punctual.sources.warehouse import Warehouse
+from punctual.sources.warehouse import FLIGHTS, Warehouse
 
 
 def repair_logs(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Log in each layer the files that a later layer has finished, lest they are loaded again.
 
+    Rows count only through their log entry, so a restored entry brings its file's rows back: from
+    the load that still holds them or else, in silver, from bronze. Gold keys with such rows are
+    recomputed. A file with rows in neither place is logged like one that never had any.
+
     Returns the three logs as (layer, file_name, processed_at, added).
     """
     warehouse.create()
     layers = {"bronze": warehouse.bronze, "silver": warehouse.silver, "gold": warehouse.gold}
     before = {name: layer.log() for name, layer in layers.items()}
     in_gold = before["gold"].union(warehouse.per_file_gold.log())
-    proven = {warehouse.bronze: before["silver"].union(in_gold), warehouse.silver: in_gold}
-    in_parallel(warehouse.spark, lambda layer: _restore(layer, proven[layer], run_time), proven)
+    _restore_bronze(warehouse.bronze, before["silver"].union(in_gold), run_time)
+    _restore_silver(warehouse, in_gold, run_time)
     return union_all(_marked(name, layer.log(), before[name]) for name, layer in layers.items())
 
 
-def _restore(layer: Layer, proven: DataFrame, run_time: datetime) -> None:
-    lost = proven.select("file_name").join(layer.log(), "file_name", "left_anti")
-    if not lost.isEmpty():
-        layer.add_to_log(lost.distinct(), run_time)
+def _lost(layer: Layer, proven: DataFrame) -> DataFrame:
+    return proven.select("file_name").join(layer.log(), "file_name", "left_anti").distinct()
+
+
+def _files_of(rows: DataFrame) -> DataFrame:
+    return checkpointed(rows.selectExpr("_source_file AS file_name").distinct())
+
+
+def _log_the_rest(layer: Layer, proven: DataFrame, run_time: datetime) -> None:
+    if not (rest := _lost(layer, proven)).isEmpty():
+        layer.add_to_log(rest, run_time)
+
+
+def _restore_bronze(bronze: Layer, proven: DataFrame, run_time: datetime) -> None:
+    if (lost := _lost(bronze, proven)).isEmpty():
+        return
+    if (rows := bronze.stranded(FLIGHTS, lost)) is not None:
+        with bronze.load(_files_of(rows), run_time, reload=True) as store:
+            store({FLIGHTS: rows})
+    _log_the_rest(bronze, proven, run_time)
+
+
+def _restore_silver(warehouse: Warehouse, proven: DataFrame, run_time: datetime) -> None:
+    silver = warehouse.silver
+    if (lost := _lost(silver, proven)).isEmpty():
+        return
+    if (rows := silver.stranded(FLIGHTS, lost)) is not None:
+        with silver.load(_files_of(rows), run_time, reload=True) as store:
+            store_marked(store, rows)
+    raw = warehouse.bronze.rows_of(FLIGHTS, warehouse.bronze.locate(_lost(silver, proven)))
+    if not raw.isEmpty():
+        with silver.load(_files_of(raw), run_time, reload=True) as store:
+            store_cleaned(store, raw, run_time)
+    _log_the_rest(silver, proven, run_time)
+
+    # A refresh since the loss has left these rows out of the keys that it recomputed.
+    restored = silver.rows_of(FLIGHTS, silver.locate(lost))
+    for model in GOLD_MODELS:
+        if warehouse.gold_table(model).exists():
+            gold.refresh(warehouse, model, silver.read(FLIGHTS), run_time, model.keys_of(restored))
 
 
 def _marked(layer_name: str, log: DataFrame, before: DataFrame) -> DataFrame:

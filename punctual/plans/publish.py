@@ -1,12 +1,10 @@
-"""Hand gold to its consumers: as the checked data product, and as tables in a database."""
-
-import logging
+"""The data product: the carrier table, checked and described for its consumers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctual.functions.numbers import finite, whole_number
-from punctual.operators.aggregates import CARRIERS, GOLD_MODELS, GoldModel
+from punctual.functions.numbers import whole_number
+from punctual.operators.aggregates import CARRIERS
 from punctual.operators.quality import KeyedRows, QualityError, quality_metrics
 from punctual.schemas import (
     BIGINT,
@@ -18,12 +16,9 @@ from punctual.schemas import (
     schema_differences,
     schema_of,
 )
-from punctual.sources.database import Database
 from punctual.sources.tables import ReplacedTable
 from punctual.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 # What consumers of the carrier table are promised. It is stated apart from the gold model, so
 # that a change to the model can't change the promise unnoticed.
 PRODUCT_SCHEMA = schema_of(
@@ -36,8 +31,24 @@ PRODUCT_SCHEMA = schema_of(
     total_weather_delay_mins=DOUBLE,
     _aggregated_at=TIMESTAMP,
 )
-
-EXPORT_ATTEMPTS = 3
+# The promised description of each column, and the names under which consumers know the types.
+PRODUCT_DESCRIPTIONS = {
+    "flight_year": "The calendar year",
+    "flight_month": "The month of operation",
+    "op_carrier": "The Operating Carrier (code)",
+    "total_flights": "Total number of flights operated by that carrier in that month",
+    "cancelled_flights": "Number of scheduled flights that were cancelled",
+    "avg_departure_delay": "Average departure delay in minutes",
+    "total_weather_delay_mins": "Total minutes of delay specifically attributed to weather",
+    "_aggregated_at": "Metadata timestamp showing when this row was calculated",
+}
+_TYPE_NAMES = {
+    INT: "integer",
+    BIGINT: "bigint",
+    DOUBLE: "double",
+    STRING: "text",
+    TIMESTAMP: "timestamp",
+}
 
 
 def product_table(warehouse: Warehouse) -> ReplacedTable:
@@ -58,38 +69,31 @@ def check_product(product: DataFrame) -> None:
 
 
 def publish_product(warehouse: Warehouse) -> DataFrame:
-    """Check the gold carrier table and publish it. If a check fails, the last product stays."""
+    """Check the gold carrier table and publish it. If a check fails, the last product stays.
+
+    The descriptions are stored as column comments in the product's own files.
+    """
     carriers = warehouse.gold_table(CARRIERS).read()
     product = carriers.withColumn("cancelled_flights", whole_number(F.col("cancelled_flights")))
     check_product(product)
+    for name, description in PRODUCT_DESCRIPTIONS.items():
+        product = product.withMetadata(name, {"comment": description})
     return product_table(warehouse).replace(product)
 
 
-def export_gold(warehouse: Warehouse, database: Database) -> None:
-    """Make the database's copy of each gold table equal to the stored one.
-
-    Not every database has NaN and infinities, so they are exported as null.
-    """
-    for model in GOLD_MODELS:
-        stored = warehouse.gold_table(model).read()
-        doubles = [field.name for field in stored.schema if field.dataType == DOUBLE]
-        rows = stored.withColumns({name: finite(F.col(name)) for name in doubles})
-        _export(rows, database, model.name)
-
-
-def _export(rows: DataFrame, database: Database, table: str) -> None:
-    """A task that is lost after its commit inserts its rows again; the count shows that."""
-    expected = rows.count()
-    for _ in range(EXPORT_ATTEMPTS):
-        database.replace(rows, table)
-        (found,) = database.query(f"SELECT COUNT(*) AS row_total FROM {table}").first()
-        if found == expected:
-            return
-        logger.warning("export: wrote %d rows to %s but read %d", expected, table, found)
-    raise QualityError(f"{table} holds {found} rows in the database, not {expected}")
-
-
-def read_exported(database: Database, model: GoldModel, year: int | None = None) -> DataFrame:
-    """An exported table, or its rows of one year, which the database selects."""
-    rows = database.read(model.name)
-    return rows if year is None else rows.where(F.col("flight_year") == year)
+def data_dictionary(warehouse: Warehouse) -> DataFrame:
+    """Each column of the published product: its type, its description and how well it is filled."""
+    product = product_table(warehouse).read()
+    entries = [
+        F.struct(
+            F.lit(number).alias("column_no"),
+            F.lit(column.name).alias("column_name"),
+            F.lit(_TYPE_NAMES[column.dataType]).alias("data_type"),
+            F.lit(column.metadata["comment"]).alias("description"),
+            F.count("*").alias("total_rows"),
+            F.count(column.name).alias("filled_rows"),
+            F.min(column.name).cast("string").alias("example"),
+        )
+        for number, column in enumerate(product.schema, start=1)
+    ]
+    return product.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))

@@ -17,11 +17,13 @@ from punctual.audits.landing import header_names
 from punctual.audits.loads import file_accounts, load_outcome
 from punctual.operators.aggregates import CARRIERS, GOLD_MODELS, ROUTES, GoldModel
 from punctual.operators.cleaning import rejected_rows
+from punctual.operators.joins import union_all
 from punctual.operators.repairs import recovered_rows
-from punctual.plans import bronze, corrections, demo, gold, per_file, publish, runs, silver
+from punctual.plans import bronze, corrections, demo, export, gold, per_file, publish, runs, silver
+from punctual.plans.double_loads import drop_earlier_loads
 from punctual.plans.logs import repair_logs
 from punctual.plans.reload import reload_changed
-from punctual.schemas import FLIGHT_COLUMNS, QUARANTINE, REPORT, SILVER
+from punctual.schemas import CARRIER_MONTH, FLIGHT_COLUMNS, QUARANTINE, REPORT, ROUTE, SILVER
 from punctual.sources.database import Database
 from punctual.sources.snapshot import PREVIOUS_RUN_TIME, RUN_TIME, Snapshot
 from punctual.sources.tables import ReplacedTable
@@ -238,6 +240,20 @@ def control_log_repair(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return repair_logs(Snapshot(spark, snapshot_dir).warehouse(*logs), RUN_TIME)
 
 
+def double_load_repair(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Drop the earlier loads of finished files; return the carrier table and what each key lost."""
+    warehouse = Snapshot(spark, snapshot_dir).warehouse(*_BRONZE_STATE, *_SILVER_STATE)
+    gold.rebuild(warehouse, RUN_TIME)
+    removed = CARRIERS.keyed(drop_earlier_loads(warehouse, RUN_TIME)).groupBy(CARRIERS.keys).count()
+    table = warehouse.gold_table(CARRIERS).read().join(removed, CARRIERS.keys, "left")
+    count, *others = _measures(CARRIERS)
+    return table.selectExpr(*CARRIERS.keys, count, "coalesce(count, 0) AS removed_flights", *others)
+
+
+def _measures(model: GoldModel) -> list[str]:
+    return [name for name in model.schema.names if name not in (*model.keys, "_aggregated_at")]
+
+
 def flight_corrections_upsert(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Merge the reports since the previous run over the earlier ones; one row per flight."""
     warehouse = Snapshot(spark, snapshot_dir).warehouse("silver_flights")
@@ -253,10 +269,34 @@ def data_product_publish(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return publish.publish_product(_with_gold(spark, snapshot_dir, [CARRIERS]))
 
 
+def data_product_dictionary(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Publish the carrier table, and describe its columns from what was stored."""
+    warehouse = _with_gold(spark, snapshot_dir, [CARRIERS])
+    publish.publish_product(warehouse)
+    return publish.data_dictionary(warehouse)
+
+
 def gold_database_export(
     spark: SparkSession, snapshot_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Export both gold tables to a database, and return the route table as read back from it."""
     database = database or Database.of_session(spark, allow_embedded=True)
-    publish.export_gold(_with_gold(spark, snapshot_dir, GOLD_MODELS), database)
-    return publish.read_exported(database, ROUTES).drop("_aggregated_at")
+    export.export_gold(_with_gold(spark, snapshot_dir, GOLD_MODELS), database)
+    return export.read_exported(database, ROUTES).drop("_aggregated_at")
+
+
+def database_gold_refresh(
+    spark: SparkSession, snapshot_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Build both gold tables in a database as of the previous run, and refresh them there."""
+    database = database or Database.of_session(spark, allow_embedded=True)
+    flights = Snapshot(spark, snapshot_dir).table("silver_flights")
+    earlier = flights.where(F.col("_transformed_at") <= PREVIOUS_RUN_TIME)
+    export.refresh_exported(database, earlier, PREVIOUS_RUN_TIME)
+    export.refresh_exported(database, flights, RUN_TIME)
+    both = union_all(
+        export.read_exported(database, model).withColumn("table_name", F.lit(model.name))
+        for model in GOLD_MODELS
+    )
+    measures = [*_measures(CARRIERS), *_measures(ROUTES)]
+    return both.select("table_name", *CARRIER_MONTH, *ROUTE, *measures, "_aggregated_at")

@@ -10,7 +10,7 @@ from punctual.operators.aggregates import GOLD_MODELS, GoldModel
 from punctual.operators.joins import union_all
 from punctual.operators.ranking import first_per_group
 from punctual.plans import bronze, gold, per_file
-from punctual.plans.silver import silver_tables
+from punctual.plans.silver import store_cleaned
 from punctual.schemas import SILVER
 from punctual.session import checkpointed, empty_frame, in_parallel
 from punctual.sources.landing import Landing
@@ -56,7 +56,7 @@ def _replace_downstream(
     removed = warehouse.silver.rows_of(FLIGHTS, files)
     raw = warehouse.bronze.rows_of(FLIGHTS, warehouse.bronze.locate(names))
     with warehouse.silver.load(names, run_time, reload=True) as store:
-        added = store(silver_tables(raw, run_time))[FLIGHTS]
+        added = store_cleaned(store, raw, run_time)
         per_file.restate_files(warehouse, names, added, run_time)
         final = union_all([files.others(silver), added])
 

@@ -1,15 +1,23 @@
 """A relational database, reached over JDBC."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punctual.session import is_single_process
+from punctual.operators.quality import QualityError
+from punctual.session import is_single_process, settings_under
 
-URL_SETTING = "spark.punctual.jdbc.url"
+# Settings under this prefix are JDBC options: url, user, password, driver and so on.
+SETTINGS_PREFIX = "spark.punctual.jdbc."
+URL_SETTING = f"{SETTINGS_PREFIX}url"
+
+# A digest of a row's key. Many databases ignore case or trailing spaces when they compare text.
+KEY_COLUMN = "_key"
+STAGING_ATTEMPTS = 3
 
 
 class Ranges(NamedTuple):
@@ -34,9 +42,10 @@ class Database:
 
     @classmethod
     def of_session(cls, spark: SparkSession, allow_embedded: bool = False) -> "Database":
-        """The database named by the setting URL_SETTING. A trial may fall back on `embedded`."""
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
+        """The database that the session's settings name. A trial may fall back on `embedded`."""
+        properties = settings_under(spark, SETTINGS_PREFIX)
+        if url := properties.pop("url", None):
+            return cls(spark, url, properties)
         if allow_embedded:
             return cls.embedded(spark)
         raise RuntimeError(f"set {URL_SETTING} to the database's JDBC address")
@@ -64,28 +73,70 @@ class Database:
             }
         return self._load(options)
 
+    def read_split(self, table: str, column: str) -> DataFrame:
+        """A table, read over several connections that share the range of a number or a time."""
+        name = self.quoted(column)
+        ends = self.query(f"SELECT MIN({name}) AS lower_end, MAX({name}) AS upper_end FROM {table}")
+        lower, upper = ends.select([ends[end].cast("string") for end in ends.columns]).first()
+        return self.read(table, lower and Ranges(column, lower, upper, self.max_connections))
+
     def query(self, sql: str) -> DataFrame:
         """The result of a query in the database's own dialect."""
         return self._load({"query": sql})
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table, which is created if it is absent."""
-        self._save(rows, table, "append")
-
-    def replace(self, rows: DataFrame, table: str) -> None:
-        """Create a table, or empty and refill it, so that it keeps its grants and indexes."""
-        self._save(rows, table, "overwrite")
+        writer = rows.write.options(url=self.url, dbtable=table, batchsize=self.batch_size)
+        writer.options(numPartitions=self.max_connections).options(**self.properties)
+        if KEY_COLUMN in rows.columns:
+            writer.options(createTableColumnTypes=f"{KEY_COLUMN} VARCHAR(64)")
+        writer.save(format="jdbc", mode="append")
+
+    def count(self, table: str) -> int:
+        (count,) = self.query(f"SELECT COUNT(*) AS row_total FROM {table}").first()
+        return count
+
+    def quoted(self, column: str) -> str:
+        """A column's name as the database's dialect writes it."""
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.quoteIdentifier(column)
+
+    def transact(self, *statements: str) -> None:
+        """Run statements inside the database, all or none of them. No row passes through here."""
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        for key, value in self.properties.items():
+            properties.setProperty(key, value)
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[str]:
+        """The name of a new table that holds exactly these rows for the duration of the block.
+
+        A task that is lost after its commit inserts its rows again. The count shows that, and the
+        rows are then written to another table.
+        """
+        expected = rows.count()
+        for _ in range(STAGING_ATTEMPTS):
+            table = f"staged_{uuid.uuid4().hex[:20]}"
+            self.append(rows.limit(0), table)
+            try:
+                self.append(rows, table)
+                if (found := self.count(table)) == expected:
+                    yield table
+                    return
+            finally:
+                self.transact(f"DROP TABLE {table}")
+        raise QualityError(f"{found} rows arrived in the database, not {expected}")
 
     def _load(self, options: Mapping[str, object]) -> DataFrame:
         reader = self.spark.read.options(url=self.url, fetchsize=self.fetch_size)
         return reader.options(**self.properties, **options).load(format="jdbc")
-
-    def _save(self, rows: DataFrame, table: str, mode: str) -> None:
-        writer = rows.write.options(
-            url=self.url,
-            dbtable=table,
-            batchsize=self.batch_size,
-            numPartitions=self.max_connections,
-            truncate=True,
-        )
-        writer.options(**self.properties).save(format="jdbc", mode=mode)

@@ -1,17 +1,17 @@
 """A warehouse layer: tables that are filled file by file, and the log of the finished files."""
 
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from punctual.operators.joins import join_lookup, total_bytes
+from punctual.operators.joins import join_lookup, total_bytes, union_all
 from punctual.schemas import FILE_LOG, STRING
-from punctual.session import default_settings, empty_frame, in_parallel
+from punctual.session import checkpointed, default_settings, empty_frame, file_stream, in_parallel
 from punctual.sources.folders import Folder, literal_path
 from punctual.sources.tables import (
     BATCH_COLUMN,
@@ -25,6 +25,7 @@ from punctual.sources.tables import (
 
 LOG = "files_log"
 _RELOAD = "_reload"
+_UNLOGGED = "_unlogged"
 # As stored, a log entry also names the load that wrote it.
 _ENTRY = StructType(list(FILE_LOG)).add("load", STRING)
 # One write in this many repeats the whole log, so that readers never open more subfolders. Stored
@@ -56,13 +57,19 @@ class TableLayout:
     """The columns that a table has at least, and its partition columns with their SQL.
 
     A `sparse` table gets few rows from each task, which are gathered so as not to make tiny files.
+    `hidden` columns are stored as well, and readers get the `view` of what is stored.
     """
 
     schema: StructType
     partition_by: Mapping[str, str] = field(default_factory=dict)
     sparse: bool = False
+    hidden: Sequence[StructField] = ()
+    view: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
+        for column in self.hidden:
+            if column.name not in rows.columns:
+                rows = rows.withColumn(column.name, F.lit(None).cast(column.dataType))
         return rows.withColumns({name: F.expr(sql) for name, sql in self.partition_by.items()})
 
 
@@ -133,7 +140,7 @@ class Layer:
     def log_stream(self) -> DataFrame:
         """The log's entries as they are written. Each may come more than once."""
         pattern = f"{literal_path((self.folder / LOG).path)}/{BATCH_COLUMN}=*"
-        return self.spark.readStream.schema(FILE_LOG).parquet(pattern)
+        return file_stream(self.spark).schema(FILE_LOG).parquet(pattern)
 
     def entries(self) -> DataFrame:
         """The log, together with the load that wrote each entry."""
@@ -187,10 +194,33 @@ class Layer:
         """Log files without storing rows. The names must be distinct and new to the log."""
         self._write_log(names, run_time, next_batch(self.folder / LOG))
 
+    def keep_unlogged(self, table: str, rows: DataFrame, run_time: datetime) -> DataFrame:
+        """Store rows of files that aren't logged, in place of any such rows stored before.
+
+        Like the rows of a base, they count until their file is loaded. Returns them as stored.
+        """
+        batch = next_batch(self.folder / LOG) + _UNLOGGED
+        with default_settings(self.spark, _WRITE_SETTINGS):
+            stored = self._write(table, batch, rows)
+        self._write_log(empty_frame(self.spark, FILE_LOG), run_time, batch)
+        return stored
+
+    def stranded(self, table: str, names: DataFrame) -> DataFrame | None:
+        """The rows, as stored, of files that have lost their log entry. None without any load.
+
+        They are those of the newest load with the file that wrote this table to the end.
+        """
+        written = committed_batches(self.folder / table)
+        if not (loads := [batch for batch in written if not batch.endswith(_UNLOGGED)]):
+            return None
+        rows = _join_names(self._open(table, loads), names, "left_semi")
+        newest = rows.groupBy("_source_file").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+        return join_lookup(rows, checkpointed(newest), newest.columns).drop(BATCH_COLUMN)
+
     def schema(self, table: str) -> StructType:
         """The columns of the newest load with rows, which include those of all loads before it."""
         layout = self.tables[table]
-        for batch in reversed(self._loads_of(table)):
+        for batch in reversed(committed_batches(self.folder / table)):
             folder = self.folder / table / batch
             if folder.path not in self._schemas and folder.glob("[^_.]*"):
                 self._schemas[folder.path] = read_batch(folder).schema
@@ -218,8 +248,12 @@ class Layer:
     def _own_entries(self) -> DataFrame:
         """Every entry that was ever written here, of which there must be some."""
         batches = committed_batches(self.folder / LOG)
-        since_roll_up = batches[-1 - batch_number(batches[-1]) % LOG_ROLL_UP :]
-        stored = read_batches(self.folder / LOG, since_roll_up, _ENTRY)
+        numbers = [batch_number(batch) for batch in batches]
+        roll_ups = [place for place, number in enumerate(numbers) if number % LOG_ROLL_UP == 0]
+        stored = read_batches(self.folder / LOG, batches[max(roll_ups, default=0) :], _ENTRY)
+        # The rows of a load whose own entries were lost aren't read, so their copies don't count.
+        if lost := set(range(numbers[-1])) - set(numbers):
+            stored = stored.where(~F.substring_index("load", "_", 1).cast("long").isin(lost))
         return stored.selectExpr(*FILE_LOG.names, f"load AS {BATCH_COLUMN}")
 
     def _base_rows(self, table: str, schema: StructType) -> DataFrame:
@@ -234,18 +268,24 @@ class Layer:
     ) -> DataFrame:
         layout, loads = self.tables[table], self._loads_of(table)
         rows = layout.with_partition_columns(self._base_rows(table, layout.schema))
-        if table in self._base and base_files is not None:
+        if unlogged := [batch for batch in loads if batch.endswith(_UNLOGGED)]:
+            rows = union_all([rows, self._open(table, unlogged[-1:]).drop(BATCH_COLUMN)])
+            loads = [batch for batch in loads if batch not in unlogged]
+        has_base = table in self._base or bool(unlogged)
+        if has_base and base_files is not None:
             rows = _join_names(rows, base_files, "left_semi")
-        if table in self._base and loads:
+        if has_base and loads:
             loaded_here = self._own_entries().where(F.col(BATCH_COLUMN).isin(*map(_load_of, loads)))
             rows = _join_names(rows, loaded_here, "left_anti")
         opened = [batch for batch in loads if only is None or _load_of(batch) in only]
-        if not opened:
-            return rows
+        if opened:
+            own = self._without_reloaded(self._open(table, opened), "_source_file", loads)
+            rows = union_all([rows, own.drop(BATCH_COLUMN)])
+        return layout.view(rows)
+
+    def _open(self, table: str, loads: Collection[str]) -> DataFrame:
         with_batch = StructType(list(self.schema(table))).add(BATCH_COLUMN, STRING)
-        own = read_batches(self.folder / table, opened, with_batch)
-        own = self._without_reloaded(own, "_source_file", loads).drop(BATCH_COLUMN)
-        return rows.unionByName(own, allowMissingColumns=True)
+        return read_batches(self.folder / table, loads, with_batch)
 
     def _without_reloaded(self, rows: DataFrame, name_column: str, batches: list[str]) -> DataFrame:
         if not any(batch.endswith(_RELOAD) for batch in batches):

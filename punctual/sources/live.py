@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from punctual.operators.aggregates import CARRIERS, ROUTES, GoldModel
+from punctual.session import checkpointed, settings_under
 from punctual.sources.landing import LandingFolder
 from punctual.sources.snapshot import Snapshot
 from punctual.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
@@ -13,6 +14,8 @@ from punctual.sources.warehouse import FLIGHTS, REJECTS, Warehouse
 LANDING_SETTING = "spark.punctual.landing.dir"
 KAFKA_SERVERS_SETTING = "spark.punctual.kafka.servers"
 KAFKA_TOPIC_SETTING = "spark.punctual.kafka.topic"
+# Settings under this prefix go to the Kafka client, such as group.id or security.protocol.
+KAFKA_CLIENT_PREFIX = "spark.punctual.kafka.client."
 
 
 def landing_of(warehouse: Warehouse) -> LandingFolder:
@@ -25,7 +28,10 @@ def topic_of(warehouse: Warehouse) -> Topic:
     """The topic in Kafka if KAFKA_SERVERS_SETTING is set, or else `topic` in the root."""
     spark = warehouse.spark
     if servers := spark.conf.get(KAFKA_SERVERS_SETTING, None):
-        return KafkaTopic(spark, servers, spark.conf.get(KAFKA_TOPIC_SETTING, DEFAULT_TOPIC))
+        client = settings_under(spark, KAFKA_CLIENT_PREFIX)
+        options = {f"kafka.{key}": value for key, value in client.items()}
+        name = spark.conf.get(KAFKA_TOPIC_SETTING, DEFAULT_TOPIC)
+        return KafkaTopic(spark, servers, name, options)
     return FolderTopic(warehouse.folder / "topic")
 
 
@@ -83,3 +89,18 @@ def per_file_rows(spark: SparkSession, folder: str, model: GoldModel) -> DataFra
     if layer.is_in_use():
         return layer.read(model.per_file_name)
     return model.aggregate_per_file(silver_flights(spark, folder))
+
+
+def gold_keys(spark: SparkSession, folder: str, model: GoldModel) -> dict[str, DataFrame]:
+    """The key columns of a model's keyed and per-file table, by name.
+
+    Tables that aren't stored are derived from one scan of silver between them.
+    """
+    warehouse = Warehouse(spark, folder)
+    per_file = per_file_rows(spark, folder, model).select(model.keys)
+    if warehouse.gold_table(model).exists() or warehouse.per_file_gold.is_in_use():
+        keyed = gold_rows(spark, folder, model).select(model.keys)
+    else:
+        per_file = checkpointed(per_file)
+        keyed = per_file.dropna().distinct()
+    return {model.name: keyed, model.per_file_name: per_file}

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from punctual.schemas import BRONZE, FILE_LOG, LINES, LISTING, MESSAGES, SILVER
-from punctual.session import scratch_folder
+from punctual.session import file_stream, scratch_folder
 from punctual.sources.archive import LandingArchive
 from punctual.sources.folders import literal_path
 from punctual.sources.warehouse import Warehouse
@@ -46,7 +46,7 @@ class Snapshot:
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream. The file source takes a single file only as a pattern's match."""
-        reader = self.spark.readStream.schema(self._as_stored(name).schema)
+        reader = file_stream(self.spark).schema(self._as_stored(name).schema)
         return reader.parquet(self._path_of(f"{{{name}}}"))
 
     def landing(self) -> LandingArchive:

@@ -12,10 +12,13 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from punctual.session import empty_frame, few_listing_tasks
+from punctual.operators.joins import join_lookup, total_bytes, union_all
+from punctual.session import checkpointed, empty_frame, few_listing_tasks
 from punctual.sources.folders import Folder, literal_path
 
 BATCH_COLUMN = "_batch"
+# An append table copies all its rows into one subfolder after this many micro-batches.
+APPEND_ROLL_UP = 16
 
 
 def committed_batches(folder: Folder) -> list[str]:
@@ -27,6 +30,18 @@ def batch_number(batch: str) -> int:
     return int(batch.removeprefix(f"{BATCH_COLUMN}=").split("_")[0])
 
 
+def _begun_numbers(folder: Folder) -> list[int]:
+    return sorted({batch_number(batch) for (batch,) in folder.glob(f"{BATCH_COLUMN}=*")})
+
+
+def batches_numbered(folder: Folder, numbers: Collection[int]) -> list[str]:
+    """Those of the `committed_batches` that have these numbers. No other subfolder is opened."""
+    if not numbers:
+        return []
+    choices = ",".join(f"{number:010d}" for number in numbers)
+    return [batch for batch, _ in folder.glob(f"{BATCH_COLUMN}={{{choices}}}_*", "_SUCCESS")]
+
+
 def new_batch(number: int) -> str:
     """A name that sorts by its number and differs from that of any earlier attempt."""
     return f"{BATCH_COLUMN}={number:010d}_{uuid.uuid4().hex[:8]}"
@@ -49,16 +64,25 @@ def write_batch(
     writer.partitionBy(*partition_by).save(target.path, format=file_format, mode="append")
 
 
-def read_batches(
-    folder: Folder, names: Iterable[str], schema: StructType | None, file_format: str = "parquet"
-) -> DataFrame:
+def append_once(
+    rows: DataFrame, folder: Folder, batch_id: int, file_format: str = "parquet"
+) -> Folder:
+    """The subfolder of a micro-batch, which is written unless an earlier attempt has done so."""
+    if stored := batches_numbered(folder, [batch_id]):
+        return folder / stored[0]
+    target = folder / new_batch(batch_id)
+    write_batch(rows, target, file_format=file_format)
+    return target
+
+
+def read_batches(folder: Folder, names: Iterable[str], schema: StructType | None) -> DataFrame:
     """Scan the named subfolders. An unreadable file is a failure, never an absence of rows."""
     reader = folder.spark.read.options(
         basePath=folder.path, ignoreCorruptFiles=False, ignoreMissingFiles=False
     )
     paths = [literal_path((folder / name).path) for name in names]
     with few_listing_tasks(folder.spark):
-        return reader.load(paths, format=file_format, schema=schema)
+        return reader.load(paths, format="parquet", schema=schema)
 
 
 def read_batch(target: Folder, schema: StructType | None = None) -> DataFrame:
@@ -67,35 +91,44 @@ def read_batch(target: Folder, schema: StructType | None = None) -> DataFrame:
 
 
 class AppendTable:
-    """The sink of one stream: each micro-batch is stored once, however often it is replayed."""
+    """The sink of one stream: each micro-batch is stored once, however often it is replayed.
+
+    Readers open the last roll-up and the few micro-batches since, however old the stream is.
+    """
 
-    def __init__(self, folder: Folder, schema: StructType, file_format: str = "parquet"):
+    def __init__(self, folder: Folder, schema: StructType):
         self.folder = folder
         self.schema = schema
-        self.file_format = file_format
+        self._roll_ups = folder / "rolled_up"
 
     def read(self) -> DataFrame:
-        return self._read(committed_batches(self.folder))
+        roll_up, since = self._current()
+        parts = [empty_frame(self.folder.spark, self.schema)]
+        for folder, batches in ((self._roll_ups, roll_up), (self.folder, since)):
+            if batches:
+                parts.append(read_batches(folder, batches, self.schema).drop(BATCH_COLUMN))
+        return union_all(parts)
 
     def holds(self, batch_id: int) -> bool:
-        return bool(self._stored(batch_id))
+        return bool(batches_numbered(self.folder, [batch_id]))
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a micro-batch unless it is there already, and return it as it is stored."""
-        stored = self._stored(batch_id)
-        if not stored:
-            stored = [new_batch(batch_id)]
-            target = self.folder / stored[0]
-            write_batch(rows.selectExpr(*self.schema.names), target, file_format=self.file_format)
-        return self._read(stored)
-
-    def _stored(self, batch_id: int) -> list[str]:
-        return [name for name in committed_batches(self.folder) if batch_number(name) == batch_id]
-
-    def _read(self, batches: list[str]) -> DataFrame:
-        if not batches:
-            return empty_frame(self.folder.spark, self.schema)
-        return read_batches(self.folder, batches, self.schema, self.file_format).drop(BATCH_COLUMN)
+        target = append_once(rows.selectExpr(*self.schema.names), self.folder, batch_id)
+        _, since = self._current()
+        if len(since) >= APPEND_ROLL_UP:
+            roll_up = self._roll_ups / new_batch(batch_number(since[-1]))
+            write_batch(self.read().hint("rebalance"), roll_up)
+        return read_batch(target, self.schema)
+
+    def _current(self) -> tuple[list[str], list[str]]:
+        """The last roll-up, if there is one, and the micro-batches that it lacks."""
+        attempts = reversed(_begun_numbers(self._roll_ups))
+        roll_ups = (batches_numbered(self._roll_ups, [number]) for number in attempts)
+        roll_up = next(filter(None, roll_ups), [])[-1:]
+        covered = batch_number(roll_up[0]) if roll_up else -1
+        later = [number for number in _begun_numbers(self.folder) if number > covered]
+        return roll_up, batches_numbered(self.folder, later)
 
 
 class ReplacedTable:
@@ -178,6 +211,23 @@ class KeyedTable:
         elif partitions := self._partitions_of(rows):
             self._write(combine(self.read(partitions).unionByName(rows)), number=batch_id)
 
+    def upsert(self, rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> None:
+        """Like `merge`, but `choose` sees only `rows` and the stored rows that have their keys.
+
+        The other rows of the touched partitions are copied as they lie.
+        """
+        if not self.exists():
+            self._write(choose(rows))
+            return
+        keys = checkpointed(rows.select(*dict.fromkeys([self.partition, *self.keys])))
+        sizes = dict(keys.groupBy(self.partition).agg(total_bytes(keys)).collect())
+        if sizes:
+            matched, others = (
+                join_lookup(self.read(sizes), keys, keys.columns, how, sum(sizes.values()))
+                for how in ("left_semi", "left_anti")
+            )
+            self._write(choose(matched.unionByName(rows)), unmoved=others)
+
     def superseded_paths(self) -> list[str]:
         """Old versions that no new reader opens, for a retention policy to expire."""
         versions = self._versions()
@@ -196,7 +246,11 @@ class KeyedTable:
         ]
 
     def _write(
-        self, rows: DataFrame, replaced: Iterable[int] = (), number: int | None = None
+        self,
+        rows: DataFrame,
+        replaced: Iterable[int] = (),
+        number: int | None = None,
+        unmoved: DataFrame | None = None,
     ) -> None:
         target = self.folder / new_batch(next_number(self.folder) if number is None else number)
         # A partition that loses all its rows needs a new version too, and Spark would write none.
@@ -204,4 +258,6 @@ class KeyedTable:
             (target / f"{self.partition}={part}").create()
         # Rebalancing merges small partitions into one file each and splits the large ones.
         balanced = rows.selectExpr(*self.schema.names).hint("rebalance", self.partition)
+        if unmoved is not None:
+            balanced = balanced.unionByName(unmoved)
         write_batch(balanced, target, [self.partition])

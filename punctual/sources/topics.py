@@ -7,12 +7,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from punctual.schemas import MESSAGES, STRING, schema_of
-from punctual.session import empty_frame
+from punctual.schemas import MESSAGES
+from punctual.session import empty_frame, file_stream
 from punctual.sources.folders import Folder, literal_path
-from punctual.sources.tables import BATCH_COLUMN, AppendTable, committed_batches
+from punctual.sources.tables import BATCH_COLUMN, append_once, committed_batches
 
 DEFAULT_TOPIC = "flights.ingest.request"
+BATCH_MESSAGES_SETTING = "spark.punctual.stream.maxMessagesPerBatch"
 
 
 class Topic(Protocol):
@@ -45,7 +46,8 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def messages(self) -> DataFrame:
-        return self._read(self.spark.readStream)
+        most_messages = self.spark.conf.get(BATCH_MESSAGES_SETTING, "1000000")
+        return self._read(self.spark.readStream.options(maxOffsetsPerTrigger=most_messages))
 
     def history(self) -> DataFrame:
         return self._read(self.spark.read)
@@ -67,10 +69,9 @@ class FolderTopic:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._lines = AppendTable(folder, schema_of(payload=STRING), "text")
 
     def messages(self) -> DataFrame:
-        return self._read(self.folder.spark.readStream)
+        return self._read(file_stream(self.folder.spark))
 
     def history(self) -> DataFrame:
         if not committed_batches(self.folder):
@@ -78,7 +79,7 @@ class FolderTopic:
         return self._read(self.folder.spark.read)
 
     def publish(self, events: DataFrame, batch_id: int) -> None:
-        self._lines.append(events, batch_id)
+        append_once(events.select("payload"), self.folder, batch_id, "text")
 
     def _read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         pattern = f"{literal_path(self.folder.path)}/{BATCH_COLUMN}=*"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from punctual.operators.aggregates import GOLD_MODELS, GoldModel
+from punctual.operators.cleaning import MARK, RAW_VALUES, accepted_part
 from punctual.schemas import BRONZE, FLIGHT_KEY, INT, QUARANTINE, REPORT, SILVER
 from punctual.sources.folders import Folder
 from punctual.sources.layers import Layer, TableLayout
@@ -32,8 +33,9 @@ class Warehouse:
             }
 
         bronze_tables = {FLIGHTS: TableLayout(BRONZE)}
+        partitions = MARK | {"flight_year": "if(_raw IS NULL, year(fl_date), NULL)"}
         silver_tables = {
-            FLIGHTS: TableLayout(SILVER, {"flight_year": "year(fl_date)"}),
+            FLIGHTS: TableLayout(SILVER, partitions, hidden=[RAW_VALUES], view=accepted_part),
             REJECTS: TableLayout(QUARANTINE, sparse=True),
         }
         per_file_tables = {

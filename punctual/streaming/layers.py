@@ -5,30 +5,34 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from punctual.operators.aggregates import GOLD_MODELS, GoldModel, stamped
-from punctual.plans.silver import silver_tables
-from punctual.session import cached
-from punctual.sources.folders import Folder
+from punctual.operators.cleaning import MARK, accepted_part, marked_rows, rejected_part
+from punctual.session import cached, empty_frame
+from punctual.sources.folders import Folder, literal_path
 from punctual.sources.warehouse import Warehouse
 from punctual.streaming.runner import for_each_batch, start
 
+_CLEANED = "cleaned"
+
 
 def start_silver(
     bronze: DataFrame, folder: Folder, every: str | None = None, run_time: datetime | None = None
-) -> list[StreamingQuery]:
-    """Append accepted rows to the Parquet table `flights` in `folder`, the others to `quarantine`.
+) -> StreamingQuery:
+    """Append each row to the accepted or the rejected partition of a Parquet table in `folder`.
 
-    Spark's file sink commits each micro-batch exactly once.
+    Spark's file sink commits each micro-batch exactly once, to both together.
     """
-    return [
-        start(
-            rows.writeStream.format("parquet").option("path", (folder / table).path),
-            folder / "progress" / table,
-            every,
-        )
-        for table, rows in silver_tables(bronze, run_time).items()
-    ]
+    writer = marked_rows(bronze, run_time).writeStream.format("parquet").partitionBy(*MARK)
+    return start(writer.option("path", (folder / _CLEANED).path), folder / "progress", every)
+
+
+def streamed_silver(folder: Folder, bronze: StructType) -> tuple[DataFrame, DataFrame]:
+    """The silver table and the quarantine that `start_silver` has made of rows of this schema."""
+    schema = marked_rows(empty_frame(folder.spark, bronze), None).schema
+    marked = folder.spark.read.schema(schema).parquet(literal_path((folder / _CLEANED).path))
+    return accepted_part(marked), rejected_part(marked)
 
 
 def start_gold(

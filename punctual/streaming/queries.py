@@ -11,10 +11,9 @@ from punctual.functions.events import EVENT, event_id
 from punctual.operators.aggregates import CARRIERS, ROUTES
 from punctual.schemas import SILVER
 from punctual.session import scratch_folder
-from punctual.sources.folders import Folder, literal_path
+from punctual.sources.folders import Folder
 from punctual.sources.snapshot import RUN_TIME, Snapshot
 from punctual.sources.topics import FolderTopic
-from punctual.sources.warehouse import FLIGHTS
 from punctual.streaming import layers, monitors
 from punctual.streaming.consumer import RequestConsumer, warehouse_consumer
 from punctual.streaming.runner import await_all
@@ -78,8 +77,9 @@ def stream_silver_clean(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Clean bronze as a stream, and return the silver table."""
     folder = _scratch(spark)
     bronze = Snapshot(spark, snapshot_dir).stream("bronze_flights")
-    await_all(layers.start_silver(bronze, folder, run_time=RUN_TIME))
-    return spark.read.schema(SILVER).parquet(literal_path((folder / FLIGHTS).path))
+    layers.start_silver(bronze, folder, run_time=RUN_TIME).awaitTermination()
+    silver, _ = layers.streamed_silver(folder, bronze.schema)
+    return silver.selectExpr(*SILVER.names)
 
 
 def stream_gold_upsert(spark: SparkSession, snapshot_dir: str) -> DataFrame:

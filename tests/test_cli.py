@@ -20,8 +20,10 @@ def test_the_stages_one_by_one(warehouse, landing, root, capsys):
     assert [main([command, root]) for command in ("bronze", "demo", "silver")] == [0, 0, 0]
     assert main(["verify", root]) == 1
     assert "1 missing keys in monthly_carrier_performance" in capsys.readouterr().err
-    for command in ("gold", "reload", "repair-logs", "rebuild", "verify", "publish"):
+    for command in ("gold", "reload", "repair-logs", "repair-loads", "rebuild", "publish"):
         assert main([command, root]) == 0
+    assert main(["verify", root]) == 0
+    assert QUERIES["changed_gold_keys"](warehouse.spark, root).isEmpty()
     assert values(product_table(warehouse).read(), "op_carrier") == ["AA"]
 
 
@@ -66,6 +68,16 @@ def test_corrections_replace_earlier_reports_for_sql_to_read(spark, landing, roo
     assert values(spark.read.parquet(output), "dep_delay") == [11, 20]
 
 
+def test_a_refused_file_holds_up_no_other(warehouse, landing, root):
+    for name, delay in {"a.csv": "abc", "b.csv": 1, "c.csv": 2}.items():
+        landing.deliver(name, f"2018-06-01,AA,Q,R,{delay}")
+    assert main(["run", root, "--strict", "--max-files", "1"]) == 1
+    assert values(warehouse.silver.log(), "file_name") == ["b.csv"]
+    assert main(["watch", root, "--once"]) == 0
+    assert main(["consume", root, "--once", "--strict"]) == 0
+    assert values(warehouse.gold.log(), "file_name") == ["b.csv", "c.csv"]
+
+
 def test_a_mistyped_root_is_a_usage_error(root):
     with pytest.raises(SystemExit, match="2"):
         main(["gold", root])

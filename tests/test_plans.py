@@ -6,9 +6,16 @@ import pytest
 
 from punctual.audits import queries as audits
 from punctual.catalog import ANALYSES
+from punctual.operators import joins
+from punctual.plans.silver import clean
 from punctual.reports import queries as reports
 from punctual.schemas import SILVER
+from punctual.session import default_settings
+from punctual.sources.archive import data_lines
+from punctual.sources.snapshot import Snapshot
+from punctual.sources.warehouse import REJECTS, Warehouse
 from tests.compare import plan_of
+from tests.samples import at
 
 ONE_PASS = [
     audits.flight_rule_checks,
@@ -60,3 +67,50 @@ def test_windows_see_aggregates_and_never_flights(spark, snapshot, name):
     before_first_shuffle = plan.rpartition("Exchange")[2]
     assert "partial_" in before_first_shuffle and "Window" not in before_first_shuffle
     assert "SinglePartition" not in plan
+
+
+def test_archived_lines_are_unpacked_where_they_are_read(spark, snapshot):
+    lines = Snapshot(spark, snapshot).table("landing_lines")
+    plan = plan_of(data_lines(lines, spark.range(9).selectExpr("id AS file_id", "1 AS header_no")))
+    assert not re.search(r"(?<!Broadcast)Exchange|Python|Arrow", plan)
+
+
+@pytest.fixture
+def counted(spark):
+    """Wraps a table so that `counted.rows` tells how many rows all scans of it have read."""
+
+    def wrap(table):
+        def count(batches):
+            for batch in batches:
+                rows.add(len(batch))
+                yield batch
+
+        return table.mapInArrow(count, table.schema)
+
+    wrap.rows = rows = spark.sparkContext.accumulator(0)
+    return wrap
+
+
+def test_cleaning_reads_bronze_once(spark, snapshot, folder, counted):
+    bronze, log = Snapshot(spark, snapshot).tables("bronze_flights", "bronze_files_log")
+    base = {"bronze_flights": counted(bronze), "bronze_files_log": log}
+    clean(warehouse := Warehouse(spark, folder.path, base), at())
+    assert counted.rows.value == bronze.count()
+    assert not warehouse.silver.read(REJECTS).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "query", [audits.gold_not_null_tests, audits.gold_quality_metrics, audits.repeat_distortion]
+)
+def test_audits_of_gold_read_silver_twice_at_most(spark, snapshot, counted, monkeypatch, query):
+    flights = Snapshot(spark, snapshot).table("silver_flights")
+    monkeypatch.setattr(Snapshot, "table", lambda *_: counted(flights))
+    query(spark, snapshot).collect()
+    assert 0 < counted.rows.value <= 2 * flights.count()
+
+
+@pytest.mark.parametrize("query", [audits.repeated_flights, audits.overlapping_deliveries])
+def test_large_lookups_are_not_copied(spark, snapshot, monkeypatch, query):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert not re.search("Broadcast|Generate", plan_of(query(spark, snapshot)))

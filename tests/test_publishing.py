@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from punctual.operators.aggregates import CARRIERS, ROUTES
 from punctual.operators.quality import QualityError
-from punctual.plans import gold, publish
+from punctual.plans import export, gold, publish
 from punctual.plans.migration import import_warehouse
 from punctual.plans.silver import clean
 from punctual.schemas import BRONZE, FILE_LOG, JUNK_COLUMN, SchemaError
+from punctual.session import default_settings
 from punctual.sources.database import Database, Ranges
 from punctual.sources.warehouse import FLIGHTS, Warehouse
 from tests.compare import assert_rows, plan_of, values
@@ -17,11 +18,11 @@ from tests.samples import NAN, at, flight, frame, silver
 
 @pytest.fixture
 def built(spark, folder):
-    last_year = flight()["fl_date"].replace(year=2017)
+    earlier = flight()["fl_date"].replace(year=2016)
     flights = [
         flight(arr_delay=NAN, cancelled=1.0),
         flight(dest="qbb", cancelled=0.5),
-        flight(dest="QBB ", fl_date=last_year, arr_delay=None),
+        flight(dest="QBB ", fl_date=earlier, arr_delay=None),
     ]
     warehouse = Warehouse(spark, folder.path, {"silver_flights": silver(spark, flights)})
     gold.rebuild(warehouse, at(2))
@@ -55,20 +56,67 @@ def test_each_difference_from_the_promised_schema_is_named(built):
 
 
 def test_exporting_twice_doubles_nothing_and_keeps_codes_apart(built, database):
-    publish.export_gold(built, database)
-    publish.export_gold(built, database)
-    exported = publish.read_exported(database, ROUTES).select("dest", "max_arrival_delay")
+    export.export_gold(built, database)
+    export.export_gold(built, database)
+    exported = export.read_exported(database, ROUTES).select("dest", "max_arrival_delay")
     assert_rows(exported, [("QBB", None), ("qbb", 0.0), ("QBB ", None)])
-    one_year = publish.read_exported(database, ROUTES, 2017)
-    assert "EqualTo(flight_year,2017)" in plan_of(one_year)
+    assert exported.select(F.spark_partition_id()).distinct().count() == 2
+    one_year = export.read_exported(database, ROUTES, 2016)
+    assert "EqualTo(flight_year,2016)" in plan_of(one_year)
     assert values(one_year, "dest") == ["QBB "]
 
 
 def test_an_export_that_keeps_losing_rows_fails(built, database, monkeypatch):
-    replace = Database.replace
-    monkeypatch.setattr(Database, "replace", lambda db, rows, to: replace(db, rows.limit(1), to))
-    with pytest.raises(QualityError, match="holds 1 rows in the database, not 2"):
-        publish.export_gold(built, database)
+    append = Database.append
+    monkeypatch.setattr(Database, "append", lambda db, rows, to: append(db, rows.limit(1), to))
+    with pytest.raises(QualityError, match="1 rows arrived in the database, not 2"):
+        export.export_gold(built, database)
+
+
+def test_an_export_that_fails_after_deleting_leaves_the_old_rows(built, database, monkeypatch):
+    export.export_gold(built, database)
+    transact = Database.transact
+
+    def with_a_faulty_insert(db, *statements):
+        transact(db, *[statement.replace("INSERT", "FAULTY") for statement in statements])
+
+    monkeypatch.setattr(Database, "transact", with_a_faulty_insert)
+    with pytest.raises(Exception, match="FAULTY"):
+        export.export_gold(built, database)
+    assert values(export.read_exported(database, CARRIERS), "total_flights") == [1, 2]
+
+
+def test_a_refresh_in_the_database_replaces_exactly_the_changed_keys(spark, database):
+    old = [flight(dest=dest) for dest in ("QBB", "qbb", "QBB ")]
+    new = [flight(dest=dest, _transformed_at=at(3)) for dest in ("QBB", "QCC")]
+    export.refresh_exported(database, silver(spark, old), at(2))
+    for day in (4, 5):
+        export.refresh_exported(database, silver(spark, old + new), at(day))
+    routes = export.read_exported(database, ROUTES)
+    assert_rows(
+        routes.select("dest", "total_flights_on_route", F.day("_aggregated_at")),
+        [("QBB", 2, 4), ("qbb", 1, 2), ("QBB ", 1, 2), ("QCC", 1, 4)],
+    )
+
+
+def test_the_product_describes_its_columns_to_any_reader(spark, built):
+    publish.publish_product(built)
+    (file,) = publish.publish_product(built).inputFiles()[:1]
+    assert spark.read.parquet(file).schema["flight_year"].metadata["comment"] == "The calendar year"
+    entries = {row.column_name: row for row in publish.data_dictionary(built).collect()}
+    assert list(entries) == publish.PRODUCT_SCHEMA.names
+    carrier = (3, "op_carrier", "text", "The Operating Carrier (code)", 2, 2, "AA")
+    assert tuple(entries["op_carrier"]) == carrier
+
+
+def test_the_connection_comes_from_settings(spark):
+    # The address and the credentials are made up.
+    given = {"url": "jdbc:example://host/flights", "user": "pilot", "password": "secret"}
+    settings = {f"spark.punctual.jdbc.{key}": value for key, value in given.items()}
+    with default_settings(spark, settings):
+        database = Database.of_session(spark)
+    assert {"url": database.url, **database.properties} == given
+    assert "secret" not in repr(database)
 
 
 def test_a_read_in_ranges_keeps_the_rows_outside_them(spark, database):
@@ -99,6 +147,8 @@ def test_an_imported_warehouse_goes_on_where_the_database_left_off(spark, wareho
     database.append(frame(spark, FILE_LOG, log[:1]), "silver.processed_files_log")
     import_warehouse(warehouse, database, at(8))
     import_warehouse(warehouse, database, at(8))
+    assert values(warehouse.bronze.read(FLIGHTS), "_source_file") == sorted(days)
+    assert values(warehouse.silver.read(FLIGHTS), "_source_file") == ["done.csv", "waiting.csv"]
     clean(warehouse, at(9))
     logged = warehouse.bronze.log().select("file_name", F.day("processed_at"))
     assert_rows(logged, [("done.csv", 1), ("waiting.csv", 3)])

@@ -10,14 +10,15 @@ from punctual.functions.events import valid_events
 from punctual.operators.aggregates import CARRIERS, GOLD_MODELS
 from punctual.plans import gold
 from punctual.schemas import BRONZE, FILE_LOG, LISTING, MESSAGES, SILVER
+from punctual.session import BATCH_BYTES_SETTING, default_settings
+from punctual.sources.live import KAFKA_CLIENT_PREFIX, KAFKA_SERVERS_SETTING, topic_of
 from punctual.sources.topics import FolderTopic, kafka_messages
-from punctual.sources.warehouse import FLIGHTS, REJECTS
 from punctual.streaming import layers, monitors
 from punctual.streaming.consumer import RequestConsumer, warehouse_consumer
 from punctual.streaming.runner import await_all
 from punctual.streaming.watcher import LandingWatcher
 from tests.compare import assert_rows, values
-from tests.samples import NAN, Feed, at, flight, message, silver, stopping_at
+from tests.samples import NAN, Feed, at, flight, frame, message, silver, stopping_at
 
 
 @pytest.fixture
@@ -88,13 +89,31 @@ def test_an_event_whose_run_failed_is_run_again_before_later_ones(feed, warehous
     assert_rows(table.select("total_flights", "avg_departure_delay"), [(2, 15.0)])
 
 
-def test_streamed_silver_has_each_row_once_across_restarts(spark, feed, folder):
+def test_streamed_silver_has_each_row_once_across_restarts(feed, folder):
     bronze = feed(BRONZE)
     for delay in ("1", "2"):
         bronze.add({"dep_delay": delay}, {"dep_delay": delay}, {"dep_delay": f"{delay},5"})
-        await_all(layers.start_silver(bronze.stream, folder))
-    assert values(spark.read.parquet((folder / FLIGHTS).path), "dep_delay") == [1, 1, 2, 2]
-    assert values(spark.read.parquet((folder / REJECTS).path), "dep_delay") == ["1,5", "2,5"]
+        (query := layers.start_silver(bronze.stream, folder)).awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+    accepted, rejected = layers.streamed_silver(folder, BRONZE)
+    assert values(accepted, "dep_delay") == [1, 1, 2, 2]
+    assert values(rejected, "dep_delay") == ["1,5", "2,5"]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, folder):
+    topic, consumer = FolderTopic(folder / "topic"), RequestConsumer(folder)
+    for number in range(3):
+        topic.publish(frame(spark, MESSAGES, [message(0, f"{number}.csv")]).coalesce(1), number)
+    with default_settings(spark, {BATCH_BYTES_SETTING: 1}):
+        (query := consumer.start(topic.messages())).awaitTermination()
+    assert len(query.recentProgress) == 3
+    assert values(consumer.requests.read(), "file_name") == ["0.csv", "1.csv", "2.csv"]
+
+
+def test_settings_reach_the_kafka_client(warehouse):
+    settings = {KAFKA_SERVERS_SETTING: "broker:9092", f"{KAFKA_CLIENT_PREFIX}group.id": "loaders"}
+    with default_settings(warehouse.spark, settings):
+        assert topic_of(warehouse).options == {"kafka.group.id": "loaders"}
 
 
 def test_streamed_gold_equals_a_batch_build_with_late_rows(spark, feed, warehouse):
@@ -122,6 +141,14 @@ def test_a_late_message_counts_in_its_own_hour(feed, folder):
     assert_rows(report, [(0, 2, 1, 1, 6 * 10**6 - 3599), (1, 1, 1, 1, 0)])
 
 
+def test_a_time_in_milliseconds_is_taken_at_its_word(feed, folder):
+    messages, monitor = feed(MESSAGES), monitors.HourlyTraffic(folder)
+    messages.add(message(1, "a.csv", created_at=1_700_000_000_000))
+    monitor.start(messages.stream).awaitTermination()
+    report = monitor.report().selectExpr("unix_seconds(hour_start)", "max_lag_seconds")
+    assert_rows(report, [(1_699_999_999_200, 1_704_067_200 - 1_700_000_000_000)])
+
+
 def test_a_late_message_can_join_two_bursts(feed, folder):
     messages, monitor = feed(MESSAGES), monitors.ResendBursts(folder)
     for minutes, sizes in [([0, 0, 20, 30, 40.01], [2, 2]), ([10], [5])]:

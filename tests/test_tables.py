@@ -1,5 +1,6 @@
 """Stored tables: a write counts wholly or not at all, and touches no more than it has to."""
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from punctual import session
 from punctual.schemas import INT, STRING, schema_of
+from punctual.sources import tables
 from punctual.sources.tables import AppendTable, KeyedTable, ReplacedTable
 from tests.compare import assert_rows
 from tests.samples import files_under
@@ -70,6 +72,26 @@ def test_a_replayed_batch_is_appended_once(folder, rows):
     assert_rows(table.read(), [(1, "a", 1), (2, "b", 2)])
 
 
+def test_an_old_append_table_opens_as_few_folders_as_a_young_one(folder, rows, monkeypatch):
+    monkeypatch.setattr(tables, "APPEND_ROLL_UP", 3)
+    table, opened = AppendTable(folder, SCHEMA), []
+    for number in range(8):
+        table.append(rows((1, "a", number)), 5 * number)
+        opened.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert opened == [1, 2, 1, 2, 3, 1, 2, 3]
+    assert_rows(table.append(rows((9, "z", 9)), 5), [(1, "a", 1)])
+    assert_rows(table.read(), [(1, "a", number) for number in range(8)])
+
+
+def test_an_upsert_chooses_only_among_rows_with_a_new_key(keyed, rows):
+    def largest(contenders):
+        assert_rows(contenders, [(1, "a", 1), (1, "a", 5), (3, "c", 5)])
+        return contenders.groupBy("part", "key").agg(F.max("value").alias("value"))
+
+    keyed.upsert(rows((1, "a", 5), (3, "c", 5)), largest)
+    assert_rows(keyed.read(), [(1, "a", 5), (1, "b", 1), (2, "a", 1), (3, "c", 5)])
+
+
 def test_a_replaced_table_has_only_its_last_content(folder, rows):
     table = ReplacedTable(folder)
     with pytest.raises(FileNotFoundError):
@@ -91,3 +113,12 @@ def test_default_settings_yield_to_the_user_and_are_taken_back(spark):
     with session.default_settings(spark, {chosen: 99, open_choice: 99}):
         assert (spark.conf.get(chosen), spark.conf.get(open_choice)) == ("3", "99")
     assert (spark.conf.get(chosen), spark.conf.get(open_choice, None)) == ("3", None)
+
+
+def test_a_default_setting_lasts_until_its_last_user_is_done(spark):
+    key = "spark.sql.files.openCostInBytes"
+    with ExitStack() as later:
+        with session.default_settings(spark, {key: 99}):
+            later.enter_context(session.default_settings(spark, {key: 99}))
+        assert spark.conf.get(key) == "99"
+    assert spark.conf.get(key, None) is None
