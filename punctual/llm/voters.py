@@ -34,6 +34,8 @@ PATTERNS = {
 
 # Beginnings of this many bytes stand for a word's inflections and compounds.
 _STEM_BYTES = (4, 6)
+# Harmless words share stems with abuse, so a stem counts only in a text that keeps returning to it.
+_STEM_SHARE = 0.003
 _FAMILY_WORDS = 5
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}]"
 _PUNCTUATION_AS_SPACE = np.array(
@@ -59,20 +61,25 @@ def built_in_voters() -> dict[str, np.ndarray]:
 def occurrences(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     """The texts' words without case and punctuation, and every term with the row that holds it.
 
-    A row holds a word once, and a stem once for each different word that has it.
+    A row holds a word once. It holds a frequent stem once for each different word that has it.
     """
     lowered = pc.utf8_lower(texts)
     data, bounds = bytes_of(pc.replace_substring_regex(lowered, _WIDE_PUNCTUATION, " "))
     words = Words.of(binaries(_PUNCTUATION_AS_SPACE.take(data), bounds))
     owners = owners_of(words.counts)
-    _, distinct = np.unique(words.hashes + owners.astype(np.uint64), return_index=True)
-    terms, rows = [words.hashes[distinct].view(np.int64)], [owners[distinct]]
+    is_first = np.zeros(len(owners), bool)
+    is_first[np.unique(words.hashes.view(np.int64) + owners, return_index=True)[1]] = True
+    terms, rows = [words.hashes[is_first].view(np.int64)], [owners[is_first]]
+    least_uses = np.maximum(2, _STEM_SHARE * words.counts)
     for size in _STEM_BYTES:
-        longer = distinct[words.ends[distinct] - words.starts[distinct] > size]
-        stems = hash_spans(words.data, words.starts[longer], words.starts[longer] + size)
+        longer = np.flatnonzero(words.ends - words.starts > size)
+        starts, holders = words.starts[longer], owners[longer]
         # The complement keeps a stem apart from the whole word with the same letters.
-        terms.append(~stems.view(np.int64))
-        rows.append(owners[longer])
+        stems = ~hash_spans(words.data, starts, starts + size).view(np.int64)
+        _, stem, uses = np.unique(stems + holders, return_inverse=True, return_counts=True)
+        counted = is_first[longer] & (uses[stem] >= least_uses[holders])
+        terms.append(stems[counted])
+        rows.append(holders[counted])
     for name, pattern in PATTERNS.items():
         rows.append(np.flatnonzero(pc.match_substring_regex(lowered, pattern)))
         terms.append(np.repeat(_pattern_term(name), len(rows[-1])))
