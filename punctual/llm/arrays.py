@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from punctual.shipping import ship_package
+
 # Working arrays are many times the size of their text. At this size they stay in the CPU's cache.
 PIECE_SIZE = 2**19
 
@@ -26,6 +28,7 @@ def piecewise(
             for rows in pieces(lengths_of(arguments[0]), size):
                 yield compute(*[argument[rows] for argument in arguments])
 
+    ship_package()
     named = [column.alias(f"argument_{number}") for number, column in enumerate(columns)]
     return F.arrow_udf(over_batches, returns)(F.struct(*named))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from punctual.llm.arrays import matrix_of, piecewise
 from punctual.llm.statistics import STATISTICS, text_statistics
 from punctual.session import stored
+from punctual.shipping import ship_package
 
 _WIDTH = len(STATISTICS)
 _WORDS = STATISTICS.index("words")
@@ -156,6 +157,7 @@ def _summed(folded: DataFrame, shape: tuple[int, ...], add: _Adder) -> np.ndarra
                 add(sums, fold, label, statistics[(folds == fold) & (labels == label)])
         yield pa.record_batch({"cell": np.arange(sums.size), "amount": sums.ravel()})
 
+    ship_package()
     cells = folded.mapInArrow(task_sums, "cell long, amount double").groupBy("cell").sum("amount")
     total = np.zeros(shape)
     for cell, amount in cells.collect():
