@@ -37,7 +37,8 @@ class Shrinkage(NamedTuple):
     sphere: float
 
 
-SHRINKAGES = tuple(Shrinkage(*pair) for pair in product([0, 0.1, 0.3, 0.6], [0.03, 0.1, 0.3]))
+# Of those that validate about equally well the first is taken, so the most pooled ones lead.
+SHRINKAGES = tuple(Shrinkage(*pair) for pair in product([0.8, 0.6, 0.3, 0.1], [0.01, 0.001, 0.1]))
 
 
 @dataclass(frozen=True)
@@ -119,7 +120,7 @@ def fit_quality(examples: DataFrame, shrinkages: Sequence[Shrinkage] = SHRINKAGE
     folded = stored(usable.select("statistics", F.col("label").cast("int"), fold), "quality")
     moments = _moments(folded)
     errors = _validation_errors(folded, moments, shrinkages)
-    return QualityModel.of(moments.sum(axis=0), shrinkages[int(errors.argmin())])
+    return QualityModel.of(moments.sum(axis=0), shrinkages[int(errors.round(1).argmin())])
 
 
 def _moments(folded: DataFrame) -> np.ndarray:

@@ -35,6 +35,8 @@ _KINDS = _SYMBOL, _LOWER, _UPPER, _DIGIT, _PUNCTUATION, _SPACE, _LINE_END = rang
 # The marks that running prose uses. All others count as symbols.
 _PROSE_MARKS = ".,;:?'\"-()¿«»‘’“”„–—…。，、"
 _SHORT_WORD_BYTES = 3
+# Added to the base of every share, so that one odd word doesn't condemn a short text.
+_SMOOTHING = 20
 
 
 @cache
@@ -59,7 +61,7 @@ def _character_counts(texts: list[str]) -> np.ndarray:
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    return np.arcsin(np.sqrt(part / np.maximum(whole, 1)))
+    return np.arcsin(np.sqrt(part / (whole + _SMOOTHING)))
 
 
 def _statistics(texts: pa.Array) -> pa.ListArray:

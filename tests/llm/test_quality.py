@@ -39,7 +39,8 @@ def test_statistics_of_a_small_text(spark):
     (found,) = table(spark, [(1, "Éa Éa Éa\n12, #bcd")]).select(text_statistics()).first()
     named = dict(zip(STATISTICS, found, strict=True))
     assert np.expm1([named["words"], named["word_length"]]) == pytest.approx([5, 13 / 5])
-    shares = {"upper_case": 3 / 9, "digit": 2 / 13, "symbol": 1 / 13, "doubled_word": 2 / 5}
+    # 9 letters, 13 visible characters and 5 words, each smoothed by 20.
+    shares = {"upper_case": 3 / 29, "digit": 2 / 33, "symbol": 1 / 33, "doubled_word": 2 / 25}
     assert {name: np.sin(named[f"{name}_share"]) ** 2 for name in shares} == pytest.approx(shares)
 
 
