@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from punctual.llm.minmax import Similarity
 from punctual.llm.rows import DOCUMENT_KEY, component_ids, document_key, keyed_rows
-from punctual.llm.set_links import confirmed, crowd_links
+from punctual.llm.set_links import similar_components
 from punctual.operators.joins import join_lookup, per_key
 from punctual.session import stored
 
@@ -57,7 +57,7 @@ def _placed(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketched = docs.select("doc_id", *document_key(), similarity.sketch().alias("sketch"))
     sketches = stored(sketched.select("doc_id", *DOCUMENT_KEY, "sketch.*"), "sketches")
     nodes = stored(_distinct_sets(sketches), "nodes")
-    components = component_ids(nodes, _links(docs, nodes, similarity))
+    components = component_ids(nodes, _components(docs, nodes, similarity))
     groups = nodes.select("fingerprint", "node", "least_id").join(components, "node", "left")
     component_id = F.coalesce("component_id", "least_id", "doc_id")
     return sketches.join(groups, "fingerprint", "left").select(
@@ -81,7 +81,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     banded = nodes.select("node", F.explode("bands").alias("band"))
     buckets = per_key(banded, ["band"], F.count("*").alias("members")).where("members > 1")
     members = stored(banded.join(buckets, "band"), "buckets")
@@ -96,8 +96,7 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
         .where("ours.node > theirs.node AND NOT (ours.crowded AND theirs.crowded)")
         .selectExpr("ours.node AS source", "theirs.node AS target")
     )
-    crowds = crowd_links(sets.where("crowded"), similarity.percent)
-    return confirmed(pairs, sets, similarity.percent).union(crowds)
+    return similar_components(sets, pairs, sets.where("crowded"), similarity.percent)
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:

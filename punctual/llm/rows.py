@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctual.operators.graphs import connected_components
 from punctual.operators.joins import per_key
 
 DOCUMENT_KEY = ["doc_order", "text_hash"]
@@ -28,8 +27,8 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), F.struct("*").alias("row"))
 
 
-def component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each linked `node` with its `component`, whose smallest `least_id` is the `component_id`."""
-    members = connected_components(links).join(nodes.select("node", "least_id"), "node")
+def component_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Add to each (node, component) the smallest `least_id` in it, as its `component_id`."""
+    members = components.join(nodes.select("node", "least_id"), "node")
     names = per_key(members, ["component"], F.min("least_id").alias("component_id"))
     return members.join(names, "component").select("node", "component", "component_id")

@@ -18,38 +18,44 @@ def _suffices(overlap: Column, size: Column, other_size: Column, percent: int) -
     return (100 + percent) * overlap >= percent * (size + other_size)
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets share `percent` of their union or more."""
     ordered = ["greatest(source, target) AS source", "least(source, target) AS target"]
     pairs = stored(pairs.selectExpr(*ordered).distinct(), "pairs")
     size = size_of(pairs)
     if not size:
         return pairs
-    both = pairs
+    both, hot = pairs, hot_keys(pairs.selectExpr("explode(array(source, target)) AS node"), "node")
     for end in ("source", "target"):
         own = sets.select(F.col("node").alias(end), F.col("shingles").alias(f"{end}_set"))
         wanted = join_lookup(own, pairs.select(end), [end], "left_semi", size)
-        both = join_salted(both, wanted, end, hot_keys(pairs, end), F.xxhash64("source", "target"))
+        spread = F.xxhash64("source", "target")
+        both = join_salted(both, wanted, end, hot.withColumnRenamed("node", end), spread)
     overlap = F.size(F.array_intersect("source_set", "target_set")).cast("long")
     sizes = [F.size(shingles).cast("long") for shingles in ("source_set", "target_set")]
     links = both.where(_suffices(overlap, *sizes, percent))
     return stored(links.select("source", "target"), "links")
 
 
-def crowd_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect exactly the sets that comparing all pairs would connect.
+def similar_components(
+    sets: DataFrame, pairs: DataFrame, crowd: DataFrame, percent: int
+) -> DataFrame:
+    """The (node, component) that the links among `pairs` and all links within `crowd` make.
 
-    This is for crowds, where pairs are too many to list. Similar sets share one of their rarest
-    shingles (the prefix filter of Xiao et al., 2008), which rules out the sets that have only a
-    common passage in common. The holders of each such shingle are then compared with one pivot,
-    which connects a group of near copies with one link each. Only holders that this leaves in
-    different components are compared with each other.
+    A crowd is some of the sets whose pairs are too many to list. Similar sets share one of their
+    rarest shingles (the prefix filter of Xiao et al., 2008), which rules out those that share only
+    a common passage. The holders of each such shingle are then compared with one pivot, which
+    connects a group of near copies with one link each. Only holders that this leaves in different
+    components are compared with each other.
     """
-    holders = stored(_holders_of_rare_shingles(sets, percent), "holders")
+    holders = stored(_holders_of_rare_shingles(crowd, percent), "holders")
     spokes = holders.where("node != pivot").selectExpr("node AS source", "pivot AS target")
-    components = stored(connected_components(confirmed(spokes, sets, percent)), "components")
-    stars = components.where("node != component").toDF("source", "target")
-    return stars.union(confirmed(_unsettled_pairs(holders, components, percent), sets, percent))
+    links = _confirmed(pairs.union(spokes), sets, percent)
+    components = stored(connected_components(links), "components")
+    further = _confirmed(_unsettled_pairs(holders, components, percent), crowd, percent)
+    if further.isEmpty():
+        return components
+    return connected_components(further.union(components.where("node != component")))
 
 
 def _holders_of_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:

@@ -23,6 +23,7 @@ from punctual.llm.arrays import lengths_of, matrix_of, piecewise, row_lists
 from punctual.llm.cover_tree import SLACK, CoverTree, chord
 from punctual.llm.rows import component_ids
 from punctual.llm.vectors import directions, is_usable_vector
+from punctual.operators.graphs import connected_components
 from punctual.operators.joins import hot_keys, join_salted
 from punctual.session import stored
 
@@ -192,7 +193,7 @@ class VectorForest:
         returns = "source long, target long, links long"
         found = stored(self._tree_pairs(cosine).mapInArrow(traverse, returns), "links")
         links = found.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
-        components = component_ids(self.nodes, found.where("source != target"))
+        components = component_ids(self.nodes, connected_components(found.where("source != target")))
         nodes = self.nodes.join(links.join(components, "node"), "node", "left")
         component_id = F.coalesce("component_id", "least_id", "vec_id")
         return self.rows.join(nodes, ["label", "embedding"], "left").select(

@@ -8,7 +8,7 @@ import pytest
 
 from punctual.llm.minmax import Similarity, signatures
 from punctual.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from punctual.llm.set_links import crowd_links
+from punctual.llm.set_links import similar_components
 from punctual.llm.words import mixed
 from tests.compare import assert_rows
 from tests.llm.samples import (
@@ -70,7 +70,8 @@ def test_a_crowd_is_connected_exactly_as_by_all_its_pairs(spark):
     draw = random.Random(1)
     sets = {node: set(draw.sample(range(18), draw.randint(5, 9))) for node in range(300)}
     rows = [(node, len(own), sorted(own)) for node, own in sets.items()]
-    links = crowd_links(table(spark, rows, "node long, size long, shingles array<long>"), 70)
+    crowd = table(spark, rows, "node long, size long, shingles array<long>")
+    links = similar_components(crowd, table(spark, [], "source long, target long"), crowd, 70)
     expected = least_reachable(sets, similar_pairs(sets, 70))
     assert 20 < len(set(expected.values())) < 280
     assert least_reachable(sets, links.collect()) == expected
