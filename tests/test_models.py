@@ -70,7 +70,8 @@ def test_air_times_of_any_length_are_learnt_and_wild_ones_bend_nothing(spark):
     slow = [flight(distance=f"{miles}", air_time=f"{miles / 8}") for miles in range(13_000, 14_100)]
     wild = [flight(distance="1e300", air_time="2"), flight(distance="9", air_time="1e300")] * 9
     model = AirTimeModel.fit(silver(spark, slow + wild))
-    filled = model.fill(silver(spark, [*slow, flight(origin="QZZ", distance="800", air_time="100")]))
+    unseen = flight(origin="QZZ", distance="800", air_time="100")
+    filled = model.fill(silver(spark, [*slow, unseen]))
     assert all(abs(row.expected_minutes - row.reported_minutes) < 9 for row in filled.collect())
 
 
