@@ -124,7 +124,8 @@ def disguise_signs() -> str:
     """A pattern without lookarounds that every text matches in which a disguise can be undone."""
     number = rf"{_DIGIT_WORD}(?:[ ,.()-]{{1,3}}{_DIGIT_WORD}){{3}}"
     beside_digit = rf"[0-9][ ,.()-]{{1,3}}{_DIGIT_WORD}|(?:{_DIGIT_WORD}|plus)[ ,.()-]{{1,3}}[0-9]"
-    return rf"{_homoglyph_class()}|(?i:{number}|{beside_digit}|{_BRACKETED_AT}|{_DISGUISED_DOT}| @ )"
+    marks = f"{_BRACKETED_AT}|{_DISGUISED_DOT}| @ "
+    return f"{_homoglyph_class()}|(?i:{number}|{beside_digit}|{marks})"
 
 
 def undisguised(source: str) -> Traced:

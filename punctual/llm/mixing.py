@@ -96,9 +96,8 @@ class Corpus:
         sources = local_frame(spark, described, StructType.fromDDL(_SOURCES))
         # The JSON of a source is a join key that is never null.
         key = F.to_json(F.struct("source"))
-        documents = join_lookup(
-            self.sizes.withColumn("key", key), sources.withColumn("key", key).drop("source"), ["key"]
-        )
+        lookup = sources.withColumn("key", key).drop("source")
+        documents = join_lookup(self.sizes.withColumn("key", key), lookup, ["key"])
 
         block_words = max(block_words, ceil(sum(targets) / _MOST_BLOCKS))
         quotas = np.array([ceil(target / block_words) for target in targets], np.int64)

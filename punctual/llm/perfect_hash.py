@@ -1,4 +1,4 @@
-"""A minimal perfect hash over byte strings, by hashing and displacing (Belazzougui et al., 2009)."""
+"""A minimal perfect hash of byte strings, by hash and displace (Belazzougui et al., 2009)."""
 
 from dataclasses import dataclass
 from typing import Self

@@ -28,7 +28,7 @@ def is_held_out() -> Column:
 
 
 def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
-    """One `label` for each `doc_id` that isn't held out, unless its labels contradict each other."""
+    """One `label` for each `doc_id` that isn't held out, unless its labels disagree."""
     labels = read_table(spark, folder, "labels").where(~is_held_out() & F.col(column).isin(0, 1))
     agreed = labels.groupBy("doc_id").agg(F.min(column).alias("label"), F.max(column).alias("most"))
     return agreed.where("doc_id IS NOT NULL AND label = most").drop("most")

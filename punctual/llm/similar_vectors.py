@@ -193,7 +193,8 @@ class VectorForest:
         returns = "source long, target long, links long"
         found = stored(self._tree_pairs(cosine).mapInArrow(traverse, returns), "links")
         links = found.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
-        components = component_ids(self.nodes, connected_components(found.where("source != target")))
+        connected = connected_components(found.where("source != target"))
+        components = component_ids(self.nodes, connected)
         nodes = self.nodes.join(links.join(components, "node"), "node", "left")
         component_id = F.coalesce("component_id", "least_id", "vec_id")
         return self.rows.join(nodes, ["label", "embedding"], "left").select(

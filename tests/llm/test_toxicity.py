@@ -54,7 +54,7 @@ def test_labels_teach_unlisted_words_but_not_those_of_a_copied_rant(spark):
 def test_a_word_gains_weight_from_its_company_alone(spark):
     draw = random.Random(0)
     texts = [prose(40, seed) for seed in range(300)]
-    texts += [f"{prose(40, -n)} {' '.join(draw.sample([*LISTED, 'grobnik'], 3))}" for n in range(60)]
+    texts += [" ".join([prose(40, -n), *draw.sample([*LISTED, "grobnik"], 3)]) for n in range(60)]
     model = fitted(spark, [(text, None) for text in texts])
     assert model.voter_accuracies["insults"] > 0.9
     with_word, without = scores(spark, model, [f"{prose(40, 999)} grobnik", prose(40, 999)])
