@@ -88,6 +88,16 @@ def places_in(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.nda
     return likely[found], places[found]
 
 
+def united(roots: np.ndarray, here: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Each place's least connected place, once these pairs of places are connected too."""
+    while (apart := roots[here] != roots[there]).any():
+        here, there = roots[here[apart]], roots[there[apart]]
+        np.minimum.at(roots, np.maximum(here, there), np.minimum(here, there))
+        while ((jumped := roots[roots]) != roots).any():
+            roots = jumped
+    return roots
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all the texts in one array, and the bounds of each text. A null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

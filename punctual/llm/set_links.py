@@ -3,17 +3,22 @@
 Sets are rows of `node`, `size` and `shingles`. Pairs and links are rows of `source` and `target`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from punctual.llm.arrays import lengths_of, owners_of, ranges, united
 from punctual.operators.graphs import connected_components
 from punctual.operators.joins import hot_keys, join_lookup, join_salted, per_key, size_of
 from punctual.session import stored
 
-_TILE_MEMBERS = 500
+# A tile has about this many shingles. A small set counts as if it had more, which bounds the sets.
+_TILE_SHINGLES, _LEAST_LOAD = 2**18, 2**8
 
 
-def _suffices(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
+def _suffices[N: (Column, np.ndarray)](overlap: N, size: N | int, other_size: N, percent: int) -> N:
     """Whether the overlap is `percent` of the union, which is both sizes less the overlap."""
     return (100 + percent) * overlap >= percent * (size + other_size)
 
@@ -52,7 +57,10 @@ def similar_components(
     spokes = holders.where("node != pivot").selectExpr("node AS source", "pivot AS target")
     links = _confirmed(pairs.union(spokes), sets, percent)
     components = stored(connected_components(links), "components")
-    further = _confirmed(_unsettled_pairs(holders, components, percent), crowd, percent)
+    unsettled = stored(_unsettled(holders, components), "unsettled")
+    if unsettled.isEmpty():
+        return components
+    further = stored(_further_links(unsettled, crowd, percent), "links")
     if further.isEmpty():
         return components
     return connected_components(further.union(components.where("node != component")))
@@ -81,31 +89,63 @@ def _holders_of_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return prefixes.join(groups.where("members > 1"), "shingle").where(can_link).drop("least_size")
 
 
-def _unsettled_pairs(holders: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """The pairs of a shingle's holders that aren't connected yet and whose reach allows a link.
+def _unsettled(holders: DataFrame, components: DataFrame) -> DataFrame:
+    """By `pivot`, the holders of the shingles that still occur in several components."""
+    placed = holders.join(components, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    shingles = per_key(placed, ["shingle"], F.expr("min(component) < max(component) AS divided"))
+    divided = placed.join(shingles.where("divided"), "shingle")
+    return divided.select("pivot", "node", "size", "component").distinct()
+
+
+def _further_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components, enough to connect all that have similar sets under one pivot.
 
-    Each has an end outside the largest component among those holders, so only such outsiders look
-    for partners, in one tile of the holders at a time.
+    Such a pair has an end outside the pivot's largest component. So tiles of these outsiders meet
+    tiles of all members, and each meeting gives one link for each component at most.
     """
-    placed = holders.join(components, "node", "left").withColumns(
-        {
-            "component": F.coalesce("component", "node"),
-            "tiles": F.ceil(F.col("members") / _TILE_MEMBERS),
-        }
-    )
-    parts = placed.groupBy("shingle", "component").count()
-    largest = F.expr("max(struct(count, component)).component AS largest")
-    divided = per_key(parts, ["shingle"], largest, F.count("*").alias("parts")).where("parts > 1")
-    members = stored(placed.join(divided, "shingle"), "unsettled")
-    outsiders = members.where("component != largest").withColumn(
-        "tile", F.explode(F.expr("sequence(0, tiles - 1)"))
+    load = F.sum(F.greatest("size", F.lit(_LEAST_LOAD)) / _TILE_SHINGLES).alias("load")
+    groups = per_key(
+        members.groupBy("pivot", "component").agg(load),
+        ["pivot"],
+        F.expr("max(struct(load, component)).component AS largest"),
+        F.expr("ceil(sum(load) - max(load)) AS our_tiles"),
+        F.expr("ceil(sum(load)) AS their_tiles"),
     )
-    partners = members.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-    overlap = F.least("ours.reach", "theirs.reach")
-    return (
-        outsiders.alias("ours")
-        .join(partners.alias("theirs"), ["shingle", "tile"])
-        .where("theirs.component = theirs.largest OR ours.component < theirs.component")
-        .where(_suffices(overlap, F.col("ours.size"), F.col("theirs.size"), percent))
-        .selectExpr("ours.node AS source", "theirs.node AS target")
+    described = stored(members.join(groups, "pivot"), "tiles")
+    size = size_of(described)
+
+    def tiled(nodes: DataFrame, own: str, other: str) -> GroupedData:
+        tiles = join_lookup(sets.select("node", "shingles"), nodes, ["node"], lookup_size=size)
+        # Naming the columns anew tells those of the two sides apart.
+        return tiles.selectExpr(
+            "pivot AS pivot",
+            "component AS component",
+            "shingles AS shingles",
+            f"pmod(xxhash64(node), {own}_tiles) AS {own}_tile",
+            f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile",
+        ).groupBy("pivot", "our_tile", "their_tile")
+
+    outsiders = described.where("component != largest")
+    meetings = tiled(outsiders, "our", "their").cogroup(tiled(described, "their", "our"))
+    return meetings.applyInArrow(
+        lambda ours, theirs: _spanning_links(ours, theirs, percent), "source long, target long"
     )
+
+
+def _spanning_links(ours: pa.Table, theirs: pa.Table, percent: int) -> pa.Table:
+    """Count each of our sets' overlaps in an inverted index of theirs, and unite the components."""
+    both = np.append(ours["component"].to_numpy(), theirs["component"].to_numpy())
+    components, places = np.unique(both, return_inverse=True)
+    roots = np.arange(len(components))
+    sizes, shingles = lengths_of(theirs["shingles"]), pc.list_flatten(theirs["shingles"]).to_numpy()
+    order = np.argsort(shingles)
+    shingles, holders = shingles[order], owners_of(sizes)[order]
+    for place, own in zip(places, ours["shingles"], strict=False):
+        firsts, ends = (np.searchsorted(shingles, own.values, side) for side in ("left", "right"))
+        overlaps = np.bincount(holders[ranges(firsts, ends - firsts)], minlength=len(theirs))
+        partners = places[len(ours) :][_suffices(overlaps, len(own), sizes, percent)]
+        roots = united(roots, np.full(len(partners), place), partners)
+    joined = roots != np.arange(len(components))
+    return pa.table({"source": components[joined], "target": components[roots[joined]]})

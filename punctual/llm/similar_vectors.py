@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.llm.arrays import lengths_of, matrix_of, piecewise, row_lists
+from punctual.llm.arrays import lengths_of, matrix_of, piecewise, row_lists, united
 from punctual.llm.cover_tree import SLACK, CoverTree, chord
 from punctual.llm.rows import component_ids
 from punctual.llm.vectors import directions, is_usable_vector
@@ -78,16 +78,6 @@ def _cells(vectors: pa.ListArray) -> pa.Array:
     return pa.array(above @ 2 ** np.arange(_PLANES))
 
 
-def _united(roots: np.ndarray, here: np.ndarray, there: np.ndarray) -> np.ndarray:
-    """Each place's least connected place, once these pairs are connected too."""
-    while (apart := roots[here] != roots[there]).any():
-        here, there = roots[here[apart]], roots[there[apart]]
-        np.minimum.at(roots, np.maximum(here, there), np.minimum(here, there))
-        while ((jumped := roots[roots]) != roots).any():
-            roots = jumped
-    return roots
-
-
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Block, _Block]]:
     for batch in batches:
         for ours, theirs in zip(batch["our_tree"], batch["their_tree"], strict=True):
@@ -101,7 +91,7 @@ def _summary(ours: _Block, theirs: _Block, cosine: float) -> pa.RecordBatch:
     for here, there in ours.pairs(theirs, cosine):
         np.add.at(links, here, theirs.copies[there])
         np.add.at(links, len(ours.nodes) + there, ours.copies[here])
-        roots = _united(roots, here, len(ours.nodes) + there)
+        roots = united(roots, here, len(ours.nodes) + there)
     linked = links > 0
     columns = [nodes[linked], nodes[roots[linked]], links[linked]]
     return pa.record_batch(columns, ["source", "target", "links"])
@@ -149,17 +139,20 @@ class VectorForest:
 
     def _tree_pairs(self, cosine: float) -> DataFrame:
         """`our_tree` and `their_tree` for the blocks whose roots don't rule a link out."""
-        spaces = self.nodes.select(F.col("node").alias("block"), *_SPACE)
+        spaces = self.nodes.select("node", F.to_json(F.struct(_SPACE))).toDF("block", "space")
         centre = "slice(points, 1, size(points) DIV size(nodes)) AS centre"
         balls = self.trees.selectExpr("block", centre, "radius[0] AS radius")
         roots = stored(balls.join(spaces, "block"), "roots")
+        ours, theirs = (
+            roots.select("space", F.struct("block", "centre", "radius").alias(side))
+            for side in ("ours", "theirs")
+        )
+        hot = hot_keys(roots, "space", _MEETINGS_PER_TASK)
         squares = F.zip_with("ours.centre", "theirs.centre", lambda a, b: (a - b) * (a - b))
         distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
         reach = F.col("ours.radius") + F.col("theirs.radius") + chord(cosine) + SLACK
-        near = (
-            roots.alias("ours")
-            .join(roots.alias("theirs"), _SPACE)
-            .where((F.col("ours.block") <= F.col("theirs.block")) & (distance <= reach))
+        near = join_salted(ours, theirs, "space", hot, F.xxhash64("ours.block")).where(
+            (F.col("ours.block") <= F.col("theirs.block")) & (distance <= reach)
         )
         pairs = stored(near.selectExpr("ours.block AS our", "theirs.block AS their"), "meetings")
         both, spread = pairs, F.xxhash64("our", "their")

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from punctual.llm import set_links
 from punctual.llm.minmax import Similarity, signatures
 from punctual.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from punctual.llm.set_links import similar_components
@@ -66,7 +67,8 @@ def test_chains_crowds_and_shared_passages(spark):
     assert_rows(near_duplicate_groups(docs, Similarity(percent=85)), groups(rows, 85))
 
 
-def test_a_crowd_is_connected_exactly_as_by_all_its_pairs(spark):
+def test_a_crowd_is_connected_exactly_as_by_all_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(set_links, "_TILE_SHINGLES", 5000)
     draw = random.Random(1)
     sets = {node: set(draw.sample(range(18), draw.randint(5, 9))) for node in range(300)}
     rows = [(node, len(own), sorted(own)) for node, own in sets.items()]
