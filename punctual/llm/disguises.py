@@ -26,11 +26,15 @@ _DOT_WORD = "(?:dot|punkt|punto)"
 _BRACKETED_AT = r" ?[\[({<] ?(?:at|arroba|arobase|@) ?[\])}>] ?"
 _BRACKETED_DOT = rf" ?[\[({{<] ?(?:{_DOT_WORD}|point|\.) ?[\])}}>] ?"
 _DISGUISED_DOT = rf"(?:{_BRACKETED_DOT}| {_DOT_WORD} )"
-# "at" is an everyday word. It stands for @ only before a domain that hides its last dot as well.
+# "at" is an everyday word. It stands for @ only before a domain that hides its last dot as well,
+# before a large mail provider, or in capitals between small letters.
 _BARE_AT = (
     rf" (?:at|@) (?!the |an? )(?=(?:[a-z0-9-]++(?:{_DISGUISED_DOT}|\.))*[a-z0-9-]++{_DISGUISED_DOT}"
     r"(?:com|org|net|edu|gov|info|[a-z]{2})\b)"
 )
+_MAIL_PROVIDER = r"(?:gmail|gmx|hotmail|icloud|outlook|protonmail|yahoo)\.[a-z]"
+_EVIDENT_AT = rf" at (?={_MAIL_PROVIDER})| @ (?=[a-z])|(?-i:(?<=[a-z0-9]) AT (?=[a-z]))"
+_LETTERS_AS_DIGITS = str.maketrans("OoIl", "0011")
 _FIGURE = rf"(?:{_DIGIT_WORD}|[0-9]++)\b"
 
 
@@ -111,10 +115,12 @@ def _transducers() -> tuple[Transducer, ...]:
 
     number = rf"\b(?:plus )?{_FIGURE}(?:(?:{_DISGUISED_DOT}|[ ,.()-]{{1,3}}){_FIGURE}){{3,}}+"
     spelled = rf"\b(?:{_DIGIT_WORD}|plus)\b(?:[ ,-]{{1,3}}(?={_FIGURE}))?"
+    among_digits = re.compile("(?<=[0-9])[OoIl]++(?=[ -]?[0-9])")
     return (
         Transducer(re.compile(_homoglyph_class()), _homoglyphs().__getitem__),
+        Transducer(among_digits, lambda letters: letters.translate(_LETTERS_AS_DIGITS)),
         Transducer(pattern(spelled), _figure, context=pattern(number)),
-        Transducer(pattern(rf"{_BRACKETED_AT}|{_BARE_AT}| @ (?=[a-z])"), lambda _: "@"),
+        Transducer(pattern(f"{_BRACKETED_AT}|{_BARE_AT}|{_EVIDENT_AT}"), lambda _: "@"),
         Transducer(pattern(_DISGUISED_DOT), lambda _: "."),
     )
 
@@ -124,8 +130,8 @@ def disguise_signs() -> str:
     """A pattern without lookarounds that every text matches in which a disguise can be undone."""
     number = rf"{_DIGIT_WORD}(?:[ ,.()-]{{1,3}}{_DIGIT_WORD}){{3}}"
     beside_digit = rf"[0-9][ ,.()-]{{1,3}}{_DIGIT_WORD}|(?:{_DIGIT_WORD}|plus)[ ,.()-]{{1,3}}[0-9]"
-    marks = f"{_BRACKETED_AT}|{_DISGUISED_DOT}| @ "
-    return f"{_homoglyph_class()}|(?i:{number}|{beside_digit}|{marks})"
+    marks = f"{_BRACKETED_AT}|{_DISGUISED_DOT}| @ | at {_MAIL_PROVIDER}"
+    return f"{_homoglyph_class()}|[0-9][OoIl]| AT [a-z]|(?i:{number}|{beside_digit}|{marks})"
 
 
 def undisguised(source: str) -> Traced:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.llm.arrays import piecewise
-from punctual.llm.disguises import disguise_signs, undisguised
+from punctual.llm.disguises import Traced, disguise_signs, undisguised
 from punctual.llm.rows import whole_text
 
 _SPANS = "array<struct<kind: string, start: long, end: long, disguised: boolean>>"
@@ -76,18 +76,28 @@ DETECTORS = {
     "card": Detector(regex.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
     "phone": Detector(regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
+_NATIONAL_NUMBER = Detector(DETECTORS["card"].pattern, _is_phone)
 
 
 def _spans(text: str, may_be_disguised: bool) -> list[Span]:
-    traced = undisguised(text) if may_be_disguised else None
-    spans = []
+    found = {(kind, *span): False for kind in DETECTORS for span in DETECTORS[kind].find(text)}
+    if may_be_disguised and (traced := undisguised(text)).text != text:
+        found = dict.fromkeys(_traced_spans(text, traced), True) | found
+    spans = [Span(*place, disguised) for place, disguised in found.items()]
+    return sorted(spans, key=lambda span: (list(DETECTORS).index(span.kind), span))
+
+
+def _traced_spans(source: str, traced: Traced) -> Iterator[tuple[str, int, int]]:
+    is_taken = np.zeros(len(traced.text), bool)
     for kind, detector in DETECTORS.items():
-        found = dict.fromkeys(detector.find(text), False)
-        if traced and traced.text != text:
-            for span in detector.find(traced.text):
-                found.setdefault(traced.source_span(*span), True)
-        spans += [Span(kind, *span, disguised) for span, disguised in sorted(found.items())]
-    return spans
+        for start, end in detector.find(traced.text):
+            is_taken[start:end] = True
+            yield kind, *traced.source_span(start, end)
+    # A plain number needs its plus sign to pass for a phone number. One that is spelled doesn't.
+    for span in _NATIONAL_NUMBER.find(traced.text):
+        start, end = traced.source_span(*span)
+        if not is_taken[slice(*span)].any() and re.search("[A-Za-z]{3}", source[start:end]):
+            yield "phone", start, end
 
 
 def _findings(texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:

@@ -13,6 +13,10 @@ DISGUISED = [
     ("email", "jane [at] example [dot] com"),
     ("email", "jane dot doe at mail dot example dot org"),
     ("email", "jane(AT)example.com"),
+    ("email", "jane AT example.com"),
+    ("email", "nobody.invented at gmail.com"),
+    ("card", "4l11 1111 1II1 1111"),
+    ("phone", "two zero two, five five five, zero one four three"),
     ("email", "jane @ example.com"),
     ("email", "jаne＠ex​ample．cоm"),
     ("email", "oﬃce@example.com"),
@@ -27,7 +31,7 @@ DISGUISED = [
 HARMLESS = [
     "We met at noon. Look at example.com or at the dot com bubble.",
     "No one knows; one or two of the three left at five.",
-    "Привет, как дела? Version 1.2.3 costs 4 111 111 euros.",
+    "Привет, как дела? Version 1.2.3 costs 4 111 111 111 euros.",
     prose(3000, 1),
 ]
 
