@@ -7,7 +7,8 @@ not k times. Each bucket sorts its windows and compares their words; no hash dec
 
 Two things keep buckets even. A task settles the repeats within its own text before it sends
 anything, so a passage leaves it once however many copies it has. And the most common phrases are
-never minimisers, so the many different windows around them spread out.
+never minimisers, so the many different windows around them spread out. A bucket that still gets
+too much, from a passage that every task has, drops the repeats as it reads.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from punctual.llm.arrays import (
     binaries,
     bounds_of,
+    bytes_of,
     lengths_of,
     lists,
     opens_run,
@@ -40,6 +42,7 @@ from punctual.operators.joins import per_key
 
 _PHRASE_WORDS = 5
 _ROUTED_BYTES = 2**22
+_BUCKETS_PER_TASK = 8
 # One phrase in this many is counted, and is common if it is counted this often. Like the sample of
 # a range partitioner, the count only balances the buckets. The results don't depend on it.
 _PHRASE_STRIDE, _COMMON_COUNT = 64, 16
@@ -72,13 +75,14 @@ class Passages:
         repeats = np.zeros(len(firsts), bool)
         # Windows that differ from the earliest one with their hash are sorted again without it.
         while len(suspects):
-            doc_order, _, starts = self.origins(firsts[suspects])
-            order = np.lexsort((starts, doc_order, hashes[suspects]))
-            suspects, doc_order, starts = suspects[order], doc_order[order], starts[order]
+            doc_order, text_hash, starts = self.origins(firsts[suspects])
+            places = np.array([text_hash, starts, doc_order])
+            order = np.lexsort((*places, hashes[suspects]))
+            suspects, places = suspects[order], places[:, order]
             opens = opens_run(hashes[suspects])
             earliest = np.flatnonzero(opens)[np.cumsum(opens) - 1]
             equal = self._are_equal(firsts[suspects], firsts[suspects[earliest]], window)
-            later = (doc_order != doc_order[earliest]) | (starts != starts[earliest])
+            later = (places != places[:, earliest]).any(axis=0)
             repeats[suspects[equal & later]] = True
             suspects = suspects[~equal]
         return repeats
@@ -114,14 +118,16 @@ class _Router:
 
     window: int
     buckets: int
+    bucket_bytes: int
     common_phrases: Broadcast[np.ndarray]
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in pieces(lengths_of(batch["text"]), _ROUTED_BYTES):
-                docs = batch[rows]
-                keys = [docs[name].to_numpy() for name in DOCUMENT_KEY]
-                passages = Passages(Words.of(docs["text"]), *keys, np.zeros(len(docs), np.int64))
+                all_keys = [batch[name][rows].to_numpy() for name in DOCUMENT_KEY]
+                keys, distinct = np.unique(all_keys, axis=1, return_index=True)
+                words = Words.of(batch["text"][rows].take(distinct))
+                passages = Passages(words, *keys, np.zeros(len(distinct), np.int64))
                 firsts, owners = passages.words.windows(self.window)
                 repeats = passages.are_repeats(firsts, self.window)
                 settled = passages.spans(firsts[repeats], self.window)
@@ -167,20 +173,34 @@ class _Router:
         columns = [buckets[bounds[:-1]], pa.array(texts, "binary"), pa.array(labels, "binary")]
         return pa.table(columns, ["bucket", "texts", "origins"])
 
-    def receive(self, bucket: pa.Table) -> pa.Table:
-        is_parcel = pc.is_valid(bucket["texts"])
-        settled = bucket.filter(pc.invert(is_parcel)).select([*DOCUMENT_KEY, "start", "end"])
-        parcels = bucket.filter(is_parcel)
-        if not len(parcels):
-            return settled
+    def receive(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        data = np.frombuffer(b"".join(map(unpack, parcels["texts"].to_pylist())), np.uint8)
-        labels = map(unpack, parcels["origins"].to_pylist())
-        *origins, sizes = np.hstack([np.frombuffer(own, np.int64).reshape(4, -1) for own in labels])
-        passages = Passages(Words.of(binaries(data, bounds_of(sizes))), *origins)
-        firsts, _ = passages.words.windows(self.window)
-        found = passages.spans(firsts[passages.are_repeats(firsts, self.window)], self.window)
-        return pa.concat_tables([settled, pa.table(found)])
+        data, origins, limit = bytearray(), [], 2 * self.bucket_bytes
+        for batch in batches:
+            yield batch.filter(pc.is_null(batch["texts"])).select([*DOCUMENT_KEY, "start", "end"])
+            parcels = [batch[name].drop_null().to_pylist() for name in ("texts", "origins")]
+            for texts, labels in zip(*parcels, strict=True):
+                data += unpack(texts)
+                origins.append(np.frombuffer(unpack(labels), np.int64).reshape(4, -1))
+                if len(data) > limit:
+                    spans, data, origins = self._settled(data, origins)
+                    limit = max(limit, 2 * len(data))
+                    yield spans
+        if origins:
+            yield self._settled(data, origins)[0]
+
+    def _settled(
+        self, data: bytearray, origins: list[np.ndarray]
+    ) -> tuple[pa.RecordBatch, bytearray, list[np.ndarray]]:
+        """The repeats among some super-k-mers, and those of them that hold an earliest window."""
+        *places, sizes = labels = np.hstack(origins)
+        strings = binaries(np.frombuffer(data, np.uint8), bounds_of(sizes))
+        passages = Passages(Words.of(strings), *places)
+        firsts, owners = passages.words.windows(self.window)
+        repeats = passages.are_repeats(firsts, self.window)
+        kept = np.flatnonzero(np.bincount(owners[~repeats]))
+        spans = passages.spans(firsts[repeats], self.window)
+        return spans, bytearray(bytes_of(strings.take(kept))[0]), [labels[:, kept]]
 
 
 def _common_phrases(docs: DataFrame, length: int) -> np.ndarray:
@@ -212,12 +232,17 @@ def repeated_spans(docs: DataFrame, window: int = 20, bucket_bytes: int = 2**22)
     times_sent = 1 + 2 * (window - 1) / (window - length + 2)
     buckets = ceil((text_bytes or 1) * times_sent / bucket_bytes)
     common = docs.sparkSession.sparkContext.broadcast(_common_phrases(docs, length))
-    router = _Router(window, buckets, common)
+    router = _Router(window, buckets, bucket_bytes, common)
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return router.receive(batches)
+
     return (
         docs.select(*document_key(), whole_text().alias("text"))
         .mapInArrow(router.send, f"bucket long, texts binary, origins binary, {_REPEATS}")
+        .repartition(ceil(buckets / _BUCKETS_PER_TASK), "bucket")
         .groupBy("bucket")
-        .applyInArrow(lambda bucket: router.receive(bucket), _REPEATS)
+        .applyInArrow(receive, _REPEATS)
     )
 
 
@@ -238,7 +263,8 @@ def remove_repeated_passages(
 
     Earlier means in a document with a smaller doc_id, or at an earlier word under the same doc_id.
     Windows are judged on the input, not on what is left. Null ids count as one id after all others.
-    So a row is no repeat of a row with the same id and text, and both get the same result.
+    Where different texts tie in id and place, the one with the smaller xxhash64 is earlier. A row
+    is no repeat of a row with the same id and text; both get the same result.
 
     Returns one row for each row: `doc_id`, the kept words joined by single spaces as `text`,
     `n_words` and `n_removed`. A null text has no words. Other columns are ignored.

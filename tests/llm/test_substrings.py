@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from punctual.llm.substrings import Passages, remove_repeated_passages
 from punctual.llm.words import Words
@@ -16,8 +17,9 @@ from tests.llm.samples import prose, table, with_clashing_columns, words_of
 def without_repeats(rows, window: int) -> list[tuple]:
     def windows(doc_id, text):
         words = words_of(text)
+        text_hash = int.from_bytes(xxhash.xxh64_digest((text or "").encode(), 42), signed=True)
         for start in range(len(words) - window + 1):
-            place = (math.inf if doc_id is None else doc_id, start)
+            place = (math.inf if doc_id is None else doc_id, start, text_hash)
             yield " ".join(words[start : start + window]), place
 
     earliest = {}
@@ -57,7 +59,7 @@ def test_a_passage_in_most_documents(spark):
 def test_odd_rows(spark):
     text, long = prose(40, 1), prose(150_000, 2)
     rows = [(None, text), (1, None), (2, ""), (3, text), (3, text), (3, f"x {text}"), (None, None)]
-    rows += [(4, f"{long} {text}"), (5, long[-900:])]
+    rows += [(4, f"{long} {text}"), (5, long[-900:]), (6, prose(30, 3)), (6, f"{prose(30, 3)} x")]
     docs = with_clashing_columns(table(spark, rows))
     assert_rows(remove_repeated_passages(docs), without_repeats(rows, 20))
     assert remove_repeated_passages(docs.limit(0)).collect() == []
