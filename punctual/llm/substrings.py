@@ -39,10 +39,12 @@ from punctual.llm.arrays import (
 from punctual.llm.rows import DOCUMENT_KEY, document_key, keyed_rows, whole_text
 from punctual.llm.words import Words, mixed
 from punctual.operators.joins import per_key
+from punctual.session import default_settings, stored
 
 _PHRASE_WORDS = 5
 _ROUTED_BYTES = 2**22
 _BUCKETS_PER_TASK = 8
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # One phrase in this many is counted, and is common if it is counted this often. Like the sample of
 # a range partitioner, the count only balances the buckets. The results don't depend on it.
 _PHRASE_STRIDE, _COMMON_COUNT = 64, 16
@@ -237,13 +239,16 @@ def repeated_spans(docs: DataFrame, window: int = 20, bucket_bytes: int = 2**22)
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return router.receive(batches)
 
-    return (
+    spans = (
         docs.select(*document_key(), whole_text().alias("text"))
         .mapInArrow(router.send, f"bucket long, texts binary, origins binary, {_REPEATS}")
         .repartition(ceil(buckets / _BUCKETS_PER_TASK), "bucket")
         .groupBy("bucket")
         .applyInArrow(receive, _REPEATS)
     )
+    # The spans are tiny beside the parcels, whose disk space is free again once they are stored.
+    with default_settings(docs.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        return stored(spans, "repeats")
 
 
 def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
