@@ -1,19 +1,19 @@
-"""The corpus queries on the sample tables, against plain Python."""
+"""The corpus queries on the sample tables, against their SQL or plain Python."""
 
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from punctual.expected import expected_sql
 from punctual.llm import queries
-from tests.compare import assert_rows, plan_of
-from tests.llm.samples import words_of
-from tests.llm.test_near_duplicates import groups
+from tests.compare import assert_matches_sql, assert_rows, plan_of
+from tests.llm.samples import VECTORS, table, with_clashing_columns, words_of
 from tests.llm.test_neighbours import recall
 from tests.llm.test_pii import plain_spans
-from tests.llm.test_substrings import without_repeats
 
 
 @pytest.fixture(scope="module")
@@ -65,9 +65,16 @@ def test_personal_data_spans(spark, corpus_dir, docs):
     assert_rows(queries.personal_data_spans(spark, corpus_dir), expected)
 
 
-def test_repeated_passages(spark, corpus_dir, docs):
-    expected = [(n, *counts, digest(text)) for n, text, *counts in without_repeats(docs, 20)]
-    assert_rows(queries.repeated_passages(spark, corpus_dir), expected)
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.repeated_passages,
+        queries.near_duplicate_documents,
+        queries.near_duplicate_embeddings,
+    ],
+)
+def test_exact_queries_equal_their_sql(spark, corpus_dir, query):
+    assert_matches_sql(query(spark, corpus_dir), expected_sql(query), corpus_dir)
 
 
 def test_token_round_trip(spark, corpus_dir, docs, encoding):
@@ -76,25 +83,12 @@ def test_token_round_trip(spark, corpus_dir, docs, encoding):
     assert_rows(queries.token_round_trip(spark, corpus_dir), expected)
 
 
-def test_near_duplicate_documents(spark, corpus_dir, docs):
-    assert_rows(queries.near_duplicate_documents(spark, corpus_dir), groups(docs, 85))
-
-
 def test_nearest_neighbours(spark, corpus_dir):
     rows = sorted(read(corpus_dir, "embeddings", "vec_id", "embedding"))
     found = queries.nearest_neighbours(spark, corpus_dir).collect()
     assert recall(found, np.array([row[1] for row in rows]), range(0, len(rows), 20), 20) >= 0.99
 
 
-def test_near_duplicate_embeddings(spark, corpus_dir):
-    rows = read(corpus_dir, "embeddings", "vec_id", "embedding", "label")
-    ids, vectors, labels = map(np.array, zip(*rows, strict=True))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    links = ((vectors @ vectors.T >= 0.93) & (labels[:, None] == labels)).sum(axis=1) - 1
-    found = queries.near_duplicate_embeddings(spark, corpus_dir).select("vec_id", "n_links")
-    assert_rows(found, zip(ids.tolist(), links.tolist(), strict=True))
-
-
 def test_source_mix(spark, corpus_dir, docs):
     ledger = queries.source_mix(spark, corpus_dir).collect()
     sizes = [(doc_id, len(words_of(text))) for doc_id, text in docs]
@@ -107,3 +101,30 @@ def test_source_mix(spark, corpus_dir, docs):
     for source, target in targets.items():
         own = [row for row in ledger if row.source == source]
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
+
+
+@pytest.mark.parametrize("rows", [0, 2])
+def test_tables_without_rows_or_with_only_nulls(spark, rank_file, tmp_path, rows):
+    tables = {
+        "documents": "doc_id long, text string, source string",
+        "labels": "doc_id long, quality int, toxic int",
+        "embeddings": VECTORS,
+    }
+    for name, columns in tables.items():
+        nulls = with_clashing_columns(table(spark, [(None, None, None)] * rows, columns))
+        nulls.write.parquet(f"{tmp_path}/{name}.parquet")
+    one_row_each = [
+        queries.quality_scores,
+        queries.section_token_counts,
+        queries.personal_data_spans,
+        queries.repeated_passages,
+        queries.token_round_trip,
+        queries.near_duplicate_documents,
+        queries.toxicity_scores,
+        queries.near_duplicate_embeddings,
+        queries.source_mix,
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        results = pool.map(lambda query: query(spark, str(tmp_path)).collect(), one_row_each)
+    assert list(map(len, results)) == [rows] * len(one_row_each)
+    assert queries.nearest_neighbours(spark, str(tmp_path)).collect() == []
