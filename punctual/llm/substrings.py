@@ -241,6 +241,8 @@ def repeated_spans(docs: DataFrame, window: int = 20, bucket_bytes: int = 2**22)
 
     spans = (
         docs.select(*document_key(), whole_text().alias("text"))
+        # A task that is run again must cut the same pieces, in whatever order its rows arrive.
+        .sortWithinPartitions(DOCUMENT_KEY)
         .mapInArrow(router.send, f"bucket long, texts binary, origins binary, {_REPEATS}")
         .repartition(ceil(buckets / _BUCKETS_PER_TASK), "bucket")
         .groupBy("bucket")
