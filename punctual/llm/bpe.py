@@ -30,7 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The more text is encoded at once, the more of its words are repeats.
 ENCODING_BYTES = 2**21
 
-_REMEMBERED_MERGES = 2**18
+# Each worker remembers the ids of this many merged pre-tokens, of up to this many bytes.
+_REMEMBERED_MERGES, _REMEMBERED_BYTES = 2**18, 32
 
 
 def merge_bytes(ranks: dict[bytes, int], piece: bytes) -> tuple[int, ...]:
@@ -86,7 +87,9 @@ class Vocabulary:
     @cached_property
     def _merge(self) -> Callable[[bytes], tuple[int, ...]]:
         ranks = dict(zip(self.ids.keys.to_pylist(), self.ids.values.tolist(), strict=True))
-        return lru_cache(_REMEMBERED_MERGES)(partial(merge_bytes, ranks))
+        merge = partial(merge_bytes, ranks)
+        remembered = lru_cache(_REMEMBERED_MERGES)(merge)
+        return lambda piece: remembered(piece) if len(piece) <= _REMEMBERED_BYTES else merge(piece)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         # No pre-token goes on from a visible character into a space. Cut there, a batch has few
