@@ -36,10 +36,12 @@ def _begun_numbers(folder: Folder) -> list[int]:
 
 def batches_numbered(folder: Folder, numbers: Collection[int]) -> list[str]:
     """Those of the `committed_batches` that have these numbers. No other subfolder is opened."""
-    if not numbers:
-        return []
+    return [batch for batch, _ in _inside_batches(folder, numbers, "_SUCCESS")]
+
+
+def _inside_batches(folder: Folder, numbers: Collection[int], pattern: str) -> list[tuple]:
     choices = ",".join(f"{number:010d}" for number in numbers)
-    return [batch for batch, _ in folder.glob(f"{BATCH_COLUMN}={{{choices}}}_*", "_SUCCESS")]
+    return folder.glob(f"{BATCH_COLUMN}={{{choices}}}_*", pattern) if numbers else []
 
 
 def new_batch(number: int) -> str:
@@ -47,13 +49,12 @@ def new_batch(number: int) -> str:
     return f"{BATCH_COLUMN}={number:010d}_{uuid.uuid4().hex[:8]}"
 
 
-def next_number(folder: Folder) -> int:
-    batches = committed_batches(folder)
-    return batch_number(batches[-1]) + 1 if batches else 0
+def _number_after(batches: Iterable[str]) -> int:
+    return max(map(batch_number, batches), default=-1) + 1
 
 
 def next_batch(folder: Folder) -> str:
-    return new_batch(next_number(folder))
+    return new_batch(_number_after(committed_batches(folder)))
 
 
 def write_batch(
@@ -162,9 +163,10 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
         self.partition = partition
+        self._known_writes: dict[str, list[str]] = {}
 
     def exists(self) -> bool:
-        return bool(committed_batches(self.folder))
+        return bool(self._writes())
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
@@ -204,7 +206,7 @@ class KeyedTable:
 
         A stream passes its `batch_id`, so that a micro-batch that is replayed is merged once.
         """
-        if batch_id is not None and batch_id < next_number(self.folder):
+        if batch_id is not None and batch_id < self._next_number():
             return
         if not self.exists():
             self._write(combine(rows), number=batch_id)
@@ -237,12 +239,28 @@ class KeyedTable:
     def _partitions_of(self, rows: DataFrame) -> set[int]:
         return {part for (part,) in rows.select(self.partition).distinct().collect()}
 
+    def _writes(self) -> dict[str, list[str]]:
+        """The partition folders of each committed write.
+
+        A write never changes, so a long-running job looks into each one only once.
+        """
+        known = set(map(batch_number, self._known_writes))
+        new = [number for number in _begun_numbers(self.folder) if number not in known]
+        found = {batch: [] for batch in batches_numbered(self.folder, new)}
+        for batch, part in _inside_batches(self.folder, new, f"{self.partition}=*"):
+            if batch in found:
+                found[batch].append(part)
+        self._known_writes = self._known_writes | found
+        return self._known_writes
+
+    def _next_number(self) -> int:
+        return _number_after(self._writes())
+
     def _versions(self) -> list[tuple[int, str]]:
-        committed = set(committed_batches(self.folder))
         return [
             (int(part.removeprefix(f"{self.partition}=")), f"{batch}/{part}")
-            for batch, part in self.folder.glob(f"{BATCH_COLUMN}=*", f"{self.partition}=*")
-            if batch in committed
+            for batch, parts in sorted(self._writes().items())
+            for part in parts
         ]
 
     def _write(
@@ -252,7 +270,7 @@ class KeyedTable:
         number: int | None = None,
         unmoved: DataFrame | None = None,
     ) -> None:
-        target = self.folder / new_batch(next_number(self.folder) if number is None else number)
+        target = self.folder / new_batch(self._next_number() if number is None else number)
         # A partition that loses all its rows needs a new version too, and Spark would write none.
         for part in replaced:
             (target / f"{self.partition}={part}").create()

@@ -48,6 +48,7 @@ class Warehouse:
         # Each way of filling gold keeps its own log, so that one doesn't take the other's files.
         self.gold = Layer(self.folder / "gold", {}, base_of("gold"))
         self.per_file_gold = Layer(self.folder / "gold_per_file", per_file_tables, base_of("gold"))
+        self._gold_tables: dict[str, KeyedTable] = {}
 
     def exists(self) -> bool:
         return self.silver.exists()
@@ -62,7 +63,8 @@ class Warehouse:
         return (self.per_file_gold if self.per_file_gold.is_in_use() else self.gold).log()
 
     def gold_table(self, model: GoldModel) -> KeyedTable:
-        return KeyedTable(self.gold.folder / model.name, model.schema, model.keys, "flight_year")
+        table = KeyedTable(self.gold.folder / model.name, model.schema, model.keys, "flight_year")
+        return self._gold_tables.setdefault(model.name, table)
 
     def current_flights(self) -> KeyedTable:
         """One report per flight, partitioned by months written like 201806."""
