@@ -69,9 +69,9 @@ def test_sketches_keep_their_error_bounds_in_a_large_group(one_busy_carrier):
         assert result[-3:] == pytest.approx((120_000, 30_000, 60_000), rel=0.05)
 
 
-@pytest.mark.parametrize("single_task_bytes", [joins.SINGLE_TASK_BYTES, 0])
-def test_adjusted_carrier_delay(spark, history, monkeypatch, single_task_bytes):
-    monkeypatch.setattr(joins, "SINGLE_TASK_BYTES", single_task_bytes)
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_adjusted_carrier_delay(spark, history, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     arrivals = usable(history.rows, "fl_date", "op_carrier", *ROUTE, "arr_delay")
     expected = []
     for year, of_year in grouped(arrivals, lambda row: row["fl_date"].year).items():

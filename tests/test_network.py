@@ -61,10 +61,9 @@ def awkward_links():
 
 @pytest.fixture(params=["small", "large"])
 def any_size(request, monkeypatch):
-    """As "large", nothing may be broadcast or kept in one task."""
+    """As "large", nothing may be broadcast."""
     if request.param == "large":
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-        monkeypatch.setattr(joins, "SINGLE_TASK_BYTES", 0)
 
 
 def test_page_rank_equals_the_solved_equations(spark, awkward_links, any_size):
