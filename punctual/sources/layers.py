@@ -213,14 +213,21 @@ class Layer:
         written = committed_batches(self.folder / table)
         if not (loads := [batch for batch in written if not batch.endswith(_UNLOGGED)]):
             return None
-        rows = _join_names(self._open(table, loads), names, "left_semi")
+        # A load that isn't logged may have columns of its own.
+        logged = [batch for batch in self._loads_of(table) if batch in loads]
+        groups = [logged, *([batch] for batch in loads if batch not in logged)]
+        scans = [self._open(table, own, self._schema_of(table, own)) for own in groups if own]
+        rows = _join_names(union_all(scans), names, "left_semi")
         newest = rows.groupBy("_source_file").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
         return join_lookup(rows, checkpointed(newest), newest.columns).drop(BATCH_COLUMN)
 
     def schema(self, table: str) -> StructType:
         """The columns of the newest load with rows, which include those of all loads before it."""
+        return self._schema_of(table, self._loads_of(table))
+
+    def _schema_of(self, table: str, loads: Sequence[str]) -> StructType:
         layout = self.tables[table]
-        for batch in reversed(committed_batches(self.folder / table)):
+        for batch in reversed(loads):
             folder = self.folder / table / batch
             if folder.path not in self._schemas and folder.glob("[^_.]*"):
                 self._schemas[folder.path] = read_batch(folder).schema
@@ -269,7 +276,8 @@ class Layer:
         layout, loads = self.tables[table], self._loads_of(table)
         rows = layout.with_partition_columns(self._base_rows(table, layout.schema))
         if unlogged := [batch for batch in loads if batch.endswith(_UNLOGGED)]:
-            rows = union_all([rows, self._open(table, unlogged[-1:]).drop(BATCH_COLUMN)])
+            leftovers = self._open(table, unlogged[-1:], self.schema(table))
+            rows = union_all([rows, leftovers.drop(BATCH_COLUMN)])
             loads = [batch for batch in loads if batch not in unlogged]
         has_base = table in self._base or bool(unlogged)
         if has_base and base_files is not None:
@@ -279,12 +287,13 @@ class Layer:
             rows = _join_names(rows, loaded_here, "left_anti")
         opened = [batch for batch in loads if only is None or _load_of(batch) in only]
         if opened:
-            own = self._without_reloaded(self._open(table, opened), "_source_file", loads)
+            own = self._open(table, opened, self._schema_of(table, loads))
+            own = self._without_reloaded(own, "_source_file", loads)
             rows = union_all([rows, own.drop(BATCH_COLUMN)])
         return layout.view(rows)
 
-    def _open(self, table: str, loads: Collection[str]) -> DataFrame:
-        with_batch = StructType(list(self.schema(table))).add(BATCH_COLUMN, STRING)
+    def _open(self, table: str, loads: Collection[str], schema: StructType) -> DataFrame:
+        with_batch = StructType(list(schema)).add(BATCH_COLUMN, STRING)
         return read_batches(self.folder / table, loads, with_batch)
 
     def _without_reloaded(self, rows: DataFrame, name_column: str, batches: list[str]) -> DataFrame:

@@ -66,10 +66,14 @@ def assert_matches_sql(result: DataFrame, sql: str, snapshot_dir: str | Path) ->
 
 
 def check_query(
-    query: Callable, spark: SparkSession, folder: str | Path, snapshot_dir: Path | None = None
+    query: Callable,
+    spark: SparkSession,
+    folder: str | Path,
+    snapshot_dir: Path | None = None,
+    **parameters: object,
 ) -> None:
     """Compare a query with its SQL. One without SQL must run; its own module tests its values."""
-    result = query(spark, str(folder))
+    result = query(spark, str(folder), **parameters)
     if sql := expected_sql(query):
         assert_matches_sql(result, sql, snapshot_dir or folder)
     else:
