@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.shipping import ship_package
@@ -13,6 +13,19 @@ from punctual.shipping import ship_package
 # Working arrays are many times the size of their text. At this size they stay in the CPU's cache.
 PIECE_SIZE = 2**19
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
+
+def prepare_workers() -> None:
+    """Ship the package, and bound the session's Arrow batches unless the user has done so.
+
+    The JVM and Python each hold a few copies of a batch, outside the executor's heap.
+    """
+    ship_package()
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def piecewise(
     compute: Callable[..., pa.Array], returns: str, *columns: Column, size: int = PIECE_SIZE
@@ -28,7 +41,7 @@ def piecewise(
             for rows in pieces(lengths_of(arguments[0]), size):
                 yield compute(*[argument[rows] for argument in arguments])
 
-    ship_package()
+    prepare_workers()
     named = [column.alias(f"argument_{number}") for number, column in enumerate(columns)]
     return F.arrow_udf(over_batches, returns)(F.struct(*named))
 

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm.arrays import binaries, bounds_of, bytes_of, lengths_of, lists, piecewise
+from punctual.llm.arrays import binaries, bounds_of, bytes_of, lengths_of, lists, piecewise, structs
 from punctual.llm.perfect_hash import PerfectHash
 from punctual.llm.rows import whole_text
 
@@ -158,3 +158,14 @@ class Tokenizer:
         """The bytes that ids spell: none for a null array, and null if an id is null or unknown."""
         ids = F.col(ids) if isinstance(ids, str) else ids
         return piecewise(lambda rows: self.vocabulary.value.decode(rows), "binary", ids)
+
+    def encode_checked(self, text: str | Column = "text") -> Column:
+        """A struct of the `ids` and whether they decode to the text again, from one worker."""
+
+        def checked(texts: pa.Array) -> pa.StructArray:
+            ids = self.vocabulary.value.encode(texts)
+            decoded = self.vocabulary.value.decode(ids)
+            return structs(ids=ids, round_trips=pc.equal(decoded, texts.cast(pa.binary())))
+
+        returns = "ids array<int>, round_trips boolean"
+        return piecewise(checked, returns, whole_text(text), size=ENCODING_BYTES)

@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from punctual.functions.text import quoted
-from punctual.llm.arrays import owners_of, ranges
+from punctual.llm.arrays import owners_of, prepare_workers, ranges
 from punctual.llm.quotas import block_permutations, capped_targets, shard_quotas
 from punctual.llm.rows import DOCUMENT_KEY, document_key
 from punctual.llm.words import WORD_PATTERN
 from punctual.operators.joins import join_lookup
 from punctual.session import local_frame, stored
-from punctual.shipping import ship_package
 
 MOST_SOURCES = 100_000
 
@@ -193,7 +192,7 @@ def _dealt_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: in
                 columns = [source, blocks, np.full(len(blocks), shard, np.int32)]
                 yield pa.record_batch(columns, ["number", "block", "shard"])
 
-    ship_package()
+    prepare_workers()
     # Stored, the table has its true size. Spark would take it for as small as the range of shards.
     dealt = spark.range(shards).mapInArrow(deal, "number long, block long, shard int")
     return stored(dealt, "blocks")

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctual.llm.arrays import matrix_of, piecewise
-from punctual.llm.statistics import STATISTICS, text_statistics
+from punctual.llm.arrays import matrix_of, piecewise, prepare_workers
+from punctual.llm.rows import whole_text
+from punctual.llm.statistics import STATISTICS, statistics_of
 from punctual.session import stored
-from punctual.shipping import ship_package
 
 _WIDTH = len(STATISTICS)
 _WORDS = STATISTICS.index("words")
@@ -97,7 +97,11 @@ class QualityModel:
 
     def accepted(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows whose `text` scores `threshold` or more, repeats included, with all columns."""
-        return docs.where(self.score(text_statistics()) >= threshold)
+
+        def scores(texts: pa.Array) -> pa.Array:
+            return pa.array(self.chances(statistics_of(texts)))
+
+        return docs.where(piecewise(scores, "double", whole_text()) >= threshold)
 
 
 def _described(moments: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -158,7 +162,7 @@ def _summed(folded: DataFrame, shape: tuple[int, ...], add: _Adder) -> np.ndarra
                 add(sums, fold, label, statistics[(folds == fold) & (labels == label)])
         yield pa.record_batch({"cell": np.arange(sums.size), "amount": sums.ravel()})
 
-    ship_package()
+    prepare_workers()
     cells = folded.mapInArrow(task_sums, "cell long, amount double").groupBy("cell").sum("amount")
     total = np.zeros(shape)
     for cell, amount in cells.collect():

@@ -64,7 +64,8 @@ def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return np.arcsin(np.sqrt(part / (whole + _SMOOTHING)))
 
 
-def _statistics(texts: pa.Array) -> pa.ListArray:
+def statistics_of(texts: pa.Array) -> np.ndarray:
+    """A row of the `STATISTICS` for each text."""
     words = Words.of(texts)
     count, owners = words.counts, owners_of(words.counts)
     symbols, lower, upper, digits, marks, _, line_ends = _character_counts(texts.to_pylist())
@@ -94,9 +95,9 @@ def _statistics(texts: pa.Array) -> pa.ListArray:
         "doubled_word_share": _share(words_that(~opens_run(words.hashes, owners)), count),
         "repeated_trigram_share": _share(repeated_trigrams, np.diff(trigram_bounds)),
     }
-    return row_lists(np.column_stack([values[name] for name in STATISTICS]))
+    return np.column_stack([values[name] for name in STATISTICS])
 
 
 def text_statistics(text: str | Column = "text") -> Column:
     """The `STATISTICS` of a whole text as an array. All are 0 for a null or blank text."""
-    return piecewise(_statistics, "array<double>", whole_text(text))
+    return piecewise(lambda own: row_lists(statistics_of(own)), "array<double>", whole_text(text))
