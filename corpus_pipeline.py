@@ -45,10 +45,13 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has no tokens.
     """
-    tokenizer = recipe.load_tokenizer(spark)
-    decodes = tokenizer.decode("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": decodes}
-    return docs.withColumn("token_ids", tokenizer.encode()).withColumns(checks).drop("text")
+    encoded = recipe.load_tokenizer(spark).encode_checked()
+    columns = {
+        "token_ids": encoded.ids,
+        "n_tokens": F.size(encoded.ids).cast("long"),
+        "round_trips": encoded.round_trips,
+    }
+    return docs.withColumns(columns).drop("text")
 
 
 STAGES = [
