@@ -15,27 +15,27 @@ UNLABELLED = -1
 
 # Imagined (abstentions, firings) for the labels 0 and 1: a voter is expected to beat chance.
 _PRIOR_VOTES = np.array([[2.0, 0.01], [1.0, 0.2]])
-_TOLERANCE = 1e-6
+_LEAST_MASS = 1e-6
+_TOLERANCE = 1e-4
 _MOST_ITERATIONS = 200
 
 
-def _dependency_tree(joint: np.ndarray) -> np.ndarray:
+def _dependency_tree(joint: np.ndarray, most_links: int) -> np.ndarray:
     """Each voter's parent in the spanning tree with the most mutual information.
 
-    A dependency too weak to pay for its two parameters is left out. A root is its own parent.
+    Only its strongest links stay, if they pay for their two parameters. A root is its own parent.
     """
     sizes = joint.sum(axis=(3, 4), keepdims=True)
     independent = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True) / sizes
     information = (joint * np.log(joint / independent)).sum(axis=(0, 3, 4))
-    parents, price = np.arange(len(information)), np.log1p(joint[:, 0, 0].sum())
-    joined = np.arange(len(information)) == 0
+    voters = np.arange(len(information))
+    parents, strengths, joined = voters.copy(), np.zeros(len(voters)), voters == 0
     while not joined.all():
         crossing = np.where(~joined[:, None] & joined, information, -np.inf)
         voter, parent = np.unravel_index(crossing.argmax(), crossing.shape)
-        joined[voter] = True
-        if information[voter, parent] > price:
-            parents[voter] = parent
-    return parents
+        parents[voter], strengths[voter], joined[voter] = parent, information[voter, parent], True
+    strengths[np.argsort(-strengths)[most_links:]] = 0
+    return np.where(strengths > np.log1p(joint[:, 0, 0].sum()), parents, voters)
 
 
 @dataclass(frozen=True)
@@ -52,16 +52,20 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> Self:
         """Learn from rows of 0 and 1, their labels or `UNLABELLED`, and how often each occurs."""
         beliefs = np.where(labels == UNLABELLED, 0.9 * votes.any(axis=1), labels)
-        for _ in range(_MOST_ITERATIONS):
-            model = cls._likeliest(votes, np.array([counts * (1 - beliefs), counts * beliefs]))
-            earlier = beliefs
-            beliefs = np.where(labels == UNLABELLED, model.posteriors(votes), labels)
-            if np.allclose(beliefs, earlier, rtol=0, atol=_TOLERANCE):
-                break
+        # Links could explain away the very agreement that reveals the label. So they are allowed a
+        # few at a time, and three groups of voters always stay independent of each other.
+        allowed = max(0, int(votes.any(axis=0).sum()) - 3)
+        for most_links in np.minimum(2 ** np.arange(allowed.bit_length() + 1), allowed):
+            for _ in range(_MOST_ITERATIONS):
+                model = cls._likeliest(votes, counts * np.array([1 - beliefs, beliefs]), most_links)
+                earlier = beliefs
+                beliefs = np.where(labels == UNLABELLED, model.posteriors(votes), labels)
+                if np.allclose(beliefs, earlier, rtol=0, atol=_TOLERANCE):
+                    break
         return model
 
     @classmethod
-    def _likeliest(cls, votes: np.ndarray, masses: np.ndarray) -> Self:
+    def _likeliest(cls, votes: np.ndarray, masses: np.ndarray, most_links: int) -> Self:
         """The model that best explains rows which have these masses under the two labels."""
         voters = np.arange(votes.shape[1])
         cast = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * len(voters))
@@ -70,7 +74,7 @@ class LabelModel:
         joint = products.reshape(2, len(voters), 2, len(voters), 2).transpose(0, 1, 3, 2, 4)
         alone = joint[:, 0].sum(axis=2) + _PRIOR_VOTES[:, None]
         overall = alone / alone.sum(axis=2, keepdims=True)
-        parents = _dependency_tree(joint + _TOLERANCE)
+        parents = _dependency_tree(joint + _LEAST_MASS, most_links)
         # Where a parent's vote is rare, a voter keeps to its overall chances.
         given_parent = joint[:, parents, voters] + overall[:, :, None]
         given_parent[:, parents == voters] = overall[:, parents == voters, None]

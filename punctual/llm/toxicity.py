@@ -43,6 +43,8 @@ _DRAWN_LEXICONS = 8
 _VOTER_PRECISION, _FEATURE_PRECISION = 0.8, 0.5
 # The precision of a normal prior on each weight.
 _WEIGHT_PENALTY = 0.02
+# The part of a document's weight that its terms get as cases of their own.
+_ALONE = 0.05
 
 
 @dataclass(frozen=True)
@@ -182,7 +184,11 @@ def _regression(
     held = examples.withColumn("places", piecewise(places, "array<long>", F.col("terms")))
     sides = "stack(2, 1D, weight * belief, 0D, weight * (1 - belief)) AS (label, weight)"
     merged = held.selectExpr("places", sides).groupBy("places", "label")
+    # As in dropout, each term also stands alone a little. Else the voters' terms would do it all.
+    alone = f"struct(array(place) AS places, label, {_ALONE} * weight / size(places) AS weight)"
+    variants = f"array_append(transform(places, place -> {alone}), struct(places, label, weight))"
     cases = merged.agg(F.sum("weight").alias("weight")).where("weight > 0")
+    cases = cases.selectExpr(f"inline({variants})")
     # Each given term starts with one toxic case, and a text without any with as many clean ones.
     prior = [*[([place], 1.0, 1.0) for place in seeds.tolist()], ([], 0.0, float(len(seeds)))]
     cases = cases.union(local_frame(examples.sparkSession, prior, cases.schema))

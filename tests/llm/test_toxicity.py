@@ -51,14 +51,14 @@ def test_labels_teach_unlisted_words_but_not_those_of_a_copied_rant(spark):
     assert not any(flags(spark, model, [prose(5000, 998), "about my garden fence", None, ""]))
 
 
-def test_a_word_gains_weight_from_its_company_alone(spark):
+def test_a_word_is_learnt_from_its_company_alone(spark):
     draw = random.Random(0)
     texts = [prose(40, seed) for seed in range(300)]
     texts += [" ".join([prose(40, -n), *draw.sample([*LISTED, "grobnik"], 3)]) for n in range(60)]
     model = fitted(spark, [(text, None) for text in texts])
     assert model.voter_accuracies["insults"] > 0.9
     with_word, without = scores(spark, model, [f"{prose(40, 999)} grobnik", prose(40, 999)])
-    assert with_word > 3 * without
+    assert without < 0.1 and with_word >= 0.3
 
 
 def test_without_documents_the_voters_decide(spark):
