@@ -27,18 +27,16 @@ def prepare_workers() -> None:
         settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
-def piecewise(
-    compute: Callable[..., pa.Array], returns: str, *columns: Column, size: int = PIECE_SIZE
-) -> Column:
+def piecewise(compute: Callable[..., pa.Array], returns: str, *columns: Column) -> Column:
     """The column that `compute` makes of Arrow arrays, row for row.
 
-    It gets whole rows whose first column, a text or an array, has about `size` bytes or elements.
+    It gets whole rows whose first column, a text or an array, has `PIECE_SIZE` bytes or elements.
     """
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             arguments = batch.flatten()
-            for rows in pieces(lengths_of(arguments[0]), size):
+            for rows in pieces(lengths_of(arguments[0]), PIECE_SIZE):
                 yield compute(*[argument[rows] for argument in arguments])
 
     prepare_workers()

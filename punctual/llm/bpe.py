@@ -2,13 +2,13 @@
 
 A text is split into pre-tokens, and each distinct one of a batch is looked up in two tiers. A
 minimal perfect hash resolves those that are whole tokens. The others are merged from their bytes,
-lowest rank first, with a heap over a linked list; a very long one takes n log n steps.
+lowest rank first, with a heap over a linked list; a very long one takes n log n steps. Each
+worker remembers its merges in a table of about 50 MB.
 """
 
 import base64
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache, partial
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 from typing import Self
@@ -16,23 +16,23 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm.arrays import binaries, bounds_of, bytes_of, lengths_of, lists, piecewise, structs
+from punctual.llm.arrays import (
+    bounds_of,
+    bytes_of,
+    lengths_of,
+    lists,
+    piecewise,
+    row_lists,
+    structs,
+)
 from punctual.llm.perfect_hash import PerfectHash
+from punctual.llm.pretokens import MergeMemo, split
 from punctual.llm.rows import whole_text
 
-# The split pattern of GPT-2, which the rank files were made with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The more text is encoded at once, the more of its words are repeats.
-ENCODING_BYTES = 2**21
-
-# Each worker remembers the ids of this many merged pre-tokens, of up to this many bytes.
-_REMEMBERED_MERGES, _REMEMBERED_BYTES = 2**18, 32
-
 
 def merge_bytes(ranks: dict[bytes, int], piece: bytes) -> tuple[int, ...]:
     """The ids of a pre-token. Of equal pairs, the leftmost is merged first."""
@@ -58,12 +58,6 @@ def merge_bytes(ranks: dict[bytes, int], piece: bytes) -> tuple[int, ...]:
     return tuple([ranks[piece[start:end]] for start, end in enumerate(after[:size]) if end])
 
 
-def _spliced(parts: pa.ListArray, choices: pa.Array, bounds: np.ndarray) -> pa.ListArray:
-    """For each group of choices, the chosen parts end to end."""
-    chosen = parts.take(choices)
-    return lists(chosen.flatten(), chosen.offsets.to_numpy()[bounds])
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """The tokens of a rank file, ready for lookups in both directions."""
@@ -85,36 +79,29 @@ class Vocabulary:
         )
 
     @cached_property
-    def _merge(self) -> Callable[[bytes], tuple[int, ...]]:
-        ranks = dict(zip(self.ids.keys.to_pylist(), self.ids.values.tolist(), strict=True))
-        merge = partial(merge_bytes, ranks)
-        remembered = lru_cache(_REMEMBERED_MERGES)(merge)
-        return lambda piece: remembered(piece) if len(piece) <= _REMEMBERED_BYTES else merge(piece)
+    def _ranks(self) -> dict[bytes, int]:
+        return dict(zip(self.ids.keys.to_pylist(), self.ids.values.tolist(), strict=True))
+
+    @cached_property
+    def _memo(self) -> MergeMemo:
+        return MergeMemo(len(self.tokens))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        # No pre-token goes on from a visible character into a space. Cut there, a batch has few
-        # distinct stretches, and only those need the pattern.
-        data, bounds = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        stretches = binaries(data, cuts).view(pa.string()).dictionary_encode()
-        split = regex.compile(SPLIT_PATTERN).findall
-        pieces = pa.array(map(split, stretches.dictionary.to_pylist()), pa.list_(pa.binary()))
-        return _spliced(self._ids_of(pieces), stretches.indices, np.searchsorted(cuts, bounds))
-
-    def _ids_of(self, pieces: pa.ListArray) -> pa.ListArray:
-        """The ids of each list of pre-tokens."""
-        distinct = pieces.flatten().dictionary_encode()
-        whole = self.ids.get(distinct.dictionary)
-        misses = np.flatnonzero(whole < 0)
-        merged = list(map(self._merge, distinct.dictionary.take(misses).to_pylist()))
-        tiers = [lists(whole, np.arange(len(whole) + 1)), pa.array(merged, pa.list_(pa.int32()))]
-        places = np.arange(len(whole))
-        places[misses] = len(whole) + np.arange(len(misses))
-        choices = pa.array(places).take(distinct.indices)
-        return _spliced(pa.concat_arrays(tiers), choices, pieces.offsets.to_numpy())
+        pieces, bounds = split(texts)
+        distinct = pieces.dictionary_encode()
+        ids = self._ids_of(distinct.dictionary).take(distinct.indices)
+        return lists(ids.flatten(), ids.offsets.to_numpy()[bounds])
+
+    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        whole = self.ids.get(pieces)
+        hits, misses = np.flatnonzero(whole >= 0), np.flatnonzero(whole < 0)
+        is_known, remembered = self._memo.get(pieces.take(misses))
+        new = pieces.take(misses[~is_known])
+        merges = [merge_bytes(self._ranks, piece) for piece in new.to_pylist()]
+        merged = pa.array(merges, remembered.type)
+        self._memo.put(new, merged)
+        ids = pa.concat_arrays([row_lists(whole[hits, None]), remembered, merged])
+        return ids.take(np.argsort(np.concatenate([hits, misses[is_known], misses[~is_known]])))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = pc.list_flatten(ids).fill_null(-1).to_numpy()
@@ -148,10 +135,7 @@ class Tokenizer:
         are those of the Unicode version that the `regex` package knows.
         """
         return piecewise(
-            lambda texts: self.vocabulary.value.encode(texts),
-            "array<int>",
-            whole_text(text),
-            size=ENCODING_BYTES,
+            lambda texts: self.vocabulary.value.encode(texts), "array<int>", whole_text(text)
         )
 
     def decode(self, ids: str | Column) -> Column:
@@ -168,4 +152,4 @@ class Tokenizer:
             return structs(ids=ids, round_trips=pc.equal(decoded, texts.cast(pa.binary())))
 
         returns = "ids array<int>, round_trips boolean"
-        return piecewise(checked, returns, whole_text(text), size=ENCODING_BYTES)
+        return piecewise(checked, returns, whole_text(text))

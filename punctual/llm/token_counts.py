@@ -25,7 +25,7 @@ from punctual.llm.arrays import (
     ranges,
     structs,
 )
-from punctual.llm.bpe import ENCODING_BYTES, Tokenizer, Vocabulary
+from punctual.llm.bpe import Tokenizer, Vocabulary
 from punctual.llm.rows import whole_text
 
 _COUNTS = "n_tokens long, n_crossing long, n_outside long, section_tokens array<double>"
@@ -108,7 +108,7 @@ def count_tokens(
     def attribute(texts: pa.Array, intervals: pa.ListArray) -> pa.StructArray:
         return _attributed(tokenizer.vocabulary.value, texts, intervals, rule)
 
-    counts = piecewise(attribute, _COUNTS, whole_text(), sections, size=ENCODING_BYTES // 2)
+    counts = piecewise(attribute, _COUNTS, whole_text(), sections)
     names = ["n_tokens", "n_crossing", "n_outside", "section_tokens"]
     return docs.withColumns({name: counts[name] for name in names})
 

@@ -8,7 +8,8 @@ import pytest
 import tiktoken
 from pyspark.sql import SparkSession
 
-from punctual.llm.bpe import SPLIT_PATTERN, Tokenizer
+from punctual.llm.bpe import Tokenizer
+from punctual.llm.pretokens import SPLIT_PATTERN
 from punctual.llm.recipe import RANK_FILE
 
 

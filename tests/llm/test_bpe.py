@@ -5,11 +5,14 @@ import unicodedata
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from punctual.llm.arrays import lists
 from punctual.llm.bpe import Vocabulary, merge_bytes
 from punctual.llm.perfect_hash import PerfectHash
+from punctual.llm.pretokens import SPLIT_PATTERN, MergeMemo, split
 from tests.compare import assert_rows
 from tests.llm.samples import prose, table, with_clashing_columns
 
@@ -40,6 +43,22 @@ def test_any_mix_of_letters_and_spaces_gives_the_ids_of_tiktoken(vocabulary, enc
     assert ids.to_pylist() == [encoding.encode_ordinary(text) for text in texts]
 
 
+@settings(deadline=None, database=None, max_examples=1000)
+@given(st.lists(st.lists(st.sampled_from([*"' \n1.stmdrlé", "'re", "'ve", "'ll"])), max_size=4))
+def test_a_batch_is_split_as_the_pattern_splits_each_text(parts):
+    texts = list(map("".join, parts))
+    pieces, bounds = split(pa.array(texts, pa.string()))
+    found = lists(pieces.cast(pa.string()), bounds).to_pylist()
+    assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
+def test_a_full_memo_forgets_but_never_confuses(rank_file, encoding, monkeypatch):
+    monkeypatch.setattr(MergeMemo, "SLOTS", 7)
+    vocabulary, text = Vocabulary.read(rank_file), f"{prose(30, 1)} qz qzz {'z' * 23} {'z' * 24}"
+    for _ in range(3):
+        assert vocabulary.encode(pa.array([text])).to_pylist() == [encoding.encode_ordinary(text)]
+
+
 def test_every_assigned_character_is_split_as_tiktoken_splits_it(vocabulary, encoding):
     # The two libraries know different versions of Unicode, so only settled characters can agree.
     points = [p for p in range(0x34000) if unicodedata.category(chr(p)) not in ("Cn", "Cs")]
