@@ -118,10 +118,11 @@ def fit_quality(examples: DataFrame, shrinkages: Sequence[Shrinkage] = SHRINKAGE
     If only one class has examples, every text with words is given to it; if neither has, such a
     text scores 0.5.
     """
-    usable = examples.where(F.col("label").isin(0, 1) & (F.col("statistics")[_WORDS] > 0))
+    labelled = examples.where("label IN (0, 1)").selectExpr("statistics", "int(label) AS label")
+    # Stored before they are filtered, or else Spark would compute the statistics twice.
+    usable = stored(labelled, "quality").where(F.col("statistics")[_WORDS] > 0)
     # Copies of a text share a fold, so none is validated against itself.
-    fold = F.pmod(F.xxhash64("statistics"), _FOLDS).alias("fold")
-    folded = stored(usable.select("statistics", F.col("label").cast("int"), fold), "quality")
+    folded = usable.withColumn("fold", F.pmod(F.xxhash64("statistics"), _FOLDS))
     moments = _moments(folded)
     errors = _validation_errors(folded, moments, shrinkages)
     return QualityModel.of(moments.sum(axis=0), shrinkages[int(errors.round(1).argmin())])
