@@ -8,6 +8,7 @@ from punctual.audits import bronze, gold, landing, loads, silver
 from punctual.operators import quality
 from punctual.operators.aggregates import CARRIERS, GOLD_MODELS, GoldModel
 from punctual.plans.gold import watermark as watermark_of
+from punctual.session import in_parallel
 from punctual.sources.live import gold_keys, gold_rows, per_file_rows, read_tables, silver_flights
 from punctual.sources.snapshot import PREVIOUS_RUN_TIME
 from punctual.sources.warehouse import Warehouse
@@ -99,10 +100,11 @@ def file_event_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def _gold_tables(spark: SparkSession, folder: str) -> list[quality.KeyedRows]:
     """The keyed and the per-file table of each gold model."""
+    tables = in_parallel(spark, lambda model: gold_keys(spark, folder, model), GOLD_MODELS)
     return [
         quality.KeyedRows(name, keys, model.keys)
-        for model in GOLD_MODELS
-        for name, keys in gold_keys(spark, folder, model).items()
+        for model, own in zip(GOLD_MODELS, tables, strict=True)
+        for name, keys in own.items()
     ]
 
 
