@@ -132,7 +132,7 @@ class Tokenizer:
         """The ids of a whole text, row by row. A null or empty text has none.
 
         There are no special tokens: their spellings are text like any other. Letters and numbers
-        are those of the Unicode version that the `regex` package knows.
+        are those of Unicode 16, as in tiktoken.
         """
         return piecewise(
             lambda texts: self.vocabulary.value.encode(texts), "array<int>", whole_text(text)

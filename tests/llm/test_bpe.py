@@ -1,6 +1,6 @@
 """Byte-pair encoding against tiktoken, and its exact round trip."""
 
-import unicodedata
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -59,10 +59,9 @@ def test_a_full_memo_forgets_but_never_confuses(rank_file, encoding, monkeypatch
         assert vocabulary.encode(pa.array([text])).to_pylist() == [encoding.encode_ordinary(text)]
 
 
-def test_every_assigned_character_is_split_as_tiktoken_splits_it(vocabulary, encoding):
-    # The two libraries know different versions of Unicode, so only settled characters can agree.
-    points = [p for p in range(0x34000) if unicodedata.category(chr(p)) not in ("Cn", "Cs")]
-    texts = [f"a{chr(point)}'s" for point in points[:0x3400] + points[0x3400::7]]
+def test_every_code_point_is_split_as_tiktoken_splits_it(vocabulary, encoding):
+    points = [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
+    texts = [f"a{chr(point)}'s" for point in points]
     ids = vocabulary.encode(pa.array(texts)).to_pylist()
     wrong = [text for text, own in zip(texts, ids, strict=True) if own != encoding.encode(text)]
     assert wrong == []
