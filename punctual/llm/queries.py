@@ -14,7 +14,6 @@ from punctual.llm.statistics import text_statistics
 from punctual.llm.substrings import remove_repeated_passages
 from punctual.llm.token_counts import count_tokens, page_sections
 from punctual.llm.toxicity import fit_toxicity
-from punctual.operators.joins import join_lookup
 from punctual.session import stored
 
 
@@ -99,7 +98,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chance that each document is toxic, learnt from the documents that aren't held out."""
     docs = _texts(spark, sf_dir)
     labels = recipe.training_labels(spark, sf_dir, "toxic")
-    model = fit_toxicity(join_lookup(docs.where(~is_held_out()), labels, ["doc_id"], "left"))
+    model = fit_toxicity(docs.where(~is_held_out()), labels)
     return _predictions(docs, model.score(), recipe.TOXICITY_THRESHOLD)
 
 

@@ -33,9 +33,9 @@ from punctual.llm.arrays import (
     row_lists,
 )
 from punctual.llm.label_model import UNLABELLED, LabelModel
-from punctual.llm.rows import whole_text
-from punctual.llm.voters import built_in_voters, described, occurrences, word_terms
-from punctual.operators.joins import join_lookup
+from punctual.llm.rows import DOCUMENT_KEY, document_key, whole_text
+from punctual.llm.voters import built_in_voters, families, occurrences, term_lists, word_terms
+from punctual.operators.joins import join_lookup, per_key
 from punctual.session import local_frame, stored
 
 _DRAWN_LEXICONS = 8
@@ -65,7 +65,7 @@ class ToxicityModel:
         return piecewise(self._chances, "double", whole_text(text))
 
     def _chances(self, texts: pa.Array) -> pa.Array:
-        _, terms, rows = occurrences(texts)
+        terms, rows = occurrences(texts)
         found, places = places_in(self.terms, terms)
         rows, places = np.unique([rows[found], places], axis=1)
         odds = self.intercept + np.bincount(rows, self.weights[places], len(texts))
@@ -89,15 +89,20 @@ def _votes(voters: list[np.ndarray], terms: pa.ListArray) -> np.ndarray:
 
 
 def fit_toxicity(
-    docs: DataFrame, lexicons: Mapping[str, Iterable[str]] | None = None, most_terms: int = 50_000
+    docs: DataFrame,
+    labels: DataFrame,
+    lexicons: Mapping[str, Iterable[str]] | None = None,
+    most_terms: int = 50_000,
 ) -> ToxicityModel:
-    """Learn from rows of `text` and `label`: 1 for toxic, 0 for clean, anything else for unknown.
+    """Learn from all rows of `doc_id` and `text`, and from `labels` for any number of them.
 
-    `lexicons` are further voters, as words by name. The classifier weighs the `most_terms` most
-    telling terms and those of the voters. With no rows at all, it flags what the voters flag. Null
-    texts have no terms, repeated rows count as copies, and other columns are ignored.
+    Labels are rows of `doc_id` and `label`: 1 for toxic, 0 for clean, anything else for unknown. An
+    id with both is toxic, and a null id has none. `lexicons` are further voters, as words by name.
+    The classifier weighs the `most_terms` most telling terms and those of the voters. With no rows
+    at all, it flags what the voters flag. Null texts have no terms, repeated rows count as copies,
+    and other columns are ignored.
     """
-    examples = _weighted_examples(docs)
+    examples = _weighted_examples(docs, labels)
     given = built_in_voters() | {name: word_terms(own) for name, own in (lexicons or {}).items()}
     labelled = examples.where(F.col("label") != UNLABELLED).withColumn("belief", F.col("label"))
     drawn = _telling_terms(labelled, _VOTER_PRECISION, most_terms)
@@ -107,9 +112,9 @@ def fit_toxicity(
     panel = list(voters.values())
     label_model = _fit_label_model(examples, panel)
 
-    def beliefs(terms: pa.ListArray, labels: pa.Array) -> pa.Array:
+    def beliefs(terms: pa.ListArray, stated: pa.Array) -> pa.Array:
         posteriors = label_model.posteriors(_votes(panel, terms))
-        return pa.array(np.where(labels.to_numpy() == UNLABELLED, posteriors, labels))
+        return pa.array(np.where(stated.to_numpy() == UNLABELLED, posteriors, stated))
 
     belief = piecewise(beliefs, "double", F.col("terms"), F.col("label"))
     believed = examples.withColumn("belief", belief)
@@ -120,16 +125,28 @@ def fit_toxicity(
     return ToxicityModel(terms, weights, intercept, accuracies)
 
 
-def _weighted_examples(docs: DataFrame) -> DataFrame:
-    """Each document's `terms`, `label` and `weight`."""
-    description = piecewise(described, "terms array<long>, family long", whole_text())
-    label = F.when(F.col("label").isin(0, 1), F.col("label").cast("int")).otherwise(UNLABELLED)
-    rows = docs.select(description.alias("description"), label.alias("label"))
-    examples = stored(rows.select("description.*", "label"), "terms")
-    families = stored(examples.groupBy("family", "label").count().where("count > 1"), "families")
-    return join_lookup(examples, families, ["family", "label"], "left").select(
-        "terms", "label", (1 / F.coalesce("count", F.lit(1))).alias("weight")
+def _weighted_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each document's `terms`, `label` and `weight`, stored for the passes of the fit.
+
+    Labels and weights are worked out on narrow rows, so texts never move and terms once at most.
+    """
+    terms = piecewise(term_lists, "array<long>", whole_text()).alias("terms")
+    weights = stored(_weights(docs, labels), "weights")
+    examples = join_lookup(docs.select(*document_key(), terms), weights, DOCUMENT_KEY, "left")
+    return stored(examples.drop(*DOCUMENT_KEY).fillna({"label": UNLABELLED, "weight": 1}), "terms")
+
+
+def _weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """By document key, the `label` and `weight` of the documents with a label or near copies."""
+    family = piecewise(families, "long", whole_text()).alias("family")
+    known = labels.where("label IN (0, 1)").selectExpr("doc_id", "int(label) AS label")
+    labelled = docs.select("doc_id", *document_key(), family).join(
+        per_key(known, ["doc_id"], F.max("label").alias("label")), "doc_id", "left"
     )
+    members = stored(labelled.fillna({"label": UNLABELLED}), "families")
+    shares = per_key(members, ["family", "label"], (1 / F.count("*")).alias("weight"))
+    weighted = members.join(shares, ["family", "label"]).select(*DOCUMENT_KEY, "label", "weight")
+    return weighted.where(f"label != {UNLABELLED} OR weight < 1").distinct()
 
 
 def _telling_terms(examples: DataFrame, precision: float, most: int) -> np.ndarray:

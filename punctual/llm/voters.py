@@ -58,14 +58,18 @@ def built_in_voters() -> dict[str, np.ndarray]:
     return lexicons | {name: _pattern_term(name) for name in PATTERNS}
 
 
-def occurrences(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The texts' words without case and punctuation, and every term with the row that holds it.
+def _bare_words(lowered: pa.Array) -> Words:
+    data, bounds = bytes_of(pc.replace_substring_regex(lowered, _WIDE_PUNCTUATION, " "))
+    return Words.of(binaries(_PUNCTUATION_AS_SPACE.take(data), bounds))
+
+
+def occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every term with the row that holds it. Words count without their case and punctuation.
 
     A row holds a word once. It holds a frequent stem once for each different word that has it.
     """
     lowered = pc.utf8_lower(texts)
-    data, bounds = bytes_of(pc.replace_substring_regex(lowered, _WIDE_PUNCTUATION, " "))
-    words = Words.of(binaries(_PUNCTUATION_AS_SPACE.take(data), bounds))
+    words = _bare_words(lowered)
     owners = owners_of(words.counts)
     is_first = np.zeros(len(owners), bool)
     is_first[np.unique(words.hashes.view(np.int64) + owners, return_index=True)[1]] = True
@@ -83,15 +87,18 @@ def occurrences(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     for name, pattern in PATTERNS.items():
         rows.append(np.flatnonzero(pc.match_substring_regex(lowered, pattern)))
         terms.append(np.repeat(_pattern_term(name), len(rows[-1])))
-    return words, np.concatenate(terms), np.concatenate(rows)
+    return np.concatenate(terms), np.concatenate(rows)
 
 
-def described(texts: pa.Array) -> pa.StructArray:
-    """Each text's `terms`, and a `family` hash that its near copies mostly share."""
-    words, terms, rows = occurrences(texts)
+def term_lists(texts: pa.Array) -> pa.ListArray:
+    terms, rows = occurrences(texts)
     by_row = terms[np.argsort(rows, kind="stable")]
-    bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
-    shingles, shingle_bounds = words.shingles(_FAMILY_WORDS)
-    families = np.zeros(len(texts), np.uint64)
-    np.maximum.at(families, owners_of(np.diff(shingle_bounds)), shingles)
-    return structs(terms=lists(by_row, bounds), family=families.view(np.int64))
+    return lists(by_row, bounds_of(np.bincount(rows, minlength=len(texts))))
+
+
+def families(texts: pa.Array) -> pa.Array:
+    """For each text a hash that its near copies mostly share: that of its greatest shingle."""
+    shingles, bounds = _bare_words(pc.utf8_lower(texts)).shingles(_FAMILY_WORDS)
+    greatest = np.zeros(len(texts), np.uint64)
+    np.maximum.at(greatest, owners_of(np.diff(bounds)), shingles)
+    return pa.array(greatest.view(np.int64))

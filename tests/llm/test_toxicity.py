@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from punctual.llm.label_model import UNLABELLED, LabelModel
-from punctual.llm.toxicity import fit_toxicity
+from punctual.llm.toxicity import _weighted_examples, fit_toxicity
+from punctual.operators import joins
+from tests.compare import assert_rows
 from tests.llm.samples import prose, table, with_clashing_columns
 
 LISTED = ["idiot", "stupid", "scum"]
@@ -14,8 +16,9 @@ UNLISTED = ["grobnik", "zwurgel", "frazzok", "blixnur"]
 
 
 def fitted(spark, rows, **options):
-    docs = with_clashing_columns(table(spark, rows, "text string, label int"))
-    return fit_toxicity(docs, **options)
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    docs = with_clashing_columns(table(spark, numbered, "doc_id long, text string, label int"))
+    return fit_toxicity(docs, docs.drop("text"), **options)
 
 
 def scores(spark, model, texts) -> list[float]:
@@ -61,6 +64,18 @@ def test_a_word_is_learnt_from_its_company_alone(spark):
     assert without < 0.1 and with_word >= 0.3
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_odd_ids_and_labels_get_their_weights(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    texts = [(1, "a"), (1, "a"), (2, "b c"), (3, "B, c!"), (None, "d e f"), (4, None), (5, "a")]
+    stated = [(1, 0), (1, 1), (1, 1), (2, 7), (3, None), (None, 1), (5, 0), (6, 1)]
+    labels = table(spark, stated, "doc_id long, label int")
+    examples = _weighted_examples(with_clashing_columns(table(spark, texts)), labels)
+    expected = 2 * [(1, 1, 0.5), (2, UNLABELLED, 0.5)]
+    expected += [(3, UNLABELLED, 1.0), (0, UNLABELLED, 1.0), (1, 0, 1.0)]
+    assert_rows(examples.selectExpr("size(terms)", "label", "weight"), expected)
+
+
 def test_without_documents_the_voters_decide(spark):
     model = fitted(spark, [], lexicons={"own": ["Frazzok"]})
     texts = ["what a moron", "I will hurt you", "frazzok", "what a day", None]
