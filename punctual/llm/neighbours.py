@@ -2,7 +2,8 @@
 
 A vector's offset from the mean is rotated at random, and only the signs are kept. Those bits and
 two scalars give an unbiased estimate of its inner product with any query, and a bound on the
-error. A vector is scored exactly only if its upper bound reaches the k-th best lower bound.
+error. The few vectors with the best prospects set a floor, their k-th best true product. Another
+vector is scored exactly only if its upper bound reaches that floor.
 
 Blocks of queries meet blocks of the index, so a task's memory depends on the size of neither.
 """
@@ -24,6 +25,11 @@ from punctual.session import stored
 _WORKING_CELLS = 2**21
 # Covers the rounding of the single-precision estimates.
 _ROUNDING = 1e-4
+# Fewer queries aren't worth another copy of the index, even if cores stay idle.
+_LEAST_QUERIES = 1024
+_TILES_PER_CORE = 3
+# For each neighbour that is asked for, this many of the highest bounds take part in the floor.
+_PROBES = 4
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -104,24 +110,21 @@ class BitIndex:
         k: int,
         confidence: float = 3.0,
         index_block: int = 2**21,
-        query_block: int = 1024,
+        query_block: int | None = None,
     ) -> DataFrame:
         """The `k` nearest entries for each query: `query_id`, `rank`, `vec_id` and `score`.
 
         Queries are rows like those of `build`, under the same rules. An entry with the query's own
         id is no candidate. The score is the exact inner product in double precision, and ties go to
         the smaller vec_id. The error bounds span `confidence` standard deviations. A task gets
-        about `query_block` queries and entries with `index_block` components in all.
+        entries with about `index_block` components in all, and up to about `query_block` queries:
+        by default as many as take the same room, with their results.
         """
         queries = stored(_usable(queries), "queries")
         width = len(self.quantiser.mean)
-        # A code is unpacked to a float for each bit, which takes about what four components take.
-        cost = max(width, self.quantiser.bits / 4)
-        index_blocks = max(1, ceil(self.entries.count() * cost / index_block))
-        query_blocks = max(1, ceil(queries.count() / query_block))
+        blocks = self._blocks(queries.count(), k, index_block, query_block)
         # Components beyond the index's width meet only zeros.
         queries = queries.withColumn("embedding", F.slice("embedding", 1, width))
-        blocks = {"index_block": index_blocks, "query_block": query_blocks}
 
         def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
             placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), blocks[own]).cast("int"))
@@ -141,6 +144,23 @@ class BitIndex:
         ranked = found.withColumn("rank", F.row_number().over(nearest_first))
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
+    def _blocks(
+        self, queries: int, k: int, index_block: int, query_block: int | None
+    ) -> dict[str, int]:
+        """Into how many blocks the index and the queries are cut.
+
+        Each side is shuffled once for every block of the other, so square tiles move the least.
+        How the queries are cut changes no result.
+        """
+        width = len(self.quantiser.mean)
+        # A code is unpacked to a float for each bit, which takes about what four components take.
+        cost = max(width, self.quantiser.bits / 4)
+        index_blocks = max(1, ceil(self.entries.count() * cost / index_block))
+        for_memory = queries / (query_block or index_block / (width + 3 * k))
+        cores = self.entries.sparkSession.sparkContext.defaultParallelism
+        for_cores = min(_TILES_PER_CORE * cores / index_blocks, queries / _LEAST_QUERIES)
+        return {"index_block": index_blocks, "query_block": ceil(max(1, for_memory, for_cores))}
+
 
 @dataclass(frozen=True)
 class _Scan:
@@ -158,11 +178,13 @@ class _Scan:
         width, ids = len(self.quantiser.mean), block["vec_id"].to_numpy()
         vectors = matrix_of(block["embedding"], width)
         estimators, errors = self.quantiser.estimators(block, self.confidence)
+        offsets = (vectors - self.quantiser.mean) / (block["length"].to_numpy().max() or 1)
         found = []
         for some in queries.to_batches(max(1, _WORKING_CELLS // len(block))):
             asked, query_ids = matrix_of(some["embedding"], width), some["vec_id"].to_numpy()
-            rotated = directions(asked)[0].astype(np.float32) @ self.quantiser.rotation
-            query, entry = self._contenders(rotated @ estimators.T, errors)
+            units, _ = directions(asked)
+            estimates = units.astype(np.float32) @ self.quantiser.rotation @ estimators.T
+            query, entry = self._contenders(units, offsets, estimates + errors)
             others = query_ids[query] != ids[entry]
             query, entry = query[others], entry[others]
             scores = _inner_products(asked, query, vectors, entry)
@@ -172,11 +194,21 @@ class _Scan:
             found.append(pa.table(columns, schema=schema))
         return pa.concat_tables(found)
 
-    def _contenders(self, estimates: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The (query, entry) pairs that the bounds can't rule out. One may be the query's own."""
-        place = max(0, len(errors) - self.k - 1)
-        floors = np.partition(estimates - errors, place, axis=1)[:, [place]]
-        return np.nonzero(estimates + errors >= floors)
+    def _contenders(
+        self, units: np.ndarray, offsets: np.ndarray, ceilings: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The (query, entry) pairs whose upper bounds reach the query's floor.
+
+        The floor is that of k + 1 entries, as one may be the query's own. These always stay, even
+        if a bound has failed.
+        """
+        entries = len(offsets)
+        probes = min(entries, _PROBES * (self.k + 1))
+        entry = np.argpartition(ceilings, -probes, axis=1)[:, -probes:].ravel()
+        query = np.arange(len(entry)) // probes
+        sure = np.minimum(_inner_products(units, query, offsets, entry), ceilings[query, entry])
+        floors = np.sort(sure.reshape(-1, probes))[:, [max(0, probes - self.k - 1)]]
+        return np.divmod(np.flatnonzero(ceilings >= floors.astype(np.float32)), entries)
 
 
 def _inner_products(

@@ -44,6 +44,14 @@ def test_recall_over_several_blocks_of_uneven_vectors(spark):
     assert recall(found.collect(), vectors, range(0, 1500, 20), 10) >= 0.99
 
 
+def test_the_blocks_of_queries_change_no_result(spark):
+    vectors = np.random.default_rng(2).normal(size=(400, 16)).tolist()
+    rows = table(spark, [(n, vector, 0) for n, vector in enumerate(vectors)], VECTORS)
+    index = BitIndex.build(rows)
+    in_small_blocks = index.search(rows, 5, index_block=10_000, query_block=7)
+    assert_rows(index.search(rows, 5, index_block=10_000), in_small_blocks)
+
+
 def test_odd_rows_and_ties(spark):
     vectors = [[1, 0], [2, 1], [2, 1], [2, 1], [-1], None, [], [0, 0], [1, None], [math.nan, 1]]
     rows = [*enumerate(vectors), (10, [math.inf, 1]), (None, [9, 9]), (3, [2, 1]), (1, [7, 7])]
