@@ -3,8 +3,8 @@
 1. Equal vectors become one node, so copies are never compared.
 2. Each label's nodes are ordered by the side they take of some random planes, and cut into blocks
    of bounded size. A block gets a cover tree.
-3. Two blocks meet unless the balls at their trees' roots are too far apart, and a task traverses
-   the two trees together.
+3. Two blocks meet unless the balls at their trees' roots are too far apart. The meetings of
+   neighbouring blocks form a tile, whose task gets each tree once and traverses them two by two.
 
 Pruning needs clustered vectors. Where they fill many dimensions evenly, no exact method can skip
 much, and the work grows with the square of a label's size; it stays spread over bounded tasks.
@@ -12,11 +12,12 @@ much, and the work grows with the square of a label's size; it stays spread over
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from punctual.llm.arrays import lengths_of, matrix_of, piecewise, row_lists, united
@@ -30,11 +31,14 @@ from punctual.session import stored
 # Vectors are compared within a space: a label and a number of dimensions.
 _SPACE = ["label", "width"]
 _PLANES = 12
-_MEETINGS_PER_TASK = 16
+# A tile has at most this many blocks on each of its two sides.
+_TILE_SIDE = 16
+# The roots that one task pairs with their whole space, and the copies that it makes of a tree.
+_ROWS_PER_SALT = 16
 _SHAPE = ["centre", "radius", "first_child", "children"]
 _TREE = (
-    "block long, nodes array<long>, copies array<long>, points array<double>, centre array<long>,"
-    " radius array<double>, first_child array<long>, children array<long>"
+    "block long, part long, nodes array<long>, copies array<long>, points array<double>,"
+    " centre array<long>, radius array<double>, first_child array<long>, children array<long>"
 )
 
 
@@ -67,7 +71,7 @@ def _planted(rows: pa.Table) -> pa.Table:
     tree = CoverTree.over(directions(matrix_of(vectors, len(vectors[0])))[0])
     arrays = {"nodes": rows["node"].to_numpy(), "copies": rows["copies"].to_numpy(), **vars(tree)}
     packed = {name: row_lists(values.reshape(1, -1)) for name, values in arrays.items()}
-    return pa.table({"block": rows["node"][:1], **packed})
+    return pa.table({"block": rows["node"][:1], "part": rows["part"][:1], **packed})
 
 
 def _cells(vectors: pa.ListArray) -> pa.Array:
@@ -79,9 +83,13 @@ def _cells(vectors: pa.ListArray) -> pa.Array:
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Block, _Block]]:
+    """Each block of a tile with each of its `partners` there."""
+    blocks, partners = {}, {}
     for batch in batches:
-        for ours, theirs in zip(batch["our_tree"], batch["their_tree"], strict=True):
-            yield _Block.read(ours), _Block.read(theirs)
+        names = batch["block"].to_pylist()
+        blocks |= zip(names, map(_Block.read, batch["tree"]), strict=True)
+        partners |= zip(names, batch["partners"].to_pylist(), strict=True)
+    return ((blocks[ours], blocks[theirs]) for ours in partners for theirs in partners[ours])
 
 
 def _summary(ours: _Block, theirs: _Block, cosine: float) -> pa.RecordBatch:
@@ -137,29 +145,44 @@ class VectorForest:
         trees = blocks.groupBy(*_SPACE, "part").applyInArrow(_planted, _TREE)
         return cls(rows, nodes, stored(trees, "trees"))
 
-    def _tree_pairs(self, cosine: float) -> DataFrame:
-        """`our_tree` and `their_tree` for the blocks whose roots don't rule a link out."""
+    def _near_blocks(self, cosine: float) -> DataFrame:
+        """`ours` and `theirs` for the blocks of a `space` whose roots don't rule a link out."""
         spaces = self.nodes.select("node", F.to_json(F.struct(_SPACE))).toDF("block", "space")
         centre = "slice(points, 1, size(points) DIV size(nodes)) AS centre"
-        balls = self.trees.selectExpr("block", centre, "radius[0] AS radius")
+        balls = self.trees.selectExpr("block", "part", centre, "radius[0] AS radius")
         roots = stored(balls.join(spaces, "block"), "roots")
         ours, theirs = (
-            roots.select("space", F.struct("block", "centre", "radius").alias(side))
+            roots.select("space", F.struct("block", "part", "centre", "radius").alias(side))
             for side in ("ours", "theirs")
         )
-        hot = hot_keys(roots, "space", _MEETINGS_PER_TASK)
+        hot = hot_keys(roots, "space", _ROWS_PER_SALT)
         squares = F.zip_with("ours.centre", "theirs.centre", lambda a, b: (a - b) * (a - b))
         distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
         reach = F.col("ours.radius") + F.col("theirs.radius") + chord(cosine) + SLACK
         near = join_salted(ours, theirs, "space", hot, F.xxhash64("ours.block")).where(
-            (F.col("ours.block") <= F.col("theirs.block")) & (distance <= reach)
+            (F.col("ours.part") <= F.col("theirs.part")) & (distance <= reach)
         )
-        pairs = stored(near.selectExpr("ours.block AS our", "theirs.block AS their"), "meetings")
-        both, spread = pairs, F.xxhash64("our", "their")
-        for end in ("our", "their"):
-            trees = self.trees.select(F.col("block").alias(end), F.struct("*").alias(f"{end}_tree"))
-            both = join_salted(both, trees, end, hot_keys(pairs, end, _MEETINGS_PER_TASK), spread)
-        return both.select("our_tree", "their_tree")
+        ends = [f"struct({side}.block, {side}.part) AS {side}" for side in ("ours", "theirs")]
+        return stored(near.selectExpr("space", *ends), "meetings")
+
+    def _tiles(self, cosine: float) -> GroupedData:
+        """By tile: each `block` with its `tree`, and the `partners` that it is to meet there.
+
+        A tile with n blocks a side moves 2n trees for n * n meetings. So tiles are as large as
+        memory allows, as long as there are a few for every core. Their size changes no result.
+        """
+        meetings = self._near_blocks(cosine)
+        cores = meetings.sparkSession.sparkContext.defaultParallelism
+        side = min(max(1, isqrt(meetings.count() // (2 * cores))), _TILE_SIDE)
+        ends = meetings.selectExpr(
+            f"xxhash64(space, ours.part DIV {side}, theirs.part DIV {side}) AS tile",
+            "stack(2, ours.block, theirs.block, theirs.block, NULL) AS (block, partner)",
+        )
+        listed = ends.groupBy("tile", "block").agg(F.collect_list("partner").alias("partners"))
+        wanted = stored(listed, "tiles")
+        trees = self.trees.select("block", F.struct("*").alias("tree"))
+        hot = hot_keys(wanted, "block", _ROWS_PER_SALT)
+        return join_salted(wanted, trees, "block", hot, F.col("tile")).groupBy("tile")
 
     def pairs(self, cosine: float) -> DataFrame:
         """Each linked pair of distinct vectors once, as the `source` and `target` among `nodes`."""
@@ -170,7 +193,7 @@ class VectorForest:
                     ends = [ours.nodes[here], theirs.nodes[there]]
                     yield pa.record_batch(ends, ["source", "target"])
 
-        return self._tree_pairs(cosine).mapInArrow(traverse, "source long, target long")
+        return self._tiles(cosine).applyInArrow(traverse, "source long, target long")
 
     def groups(self, cosine: float) -> DataFrame:
         """For each row: `vec_id`, `n_links`, `component_id` and `kept`.
@@ -184,7 +207,7 @@ class VectorForest:
             return (_summary(ours, theirs, cosine) for ours, theirs in _meetings(batches))
 
         returns = "source long, target long, links long"
-        found = stored(self._tree_pairs(cosine).mapInArrow(traverse, returns), "links")
+        found = stored(self._tiles(cosine).applyInArrow(traverse, returns), "links")
         links = found.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
         connected = connected_components(found.where("source != target"))
         components = component_ids(self.nodes, connected)

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from punctual.llm.cover_tree import CoverTree
 from punctual.llm.similar_vectors import VectorForest
@@ -54,6 +55,16 @@ def test_groups_over_many_blocks(spark):
     assert sorted(pairs) == [p for p in np.argwhere(np.triu(linked)).tolist() if {*p} <= distinct]
 
 
+def test_a_tile_gets_each_tree_once_for_all_its_meetings(spark):
+    vectors = np.random.default_rng(0).normal(size=(1200, 32)).tolist()
+    rows = table(spark, [(n, vector, 0) for n, vector in enumerate(vectors)], VECTORS)
+    forest = VectorForest.build(rows, block_components=30 * 32)
+    tiles = forest._tiles(0.93).agg(F.count("*"), F.sum(F.size("partners"))).collect()
+    _, trees, meetings = zip(*tiles, strict=True)
+    assert sum(meetings) == math.comb(forest.trees.count() + 1, 2)
+    assert sum(trees) < sum(meetings) / 4 and max(trees) <= 32
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1]]
     lonely = [*((n, vector, 0) for n, vector in enumerate(2 * unusable, 10)), (30, [1, 0, 0], 0)]
