@@ -28,6 +28,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
+        # A test that takes shuffle output away may hit the same stage many times in a row.
+        "spark.stage.maxConsecutiveAttempts": "50",
         # For many tiny jobs, the JVM's second compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
