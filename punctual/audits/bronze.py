@@ -1,7 +1,8 @@
 """Profiles of the raw columns in bronze."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,25 +10,62 @@ from punctual.functions.dates import has_iso_format
 from punctual.functions.numbers import all_numbers, is_decimal
 from punctual.functions.text import is_blank, quoted
 from punctual.operators.cleaning import bad_values, is_readable
-from punctual.schemas import FLIGHT_COLUMNS, JUNK_COLUMN, JUNK_HEADER
+from punctual.operators.joins import hot_keys
+from punctual.schemas import (
+    BIGINT,
+    FLIGHT_COLUMNS,
+    INT,
+    JUNK_COLUMN,
+    JUNK_HEADER,
+    STRING,
+    schema_of,
+)
+from punctual.shipping import ship_package
 from punctual.sources.landing import header_of_column
 
 _CELL = ("_source_file", "column_name")
+_COUNTS = schema_of(_source_file=STRING, position=INT, value=STRING, copies=BIGINT)
+
+# A task holds every distinct value that it counts. Spark would size tasks by compressed bytes,
+# which say little about that, so they are sized by the cells that they stand for.
+CELLS_PER_TASK = 2_000_000
+ROWS_PER_SALT = 10_000
+
+
+def _counts_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The _COUNTS of each batch alone. Its first column names the file, and the rest are values."""
+    for batch in batches:
+        files = batch[0].dictionary_encode()
+        for position, values in enumerate(batch.columns[1:]):
+            cells = pa.table({"file": files.indices, "value": values})
+            groups = cells.group_by(["file", "value"], use_threads=False)
+            for counts in groups.aggregate([([], "count_all")]).to_batches():
+                names = files.dictionary.take(counts["file"])
+                positions = pa.repeat(pa.scalar(position, pa.int32()), len(counts))
+                fields = [names, positions, counts["value"], counts["count_all"]]
+                yield pa.record_batch(fields, _COUNTS.names)
 
 
 def _value_counts(bronze: DataFrame, columns: Sequence[str], labels: Sequence[str]) -> DataFrame:
     """How often each value, or null, occurs in each column of each file.
 
-    Values are part of the key, so a huge file is spread over all tasks, and anything that is asked
-    of a value afterwards is worked out once per distinct value.
+    A scan counts a batch at a time, so its memory doesn't depend on how much it reads. The counts
+    of a large file are then divided by value, so a huge one is spread over all tasks. Anything that
+    is asked of a value afterwards is worked out once per distinct value.
     """
-    cells = bronze.selectExpr(
-        "_source_file", f"posexplode(array({', '.join(map(quoted, columns))})) AS (position, value)"
-    )
+    ship_package()
+    texts = [F.col(quoted(name)).cast("string").alias(f"_{n}") for n, name in enumerate(columns)]
+    large_files = hot_keys(bronze, "_source_file", ROWS_PER_SALT)
+    salt = F.pmod(F.xxhash64("position", "value"), F.coalesce("_salts", F.lit(1)))
     label = F.get(F.lit(list(labels)).cast("array<string>"), "position")
     return (
-        cells.groupBy("_source_file", "position", F.col("value").cast("string"))
-        .agg(F.count("*").alias("copies"))
+        bronze.select("_source_file", *texts)
+        .mapInArrow(_counts_per_batch, _COUNTS)
+        .join(F.broadcast(large_files), "_source_file", "left")
+        .withColumn("_salt", salt)
+        .repartition(1 + bronze.count() * len(columns) // CELLS_PER_TASK, "_source_file", "_salt")
+        .groupBy("_source_file", "_salt", "position", "value")
+        .agg(F.sum("copies").alias("copies"))
         .withColumn("column_name", label)
     )
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from punctual.audits import bronze, gold, landing, loads
 from punctual.audits import silver as silver_audits
@@ -10,7 +11,8 @@ from punctual.operators.aggregates import CARRIERS
 from punctual.operators.cleaning import rejected_rows
 from punctual.operators.repairs import recovered_rows
 from punctual.schemas import BRONZE, FILE_LOG, FLIGHT_COLUMNS, LINES, LISTING, MESSAGES
-from tests.compare import assert_rows
+from punctual.session import default_settings
+from tests.compare import assert_rows, values
 from tests.samples import NAN, at, flight, frame, message, silver
 
 JUNE = (2018, 6, "AA")
@@ -74,6 +76,29 @@ def test_a_profile_takes_blank_text_for_a_value(spark):
     assert_rows(profile.where("column_name IN ('distance', 'dest')"), expected)
 
 
+@pytest.mark.parametrize("files", [1, 400])
+def test_no_task_counts_more_than_its_share_of_values(spark, monkeypatch, files):
+    monkeypatch.setattr(bronze, "CELLS_PER_TASK", 200)
+    monkeypatch.setattr(bronze, "ROWS_PER_SALT", 10)
+    rows = spark.range(4000).selectExpr(f"string(id % {files}) AS _source_file", "id AS dest")
+    counts = bronze._value_counts(rows, ["dest"], ["dest"])
+    per_task = values(counts.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 4000
+    assert max(per_task) <= 400
+
+
+def test_a_profile_is_exact_across_batches_and_tasks(spark, monkeypatch):
+    monkeypatch.setattr(bronze, "CELLS_PER_TASK", 500)
+    monkeypatch.setattr(bronze, "ROWS_PER_SALT", 10)
+    texts = [*map(str, range(20)), "żółć", "", None] * 3
+    rows = [{"_source_file": "a", "distance": text} for text in texts]
+    rows.insert(5, {"_source_file": "b", "distance": "7"})
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        profile = bronze.column_profile(frame(spark, BRONZE, rows))
+        expected = [("a", "distance", 69, 3, 22, 60, 4), ("b", "distance", 1, 0, 1, 1, 1)]
+        assert_rows(profile.where("column_name = 'distance'"), expected)
+
+
 def test_faults_are_named_and_only_unambiguous_ones_repaired(spark):
     dates = {"2019-02-30": "no_such_day", "2018/7/2": "date_format"}
     numbers = {"12,5": "decimal_comma", " ": "blank", "Infinity": "not_finite", "x": "not_a_number"}
