flight_corrections_upsert: shuffle each report once

Symptom: Merging reports into current_flights wrote and read 165 MB of shuffle for 49 MB of input, and broadcast 94 MB of keys.
Evidence: Every report was shuffled to be ranked (66 MB in the first load) and again to be filed by month (69 MB). With keys too large to broadcast, a semi join and an anti join each shuffled the stored months too.
Fix: One shuffle by ranges of the flight key now serves the ranking and the files, and hot flights are thinned before it. Keys are broadcast only for lightly corrected months, within the existing size limit; other touched months go through that one shuffle without a join.
Effect: at 1 GB of input CPU 719 -> 628 s, shuffle 2.47 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.17 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 419 -> 336 MB; at 6 GB of input CPU 2712 -> 2085 s, shuffle 15.65 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 7.45 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 636 -> 586 s, shuffle 2.48 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.17 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 419 -> 336 MB.

@@ -1,6 +1,6 @@
 """Ranking and numbering within groups that may be too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ type Order = Sequence[Column | str]
 
 _RANK_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _SALTS = 1024
+_KEY_BUCKETS = 1024
+# A bucket of keys is hot if it has this many rows more than the average one.
+_HOT_SURPLUS = 10_000
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:
@@ -32,6 +35,23 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> Data
     return top_per_group(rows, group, order, 1).drop("place")
 
 
+def thin_hot_keys(
+    rows: DataFrame, keys: DataFrame, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`rows`, with `choose` applied to those whose key is frequent enough to overload a task.
+
+    `keys` holds the key of each row. They are counted by buckets of their hashes, which shuffles
+    next to nothing. The few ordinary keys that share a hot key's bucket are thinned with it.
+    """
+    bucket = F.pmod(F.xxhash64(*keys.columns), F.lit(_KEY_BUCKETS))
+    counts = dict(keys.groupBy(bucket).count().collect())
+    average = sum(counts.values()) / _KEY_BUCKETS
+    hot = [number for number, count in counts.items() if count > average + _HOT_SURPLUS]
+    if not hot:
+        return rows
+    return rows.where(~bucket.isin(hot)).unionByName(choose(rows.where(bucket.isin(hot))))
+
+
 def number_rows(
     rows: DataFrame,
     group: Sequence[str],

@@ -8,12 +8,15 @@ one writer at a time.
 
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from punctual.operators.joins import join_lookup, total_bytes, union_all
-from punctual.session import checkpointed, empty_frame, few_listing_tasks
+from punctual.operators.joins import fits_broadcast, join_lookup, total_bytes, union_all
+from punctual.operators.ranking import thin_hot_keys
+from punctual.session import checkpointed, default_settings, empty_frame, few_listing_tasks
 from punctual.sources.folders import Folder, literal_path
 
 BATCH_COLUMN = "_batch"
@@ -65,6 +68,18 @@ def write_batch(
     writer.partitionBy(*partition_by).save(target.path, format=file_format, mode="append")
 
 
+def _writing_ranges(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep tasks small that both sort a range of keys and write it."""
+    ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = {
+        # Ranges are less even than hashes, so they are cut finer. Spark merges the small ones.
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": ranges,
+        # A range spans few partitions. A file open for each spares a second sort.
+        "spark.sql.maxConcurrentOutputFileWriters": 8,
+    }
+    return default_settings(spark, settings)
+
+
 def append_once(
     rows: DataFrame, folder: Folder, batch_id: int, file_format: str = "parquet"
 ) -> Folder:
@@ -214,21 +229,23 @@ class KeyedTable:
             self._write(combine(self.read(partitions).unionByName(rows)), number=batch_id)
 
     def upsert(self, rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> None:
-        """Like `merge`, but `choose` sees only `rows` and the stored rows that have their keys.
+        """Like `merge`, but one shuffle both brings a key's rows together and lays out the files.
 
-        The other rows of the touched partitions are copied as they lie.
+        It goes by ranges of keys, so the partitions should follow the order of the first key.
+        `choose` picks one row per key, and may meet the rows that it has picked again. Where a
+        partition gets few new rows, its stored rows with other keys are copied as they lie.
         """
-        if not self.exists():
-            self._write(choose(rows))
-            return
-        keys = checkpointed(rows.select(*dict.fromkeys([self.partition, *self.keys])))
-        sizes = dict(keys.groupBy(self.partition).agg(total_bytes(keys)).collect())
-        if sizes:
-            matched, others = (
-                join_lookup(self.read(sizes), keys, keys.columns, how, sum(sizes.values()))
-                for how in ("left_semi", "left_anti")
-            )
-            self._write(choose(matched.unionByName(rows)), unmoved=others)
+        keys = rows.select(*dict.fromkeys([self.partition, *self.keys]))
+        rivals = unmoved = empty_frame(self.folder.spark, self.schema)
+        if self.exists():
+            keys = checkpointed(keys)
+            if keys.isEmpty():
+                return
+            rivals, unmoved = self._split_stored(keys)
+        contenders = rivals.unionByName(thin_hot_keys(rows, keys, choose))
+        chosen = choose(contenders.repartitionByRange(*self.keys)).selectExpr(*self.schema.names)
+        with _writing_ranges(self.folder.spark):
+            self._write(chosen.unionByName(unmoved), rebalance=False)
 
     def superseded_paths(self) -> list[str]:
         """Old versions that no new reader opens, for a retention policy to expire."""
@@ -236,6 +253,27 @@ class KeyedTable:
         current = dict(versions)
         return [(self.folder / path).path for part, path in versions if path != current[part]]
 
+    def _split_stored(self, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The touched partitions' rows that may have one of the `keys`, and those that have none.
+
+        Partitions with more stored rows than new ones are searched, as far as one broadcast holds
+        their keys. The others are taken whole, as a join would move at least as many rows.
+        """
+        loads = keys.groupBy(self.partition).agg(F.count("*"), total_bytes(keys)).collect()
+        touched = {part for part, _, _ in loads}
+        stored_rows = dict(self.read(touched).groupBy(self.partition).count().collect())
+        searched, size = set(), 0
+        for part, new_rows, key_bytes in sorted(loads, key=lambda load: load.bytes):
+            if new_rows < stored_rows.get(part, 0) and fits_broadcast(size + key_bytes):
+                searched.add(part)
+                size += key_bytes
+        lookup = keys.where(F.col(self.partition).isin(searched))
+        matched, others = (
+            join_lookup(self.read(searched), lookup, keys.columns, how, size)
+            for how in ("left_semi", "left_anti")
+        )
+        return matched.unionByName(self.read(touched - searched)), others
+
     def _partitions_of(self, rows: DataFrame) -> set[int]:
         return {part for (part,) in rows.select(self.partition).distinct().collect()}
 
@@ -268,14 +306,14 @@ class KeyedTable:
         rows: DataFrame,
         replaced: Iterable[int] = (),
         number: int | None = None,
-        unmoved: DataFrame | None = None,
+        rebalance: bool = True,
     ) -> None:
         target = self.folder / new_batch(self._next_number() if number is None else number)
         # A partition that loses all its rows needs a new version too, and Spark would write none.
         for part in replaced:
             (target / f"{self.partition}={part}").create()
+        rows = rows.selectExpr(*self.schema.names)
         # Rebalancing merges small partitions into one file each and splits the large ones.
-        balanced = rows.selectExpr(*self.schema.names).hint("rebalance", self.partition)
-        if unmoved is not None:
-            balanced = balanced.unionByName(unmoved)
-        write_batch(balanced, target, [self.partition])
+        if rebalance:
+            rows = rows.hint("rebalance", self.partition)
+        write_batch(rows, target, [self.partition])
