late_flight_streaks: send punctual flights as dates per service

Symptom: Finding late streaks wrote and read 104 MB of shuffle for 49 MB of input.
Evidence: Grouping by flight left 2.14 of 2.24 million rows. They were shuffled with their four service codes once for the day's delay (49 MB) and again for the window (55 MB), though only 0.43 million were late.
Fix: Only late flights are grouped by day. Each task collects the dates of punctual ones per service, and a late day's place among the operating days gives its streak. Both lists hold one entry per day at most, also for a hot service, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 312 -> 290 s, shuffle 1.01 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.25 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 386 -> 117 MB; at 6 GB of input CPU 1225 -> 823 s, shuffle 6.31 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.49 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 313 -> 322 s, shuffle 1.03 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.25 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 386 -> 117 MB.

@@ -1,6 +1,6 @@
 """Reports on routes and on the numbered services that fly them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.flights import LATE_MINUTES, dated, filled, is_flagged, is_late
@@ -111,21 +111,44 @@ def schedule_slack(flights: DataFrame) -> DataFrame:
     )
 
 
-def late_streaks(flights: DataFrame, min_days: int = 3) -> DataFrame:
-    """The runs of successive operating days on which a numbered service arrived late."""
-    days = (
-        filled(flights, *FLIGHT_KEY)
-        .where(is_finite(F.col("arr_delay")))
+def _service_calendars(flights: DataFrame) -> DataFrame:
+    """One row per service, with its `operating_days` and its `late_days` in order.
+
+    A task sends a service once, and of its punctual flights only the dates. Late flights are first
+    cut to one per day, so no list outgrows the calendar, however many rows a service has.
+    """
+    arrivals = filled(flights, *FLIGHT_KEY).where(is_finite(F.col("arr_delay")))
+    on_time = F.col("arr_delay") < LATE_MINUTES
+    # Spark sorts rows to collect them, and one text takes less memory there than four. The lengths
+    # tell apart services whose codes run together alike.
+    key = F.concat_ws(",", F.concat(*SERVICE), *map(F.octet_length, SERVICE)).alias("key")
+    punctual = arrivals.where(on_time).select(key, "fl_date")
+    late = (
+        arrivals.where(~on_time)
         .groupBy(*FLIGHT_KEY)
         .agg(F.max("arr_delay").alias("delay"))
+        .select(key, "fl_date", "delay", F.struct(*SERVICE).alias("service"))
     )
-    on_time = F.col("delay") < LATE_MINUTES
+    late_day = F.when(F.isnotnull("delay"), F.struct("fl_date", "delay"))
+    return (
+        late.unionByName(punctual, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(
+            F.first("service", ignorenulls=True).alias("service"),
+            F.sort_array(F.collect_set("fl_date")).alias("operating_days"),
+            F.sort_array(F.collect_list(late_day)).alias("late_days"),
+        )
+    )
+
+
+def late_streaks(flights: DataFrame, min_days: int = 3) -> DataFrame:
+    """The runs of successive operating days on which a numbered service arrived late."""
+    days = _service_calendars(flights).select("*", F.posexplode("late_days").alias("place", "day"))
     # The late days of one streak have the same number of punctual days before them.
-    streak = F.count_if(on_time).over(Window.partitionBy(*SERVICE).orderBy("fl_date"))
+    streak = F.array_position("operating_days", F.col("day.fl_date")) - F.col("place")
     return (
-        days.withColumn("streak", streak)
-        .where(~on_time)
-        .groupBy(*SERVICE, "streak")
+        days.select("key", "service.*", "day.*", streak.alias("streak"))
+        .groupBy("key", *SERVICE, "streak")
         .agg(
             F.min("fl_date").alias("first_day"),
             F.max("fl_date").alias("last_day"),
@@ -133,5 +156,5 @@ def late_streaks(flights: DataFrame, min_days: int = 3) -> DataFrame:
             F.sum("delay").alias("delay_minutes"),
         )
         .where(F.col("late_days") >= min_days)
-        .drop("streak")
+        .drop("key", "streak")
     )

@@ -69,6 +69,12 @@ def test_windows_see_aggregates_and_never_flights(spark, snapshot, name):
     assert "SinglePartition" not in plan
 
 
+def test_streaks_shuffle_only_late_flights_day_by_day(spark, snapshot):
+    _, by_service, by_day = plan_of(reports.late_flight_streaks(spark, snapshot)).split("Exchange")
+    assert "partial_collect_set(fl_date" in by_service
+    assert re.search(r"partial_max.*arr_delay#\d+ >= 15", by_day.partition("FileScan")[0], re.S)
+
+
 def test_archived_lines_are_unpacked_where_they_are_read(spark, snapshot):
     lines = Snapshot(spark, snapshot).table("landing_lines")
     plan = plan_of(data_lines(lines, spark.range(9).selectExpr("id AS file_id", "1 AS header_no")))

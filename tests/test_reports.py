@@ -6,6 +6,7 @@ import pytest
 
 from punctual.operators.aggregates import CARRIERS
 from punctual.reports import airports, carriers, routes
+from punctual.schemas import FLIGHT_KEY
 from tests.compare import assert_rows
 from tests.samples import INF, NAN, at, flight, silver
 
@@ -134,6 +135,36 @@ def test_a_streak_survives_days_without_flights_but_not_a_punctual_one(flights):
     assert_rows(routes.late_streaks(rows), [("AA", "1", "QAA", "QBB", june(1), june(6), 3, 65.0)])
 
 
+def test_odd_and_repeated_rows_neither_break_nor_lengthen_a_streak(flights):
+    days = [(1, 20.0), (2, None), (3, NAN), (4, 16.0), (4, 30.5), (4, -3.0), (5, -INF), (6, INF)]
+    rows = [flight(fl_date=june(day), arr_delay=delay) for day, delay in [*days, (7, 15.0)]]
+    nameless = [row | {name: None} for row in rows for name in FLIGHT_KEY]
+    found = routes.late_streaks(flights(*rows, *nameless, *rows).repartition(5))
+    assert_rows(found, [("AA", "1", "QAA", "QBB", june(1), june(7), 3, 65.5)])
+    assert_rows(routes.late_streaks(flights(flight()), min_days=1), [])
+    assert_rows(routes.late_streaks(flights()), [])
+
+
+def test_services_whose_codes_run_together_alike_have_their_own_streaks(flights):
+    codes = [("A,", "1"), ("A", ",1"), ("A,1", ""), ("a,", "1")]
+    rows = [
+        flight(op_carrier=carrier, op_carrier_fl_num=number, fl_date=june(day), arr_delay=20.0)
+        for carrier, number in codes
+        for day in (1, 3, 4)
+    ]
+    punctual = flight(op_carrier="", op_carrier_fl_num="A,1", fl_date=june(2))
+    assert_rows(
+        routes.late_streaks(flights(*rows, punctual)),
+        [(*code, "QAA", "QBB", june(1), june(4), 3, 60.0) for code in codes],
+    )
+
+
+def test_a_busy_service_has_no_more_entries_than_days(flights):
+    rows = [flight(fl_date=june(1 + n % 3), arr_delay=n / 10) for n in range(600)]
+    calendars = routes._service_calendars(flights(*rows).repartition(5))
+    assert_rows(calendars.selectExpr("size(operating_days)", "size(late_days)"), [(3, 3)])
+
+
 def test_a_weather_spell_survives_the_end_of_a_month_but_not_a_day_without_flights(flights):
     may = date(2018, 5, 31)
     days = [(may, 10.0), (may, NAN), (june(1), 5.0), (june(3), 8.0), (june(4), 4.9)]
